@@ -6,24 +6,20 @@ from pyspark.sql import functions as F
 # Level that stands for a missing or unlisted category.
 OTHER = "OTRO"
 
-# All characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any character without the Unicode property White_Space, which also covers no-break and em spaces.
+VISIBLE = r"\P{IsWhite_Space}"
 
 
 def stripped(text: Column) -> Column:
-    """The text without surrounding Unicode white space; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text from its first to its last visible character; ``trim`` would remove only plain spaces."""
+    return F.regexp_extract(text, f"(?s){VISIBLE}(.*{VISIBLE})?", 0)
 
 
 def null_if_blank(text: Column) -> Column:
     """Null for empty or white-space-only text; any other text unchanged, padding included."""
-    return F.when(stripped(text) != "", text)
+    return F.when(text.rlike(VISIBLE), text)
 
 
 def category_level(text: Column) -> Column:
     """The text as a category level: stripped, with null and blank sharing one level."""
-    return F.coalesce(F.nullif(stripped(text), F.lit("")), F.lit(OTHER))
+    return F.when(text.rlike(VISIBLE), stripped(text)).otherwise(OTHER)

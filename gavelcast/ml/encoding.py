@@ -128,7 +128,7 @@ class FeatureEncoder:
             if count
         }
         encoded = self._with_indexes(rows).select(
-            *rows.columns,
+            "*",
             numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(self.numeric)}}),
             *[F.expr(slot).alias(name, metadata={"ml_attr": size}) for name, (slot, size) in slots.items()],
         )
@@ -138,7 +138,9 @@ class FeatureEncoder:
             spread = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, handleInvalid="keep")
             encoded = spread.fit(encoded).transform(encoded)
         assembled = VectorAssembler(inputCols=["_numbers", *one_hot], outputCol=FEATURES).transform(encoded)
-        return assembled.drop("_numbers", *slots, *one_hot)
+        helpers = set(assembled.columns) - {*rows.columns, FEATURES}
+        # Trees split an indicator the same way whether or not it is declared categorical, but faster if not.
+        return assembled.drop(*helpers).withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.size}})
 
     def _with_indexes(self, rows: DataFrame) -> DataFrame:
         """Look up each category in the whole catalog, so that all lookups share one broadcast or shuffle."""

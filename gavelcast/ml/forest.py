@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gavelcast.functions.metrics import error_metrics
 from gavelcast.ml.encoding import FEATURES
 from gavelcast.settings import SEED
-from gavelcast.sources.workspace import materialize_counted
+from gavelcast.sources.workspace import materialize
 
 WEIGHT = "weight"
 
@@ -29,8 +29,8 @@ class ForestSettings:
     or ``all``.
     """
 
-    n_trees: int = 20
-    max_depth: int | None = 8
+    n_trees: int = 12
+    max_depth: int | None = 7
     min_leaf: int = 4
     max_features: str = "onethird"
     bootstrap: bool = True
@@ -60,7 +60,8 @@ def training_examples(vectors: DataFrame) -> DataFrame:
     number as its weight, so they cannot pile up in one task.
     """
     weighted = vectors.groupBy("loteid", "label", FEATURES).agg(F.count("*").cast("double").alias(WEIGHT))
-    examples, count = materialize_counted(weighted, "examples")
+    examples = materialize(weighted, "examples")
+    count = examples.count()
     if count == 0:
         raise ValueError("there are no rows to train on")
     # Small inputs get a few tasks too, but not so many that merging their statistics dominates.

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, VEHICLE
-from gavelcast.operators.curves import fill_gaps
+from gavelcast.columns import FIRST_CURVE_DAY, VEHICLE
+from gavelcast.operators.curves import by_day, fill_gaps
 from gavelcast.settings import SEED
 
 # Learning stops once no centre moves further than this, on a scale where a curve peaks at 1.
@@ -15,12 +15,11 @@ CENTRE_TOLERANCE = 1e-3
 
 def visit_shapes(curve: DataFrame, last_day: int) -> DataFrame:
     """Per visited vehicle: ``peak_visits`` and its ``shape``, the gap-filled visits as shares of that peak."""
-    days = range(FIRST_CURVE_DAY, last_day + 1)
-    visits = ", ".join(f"max(acum_visitas_totales) FILTER (WHERE {CURVE_DAY} = {day})" for day in days)
+    visits = by_day("acum_visitas_totales", range(FIRST_CURVE_DAY, last_day + 1))
     return (
         fill_gaps(curve, last_day)
         .groupBy(*VEHICLE)
-        .agg(F.max("acum_visitas_totales").alias("peak_visits"), F.expr(f"array({visits}) AS visits"))
+        .agg(F.max("acum_visitas_totales").alias("peak_visits"), visits.alias("visits"))
         .where("peak_visits > 0")
         .selectExpr(*VEHICLE, "peak_visits", "transform(visits, so_far -> so_far / peak_visits) AS shape")
     )

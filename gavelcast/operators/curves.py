@@ -4,7 +4,7 @@ Days repeat and go missing in the source. Windows here run only over rows alread
 vehicle and day, so their size is bounded by the calendar, however often a vehicle is repeated.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,25 +29,43 @@ CURVE_KEY = [*VEHICLE, CURVE_DAY]
 GAINS = {"new_bids": "acum_ofertas", "new_visits": "acum_visitas_totales"}
 
 
+def by_day(total: str, days: Iterable[int]) -> Column:
+    """Aggregate: an array with the greatest value of a total on each of the days, null where there is none."""
+    maxima = ", ".join(f"max({total}) FILTER (WHERE {CURVE_DAY} <=> {day})" for day in days)
+    return F.expr(f"array({maxima})")
+
+
 def pivot_history(curve: DataFrame, cutoff_day: int) -> DataFrame:
-    """One row per vehicle with the greatest value of each total on each day before the cut-off."""
-    before = curve.where(F.col(CURVE_DAY).between(FIRST_CURVE_DAY, cutoff_day - 1))
-    return before.groupBy(*VEHICLE).agg(*_history_maxima(cutoff_day))
-
-
-def pivot_to_cutoff(curve: DataFrame, cutoff_day: int) -> DataFrame:
-    """:func:`pivot_history` with the cut-off day's greatest totals and whether that day was ``reached``."""
-    known = with_plate(curve).where(F.col(CURVE_DAY).between(FIRST_CURVE_DAY, cutoff_day))
-    return known.groupBy(*VEHICLE).agg(
-        *[_maximum_on(cutoff_day, total, total) for total in TOTALS],
-        *_history_maxima(cutoff_day),
-        F.max(F.col(CURVE_DAY) == cutoff_day).alias("reached"),
-    )
+    """One row per vehicle with an array per series, such as ``vt_days``, of the days before the cut-off.
+
+    All six series take one scan and one shuffle. As arrays they also pass cheaply through later joins.
+    """
+    days = history_days(cutoff_day)
+    before = curve.where(F.col(CURVE_DAY).between(days[0], days[-1]))
+    return before.groupBy(*VEHICLE).agg(*[by_day(total, days).alias(f"{name}_days") for name, total in SERIES.items()])
+
+
+def unpacked_series(cutoff_day: int) -> list[str]:
+    """SQL for each day column, such as ``vt15``, in terms of the arrays of :func:`pivot_history`."""
+    days = history_days(cutoff_day)
+    return [f"{series}_days[{days.index(day)}] AS {day_column(series, day)}" for series in SERIES for day in days]
+
 
+def packed_series(cutoff_day: int) -> list[str]:
+    """SQL for the arrays of :func:`pivot_history` in terms of the day columns."""
+    return [f"array({', '.join(series_columns(series, cutoff_day))}) AS {series}_days" for series in SERIES]
 
-def packed_series(cutoff_day: int) -> list[Column]:
-    """The day columns of each series as one array, such as ``vt_days``, oldest day first."""
-    return [F.array(*series_columns(series, cutoff_day)).alias(f"{series}_days") for series in SERIES]
+
+def spread_by_day(curve: DataFrame, cutoff_day: int) -> DataFrame:
+    """Each curve row as a wide feature row in which only its own day is filled.
+
+    ``reached`` marks the rows of the cut-off day. A vehicle's features are the maxima of its rows.
+    """
+    days = history_days(cutoff_day)
+    cells = [(total, cutoff_day, total) for total in TOTALS]
+    cells += [(total, day, day_column(series, day)) for series, total in SERIES.items() for day in days]
+    values = [f"if({CURVE_DAY} <=> {day}, {total}, NULL) AS {name}" for total, day, name in cells]
+    return curve.selectExpr(*VEHICLE, *values, f"{CURVE_DAY} <=> {cutoff_day} AS reached")
 
 
 def with_cutoff_totals(lots: DataFrame, curve: DataFrame, cutoff_days: Sequence[int]) -> DataFrame:
@@ -129,13 +147,3 @@ def audit_curves(curve: DataFrame) -> DataFrame:
 
 def _days() -> WindowSpec:
     return Window.partitionBy(*VEHICLE).orderBy(CURVE_DAY)
-
-
-def _history_maxima(cutoff_day: int) -> list[Column]:
-    """Filtered maxima need one shuffle for all six series, where ``pivot`` would take two."""
-    days = history_days(cutoff_day)
-    return [_maximum_on(day, total, day_column(series, day)) for series, total in SERIES.items() for day in days]
-
-
-def _maximum_on(day: int, total: str, name: str) -> Column:
-    return F.expr(f"max({total}) FILTER (WHERE {CURVE_DAY} <=> {day}) AS {name}")

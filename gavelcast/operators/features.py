@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CUTOFF, SERIES, VEHICLE, check_cutoff_day, day_column
+from gavelcast.columns import CUTOFF, FIRST_CURVE_DAY, SERIES, VEHICLE, check_cutoff_day
 from gavelcast.operators.cleaning import blanks_to_null
-from gavelcast.operators.curves import pivot_history, with_cutoff_totals
+from gavelcast.operators.curves import pivot_history, unpacked_series, with_cutoff_totals
 from gavelcast.operators.joins import attach, attach_by_vehicle
 from gavelcast.operators.lots import with_descriptions
-from gavelcast.operators.market import MODEL_KEY, auction_mix, competitors_by_price, price_concentration
+from gavelcast.operators.market import MODEL_KEY, auction_mix, price_concentration
 from gavelcast.operators.projections import highest_projections
-from gavelcast.session import in_parallel
 from gavelcast.sources.workspace import as_lookup
 
 
@@ -24,9 +23,8 @@ def with_market_features(
     ``vehicle_facts`` are further tables with one row per vehicle. All such tables come out of aggregates
     on the same key, so they are joined without another shuffle and meet the rows in a single join.
     """
-    summaries = [(auction_mix(lots), "auction-mix"), (competitors_by_price(lots), "competitors")]
-    mix, competitors = in_parallel(lots.sparkSession, lambda summary: as_lookup(*summary), summaries)
-    vehicles = price_concentration(lots, competitors)
+    mix = as_lookup(auction_mix(lots), "auction-mix")
+    vehicles = price_concentration(lots)
     for facts in (highest_projections(projections).drop("n_projections"), *vehicle_facts):
         vehicles = vehicles.join(facts, VEHICLE, "left")
     joined = attach_by_vehicle(attach(rows, mix, MODEL_KEY), vehicles)
@@ -46,9 +44,8 @@ def assemble_features(
     dated = lots.withColumn(CUTOFF, F.explode(F.lit(days)))
     rows = with_descriptions(with_cutoff_totals(dated, curve, days), lookups)
     features = with_market_features(rows, lots, projections, pivot_history(curve, days[-1]))
-    hidden = {
-        day_column(series, day): F.expr(f"if({day} < {CUTOFF}, {day_column(series, day)}, NULL)")
-        for series in SERIES
-        for day in range(days[0], days[-1])
-    }
-    return blanks_to_null(features.withColumns(hidden))
+    history = [f"{series}_days" for series in SERIES]
+    if len(days) > 1:
+        visible = f"(total, position) -> if({FIRST_CURVE_DAY} + position < {CUTOFF}, total, NULL)"
+        features = features.withColumns({name: F.expr(f"transform({name}, {visible})") for name in history})
+    return blanks_to_null(features).selectExpr("*", *unpacked_series(days[-1])).drop(*history)

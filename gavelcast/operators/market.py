@@ -73,9 +73,9 @@ def competitors_by_price(lots: DataFrame) -> DataFrame:
     return passed.groupBy(*PRICE_KEY).agg(F.sum(F.col("edge") * F.col("running")).alias("competitors"))
 
 
-def price_concentration(lots: DataFrame, competitors: DataFrame) -> DataFrame:
+def price_concentration(lots: DataFrame) -> DataFrame:
     """Per vehicle: :func:`competitors_by_price` summed over its rows; null if none has a family and price."""
-    priced = attach(lots.select("patente", *PRICE_KEY), competitors, PRICE_KEY)
+    priced = attach(lots.select("patente", *PRICE_KEY), competitors_by_price(lots), PRICE_KEY)
     return priced.groupBy(*VEHICLE).agg(F.sum("competitors").alias("concentracion_tipo_vpca"))
 
 

@@ -33,8 +33,9 @@ def kpi_curve_pivot(
     spark: SparkSession, data_dir: str, cutoff_day: int = DEFAULT_CUTOFF_DAY, output: str | None = None
 ) -> DataFrame:
     """Each vehicle's six daily series before the cut-off as arrays; ``output`` gets one column per day."""
-    wide = deliver(curves.pivot_history(Sources(spark, data_dir).curve, cutoff_day), "curve-pivot", output)
-    return wide.select(*VEHICLE, *curves.packed_series(cutoff_day))
+    pivot = curves.pivot_history(Sources(spark, data_dir).curve, cutoff_day)
+    wide = deliver(pivot.selectExpr(*VEHICLE, *curves.unpacked_series(cutoff_day)), "curve-pivot", output)
+    return wide.selectExpr(*VEHICLE, *curves.packed_series(cutoff_day))
 
 
 def kpi_gap_fill(spark: SparkSession, data_dir: str, cutoff_day: int = DEFAULT_CUTOFF_DAY) -> DataFrame:

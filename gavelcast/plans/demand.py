@@ -7,6 +7,7 @@ from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, LABEL, VEHICLE, check_
 from gavelcast.functions.vehicles import vehicle_identity
 from gavelcast.ml.effects import fit_crossed_factors
 from gavelcast.operators.cleaning import keep_last, normalize_levels
+from gavelcast.operators.curves import by_day
 from gavelcast.operators.history import with_previous_attempt, with_trailing_sums
 from gavelcast.operators.joins import attach, attach_by_vehicle, with_plate
 from gavelcast.operators.lots import current_lots, describe_lots, in_dated_auctions, select_eligible
@@ -22,10 +23,10 @@ def bid_pacing_curve(spark: SparkSession, data_dir: str, rules: Eligibility = El
     sources = Sources(spark, data_dir)
     lots = _eligible_by_level(sources, rules, "tipo").where(F.col(LABEL) > 0)
     # One row per vehicle crosses the join, and is spread into days only afterwards.
-    by_day = ", ".join(f"max(acum_ofertas) FILTER (WHERE {CURVE_DAY} = {day})" for day in range(FIRST_CURVE_DAY, 1))
     curve = sources.curve.where(F.col(CURVE_DAY).between(FIRST_CURVE_DAY, 0))
+    bids = curve.groupBy(*VEHICLE).agg(by_day("acum_ofertas", range(FIRST_CURVE_DAY, 1)).alias("by_day"))
     observations = (
-        attach_by_vehicle(lots, curve.groupBy(*VEHICLE).agg(F.expr(f"array({by_day}) AS by_day")), "inner")
+        attach_by_vehicle(lots, bids, "inner")
         .select("tipo", LABEL, F.posexplode("by_day").alias("position", "bids"))
         .where("bids IS NOT NULL")
         .withColumns({CURVE_DAY: F.col("position") + FIRST_CURVE_DAY, "share": F.col("bids") / F.col(LABEL)})

@@ -89,7 +89,7 @@ def resumable_feature_backfill(
     FeatureStore(spark, output, cutoff_day).backfill(sources, commits=2, stop_after=1)
     resumed = FeatureStore(spark, output, cutoff_day)
     resumed.backfill(sources, commits=1)
-    return resumed.read().select(*packed_columns(cutoff_day))
+    return resumed.read().selectExpr(*packed_columns(cutoff_day))
 
 
 def incremental_feature_refresh(
@@ -104,7 +104,7 @@ def incremental_feature_refresh(
     store = FeatureStore(spark, output or scratch_path(spark, "feature-store"), cutoff_day)
     store.refresh(sources.loaded_before(first_built_at))
     rebuilt = store.refresh(sources)
-    return store.read().select(*packed_columns(cutoff_day), F.col("remid").isin(rebuilt).alias("rebuilt"))
+    return store.read().selectExpr(*packed_columns(cutoff_day)).withColumn("rebuilt", F.col("remid").isin(rebuilt))
 
 
 def _arrivals(sources: Sources, read_until: dict[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ workspace, and returns the same rows in a compact form with the categories and t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CATEGORIES, CUTOFF, LABEL, LOT_NUMBERS, check_cutoff_day, curve_columns, numeric_features
@@ -41,7 +41,7 @@ def training_features(
     rows = build_training_rows(Sources(spark, data_dir), [cutoff_day], rules)
     wide = deliver(rows.select(*wide_columns(cutoff_day, labelled=True)), "training-features", output)
     # The lot id lets the sort spread one large auction over many tasks.
-    return wide.select(*packed_columns(cutoff_day, labelled=True)).orderBy("remid", "loteid")
+    return wide.selectExpr(*packed_columns(cutoff_day, labelled=True)).orderBy("remid", "loteid")
 
 
 def scoring_features(
@@ -54,7 +54,7 @@ def scoring_features(
     """The features of one auction's usable lots, without the label, whatever its name, kind or date."""
     rows = build_scoring_rows(Sources(spark, data_dir).of_auctions([auction]), [cutoff_day])
     wide = deliver(rows.select(*wide_columns(cutoff_day)), "scoring-features", output)
-    return wide.select(*packed_columns(cutoff_day))
+    return wide.selectExpr(*packed_columns(cutoff_day))
 
 
 def multi_cutoff_features(
@@ -68,7 +68,7 @@ def multi_cutoff_features(
     rows = build_training_rows(Sources(spark, data_dir), cutoff_days, rules)
     table = VersionedTable(spark, output or scratch_path(spark, "features-by-cutoff"), partition_by=CUTOFF)
     table.replace(rows.select(CUTOFF, *wide_columns(max(cutoff_days), labelled=True)))
-    return table.read().select(CUTOFF, *packed_columns(max(cutoff_days), labelled=True))
+    return table.read().selectExpr(CUTOFF, *packed_columns(max(cutoff_days), labelled=True))
 
 
 def feature_columns(
@@ -96,7 +96,7 @@ def training_matrix(
     rows = with_label(build_training_rows(sources, [cutoff_day], rules))
     matrix = fit_encoder(sources, cutoff_day, rules).matrix(rows, keep=["remid", "loteid", "label"])
     wide = deliver(matrix.drop("n_unseen"), "training-matrix", output)
-    return wide.select("remid", "loteid", "label", *_packed_matrix(cutoff_day))
+    return wide.selectExpr("remid", "loteid", "label", *_packed_matrix(cutoff_day))
 
 
 def scoring_matrix(
@@ -111,7 +111,7 @@ def scoring_matrix(
     rows = build_scoring_rows(sources.of_auctions([auction]), [cutoff_day])
     encoder = fit_encoder(sources, cutoff_day, Eligibility(before_auction=auction))
     wide = deliver(encoder.matrix(rows, keep=["remid", "loteid"]), "scoring-matrix", output)
-    return wide.select("remid", "loteid", *_packed_matrix(cutoff_day), "n_unseen")
+    return wide.selectExpr("remid", "loteid", *_packed_matrix(cutoff_day), "n_unseen")
 
 
 def build_training_rows(
@@ -145,13 +145,12 @@ def wide_columns(cutoff_day: int, labelled: bool = False) -> list[str]:
     return _layout(CATEGORIES, curve_columns(cutoff_day), labelled)
 
 
-def packed_columns(cutoff_day: int, labelled: bool = False) -> list[Column | str]:
-    """:func:`wide_columns` with the arrays ``categories`` and ``curve`` in place of their 93 columns."""
-    categories, curve = F.array(*CATEGORIES), F.array(*curve_columns(cutoff_day))
-    return _layout([categories.alias("categories")], [curve.alias("curve")], labelled)
+def packed_columns(cutoff_day: int, labelled: bool = False) -> list[str]:
+    """SQL for :func:`wide_columns` with the arrays ``categories`` and ``curve`` in place of their 93 columns."""
+    return _layout([_array(CATEGORIES, "categories")], [_array(curve_columns(cutoff_day), "curve")], labelled)
 
 
-def _layout(categories: list, curve: list, labelled: bool) -> list:
+def _layout(categories: list[str], curve: list[str], labelled: bool) -> list[str]:
     ids = ["patente", "remid", "loteid"] if labelled else ["remid", "patente", "loteid"]
     lot = ["anio", "kilometraje", "minimo", "montomultas", "vpca", *([LABEL] if labelled else [])]
     counts = ["cant_similares_en_remate", "cant_lotes_en_remate"]
@@ -159,6 +158,10 @@ def _layout(categories: list, curve: list, labelled: bool) -> list:
     return [*ids, *categories, *lot, *counts, "antiguedad_vehiculo", *concentration, *curve, "proyeccion_bi"]
 
 
-def _packed_matrix(cutoff_day: int) -> list[Column | str]:
-    indicators = F.array_join(F.col("indicators").cast("array<string>"), ",")
-    return [*LOT_NUMBERS, F.array(*curve_columns(cutoff_day)).alias("curve"), indicators.alias("indicators")]
+def _packed_matrix(cutoff_day: int) -> list[str]:
+    indicators = "array_join(cast(indicators AS array<string>), ',') AS indicators"
+    return [*LOT_NUMBERS, _array(curve_columns(cutoff_day), "curve"), indicators]
+
+
+def _array(columns: Sequence[str], name: str) -> str:
+    return f"array({', '.join(columns)}) AS {name}"

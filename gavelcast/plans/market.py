@@ -28,9 +28,7 @@ def brand_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_band_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's direct competitors: lots of its family and auction priced within ten percent of it."""
-    lots = _offered(spark, data_dir)
-    competitors = as_lookup(market.competitors_by_price(lots), "competitors")
-    return market.price_concentration(lots, competitors).where("concentracion_tipo_vpca > 0")
+    return market.price_concentration(_offered(spark, data_dir)).where("concentracion_tipo_vpca > 0")
 
 
 def approx_price_band(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,21 +14,38 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
-    # Joins on hot keys rely on adaptive execution to split their oversized partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that change how fast the jobs run, never what they return.
+PLAN_DEFAULTS = {
+    # Split a hot join partition even if that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused into one method, the 78 curve aggregates keep the JIT compiler busy for half a minute.
+    "spark.sql.codegen.maxFields": "60",
+    # Without a limit, listing a table starts one task for each of its auctions.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
+# Settings that can only be chosen when a session starts.
+SESSION_SETTINGS = {
     # Recording a Python call site per column makes plans of a hundred columns slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # One feature build alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "gavelcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master, memory and partition counts are left to the deployment."""
-    return SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_plan_defaults(spark)
+    return spark
+
+
+def apply_plan_defaults(spark: SparkSession) -> None:
+    """Set each of :data:`PLAN_DEFAULTS` unless the owner of the session has chosen a value."""
+    for name, value in PLAN_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def in_parallel(

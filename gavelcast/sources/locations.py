@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -31,23 +32,23 @@ class Location:
         return self / f"{label}-{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
-        files, path = self._resolve()
+        files, path = self.resolve()
         return files.exists(path)
 
     def size(self) -> int:
         """Bytes stored at or below this location."""
-        files, path = self._resolve()
+        files, path = self.resolve()
         return files.getContentSummary(path).getLength()
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if the folder does not exist."""
-        files, path = self._resolve()
+        files, path = self.resolve()
         if not files.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
     def read_json(self) -> Any:
-        files, path = self._resolve()
+        files, path = self.resolve()
         stream = files.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -57,7 +58,7 @@ class Location:
     def create_json(self, content: Any) -> None:
         """Create this file so that readers see all of it or nothing; fail if it exists."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        files, path = draft._resolve()
+        files, path = draft.resolve()
         stream = files.create(path, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -67,14 +68,15 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Rename to a place that is still free, creating its parent folders."""
-        files, path = self._resolve()
-        _, destination = target._resolve()
+        files, path = self.resolve()
+        _, destination = target.resolve()
         if files.exists(destination):
             raise FileExistsError(f"{target} already exists")
         files.mkdirs(destination.getParent())
         if not files.rename(path, destination):
             raise OSError(f"could not move {self} to {target}")
 
-    def _resolve(self):
+    def resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path objects for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

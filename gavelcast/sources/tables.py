@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.functions.dates import wall_clock
-from gavelcast.session import in_parallel
+from gavelcast.session import apply_plan_defaults, in_parallel
 from gavelcast.sources.schemas import LOADED_TABLES, LOOKUP_TABLES, SCHEMAS, SourceError, check_schema, id_column
 from gavelcast.sources.workspace import broadcast_if_small
 
@@ -25,6 +25,9 @@ class Sources:
     conditions: tuple[tuple[str, Column], ...] = ()
     opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def __post_init__(self) -> None:
+        apply_plan_defaults(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """The declared columns of one table, limited by any conditions set with :meth:`where`."""
         if name not in self.opened:

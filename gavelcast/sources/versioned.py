@@ -7,6 +7,7 @@ nothing is overwritten or deleted. One job at a time may write to a table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -19,6 +20,7 @@ from gavelcast.session import cached
 from gavelcast.sources.locations import Location
 
 PARTITION = "part"
+WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 
 # Partition expression for tables that are always written whole.
 UNPARTITIONED = "int(0)"
@@ -55,6 +57,9 @@ class Snapshot:
     folders: dict[int, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    def all_folders(self) -> set[str]:
+        return {path for paths in self.folders.values() for path in paths}
+
 
 class VersionedTable:
     """A table partitioned by an integer SQL expression; a write touches only the partitions it names."""
@@ -83,15 +88,21 @@ class VersionedTable:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that an append-only table has gained since that version."""
-        now, then = self.snapshot(), self.snapshot(version)
-        known = {path for paths in then.folders.values() for path in paths}
-        return self._scan(now, [path for paths in now.folders.values() for path in paths if path not in known])
+        now = self.snapshot()
+        return self._scan(now, sorted(now.all_folders() - self.snapshot(version).all_folders()))
 
     def changed_since(self, version: int) -> set[int]:
         """The partitions written or emptied since that version."""
         now, then = self.snapshot().folders, self.snapshot(version).folders
         return {partition for partition in now.keys() | then.keys() if now.get(partition) != then.get(partition)}
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders that only earlier versions or stopped runs use, for a retention job to remove between writes."""
+        current = self.snapshot().all_folders()
+        writes = [self.root / name for name in self.root.names() if WRITE_FOLDER.fullmatch(name)]
+        written = [f"{write.name}/{name}" for write in writes for name in _partition_names(write)]
+        return [(self.root / folder).path for folder in written if folder not in current]
+
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong to, in ascending order."""
         found = rows.selectExpr(self.partition_by).distinct().take(MAX_PARTITIONS + 1)
@@ -160,8 +171,11 @@ class VersionedTable:
 
         replaced = set(replaced)
         folders = {key: list(paths) for key, paths in base.folders.items() if key not in replaced}
-        for name in target.names():
-            if name.startswith(f"{PARTITION}="):
-                folders.setdefault(int(name.partition("=")[2]), []).append(f"{target.name}/{name}")
+        for name in _partition_names(target):
+            folders.setdefault(int(name.partition("=")[2]), []).append(f"{target.name}/{name}")
         snapshot = Snapshot(version, rows.schema.jsonValue(), folders, {**base.notes, **notes})
         self._commits.write(version, asdict(snapshot))
+
+
+def _partition_names(write: Location) -> list[str]:
+    return [name for name in write.names() if name.startswith(f"{PARTITION}=")]

@@ -1,15 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of any executor and tells the planner its true size. Everything that
-one Spark application writes lies under ``gavelcast/<application id>``, which can be removed once the
-application has ended.
+one process writes here lies in a single folder of its own, which :func:`clear_workspace` removes.
 """
 
 import logging
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.sources.locations import Location
@@ -19,11 +19,18 @@ log = logging.getLogger(__name__)
 # Largest table, in compressed Parquet bytes, that is copied to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
+_OWN_FOLDER = f"gavelcast-{uuid.uuid4().hex}"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach."""
-    application = Location(spark, _shared_folder(spark)) / "gavelcast" / spark.sparkContext.applicationId
-    return application.unique_child(label).path
+    return _own_folder(spark).unique_child(label).path
+
+
+def clear_workspace(spark: SparkSession) -> None:
+    """Remove the intermediate tables of this process, once no DataFrame that reads them is needed any more."""
+    files, path = _own_folder(spark).resolve()
+    files.delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
@@ -34,18 +41,11 @@ def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str, path: str | None = None) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows while they are written."""
-    observed = Observation()
-    stored = materialize(rows.observe(observed, F.count(F.lit(1)).alias("rows")), label, path)
-    return stored, observed.get["rows"]
-
-
 def deliver(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
     """Write a result to a new folder, report its place and shape, and return it as stored."""
     path = path or scratch_path(rows.sparkSession, label)
-    stored, count = materialize_counted(rows, label, path)
-    log.info("%s: %d rows and %d columns in %s", label, count, len(stored.columns), path)
+    stored = materialize(rows, label, path)
+    log.info("%s: %d rows and %d columns in %s", label, stored.count(), len(stored.columns), path)
     return stored
 
 
@@ -63,6 +63,10 @@ def as_lookup(summary: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, label, path), path)
 
 
+def _own_folder(spark: SparkSession) -> Location:
+    return Location(spark, _shared_folder(spark)) / _OWN_FOLDER
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

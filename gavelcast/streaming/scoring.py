@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gavelcast.columns import CURVE_DAY, CUTOFF, FIRST_CURVE_DAY, TOTALS, VEHICLE, check_cutoff_day
 from gavelcast.ml.model import BidModel
 from gavelcast.operators.cleaning import blanks_to_null, keep_last
-from gavelcast.operators.curves import packed_series, pivot_to_cutoff
+from gavelcast.operators.curves import packed_series, spread_by_day
 from gavelcast.operators.features import with_market_features
 from gavelcast.operators.joins import attach_by_vehicle, with_plate
 from gavelcast.operators.lots import current_lots, describe_lots, usable_lots, with_auction_date, with_vehicle_age
@@ -42,11 +42,11 @@ class CurveFeatures(StreamingJob):
 
     def result(self) -> DataFrame:
         """The stored features with each daily series packed into an array."""
-        return self.features.read().select(*VEHICLE, *TOTALS, *packed_series(self.cutoff_day))
+        return self.features.read().selectExpr(*VEHICLE, *TOTALS, *packed_series(self.cutoff_day))
 
     def _merge_features(self, batch: DataFrame) -> list[int]:
         auctions = self.features.partitions_of(batch)
-        self.features.merge(pivot_to_cutoff(batch, self.cutoff_day), _greatest_per_vehicle, auctions)
+        self.features.merge(spread_by_day(batch, self.cutoff_day), _greatest_per_vehicle, auctions)
         return auctions
 
 
