@@ -9,7 +9,7 @@ from gavelcast.columns import CUTOFF, FIRST_CURVE_DAY, SERIES, VEHICLE, check_cu
 from gavelcast.operators.cleaning import blanks_to_null
 from gavelcast.operators.curves import pivot_history, unpacked_series, with_cutoff_totals
 from gavelcast.operators.joins import attach, attach_by_vehicle
-from gavelcast.operators.lots import with_descriptions
+from gavelcast.operators.lots import describe_lots, usable_lots
 from gavelcast.operators.market import MODEL_KEY, auction_mix, price_concentration
 from gavelcast.operators.projections import highest_projections
 from gavelcast.sources.workspace import as_lookup
@@ -18,13 +18,14 @@ from gavelcast.sources.workspace import as_lookup
 def with_market_features(
     rows: DataFrame, lots: DataFrame, projections: DataFrame, *vehicle_facts: DataFrame
 ) -> DataFrame:
-    """Add to ``rows`` how crowded their auctions are among ``lots``, and their external forecast or 0.
+    """Add to described ``rows`` their competition among the usable ``lots``, and their external forecast or 0.
 
     ``vehicle_facts`` are further tables with one row per vehicle. All such tables come out of aggregates
     on the same key, so they are joined without another shuffle and meet the rows in a single join.
     """
-    mix = as_lookup(auction_mix(lots), "auction-mix")
-    vehicles = price_concentration(lots)
+    offered = describe_lots(usable_lots(lots).select(*VEHICLE, "familiadescripcion", "nombremarca", "nombremodelo", "vpca"))
+    mix = as_lookup(auction_mix(offered), "auction-mix")
+    vehicles = price_concentration(offered)
     for facts in (highest_projections(projections).drop("n_projections"), *vehicle_facts):
         vehicles = vehicles.join(facts, VEHICLE, "left")
     joined = attach_by_vehicle(attach(rows, mix, MODEL_KEY), vehicles)
@@ -32,20 +33,20 @@ def with_market_features(
 
 
 def assemble_features(
-    lots: DataFrame, lookups: Sequence[DataFrame], curve: DataFrame, projections: DataFrame, cutoff_days: Sequence[int]
+    rows: DataFrame, lots: DataFrame, curve: DataFrame, projections: DataFrame, cutoff_days: Sequence[int]
 ) -> DataFrame:
-    """Add lookup, market, forecast and curve features to described lots, once per ``dia_remate``.
+    """Add market, forecast and curve features to described ``rows``, once per cut-off day (``dia_remate``).
 
-    ``lots`` must hold whole auctions. A lot gets one row per curve row of the cut-off day; the market
-    features count lots before they are multiplied. The history is pivoted once, for the latest cut-off,
-    and days that an earlier cut-off must not see are blanked on its rows.
+    A row is repeated for each curve row of its cut-off day; the market features count ``lots`` and so are
+    not affected by that. The history is pivoted once, for the latest cut-off, and days that an earlier
+    cut-off must not see are blanked on its rows. Blank text becomes null only after all matching.
     """
     days = sorted({check_cutoff_day(day) for day in cutoff_days})
-    dated = lots.withColumn(CUTOFF, F.explode(F.lit(days)))
-    rows = with_descriptions(with_cutoff_totals(dated, curve, days), lookups)
-    features = with_market_features(rows, lots, projections, pivot_history(curve, days[-1]))
-    history = [f"{series}_days" for series in SERIES]
+    dated = rows.withColumn(CUTOFF, F.explode(F.lit(days)) if len(days) > 1 else F.lit(days[0]))
+    history = pivot_history(curve, days[-1])
+    features = with_market_features(with_cutoff_totals(dated, curve, days), lots, projections, history)
+    arrays = [f"{series}_days" for series in SERIES]
     if len(days) > 1:
         visible = f"(total, position) -> if({FIRST_CURVE_DAY} + position < {CUTOFF}, total, NULL)"
-        features = features.withColumns({name: F.expr(f"transform({name}, {visible})") for name in history})
-    return blanks_to_null(features).selectExpr("*", *unpacked_series(days[-1])).drop(*history)
+        features = features.withColumns({name: F.expr(f"transform({name}, {visible})") for name in arrays})
+    return blanks_to_null(features).selectExpr(f"* EXCEPT ({', '.join(arrays)})", *unpacked_series(days[-1]))

@@ -47,6 +47,13 @@ def current_lots(lots: DataFrame, *columns: str) -> DataFrame:
     return usable_lots(latest_loads(lots.select(*VERSION_COLUMNS, *columns) if columns else lots))
 
 
+def has_allowed_id(rules: Eligibility) -> Column:
+    """The rules that need only the auction's id, and can therefore be pushed into the scan of any table."""
+    auction = F.col("remid")
+    allowed = (auction >= rules.first_auction) & ~auction.isin(list(rules.excluded_auctions))
+    return allowed if rules.before_auction is None else allowed & (auction < rules.before_auction)
+
+
 def eligible_auctions(auctions: DataFrame, rules: Eligibility) -> DataFrame:
     """Id and date of the auctions that pass every rule."""
     return auctions.where(reduce(and_, _auction_rules(rules).values())).select("remid", "remfecha")
@@ -107,15 +114,12 @@ def with_vehicle_age(lots: DataFrame) -> DataFrame:
 
 def _auction_rules(rules: Eligibility) -> dict[str, Column]:
     """Conditions to pass, each under the reason given for failing it; null counts as failing."""
-    name, auction = F.upper("remnombre"), F.col("remid")
-    allowed_id = (auction >= rules.first_auction) & ~auction.isin(list(rules.excluded_auctions))
-    if rules.before_auction is not None:
-        allowed_id &= auction < rules.before_auction
+    name = F.upper("remnombre")
     return {
         "trial_name": reduce(and_, [~name.contains(word) for word in rules.trial_words], name.isNotNull()),
         "other_kind": F.col("tipremid") == rules.auction_kind,
         "date_out_of_range": F.col("remfecha").between(rules.first_date, rules.as_of),
-        "excluded_id": allowed_id,
+        "excluded_id": has_allowed_id(rules),
     }
 
 

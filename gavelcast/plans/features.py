@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CATEGORIES, CUTOFF, LABEL, LOT_NUMBERS, check_cutoff_day, curve_columns, numeric_features
+from gavelcast.columns import CATEGORIES, CUTOFF, LABEL, LOT_NUMBERS, curve_columns, numeric_features
 from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.operators.features import assemble_features
 from gavelcast.operators.lots import (
     describe_lots,
-    in_eligible_auctions,
+    has_allowed_id,
     select_eligible,
     usable_lots,
     with_auction_date,
@@ -118,20 +118,16 @@ def build_training_rows(
     sources: Sources, cutoff_days: Sequence[int], rules: Eligibility = Eligibility(), lookups: bool = True
 ) -> DataFrame:
     """Wide, labelled rows of the eligible lots. Jobs that need no categories can skip the ``lookups``."""
-    days = [check_cutoff_day(day) for day in cutoff_days]
-    sources.check(FEATURE_TABLES if lookups else ["auctions", *LOADED_TABLES])
-    auctions = sources.auctions
-    lots = with_vehicle_age(describe_lots(select_eligible(sources.lots, auctions, rules)))
-    curve, projections = (in_eligible_auctions(rows, auctions, rules) for rows in (sources.curve, sources.projections))
-    return assemble_features(lots, sources.lookups if lookups else [], curve, projections, days)
+    sources = sources.check(FEATURE_TABLES if lookups else ["auctions", *LOADED_TABLES]).where(has_allowed_id(rules))
+    lots = describe_lots(select_eligible(sources.lots, sources.auctions, rules), sources.lookups if lookups else [])
+    return assemble_features(with_vehicle_age(lots), sources.lots, sources.curve, sources.projections, cutoff_days)
 
 
 def build_scoring_rows(sources: Sources, cutoff_days: Sequence[int]) -> DataFrame:
     """Wide rows of all usable lots in the sources, with their load time and their auction's date."""
-    days = [check_cutoff_day(day) for day in cutoff_days]
     sources.check(FEATURE_TABLES)
-    lots = with_vehicle_age(describe_lots(with_auction_date(usable_lots(sources.lots), sources.auctions)))
-    return assemble_features(lots, sources.lookups, sources.curve, sources.projections, days)
+    lots = describe_lots(with_auction_date(usable_lots(sources.lots), sources.auctions), sources.lookups)
+    return assemble_features(with_vehicle_age(lots), sources.lots, sources.curve, sources.projections, cutoff_days)
 
 
 def fit_encoder(sources: Sources, cutoff_day: int, rules: Eligibility) -> FeatureEncoder:

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One feature build alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

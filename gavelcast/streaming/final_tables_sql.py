@@ -1,8 +1,8 @@
-"""DuckDB SQL for the tables that the streams must end with."""
+"""The tables that the streams must end with, restated in DuckDB SQL over the whole sources."""
 
 from gavelcast.plans.curves_sql import DAY_ARRAYS, each_total
 from gavelcast.plans.forecasts_sql import BEST_FORECASTS
-from gavelcast.plans.lots_sql import CURRENT_ROWS
+from gavelcast.plans.lots_sql import CURRENT_ROWS, DESCRIBED_ROWS, decimal_number, unless_blank
 
 EVENTS = "SELECT DISTINCT * REPLACE (lower(trim(tipo_evento, ' ')) AS tipo_evento) FROM lot_activity"
 
@@ -51,3 +51,18 @@ FROM (
 )
 GROUP BY remid
 """
+
+PUBLISHED_FORECASTS = f"""
+SELECT remid, {unless_blank("patente")} AS patente, loteid, {unless_blank("tipo")} AS tipo,
+       {unless_blank("marca")} AS marca, {unless_blank("modelo")} AS modelo,
+       try_cast({decimal_number("anio")} AS BIGINT) AS anio, {unless_blank("comb")} AS comb, kilometraje,
+       CASE WHEN isfinite(minimo * 100) THEN round_even(minimo * 100, 0) / 100 END AS minimo, color,
+       CASE WHEN isfinite(proyeccion_bi * 100) THEN round_even(proyeccion_bi * 100, 0) / 100 END
+           AS ofertas_predichas_rf,
+       -2::BIGINT AS dia_remate
+FROM ({DESCRIBED_ROWS}) lot JOIN bi_projections forecast USING (remid, patente)
+QUALIFY row_number() OVER (
+    PARTITION BY remid, {unless_blank("lot.patente")}, loteid
+    ORDER BY forecast.fecha_carga DESC, proyeccion_id DESC, lot.fecha_carga DESC
+) = 1
+"""

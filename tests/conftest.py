@@ -1,11 +1,15 @@
 """One Spark session, and the sets of source tables that the tests run on."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from gavelcast.session import build_session
+from gavelcast.sources.versioned import CommitLog
 from tests.tables import awkward_tables, write_tables
 
 
@@ -17,10 +21,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            # The tests run thousands of tiny jobs, for which optimising compilers cost more than they save.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "6g",
-            "spark.sql.artifact.isolation.enabled": "false",
             # No result may depend on the time zone, so the tests use one with an offset and summer time.
             "spark.sql.session.timeZone": "America/Santiago",
         },
@@ -45,3 +46,22 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without any rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def stop_at_commit():
+    """A context that expects its job to be stopped at the n-th commit, after that commit's files are written."""
+
+    @contextmanager
+    def stopping(number: int):
+        write, commits = CommitLog.write, count(1)
+
+        def write_or_stop(*arguments):
+            if next(commits) == number:
+                raise RuntimeError("stopped by the test")
+            write(*arguments)
+
+        with patch.object(CommitLog, "write", write_or_stop), pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+    return stopping
