@@ -7,6 +7,9 @@ CUTOFF = "dia_remate"
 # A vehicle is a plate within one auction; curves, forecasts and events link to lots through it.
 VEHICLE = ["remid", "patente"]
 
+# The same key for work that sorts: Spark compares the leading column fastest, and plates rarely tie.
+PLATE_FIRST = ["patente", "remid"]
+
 FIRST_CURVE_DAY = -15
 
 # The six running totals of the interest curve.

@@ -12,7 +12,7 @@ from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CATEGORIES, LABEL
@@ -20,9 +20,10 @@ from gavelcast.operators.cleaning import category_levels, drop_repeated_columns,
 from gavelcast.operators.ranking import number_rows
 from gavelcast.session import small_table
 from gavelcast.sources.locations import Location
-from gavelcast.sources.workspace import as_lookup, broadcast_if_small
+from gavelcast.sources.workspace import broadcast_if_small
 
 FEATURES = "features"
+LEVELS_SCHEMA = "indicator int, feature string, source_column string"
 FEATURE_LIST_SCHEMA = "feature_index int, feature string, source_column string"
 
 
@@ -43,48 +44,48 @@ def level_rows(rows: DataFrame, categories: Sequence[str] = CATEGORIES, keep: Se
 class FeatureEncoder:
     """The ordered feature list: numeric features, then an indicator per level but each category's first.
 
-    ``catalog`` names every feature, and also the first levels, whose ``feature_index`` is null. Levels are
-    free text of any number and length, so the catalog stays a table and is joined, never collected.
+    ``levels`` holds every known level under its ``feature`` name, with the number of its ``indicator`` from
+    0, or null for a first level. Levels are free text of any number and length, so they stay a table and
+    are joined, never collected.
     """
 
     numeric: tuple[str, ...]
     indicator_counts: dict[str, int]
-    catalog: DataFrame
+    levels: DataFrame
+
+    def __post_init__(self) -> None:
+        indicators = tuple(f"{name}_" for name in self.indicator_counts)
+        if len(set(self.numeric)) < len(self.numeric) or any(name.startswith(indicators) for name in self.numeric):
+            raise ValueError("numeric feature names must differ from each other and from indicator names")
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str] = CATEGORIES) -> FeatureEncoder:
         """Learn each category's levels from the rows, in code point order."""
-        prefixes = tuple(f"{name}_" for name in categories)
-        if len(set(numeric)) < len(numeric) or any(name.startswith(prefixes) for name in numeric):
-            raise ValueError("numeric feature names must differ from each other and from indicator names")
-        catalog = _numeric_catalog(rows.sparkSession, numeric)
         if not categories:
-            return cls(tuple(numeric), {}, catalog)
-
+            return cls(tuple(numeric), {}, small_table(rows.sparkSession, [], LEVELS_SCHEMA))
         place = F.array_position(F.lit(list(categories)), F.col("source_column"))
         distinct = level_rows(rows, categories).distinct().withColumn("place", place)
-        levels = number_rows(distinct, ["place", "category"], "number")
-        sizes = dict(levels.groupBy("source_column").count().collect())
+        numbered = number_rows(distinct, ["place", "category"], "number")
+        sizes = dict(numbered.groupBy("source_column").count().collect())
         first_levels = list(accumulate((sizes.get(name, 0) for name in categories), initial=0))
 
         # Each category up to and including a level's own has given up one number for its first level.
-        index = F.when(~F.col("number").isin(first_levels), len(numeric) + F.col("number") - F.col("place"))
-        indicators = levels.select(index.cast("int"), F.concat_ws("_", "source_column", "category"), "source_column")
-        counts = {name: max(sizes.get(name, 0) - 1, 0) for name in categories}
-        return cls(tuple(numeric), counts, as_lookup(catalog.union(indicators), "feature-list"))
+        indicator = F.when(~F.col("number").isin(first_levels), F.col("number") - F.col("place")).cast("int")
+        feature = F.concat_ws("_", "source_column", "category")
+        levels = numbered.select(indicator.alias("indicator"), feature.alias("feature"), "source_column")
+        return cls(tuple(numeric), {name: max(sizes.get(name, 0) - 1, 0) for name in categories}, levels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureEncoder:
         """Read an encoder written by :meth:`save`."""
         layout = (Location(spark, path) / "_layout.json").read_json()
-        catalog = broadcast_if_small(spark.read.schema(FEATURE_LIST_SCHEMA).parquet(path), path)
-        return cls(tuple(layout["numeric"]), layout["indicator_counts"], catalog)
+        return cls(tuple(layout["numeric"]), layout["indicator_counts"], spark.read.schema(LEVELS_SCHEMA).parquet(path))
 
     def save(self, path: str) -> None:
-        """Write the feature list to a new folder."""
-        self.catalog.write.parquet(path)
+        """Write the ordered feature list to a new folder."""
+        self.levels.write.parquet(path)
         layout = {"numeric": self.numeric, "indicator_counts": self.indicator_counts}
-        (Location(self.catalog.sparkSession, path) / "_layout.json").create_json(layout)
+        (Location(self.levels.sparkSession, path) / "_layout.json").create_json(layout)
 
     @property
     def size(self) -> int:
@@ -93,63 +94,62 @@ class FeatureEncoder:
 
     def feature_list(self) -> DataFrame:
         """``feature_index``, ``feature`` and ``source_column`` of every feature."""
-        return self.catalog.where("feature_index IS NOT NULL")
+        numeric = [(index, name, name) for index, name in enumerate(self.numeric)]
+        indicators = self.levels.dropna().withColumn("indicator", F.col("indicator") + len(self.numeric))
+        return small_table(self.levels.sparkSession, numeric, FEATURE_LIST_SCHEMA).union(indicators)
 
     def with_numeric(self, numeric: Sequence[str]) -> FeatureEncoder:
         """The same levels behind other numeric features, without another pass over the rows."""
-        if tuple(numeric) == self.numeric:
-            return self
-        levels = self.catalog.where(F.col("source_column").isin(list(self.indicator_counts)))
-        shifted = levels.withColumn("feature_index", F.col("feature_index") + len(numeric) - len(self.numeric))
-        catalog = _numeric_catalog(levels.sparkSession, numeric).unionByName(shifted)
-        return replace(self, numeric=tuple(numeric), catalog=as_lookup(catalog, "feature-list"))
+        return replace(self, numeric=tuple(numeric))
 
     def matrix(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The encoding in readable form: numeric columns, the indexes of set ``indicators`` and ``n_unseen``."""
-        rows = drop_repeated_columns(rows)
-        indexes = F.array(*[f"_index_{name}" for name in self.indicator_counts]).cast("array<int>")
-        unseen = sum((F.col(f"_feature_{name}").isNull().cast("int") for name in self.indicator_counts), F.lit(0))
-        return self._with_indexes(rows).select(
+        indexes = ", ".join(f"_indicator_{name} + {len(self.numeric)}" for name in self.indicator_counts)
+        unseen = " + ".join(["0", *(f"int(_level_{name} IS NULL)" for name in self.indicator_counts)])
+        return self._encode(drop_repeated_columns(rows)).selectExpr(
             *keep,
-            *[value.alias(name) for name, value in numeric_values(rows, self.numeric).items()],
-            F.array_compact(indexes).alias("indicators"),
-            unseen.alias("n_unseen"),
+            *[f"_numbers[{index}] AS {name}" for index, name in enumerate(self.numeric)],
+            f"array_compact(array({indexes})) AS indicators",
+            f"{unseen} AS n_unseen",
         )
 
     def vectors(self, rows: DataFrame) -> DataFrame:
         """Add the encoding as the vector ``features``, leaving the input columns as they are."""
         rows = drop_repeated_columns(rows)
-        numbers = array_to_vector(F.array(*numeric_values(rows, self.numeric).values()))
-        starts = accumulate(self.indicator_counts.values(), initial=len(self.numeric))
-        # With the sizes declared in metadata, neither stage below has to look at the data.
+        starts = accumulate(self.indicator_counts.values(), initial=0)
+        # A first or unseen level gets the slot past the end, which sets no indicator.
         slots = {
-            f"_slot_{name}": (f"coalesce(_index_{name} - {start}, {count})", {"type": "nominal", "num_vals": count})
+            f"_slot_{name}": (F.expr(f"coalesce(_indicator_{name} - {start}, {count})"), count)
             for (name, count), start in zip(self.indicator_counts.items(), starts)
             if count
         }
-        encoded = self._with_indexes(rows).select(
+        encoded = self._encode(rows).select(
             "*",
-            numbers.alias("_numbers", metadata={"ml_attr": {"num_attrs": len(self.numeric)}}),
-            *[F.expr(slot).alias(name, metadata={"ml_attr": size}) for name, (slot, size) in slots.items()],
+            _described(array_to_vector(F.col("_numbers")), "_dense", num_attrs=len(self.numeric)),
+            *[_described(slot, name, type="nominal", num_vals=count) for name, (slot, count) in slots.items()],
         )
         one_hot = [f"{name}_hot" for name in slots]
         if slots:
-            # A first or unseen level gets the slot past the end, which sets no indicator.
             spread = OneHotEncoder(inputCols=list(slots), outputCols=one_hot, handleInvalid="keep")
             encoded = spread.fit(encoded).transform(encoded)
-        assembled = VectorAssembler(inputCols=["_numbers", *one_hot], outputCol=FEATURES).transform(encoded)
-        helpers = set(assembled.columns) - {*rows.columns, FEATURES}
+        assembled = VectorAssembler(inputCols=["_dense", *one_hot], outputCol="_vector").transform(encoded)
         # Trees split an indicator the same way whether or not it is declared categorical, but faster if not.
-        return assembled.drop(*helpers).withMetadata(FEATURES, {"ml_attr": {"num_attrs": self.size}})
+        vectors = assembled.select("*", _described(F.col("_vector"), FEATURES, num_attrs=self.size))
+        return vectors.drop(*set(assembled.columns) - set(rows.columns))
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers as one array, which is cheap to carry through joins, and look up each category.
 
-    def _with_indexes(self, rows: DataFrame) -> DataFrame:
-        """Look up each category in the whole catalog, so that all lookups share one broadcast or shuffle."""
+        Every lookup uses the whole table of levels, so that all of them share one broadcast or shuffle.
+        """
+        encoded = rows.withColumn("_numbers", F.array(*numeric_values(rows, self.numeric).values()))
+        levels = broadcast_if_small(self.levels)
         for name, level in category_levels(rows, list(self.indicator_counts)).items():
-            known = self.catalog.selectExpr(f"feature AS _feature_{name}", f"feature_index AS _index_{name}")
-            rows = rows.join(known, F.concat(F.lit(f"{name}_"), level) == F.col(f"_feature_{name}"), "left")
-        return rows
+            known = levels.selectExpr(f"feature AS _level_{name}", f"indicator AS _indicator_{name}")
+            encoded = encoded.join(known, F.concat(F.lit(f"{name}_"), level) == F.col(f"_level_{name}"), "left")
+        return encoded
 
 
-def _numeric_catalog(spark: SparkSession, numeric: Sequence[str]) -> DataFrame:
-    features = [(index, name, name) for index, name in enumerate(numeric)]
-    return small_table(spark, features, FEATURE_LIST_SCHEMA).hint("rebalance")
+def _described(column: Column, name: str, **attributes: int | str) -> Column:
+    """Declare a column's size to Spark ML, which then need not scan the data to learn it."""
+    return column.alias(name, metadata={"ml_attr": attributes})

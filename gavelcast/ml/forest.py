@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from gavelcast.functions.metrics import error_metrics
 from gavelcast.ml.encoding import FEATURES
 from gavelcast.settings import SEED
-from gavelcast.sources.workspace import materialize
 
 WEIGHT = "weight"
 
@@ -52,21 +51,20 @@ class ForestSettings:
         }
 
 
-def training_examples(vectors: DataFrame) -> DataFrame:
+def training_examples(vectors: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Lay out labelled vectors for fitting, in a way that depends on nothing but their content.
 
     Forests draw their samples by partition and position. Placing rows by a hash makes the model the same
     after a lost executor or a change in unrelated rows. Copies of a row become one example with their
-    number as its weight, so they cannot pile up in one task.
+    number as its weight, so they cannot pile up in one task. ``n_rows`` saves counting the vectors.
     """
-    weighted = vectors.groupBy("loteid", "label", FEATURES).agg(F.count("*").cast("double").alias(WEIGHT))
-    examples = materialize(weighted, "examples")
-    count = examples.count()
-    if count == 0:
+    n_rows = vectors.count() if n_rows is None else n_rows
+    if n_rows == 0:
         raise ValueError("there are no rows to train on")
     # Small inputs get a few tasks too, but not so many that merging their statistics dominates.
-    tasks = math.ceil(max(count / EXAMPLES_PER_TASK, min(math.sqrt(count) / 24, 16)))
+    tasks = math.ceil(max(n_rows / EXAMPLES_PER_TASK, min(math.sqrt(n_rows) / 20, 8)))
     place = F.xxhash64("loteid", FEATURES)
+    examples = vectors.groupBy("loteid", "label", FEATURES).agg(F.count("*").cast("double").alias(WEIGHT))
     return examples.repartition(tasks, place).sortWithinPartitions(place, "loteid", "label")
 
 

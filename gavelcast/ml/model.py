@@ -13,7 +13,7 @@ from gavelcast.columns import numeric_features
 from gavelcast.ml.encoding import FEATURES, FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, fit_forest, training_examples
 from gavelcast.operators.ranking import number_rows
-from gavelcast.session import small_table
+from gavelcast.session import in_parallel, small_table
 from gavelcast.sources.locations import Location
 from gavelcast.sources.versioned import CommitLog
 
@@ -39,7 +39,8 @@ class BidModel:
         """Train on labelled feature rows; unless an encoder is given, levels come from the same rows."""
         labelled = with_label(features)
         encoder = encoder or FeatureEncoder.fit(features, numeric_features(cutoff_day))
-        return cls(encoder, fit_forest(training_examples(encoder.vectors(labelled)), settings), cutoff_day)
+        examples = training_examples(encoder.vectors(labelled), features.count())
+        return cls(encoder, fit_forest(examples, settings), cutoff_day)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, cutoff_day: int | None = None) -> BidModel:
@@ -58,12 +59,12 @@ class BidModel:
 
     def save(self, path: str) -> None:
         """Make this the model at ``path``. Jobs that load it meanwhile get the earlier one, whole."""
-        root = Location(self.encoder.catalog.sparkSession, path)
+        root = Location(self.encoder.levels.sparkSession, path)
         commits = CommitLog(root)
         version = commits.latest_version() + 1
         folder = root.unique_child(f"v{version}")
-        self.forest.save((folder / "forest").path)
-        self.encoder.save((folder / "features").path)
+        parts = {"forest": self.forest, "features": self.encoder}
+        in_parallel(root.spark, lambda name: parts[name].save((folder / name).path), parts)
         commits.write(version, {"folder": folder.name, "cutoff_day": self.cutoff_day})
         log.info("saved version %d of the model at %s, with %d features", version, path, self.encoder.size)
 

@@ -13,6 +13,7 @@ from gavelcast.columns import (
     CURVE_DAY,
     CUTOFF,
     FIRST_CURVE_DAY,
+    PLATE_FIRST,
     SERIES,
     TOTALS,
     VEHICLE,
@@ -85,7 +86,8 @@ def latest_statements(curve: DataFrame) -> DataFrame:
     Applying this to its own output plus further rows equals applying it to all rows at once.
     """
     totals = [F.max(F.struct("fecha_carga", total))[total].alias(total) for total in TOTALS]
-    return curve.groupBy(*CURVE_KEY).agg(*totals, F.max("fecha_carga").alias("fecha_carga"))
+    latest = curve.groupBy(*PLATE_FIRST, CURVE_DAY).agg(*totals, F.max("fecha_carga").alias("fecha_carga"))
+    return latest.select(*CURVE_KEY, *TOTALS, "fecha_carga")
 
 
 def days_so_far() -> WindowSpec:
@@ -146,4 +148,4 @@ def audit_curves(curve: DataFrame) -> DataFrame:
 
 
 def _days() -> WindowSpec:
-    return Window.partitionBy(*VEHICLE).orderBy(CURVE_DAY)
+    return Window.partitionBy(*PLATE_FIRST).orderBy(CURVE_DAY)

@@ -14,7 +14,7 @@ from gavelcast.operators.cleaning import numeric_values
 from gavelcast.operators.joins import attach
 from gavelcast.operators.ranking import running_totals, value_at_rank
 from gavelcast.session import small_table
-from gavelcast.sources.workspace import as_lookup
+from gavelcast.sources.workspace import as_lookup, materialize
 
 # A quantile's rank is off by at most about one part in this many.
 QUANTILE_ACCURACY = 5000
@@ -56,8 +56,10 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     names = sorted(names)
     matrix = None
-    if rows.count() > 1:
-        raw = rows.select(array_to_vector(F.array(*numeric_values(rows, names).values())).alias("raw"))
+    # Stored as one array per row, the values are quick to read again in each of the passes below.
+    values = materialize(rows.select(F.array(*numeric_values(rows, names).values()).alias("values")), "variables")
+    if values.count() > 1:
+        raw = values.select(array_to_vector(F.col("values")).alias("raw"))
         # Spark takes a variance below 1e-12 for a constant. After rescaling, only true constants have one.
         scaled = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(raw).transform(raw)
         matrix = Correlation.corr(scaled, "scaled").first()[0].toArray().clip(-1, 1)

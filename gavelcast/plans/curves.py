@@ -12,7 +12,7 @@ from gavelcast.operators import activity, curves
 from gavelcast.operators.joins import attach_by_vehicle, with_plate
 from gavelcast.operators.lots import usable_lots
 from gavelcast.operators.projections import highest_projections
-from gavelcast.session import small_table
+from gavelcast.session import concurrently, small_table
 from gavelcast.settings import DEFAULT_CUTOFF_DAY
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
@@ -65,8 +65,11 @@ def merge_curve_load(load: DataFrame, table: VersionedTable, quarantine: Version
 
     Rows without a plate are set aside, once each. Loads may come in any order and more than once.
     """
-    quarantine.merge(load.where("patente IS NULL"), lambda rows: rows.distinct())
-    table.merge(with_plate(load), curves.latest_statements)
+    concurrently(
+        load.sparkSession,
+        lambda: quarantine.merge(load.where("patente IS NULL"), lambda rows: rows.distinct()),
+        lambda: table.merge(with_plate(load), curves.latest_statements),
+    )
 
 
 def kpi_curve_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from gavelcast.operators.lots import (
     with_auction_date,
     with_vehicle_age,
 )
+from gavelcast.session import concurrently
 from gavelcast.settings import CUTOFF_DAYS, DEFAULT_CUTOFF_DAY, VALIDATION_AUCTION, Eligibility
 from gavelcast.sources.schemas import FEATURE_TABLES, LOADED_TABLES
 from gavelcast.sources.tables import Sources
@@ -93,8 +94,12 @@ def training_matrix(
 ) -> DataFrame:
     """The numbers, indicators and label that the forest learns from, with nothing left missing."""
     sources = Sources(spark, data_dir)
-    rows = with_label(build_training_rows(sources, [cutoff_day], rules))
-    matrix = fit_encoder(sources, cutoff_day, rules).matrix(rows, keep=["remid", "loteid", "label"])
+    rows, encoder = concurrently(
+        spark,
+        lambda: build_training_rows(sources, [cutoff_day], rules),
+        lambda: fit_encoder(sources, cutoff_day, rules),
+    )
+    matrix = encoder.matrix(with_label(rows), keep=["remid", "loteid", "label"])
     wide = deliver(matrix.drop("n_unseen"), "training-matrix", output)
     return wide.selectExpr("remid", "loteid", "label", *_packed_matrix(cutoff_day))
 
@@ -108,8 +113,11 @@ def scoring_matrix(
 ) -> DataFrame:
     """One auction encoded against the feature list of the auctions before it, counting its unseen levels."""
     sources = Sources(spark, data_dir)
-    rows = build_scoring_rows(sources.of_auctions([auction]), [cutoff_day])
-    encoder = fit_encoder(sources, cutoff_day, Eligibility(before_auction=auction))
+    rows, encoder = concurrently(
+        spark,
+        lambda: build_scoring_rows(sources.of_auctions([auction]), [cutoff_day]),
+        lambda: fit_encoder(sources, cutoff_day, Eligibility(before_auction=auction)),
+    )
     wide = deliver(encoder.matrix(rows, keep=["remid", "loteid"]), "scoring-matrix", output)
     return wide.selectExpr("remid", "loteid", *_packed_matrix(cutoff_day), "n_unseen")
 

@@ -45,9 +45,8 @@ def feature_target_correlation(
     spark: SparkSession, data_dir: str, cutoff_day: int = DEFAULT_CUTOFF_DAY, rules: Eligibility = Eligibility()
 ) -> DataFrame:
     """How each numeric feature moves with the final bids (``label``) and with every other feature."""
-    names = [*numeric_features(cutoff_day), "label"]
-    rows = with_label(_numeric_rows(spark, data_dir, cutoff_day, rules)).select(*names)
-    return statistics.correlations(materialize(rows, "numeric-features"), names)
+    rows = with_label(_numeric_rows(spark, data_dir, cutoff_day, rules))
+    return statistics.correlations(rows, [*numeric_features(cutoff_day), "label"])
 
 
 def feature_drift(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, VEHICLE, check_cutoff_day
+from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, PLATE_FIRST, VEHICLE, check_cutoff_day
 from gavelcast.functions.dates import auction_day
 from gavelcast.operators import checks
 from gavelcast.operators.curves import audit_curves
@@ -87,7 +87,7 @@ def point_in_time_features(
     known = auction_day("fecha_carga") <= check_cutoff_day(cutoff_day)
     curve = (
         in_eligible_auctions(sources.curve.where(day <= cutoff_day), auctions, rules)
-        .groupBy(*VEHICLE)
+        .groupBy(*PLATE_FIRST)
         .agg(
             F.max(F.when(known, F.struct(day, "acum_ofertas"))).alias("bids"),
             F.max(F.when(known, F.struct(day, "acum_visitas_totales"))).alias("visits"),
@@ -96,13 +96,13 @@ def point_in_time_features(
     )
     projections = (
         in_eligible_auctions(sources.projections, auctions, rules)
-        .groupBy(*VEHICLE)
+        .groupBy(*PLATE_FIRST)
         .agg(
             F.max(F.when(known, usable_projection())).alias("projection_known"),
             F.max(usable_projection()).alias("projection_hindsight"),
         )
     )
-    vehicles = with_plate(select_eligible(sources.lots, auctions, rules)).select(*VEHICLE).distinct()
+    vehicles = with_plate(select_eligible(sources.lots, auctions, rules)).select(*PLATE_FIRST).distinct()
     compared = vehicles.join(curve, VEHICLE, "left").join(projections, VEHICLE, "left")
     return compared.selectExpr(
         *VEHICLE,

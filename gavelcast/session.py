@@ -59,6 +59,11 @@ def in_parallel(
         return [future.result() for future in running]
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """:func:`in_parallel` for actions that differ from each other."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions need for just that long; lost blocks are recomputed."""

@@ -36,9 +36,9 @@ class Location:
         return files.exists(path)
 
     def size(self) -> int:
-        """Bytes stored at or below this location."""
+        """The length of this file in bytes."""
         files, path = self.resolve()
-        return files.getContentSummary(path).getLength()
+        return files.getFileStatus(path).getLen()
 
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if the folder does not exist."""

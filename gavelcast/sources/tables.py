@@ -38,7 +38,7 @@ class Sources:
 
     def lookup(self, name: str) -> DataFrame:
         """A table as the small side of a join: broadcast if its measured size allows."""
-        return broadcast_if_small(self.table(name), self._path(name))
+        return broadcast_if_small(self.table(name))
 
     @property
     def lots(self) -> DataFrame:

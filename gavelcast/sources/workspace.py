@@ -8,6 +8,8 @@ import logging
 import re
 import tempfile
 import uuid
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +51,10 @@ def deliver(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
     return stored
 
 
-def broadcast_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Mark the table stored at ``path`` for broadcast if its files are small; else leave it to a shuffle."""
-    return F.broadcast(rows) if Location(rows.sparkSession, path).size() <= BROADCAST_BYTES else rows
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark rows read from files for broadcast if those files are small; else leave them to a shuffle."""
+    sizes = accumulate(Location(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
+    return F.broadcast(stored) if all(size <= BROADCAST_BYTES for size in sizes) else stored
 
 
 def as_lookup(summary: DataFrame, label: str) -> DataFrame:
@@ -59,8 +62,7 @@ def as_lookup(summary: DataFrame, label: str) -> DataFrame:
 
     It is written and measured first. If it is small, as it usually is, the large side is never shuffled.
     """
-    path = scratch_path(summary.sparkSession, label)
-    return broadcast_if_small(materialize(summary, label, path), path)
+    return broadcast_if_small(materialize(summary, label))
 
 
 def _own_folder(spark: SparkSession) -> Location:

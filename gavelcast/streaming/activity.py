@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gavelcast.columns import VEHICLE
 from gavelcast.operators import activity
 from gavelcast.operators.joins import attach, with_plate
+from gavelcast.session import concurrently
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
 from gavelcast.streaming.base import StreamingJob
@@ -41,8 +42,11 @@ class ActivityIngest(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         unseen = first_deliveries(batch, self.events.partitions_of(batch), self.events, self.quarantine)
-        self.events.append(unseen.where("status = 'ok'"))
-        self.quarantine.append(unseen.where("status <> 'ok'"))
+        concurrently(
+            batch.sparkSession,
+            lambda: self.events.append(unseen.where("status = 'ok'")),
+            lambda: self.quarantine.append(unseen.where("status <> 'ok'")),
+        )
 
     def result(self) -> DataFrame:
         """Accepted and quarantined events together."""
@@ -66,8 +70,11 @@ class LiveCurve(StreamingJob):
         auctions = self.events.partitions_of(batch)
         self.events.append(first_deliveries(batch, auctions, self.events))
         # A late visit can move a visitor's first day, so changed vehicles are recounted, not incremented.
-        changed = attach(self.events.read(auctions), batch.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
-        self.curve.upsert(activity.cumulative_curve(changed), VEHICLE)
+        changed = batch.select(*VEHICLE).distinct()
+        curves = activity.cumulative_curve(attach(self.events.read(auctions), changed, VEHICLE, "left_semi"))
+        if self.curve.exists():
+            curves = curves.unionByName(self.curve.read(auctions).join(changed, VEHICLE, "left_anti"))
+        self.curve.replace(curves, auctions)
 
     def result(self) -> DataFrame:
         return self.curve.read()

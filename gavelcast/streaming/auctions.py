@@ -11,6 +11,7 @@ from gavelcast.functions.metrics import mean_absolute_error, mean_squared_error
 from gavelcast.operators.lots import VERSION_COLUMNS, describe_lots, latest_loads, usable_lots, with_auction_date
 from gavelcast.operators.market import brand_concentration, brand_counts
 from gavelcast.operators.projections import highest_projections, with_forecast
+from gavelcast.session import concurrently
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import UNPARTITIONED, VersionedTable
 from gavelcast.streaming.base import StreamingJob
@@ -82,9 +83,13 @@ class ForecastError(StreamingJob):
         return loads.unionByName(projections.select(*FORECAST_COLUMNS), allowMissingColumns=True)
 
     def apply(self, batch: DataFrame) -> None:
-        merge_lot_loads(self.lots, batch.where("loteid IS NOT NULL").select(*LOT_COLUMNS))
+        loads = batch.where("loteid IS NOT NULL").select(*LOT_COLUMNS)
         forecasts = batch.where("loteid IS NULL").select(*FORECAST_COLUMNS)
-        self.forecasts.merge(forecasts, lambda rows: highest_projections(rows).select(*FORECAST_COLUMNS))
+        concurrently(
+            batch.sparkSession,
+            lambda: merge_lot_loads(self.lots, loads),
+            lambda: self.forecasts.merge(forecasts, lambda rows: highest_projections(rows).select(*FORECAST_COLUMNS)),
+        )
         refresh_figures(self.figures, self._errors, lots=self.lots, forecasts=self.forecasts)
 
     def result(self) -> DataFrame:
