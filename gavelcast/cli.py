@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from gavelcast.columns import FIRST_CURVE_DAY
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.search import QUICK_SEARCH, Search
 from gavelcast.plans import (
+    audience,
     curves,
     demand,
     experiments,
@@ -27,8 +28,9 @@ from gavelcast.plans import (
     training,
 )
 from gavelcast.plans.feature_store import FeatureStore
+from gavelcast.publishing.accuracy import prediction_errors
 from gavelcast.publishing.exports import FORMAT_OPTIONS, Exports
-from gavelcast.publishing.publish import Publisher
+from gavelcast.publishing.publish import PredictionsTable, Publisher
 from gavelcast.session import build_session
 from gavelcast.settings import CUTOFF_DAYS, DEFAULT_CUTOFF_DAY, Eligibility
 from gavelcast.sources.database import Database, DatabaseTable, extract_sources
@@ -71,7 +73,6 @@ REPORTS = {
         curves.kpi_curve_pivot,
         curves.kpi_gap_fill,
         curves.kpi_curve_from_activity,
-        curves.approx_unique_visitors,
         curves.projection_max,
         curves.curve_shape_clusters,
         quality.feature_join_audit,
@@ -94,6 +95,10 @@ REPORTS = {
         demand.model_demand_history,
         demand.approx_frequent_models,
         demand.auction_brand_effects,
+        demand.reserve_price_response,
+        audience.approx_unique_visitors,
+        audience.suspected_crawlers,
+        audience.visitor_conversion,
         features.multi_cutoff_features,
         features.feature_columns,
         features.training_matrix,
@@ -153,16 +158,17 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--trees", type=int, default=200)
     sub.add_argument("--depth", type=int, default=12)
 
-    sub = command(_score, _data, _cutoff_day, _saved_model, _exports, _predictions)
+    sub = command(_score, _data, _cutoff_day, _saved_model, _exports, _predictions, _modes)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of the auction to score")
     sub.add_argument("--auction-date", "--fecha-subasta", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
 
-    sub = command(_score_upcoming, _data, _as_of, _exports, _predictions)
+    sub = command(_score_upcoming, _data, _as_of, _exports, _predictions, _modes)
     sub.add_argument("--models", default="models", help="folder with one model per cut-off day")
 
     sub = command(_backtest, _data, _cutoff_day, _as_of, _exports)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of a past auction")
 
+    command(_accuracy, _data, _predictions, _output)
     command(_rescore, _data, _cutoff_day, _history, _saved_model, _output)
 
     sub = command(_features, _data, _cutoff_day, _history, _output)
@@ -226,6 +232,13 @@ def _backtest(spark: SparkSession, options: Namespace) -> None:
     scoring.backtest_auction(spark, options.data, options.auction, options.cutoff_day, rules, exports=exports)
 
 
+def _accuracy(spark: SparkSession, options: Namespace) -> None:
+    """Compare the published predictions with the real bids, where those are known by now."""
+    sources = Sources(spark, options.data)
+    errors = prediction_errors(_table(spark, options).read(), sources.lots, sources.auctions)
+    deliver(errors, "accuracy", options.output)
+
+
 def _rescore(spark: SparkSession, options: Namespace) -> None:
     """Score the lots of all auctions with a saved model."""
     rules = _rules(options)
@@ -242,7 +255,7 @@ def _features(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the scoring features of all auctions, resuming where an earlier run stopped."""
-    FeatureStore(spark, options.output, options.cutoff_day).backfill(Sources(spark, options.data), options.commits)
+    FeatureStore(spark, options.output, options.cutoff_day).refresh(Sources(spark, options.data), options.commits)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -282,7 +295,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     setup = experiments.Setup(options.cutoff_day, rules=rules)
     offered = {"cutoff_day": options.cutoff_day, "as_of": options.as_of, "rules": rules, "setup": setup}
     taken = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
-    rows: DataFrame = report(spark, options.data, **taken)
+    rows = report(spark, options.data, **taken)
     if options.output:
         deliver(rows, options.name, options.output)
     else:
@@ -293,12 +306,15 @@ def _rules(options: Namespace) -> Eligibility:
     return Eligibility(options.as_of, options.before_auction)
 
 
-def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
+def _table(spark: SparkSession, options: Namespace) -> PredictionsTable:
     if options.database_table:
-        table = DatabaseTable(Database.from_environment(spark), options.database_table)
-    else:
-        table = VersionedTable(spark, options.table)
-    return Publisher(Exports(spark, options.exports, options.format), table, options.test, options.no_table)
+        return DatabaseTable(Database.from_environment(spark), options.database_table, split_by=["loteid"])
+    return VersionedTable(spark, options.table)
+
+
+def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
+    exports = Exports(spark, options.exports, options.format)
+    return Publisher(exports, _table(spark, options), options.test, options.no_table)
 
 
 def _data(parser: ArgumentParser) -> None:
@@ -341,7 +357,10 @@ def _exports(parser: ArgumentParser) -> None:
 
 def _predictions(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default="predictions", help="folder of the predictions table")
-    parser.add_argument("--database-table", help="publish to this table of the database instead")
+    parser.add_argument("--database-table", help="use this table of the database instead")
+
+
+def _modes(parser: ArgumentParser) -> None:
     parser.add_argument("--test", action="store_true", help="export to a test folder and leave the table alone")
     parser.add_argument("--no-table", "--no-sql", action="store_true", help="export only")
 

@@ -37,6 +37,9 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if self.max_depth is None or self.max_depth > MAX_TREE_DEPTH:
             object.__setattr__(self, "max_depth", MAX_TREE_DEPTH)
+        if self.max_features == "all" and not self.bootstrap:
+            # Nothing is left to chance, so every further tree would be a copy of the first.
+            object.__setattr__(self, "n_trees", 1)
 
     def spark_params(self, seed: int = SEED) -> dict[str, Any]:
         """Keyword arguments for Spark ML's forest estimators."""

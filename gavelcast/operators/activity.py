@@ -13,10 +13,12 @@ from gavelcast.operators.joins import with_plate
 from gavelcast.operators.lots import in_dated_auctions
 
 VISIT = "visita"
+BID = "oferta"
+DOWNLOADS = ("descarga_cav", "descarga_insp")
 
 # Event types and the running total that each one raises.
 EVENT_TOTALS = {
-    VISIT: "acum_visitas_totales",
+    "visita": "acum_visitas_totales",
     "oferta": "acum_ofertas",
     "descarga_cav": "acum_descargascav",
     "descarga_insp": "acum_descargasinsptotales",
@@ -58,8 +60,8 @@ def with_daily_count(events: DataFrame) -> DataFrame:
     counted_in = (
         F.when(_delayed(LATE_AFTER_HOURS), "n_late")
         .when(event_type() == VISIT, "n_visits")
-        .when(event_type() == "oferta", "n_bids")
-        .when(event_type().isin("descarga_cav", "descarga_insp"), "n_downloads")
+        .when(event_type() == BID, "n_bids")
+        .when(event_type().isin(*DOWNLOADS), "n_downloads")
         .otherwise("n_other")
     )
     placed = events.where("remid IS NOT NULL AND ocurrido_en IS NOT NULL")
@@ -89,7 +91,7 @@ def cumulative_curve(events: DataFrame) -> DataFrame:
     events = with_plate(events)
     once = events.select("evento_id", *CURVE_KEY, "tipo_evento").distinct().drop("evento_id")
     first_visits = (
-        _identified_visits(events)
+        identified_visits(events)
         .groupBy(*VEHICLE, "visitante_id")
         .agg(F.min(CURVE_DAY).alias(CURVE_DAY))
         .select(*CURVE_KEY, F.lit("first_visit").alias("tipo_evento"))
@@ -110,7 +112,7 @@ def estimated_audience(events: DataFrame) -> DataFrame:
     Only one fixed-size HyperLogLog sketch per auction and day leaves a task, never the visitor ids.
     """
     daily = (
-        _identified_visits(events)
+        identified_visits(events)
         .groupBy("remid", F.col(CURVE_DAY).alias("seen_on"))
         .agg(F.hll_sketch_agg("visitante_id", SKETCH_BITS).alias("sketch"))
         .withColumn(CURVE_DAY, F.explode(F.sequence(F.lit(FIRST_CURVE_DAY), F.lit(0))))
@@ -121,7 +123,8 @@ def estimated_audience(events: DataFrame) -> DataFrame:
     return daily.groupBy("remid", CURVE_DAY).agg(visitors.alias("visitors"))
 
 
-def _identified_visits(events: DataFrame) -> DataFrame:
+def identified_visits(events: DataFrame) -> DataFrame:
+    """The visits among :func:`campaign_events` whose visitor is known."""
     return events.where((F.col("tipo_evento") == VISIT) & F.col("visitante_id").isNotNull())
 
 

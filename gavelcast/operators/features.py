@@ -23,7 +23,7 @@ def with_market_features(
     ``vehicle_facts`` are further tables with one row per vehicle. All such tables come out of aggregates
     on the same key, so they are joined without another shuffle and meet the rows in a single join.
     """
-    offered = describe_lots(usable_lots(lots).select(*VEHICLE, "familiadescripcion", "nombremarca", "nombremodelo", "vpca"))
+    offered = describe_lots(usable_lots(lots)).select(*VEHICLE, "tipo", "marca", "modelo", "vpca")
     mix = as_lookup(auction_mix(offered), "auction-mix")
     vehicles = price_concentration(offered)
     for facts in (highest_projections(projections).drop("n_projections"), *vehicle_facts):

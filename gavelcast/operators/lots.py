@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.columns import LABEL
+from gavelcast.functions.dates import auction_day
 from gavelcast.functions.vehicles import color_bucket, vehicle_age
 from gavelcast.operators.cleaning import keep_last
 from gavelcast.settings import CONFIRMED_STATE, Eligibility
@@ -47,6 +48,11 @@ def current_lots(lots: DataFrame, *columns: str) -> DataFrame:
     return usable_lots(latest_loads(lots.select(*VERSION_COLUMNS, *columns) if columns else lots))
 
 
+def is_closed() -> Column:
+    """Whether a lot row with ``remfecha`` was loaded on or after its auction's day, so that its bids are final."""
+    return F.coalesce(auction_day("fecha_carga") >= 0, F.lit(False))
+
+
 def has_allowed_id(rules: Eligibility) -> Column:
     """The rules that need only the auction's id, and can therefore be pushed into the scan of any table."""
     auction = F.col("remid")

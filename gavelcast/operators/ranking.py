@@ -29,24 +29,19 @@ def running_totals(
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     points = counts.withColumn("_block", F.floor(magnitude * BLOCKS_PER_E_FOLD))
 
+    sizes = points.groupBy(*group, "_block").agg(F.sum(weight).alias(weight))
     blocks = Window.partitionBy(*group).orderBy("_block")
-    below = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    everything = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = (
-        points.groupBy(*group, "_block")
-        .agg(F.sum(weight).alias("_size"))
-        .select(*group, "_block", F.sum("_size").over(below).alias(weight), F.sum("_size").over(everything).alias("total"))
-    )
+    below = F.sum(weight).over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum(weight).over(blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    carries = sizes.withColumns({weight: below, "total": total})
 
-    so_far = (
-        Window.partitionBy(*group, "_block")
-        .orderBy(F.asc_nulls_first(value), *then_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    block = Window.partitionBy("_block", *group).orderBy(F.asc_nulls_first(value), *then_by)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         points.unionByName(carries, allowMissingColumns=True)
-        .withColumns({"running": F.coalesce(F.sum(weight).over(so_far), F.lit(0)), "total": F.max("total").over(so_far)})
+        .withColumns({"running": F.sum(weight).over(so_far), "total": F.max("total").over(so_far)})
         .where(F.col(value).isNotNull())
+        .drop("_block")
     )
 
 

@@ -49,12 +49,6 @@ def kpi_curve_from_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cumulative_curve(activity.campaign_events(sources.activity, sources.auctions))
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each auction's audience day by day: distinct visitors across its lots, which per-lot totals can't give."""
-    sources = Sources(spark, data_dir)
-    return activity.estimated_audience(activity.campaign_events(sources.activity, sources.auctions))
-
-
 def projection_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest finite external forecast of each vehicle, and how many it has in all."""
     return highest_projections(Sources(spark, data_dir).projections)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, LABEL, VEHICLE, check_cutoff_day
+from gavelcast.functions.numbers import finite
 from gavelcast.functions.vehicles import vehicle_identity
 from gavelcast.ml.effects import fit_crossed_factors
 from gavelcast.operators.cleaning import keep_last, normalize_levels
@@ -126,5 +127,22 @@ def auction_brand_effects(
     )
 
 
+def reserve_price_response(spark: SparkSession, data_dir: str, rules: Eligibility = Eligibility()) -> DataFrame:
+    """How bids fall as the minimum price nears a vehicle's price level, per family, to help set minimums.
+
+    ``reserve_percent`` is the minimum as a share of the price level, rounded down to tens; 100 includes all
+    higher shares. Lots without two positive, finite prices are left out.
+    """
+    lots = _eligible_by_level(Sources(spark, data_dir), rules, "tipo")
+    minimum, level = finite(F.col("minimo")), finite(F.col("vpca"))
+    percent = (F.floor(F.least(minimum / level, F.lit(1.0)) * 10) * 10).cast("int")
+    priced = lots.where((minimum > 0) & (level > 0))
+    return priced.groupBy("tipo", percent.alias("reserve_percent")).agg(
+        F.count("*").alias("n_lots"),
+        F.avg(LABEL).alias("mean_bids"),
+        (F.count_if(F.col(LABEL) == 0) / F.count("*")).alias("no_bid_share"),
+    )
+
+
 def _eligible_by_level(sources: Sources, rules: Eligibility, *categories: str) -> DataFrame:
     return normalize_levels(describe_lots(select_eligible(sources.lots, sources.auctions, rules)), categories)

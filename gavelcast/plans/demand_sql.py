@@ -58,6 +58,14 @@ GROUP BY marca, modelo
 QUALIFY n_events * 200 >= sum(n_events) OVER ()
 """
 
+RESERVE_PRICE_RESPONSE = f"""
+SELECT {level("upper(familiadescripcion)")} AS tipo,
+       if(minimo >= vpca, 100, 10 * floor(minimo / vpca * 10))::INTEGER AS reserve_percent,
+       count(*) AS n_lots, avg(ofertas) AS mean_bids, avg((ofertas = 0)::INTEGER) AS no_bid_share
+FROM ({ELIGIBLE_ROWS}) WHERE minimo > 0 AND vpca > 0 AND isfinite(minimo) AND isfinite(vpca)
+GROUP BY ALL
+"""
+
 
 def _refit(name: str, side: str, given: str, other_side: str) -> str:
     return f"""
@@ -68,7 +76,9 @@ def _refit(name: str, side: str, given: str, other_side: str) -> str:
 
 
 TEN_PASSES = ",".join(
-    _refit(f"auctions{n}", "remid", f"brands{n - 1}", "brand") + "," + _refit(f"brands{n}", "brand", f"auctions{n}", "remid")
+    _refit(f"auctions{n}", "remid", f"brands{n - 1}", "brand")
+    + ","
+    + _refit(f"brands{n}", "brand", f"auctions{n}", "remid")
     for n in range(1, 11)
 )
 

@@ -43,38 +43,33 @@ class FeatureStore:
         """The auctions that have been built, including those that turned out to have no usable lot."""
         return self._note("auctions", [])
 
-    def backfill(self, sources: Sources, commits: int = 8, stop_after: int | None = None) -> list[int]:
-        """Build the auctions not yet committed, in several commits so that a stop loses little; return them.
+    def refresh(self, sources: Sources, commits: int = 1, stop_after: int | None = None) -> list[int]:
+        """Rebuild, from all their rows, the auctions with rows not yet read, and return their ids.
 
-        ``stop_after`` ends the run after that many commits, for work that has to fit into a time slot.
-        """
-        pending = sorted(set(self.table.partitions_of(sources.lots)) - set(self.committed_auctions()))
-        size = max(math.ceil(len(pending) / commits), 1)
-        steps = [pending[start : start + size] for start in range(0, len(pending), size)][:stop_after]
-        for auctions in steps or [[]]:
-            self._rebuild(sources, auctions)
-        return [auction for auctions in steps for auction in auctions]
-
-    def refresh(self, sources: Sources) -> list[int]:
-        """Rebuild, from all their rows, the auctions with rows loaded since the last refresh; return them.
-
-        Each source's ``fecha_carga`` must rise from one load to the next.
+        On a new store that is a backfill of every auction, best spread over several ``commits`` so that a
+        stop loses little; the next call goes on with what is still pending. ``stop_after`` ends the run
+        after that many commits. Each source's ``fecha_carga`` must rise from one load to the next.
         """
         read_until = self._note("read_until", {})
         arrivals = materialize(_arrivals(sources, read_until), "arrivals")
-        touched = self.table.partitions_of(arrivals)
         latest = arrivals.groupBy("source").agg(F.max("fecha_carga")).collect()
-        self._rebuild(sources, touched, read_until={**read_until, **{name: at.isoformat() for name, at in latest}})
-        return touched
-
-    def _rebuild(self, sources: Sources, auctions: list[int], **notes: Any) -> None:
-        """Commit these auctions. Without any, a new store is still created, so that it can be read."""
-        if not auctions and self.table.exists():
-            return
+        read_until |= {source: loaded.isoformat() for source, loaded in latest}
+        pending = sorted({*self._note("pending", []), *self.table.partitions_of(arrivals)})
+
+        built, size = [], math.ceil(len(pending) / commits)
+        for _ in range(commits if stop_after is None else stop_after):
+            if not pending and self.table.exists():
+                break
+            auctions, pending = pending[:size], pending[size:]
+            self._rebuild(sources, auctions, pending=pending, read_until=read_until)
+            built += auctions
+        return built
+
+    def _rebuild(self, sources: Sources, auctions: list[int], **progress: Any) -> None:
         rows = build_scoring_rows(sources.of_auctions(auctions), [self.cutoff_day])
         committed = sorted({*self.committed_auctions(), *auctions})
         wide = rows.select(*wide_columns(self.cutoff_day))
-        self.table.replace(wide, auctions, auctions=committed, cutoff_day=self.cutoff_day, **notes)
+        self.table.replace(wide, auctions, auctions=committed, cutoff_day=self.cutoff_day, **progress)
         log.info("built the features of %d auctions; %d are committed", len(auctions), len(committed))
 
     def _note(self, name: str, default: Any) -> Any:
@@ -86,9 +81,9 @@ def resumable_feature_backfill(
 ) -> DataFrame:
     """Fill a feature store in two sittings: the first stops halfway and the second finds what is left."""
     sources, output = Sources(spark, data_dir), output or scratch_path(spark, "feature-store")
-    FeatureStore(spark, output, cutoff_day).backfill(sources, commits=2, stop_after=1)
+    FeatureStore(spark, output, cutoff_day).refresh(sources, commits=2, stop_after=1)
     resumed = FeatureStore(spark, output, cutoff_day)
-    resumed.backfill(sources, commits=1)
+    resumed.refresh(sources)
     return resumed.read().selectExpr(*packed_columns(cutoff_day))
 
 

@@ -7,7 +7,6 @@ workspace, and returns the same rows in a compact form with the categories and t
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gavelcast.columns import CATEGORIES, CUTOFF, LABEL, LOT_NUMBERS, curve_columns, numeric_features
 from gavelcast.ml.encoding import FeatureEncoder, with_label

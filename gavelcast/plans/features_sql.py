@@ -26,7 +26,8 @@ LOT_NUMBER_NAMES = (
     "proyeccion_bi",
 )
 SERIES_NAMES = ("ofertas", "cav", "insp", "mi", "vt", "vu")
-NUMERIC_NAMES = [*LOT_NUMBER_NAMES, *TOTAL_NAMES, *(f"{name}{day}" for name in SERIES_NAMES for day in range(15, 2, -1))]
+DAY_NAMES = [f"{name}{day}" for name in SERIES_NAMES for day in range(15, 2, -1)]
+NUMERIC_NAMES = [*LOT_NUMBER_NAMES, *TOTAL_NAMES, *DAY_NAMES]
 
 
 def _features_of_all_auctions(cutoff_day: int) -> str:
@@ -116,7 +117,8 @@ def _encoded(features: str, auctions: str) -> str:
 
 
 TRAINING_MATRIX = f"""
-SELECT remid, loteid, ofertas::DOUBLE AS label, {FILLED_NUMBERS}, indicators FROM ({_encoded(TRAINING_FEATURES, "true")})
+SELECT remid, loteid, ofertas::DOUBLE AS label, {FILLED_NUMBERS}, indicators
+FROM ({_encoded(TRAINING_FEATURES, "true")})
 """
 
 SCORING_MATRIX = f"""

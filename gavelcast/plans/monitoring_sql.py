@@ -25,7 +25,8 @@ FEATURE_TARGET_CORRELATION = f"""
 WITH filled AS MATERIALIZED (SELECT row_id, feature, coalesce(value, 0) AS value FROM ({VARIABLE_ROWS})),
 variables AS (SELECT unnest({[*NUMERIC_NAMES, "label"]}) AS feature)
 SELECT *
-FROM (SELECT a.feature AS variable_a, b.feature AS variable_b FROM variables a JOIN variables b ON a.feature < b.feature)
+FROM (SELECT a.feature AS variable_a, b.feature AS variable_b
+      FROM variables a JOIN variables b ON a.feature < b.feature)
 LEFT JOIN (
     SELECT a.feature AS variable_a, b.feature AS variable_b,
            CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)

@@ -51,7 +51,8 @@ WITH vehicles AS (
     FROM (SELECT DISTINCT remid, patente, remfecha FROM ({ELIGIBLE_ROWS}) WHERE patente IS NOT NULL) this
 ),
 finite AS (FROM bi_projections WHERE isfinite(proyeccion_bi))
-SELECT *, bids_known IS DISTINCT FROM bids_hindsight OR projection_known IS DISTINCT FROM projection_hindsight AS differs
+SELECT *,
+       bids_known IS DISTINCT FROM bids_hindsight OR projection_known IS DISTINCT FROM projection_hindsight AS differs
 FROM (
     SELECT remid, patente, day_used,
            (SELECT max(acum_ofertas) FROM kpi_curve other WHERE {KNOWN} AND dias_remate = day_used) AS bids_known,
@@ -75,7 +76,8 @@ SELECT remid, patente, min(dias_remate) AS first_day, max(dias_remate) AS last_d
        last_day - first_day + 1 - count(*) AS n_missing_days, count(*) FILTER (n > 1) AS n_repeated_days,
        count(*) FILTER (n_values > 1) AS n_conflicting_days, count(*) FILTER (visits < earlier) AS n_falls,
        (sum(n_late) FILTER (remfecha IS NOT NULL))::BIGINT AS n_late_rows
-FROM (SELECT *, lag(visits) OVER (PARTITION BY remid, patente, visits IS NULL ORDER BY dias_remate) AS earlier FROM days)
+FROM (SELECT *, lag(visits) OVER (PARTITION BY remid, patente, visits IS NULL ORDER BY dias_remate) AS earlier
+      FROM days)
 GROUP BY remid, patente
 """
 

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 PLAN_DEFAULTS = {
     # Split a hot join partition even if that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These rows compress so well that the default of one megabyte leaves most cores idle on a day's load.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Fused into one method, the 78 curve aggregates keep the JIT compiler busy for half a minute.
     "spark.sql.codegen.maxFields": "60",
     # Without a limit, listing a table starts one task for each of its auctions.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -105,10 +105,14 @@ class VersionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows belong to, in ascending order."""
-        found = rows.selectExpr(self.partition_by).distinct().take(MAX_PARTITIONS + 1)
+        return sorted(self.measure_partitions(rows, F.count("*")))
+
+    def measure_partitions(self, rows: DataFrame, *aggregates: Column) -> dict[int, tuple]:
+        """The values of some aggregates for each partition that these rows belong to."""
+        found = rows.groupBy(F.expr(self.partition_by)).agg(*aggregates).take(MAX_PARTITIONS + 1)
         if len(found) > MAX_PARTITIONS or any(row[0] is None for row in found):
             raise ValueError(f"{self.partition_by} must never be null and take at most {MAX_PARTITIONS} values")
-        return sorted(row[0] for row in found)
+        return {row[0]: row[1:] for row in found}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.columns import LABEL, VEHICLE
-from gavelcast.functions.dates import auction_day
 from gavelcast.functions.metrics import mean_absolute_error, mean_squared_error
-from gavelcast.operators.lots import VERSION_COLUMNS, describe_lots, latest_loads, usable_lots, with_auction_date
+from gavelcast.operators.lots import (
+    VERSION_COLUMNS,
+    describe_lots,
+    is_closed,
+    latest_loads,
+    usable_lots,
+    with_auction_date,
+)
 from gavelcast.operators.market import brand_concentration, brand_counts
 from gavelcast.operators.projections import highest_projections, with_forecast
 from gavelcast.session import concurrently
@@ -21,12 +27,26 @@ FORECAST_COLUMNS = [*VEHICLE, "proyeccion_bi"]
 
 
 def merge_lot_loads(table: VersionedTable, loads: DataFrame) -> None:
-    """Keep each lot's latest load. A lot may move to another auction, so its former one is rewritten too."""
-    touched = loads.select("remid")
-    if table.exists():
-        former = table.read().join(loads.select("loteid").distinct(), "loteid", "left_semi")
-        touched = touched.union(former.select("remid"))
-    table.merge(loads, latest_loads, table.partitions_of(touched))
+    """Keep each lot's latest load. A lot may move to another auction, so its former one is rewritten too.
+
+    The table notes each auction's range of lot ids, and only auctions whose range meets the batch's are
+    searched for such lots. As long as ids rise with time, the history is never read.
+    """
+    ranges = {int(auction): ids for auction, ids in table.snapshot().notes.get("lot_ids", {}).items()}
+    arrived = table.measure_partitions(loads, F.min("loteid"), F.max("loteid"))
+    suspects = [
+        auction
+        for auction, (low, high) in ranges.items()
+        if auction not in arrived and any(low <= last and first <= high for first, last in arrived.values())
+    ]
+    touched = list(arrived)
+    if suspects:
+        moved = table.read(suspects).join(loads.select("loteid").distinct(), "loteid", "left_semi")
+        touched += table.partitions_of(moved)
+    for auction, ids in arrived.items():
+        known = [*ids, *ranges.get(auction, ())]
+        ranges[auction] = (min(known), max(known))
+    table.merge(loads, latest_loads, touched, lot_ids=ranges)
 
 
 def refresh_figures(figures: VersionedTable, derive: Callable[..., DataFrame], **inputs: VersionedTable) -> None:
@@ -96,7 +116,7 @@ class ForecastError(StreamingJob):
         return self.figures.read()
 
     def _errors(self, lots: DataFrame, forecasts: DataFrame) -> DataFrame:
-        closed = F.coalesce(auction_day("fecha_carga") >= 0, F.lit(False))
+        closed = is_closed()
         rows = with_forecast(with_auction_date(usable_lots(lots), self.sources.auctions), forecasts, "left")
         judged = rows.withColumn("forecast", F.when(closed, F.col("forecast")))
         return judged.groupBy("remid").agg(

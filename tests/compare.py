@@ -21,7 +21,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_tables(frame.toArrow(), run_sql(sql, data_dir))
+    try:
+        assert_same_tables(frame.toArrow(), run_sql(sql, data_dir))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"on the tables in {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

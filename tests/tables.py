@@ -82,7 +82,7 @@ LOT_VALUES = {
     "cilinid": [1, 2, 3, 4, 1, None],
     "traccionid": [1, 2, 3, 4, 2, None],
     "transmisionid": [1, 2, 3, 4, 0, None],
-    "nombreanio": ["2015", " 2016 ", "+2030", "2015.0", "2015d", "-2147483648", "9999999999", "S/I", "2015\n", "", None],
+    "nombreanio": ["2015", " 2016 ", "+2030", "2015.0", "2015d", "-2147483648", "9999999999", "S/I", "15\n", "", None],
     "kilometraje": [0, -1, 5000, 64000, 120000, 999999, 5000, 70000, None],
     "minimo": [100.0, 1.015, 2.675, 0.125, 99.999, math.inf, math.nan, None],
     "montomultas": [0.0, 15.5, math.nan, None],
@@ -93,7 +93,8 @@ LOT_VALUES = {
     "estadobiendescripcion": ["CONFIRMADO"] * 16 + ["Confirmado", "CONFIRMADO ", "RETIRADO", None],
 }
 
-EVENT_TYPES = ["visita"] * 5 + [" VISITA ", "\tvisita", "oferta", "descarga_cav", "descarga_insp", "mi", "otro", "", None]
+EVENT_TYPES = ["visita"] * 5 + ["oferta", "descarga_cav", "descarga_insp", "mi"]
+EVENT_TYPES += [" VISITA ", "\tvisita", "otro", "", None]
 EVENT_DELAYS = [timedelta(hours=hours) for hours in (0, 0, 1, 24, 24.001, 720, 720.001, -3)]
 
 

@@ -87,14 +87,14 @@ def test_the_auction_day_is_refused_as_cutoff(spark, example_dir, job):
 def test_a_stopped_backfill_resumes_with_the_uncommitted_auctions(spark, awkward_dir, tmp_path, stop_at_commit):
     sources = Sources(spark, awkward_dir)
     with stop_at_commit(2):
-        FeatureStore(spark, str(tmp_path)).backfill(sources, commits=3)
+        FeatureStore(spark, str(tmp_path)).refresh(sources, commits=3)
 
     store = FeatureStore(spark, str(tmp_path))
     done = store.committed_auctions()
-    resumed = store.backfill(sources, commits=1)
+    resumed = store.refresh(sources)
     assert done and resumed and not set(done) & set(resumed)
     assert_matches_sql(store.read().selectExpr(*packed_columns(-2)), ALL_SCORING_FEATURES, awkward_dir)
-    assert (store.backfill(sources), store.table.snapshot().version) == ([], 2)
+    assert (store.refresh(sources), store.table.snapshot().version) == ([], 2)
     with pytest.raises(ValueError, match="for cut-off day -2"):
         FeatureStore(spark, str(tmp_path), cutoff_day=-3)
 

@@ -51,11 +51,10 @@ def test_the_first_level_of_a_category_gets_no_indicator(encoder):
 
 
 def test_scoring_rows_are_aligned_to_the_training_list(spark, encoder):
-    scored = small_table(
-        spark,
-        [(1, "Beta", "x", "2015.0", "y"), (2, "Aaa", "x", "S/I", "y"), (3, " ", "x", None, "y"), (4, "Alfa", "x", "1", "y")],
-        "loteid int, marca string, extra string, anio string, again string",
-    ).withColumnRenamed("again", "anio")
+    lots = [(1, "Beta", "2015.0"), (2, "Aaa", "S/I"), (3, " ", None), (4, "Alfa", "1")]
+    scored = small_table(spark, lots, "loteid int, marca string, anio string").selectExpr(
+        "loteid", "marca", "'x' AS extra", "anio", "'repeated' AS anio"
+    )
     assert sorted(encoder.matrix(scored, keep=["loteid"]).collect()) == [
         (1, 2015.0, 0.0, [2], 0),
         (2, 0.0, 0.0, [], 1),
@@ -100,7 +99,9 @@ def test_the_model_does_not_depend_on_how_its_rows_are_partitioned(rows, model):
     assert_same_rows(again.score(rows), model.score(rows))
 
 
-def test_a_saved_model_replaces_the_earlier_one_and_predicts_the_same(spark, rows, encoder, model, tmp_path, stop_at_commit):
+def test_a_saved_model_replaces_the_earlier_one_and_predicts_the_same(
+    spark, rows, encoder, model, tmp_path, stop_at_commit
+):
     path = str(tmp_path / "model")
     with pytest.raises(FileNotFoundError, match="no model has been saved"):
         BidModel.load(spark, path)

@@ -3,17 +3,20 @@
 import csv
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from gavelcast.publishing.accuracy import prediction_errors
 from gavelcast.publishing.exports import Exports
 from gavelcast.publishing.publish import Publication, Publisher, write_predictions
 from gavelcast.publishing.shaping import shape_predictions, summarize_predictions
 from gavelcast.session import small_table
+from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
+from tests.tables import auction, lot, write_tables
 
 DATE = date(2025, 12, 11)
 FOLDER = "Proyecciones/Subasta_2025-12-11/Proyecciones_-2"
@@ -105,7 +108,8 @@ def test_csv_exports_can_be_read_without_spark(spark, scored, tmp_path):
 
 
 def test_a_rerun_replaces_its_own_folders_and_keeps_what_they_held(scored, exports):
-    dated = scored.withColumn("remfecha", F.expr("CASE loteid WHEN 10 THEN DATE'2025-12-04' WHEN 11 THEN DATE'2025-12-11' END"))
+    dates = F.when(F.col("loteid") == 10, date(2025, 12, 4)).when(F.col("loteid") == 11, DATE)
+    dated = scored.withColumn("remfecha", dates)
     earlier = "Proyecciones/Subasta_2025-12-04/Proyecciones_-2"
     assert exports.write_by_date(dated) == [earlier, FOLDER]
     other_day, trial = exports.write(scored, DATE, -3), exports.write(scored, DATE, -2, test=True)
@@ -121,3 +125,17 @@ def test_a_rerun_without_rows_empties_its_folder(scored, exports):
     exports.write(scored, DATE, -2)
     exports.write(scored.limit(0), DATE, -2)
     assert exports.read(scored.schema).count() == 0
+
+
+def test_only_predictions_for_lots_that_were_really_auctioned_are_judged(spark, tmp_path):
+    ahead = datetime(2024, 3, 5)
+    lots = [lot(1, ofertas=4), lot(1, fecha_carga=ahead), lot(2), lot(3, ofertas=9), lot(4, fecha_carga=ahead)]
+    lots.append(lot(5, estadobiendescripcion="RETIRADO"))
+    sources = Sources(spark, write_tables(tmp_path, auctions=[auction(1300)], lots=lots))
+    published = small_table(
+        spark,
+        [(1300, loteid, -2, prediction) for loteid, prediction in enumerate([5.0, 3.0, None, 1.0, 1.0], start=1)],
+        "remid bigint, loteid bigint, dia_remate bigint, ofertas_predichas_rf double",
+    )
+    errors = prediction_errors(published, sources.lots, sources.auctions)
+    assert errors.collect() == [(1300, -2, 5, 2, 2.0, 5.0, 2.0, -0.25)]

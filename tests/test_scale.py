@@ -100,7 +100,8 @@ def test_top_rows_equal_a_plain_window(spark, monkeypatch):
     monkeypatch.setattr("gavelcast.operators.ranking.TOP_SALTS", 7)
     rows = spark.range(3000).selectExpr("id", "if(id < 3, 9, id % 2) AS g", "id % 50 AS score")
     order, group = [F.desc("score"), F.asc("id")], Window.partitionBy("g")
-    plain = rows.withColumns({"place": F.row_number().over(group.orderBy(*order)), "n_ranked": F.count("*").over(group)})
+    place = F.row_number().over(group.orderBy(*order))
+    plain = rows.withColumns({"place": place, "n_ranked": F.count("*").over(group)})
     assert_same_rows(top_per_group(rows, "g", order, "id", 10), plain.where("place <= 10"))
 
 

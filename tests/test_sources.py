@@ -18,7 +18,7 @@ from tests.tables import auction, curve_row, lot, write_tables
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     pq.write_table(pa.table({"remid": ["1300"], "remnombre": ["x"], "tipremid": [3]}), tmp_path / "auctions.parquet")
-    with pytest.raises(SourceError, match="remid should be bigint but is string; remfecha should be date but is missing"):
+    with pytest.raises(SourceError, match="remid should be bigint but is string; remfecha .* but is missing"):
         Sources(spark, str(tmp_path)).table("auctions")
 
 

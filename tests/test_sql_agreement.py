@@ -1,12 +1,15 @@
 """Every job with an exactly stated result returns what its plain SQL statement returns."""
 
 from importlib import import_module
+from pkgutil import iter_modules
 
 import pytest
 
+from gavelcast import plans
+from gavelcast.session import in_parallel
 from tests.compare import assert_matches_sql
 
-TOPICS = ("lots", "market", "curves", "features", "feature_store", "quality", "monitoring", "forecasts", "demand")
+TOPICS = [module.name.removesuffix("_sql") for module in iter_modules(plans.__path__) if module.name.endswith("_sql")]
 
 
 def stated_jobs():
@@ -18,8 +21,7 @@ def stated_jobs():
                 yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("job", "sql"), list(stated_jobs()))
-def test_job_matches_its_statement(spark, request, job, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_statement(spark, sample_dir, awkward_dir, empty_dir, job, sql):
+    folders = [sample_dir, awkward_dir, empty_dir]
+    in_parallel(spark, lambda data_dir: assert_matches_sql(job(spark, data_dir), sql, data_dir), folders)

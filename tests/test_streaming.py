@@ -86,10 +86,12 @@ def test_an_auction_disappears_when_its_last_lot_is_moved_or_withdrawn(spark, em
 
 
 def test_streamed_scores_equal_scoring_the_final_features_at_once(spark, awkward_dir, tmp_path, feed):
-    merged_sql = f"""SELECT remid, patente, dias_remate, {each_total("max({0}) AS {0}")}, max(fecha_carga) AS fecha_carga
+    merged_sql = f"""SELECT remid, patente, dias_remate, {each_total("max({0}) AS {0}")},
+                            max(fecha_carga) AS fecha_carga
                      FROM kpi_curve GROUP BY ALL"""
     tables = read_tables(awkward_dir) | {"kpi_curve": run_sql(merged_sql, awkward_dir).to_pylist()}
-    features = materialize(build_scoring_rows(Sources(spark, write_tables(tmp_path / "merged", **tables)), [-2]), "rows")
+    merged = Sources(spark, write_tables(tmp_path / "merged", **tables))
+    features = materialize(build_scoring_rows(merged, [-2]), "features")
     model = BidModel.fit(features, -2, ForestSettings(n_trees=5, min_leaf=1))
     model.save(str(tmp_path / "model"))
 
