@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from gavelcast.columns import FIRST_CURVE_DAY
 from gavelcast.ml.forest import ForestSettings
+from gavelcast.ml.model import BidModel
 from gavelcast.ml.search import QUICK_SEARCH, Search
+from gavelcast.operators.lots import eligible_auctions
 from gavelcast.plans import (
     audience,
     curves,
@@ -24,6 +26,7 @@ from gavelcast.plans import (
     market,
     monitoring,
     quality,
+    rehearsals,
     scoring,
     training,
 )
@@ -153,10 +156,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--draws", type=int, help="number of settings to try")
     sub.add_argument("--folds", type=int, help="number of cross-validation folds")
 
-    sub = command(_train_daily, _data, _history)
+    sub = command(_train_daily, _data, _history, _forest)
     sub.add_argument("--models", default="models", help="folder for one model per cut-off day")
-    sub.add_argument("--trees", type=int, default=200)
-    sub.add_argument("--depth", type=int, default=12)
 
     sub = command(_score, _data, _cutoff_day, _saved_model, _exports, _predictions, _modes)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of the auction to score")
@@ -165,11 +166,11 @@ def build_parser() -> ArgumentParser:
     sub = command(_score_upcoming, _data, _as_of, _exports, _predictions, _modes)
     sub.add_argument("--models", default="models", help="folder with one model per cut-off day")
 
-    sub = command(_backtest, _data, _cutoff_day, _as_of, _exports)
+    sub = command(_backtest, _data, _cutoff_day, _as_of, _forest, _exports)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of a past auction")
 
     command(_accuracy, _data, _predictions, _output)
-    command(_rescore, _data, _cutoff_day, _history, _saved_model, _output)
+    command(_rescore, _data, _history, _saved_model, _output)
 
     sub = command(_features, _data, _cutoff_day, _history, _output)
     sub.add_argument("--auction", type=int, help="build this auction's scoring features instead")
@@ -209,27 +210,26 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 def _train_daily(spark: SparkSession, options: Namespace) -> None:
     """Fit the models for cut-off days -2, -3 and -4 that score-upcoming uses, without a search."""
     settings = ForestSettings(options.trees, options.depth)
-    training.train_models(spark, options.data, CUTOFF_DAYS, _rules(options), settings, options.models)
+    training.train_models(Sources(spark, options.data), CUTOFF_DAYS, _rules(options), settings, options.models)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Predict the final bids of one auction's lots, export them and publish them."""
-    publisher = _publisher(spark, options)
-    scoring.score_and_publish_auction(
-        spark, options.data, options.auction, options.auction_date, options.cutoff_day, options.model, publisher
-    )
+    sources, publisher = Sources(spark, options.data), _publisher(spark, options)
+    scoring.score_auction(sources, options.model, publisher, options.auction, options.auction_date, options.cutoff_day)
 
 
 def _score_upcoming(spark: SparkSession, options: Namespace) -> None:
     """Score and publish every vehicle auction that is two to four days away."""
-    publisher = _publisher(spark, options)
-    scoring.score_upcoming_auctions(spark, options.data, options.as_of, models=options.models, publisher=publisher)
+    sources, publisher = Sources(spark, options.data), _publisher(spark, options)
+    scoring.score_due_auctions(sources, options.models, publisher, scoring.due_auctions(sources, options.as_of))
 
 
 def _backtest(spark: SparkSession, options: Namespace) -> None:
     """Train on the auctions before a past one, score it in test mode and report the errors."""
     exports, rules = Exports(spark, options.exports, options.format), Eligibility(options.as_of)
-    scoring.backtest_auction(spark, options.data, options.auction, options.cutoff_day, rules, exports=exports)
+    settings = ForestSettings(options.trees, options.depth)
+    rehearsals.backtest_auction(spark, options.data, options.auction, options.cutoff_day, rules, settings, exports)
 
 
 def _accuracy(spark: SparkSession, options: Namespace) -> None:
@@ -240,9 +240,10 @@ def _accuracy(spark: SparkSession, options: Namespace) -> None:
 
 
 def _rescore(spark: SparkSession, options: Namespace) -> None:
-    """Score the lots of all auctions with a saved model."""
-    rules = _rules(options)
-    scoring.rescore_all_auctions(spark, options.data, options.cutoff_day, rules, options.model, options.output)
+    """Score the lots of all auctions with a saved model; give the date and bound that it was trained with."""
+    sources, model = Sources(spark, options.data), BidModel.load(spark, options.model)
+    rows = features.build_scoring_rows(sources, [model.cutoff_day])
+    scoring.rescore(rows, model, eligible_auctions(sources.auctions, _rules(options)), options.output)
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
@@ -346,6 +347,11 @@ def _history(parser: ArgumentParser) -> None:
     parser.add_argument("--before-auction", "--remid", type=int, help="learn only from auctions with a lower id")
 
 
+def _forest(parser: ArgumentParser) -> None:
+    parser.add_argument("--trees", type=int, default=50, help="trees per forest (default: %(default)s)")
+    parser.add_argument("--depth", type=int, default=10, help="greatest depth of a tree (default: %(default)s)")
+
+
 def _saved_model(parser: ArgumentParser) -> None:
     parser.add_argument("--model", "--input-model", default=DEFAULT_MODEL, help="where the model was saved")
 

@@ -20,7 +20,7 @@ from gavelcast.operators.cleaning import category_levels, drop_repeated_columns,
 from gavelcast.operators.ranking import number_rows
 from gavelcast.session import small_table
 from gavelcast.sources.locations import Location
-from gavelcast.sources.workspace import broadcast_if_small
+from gavelcast.sources.workspace import broadcast_if_small, materialize
 
 FEATURES = "features"
 LEVELS_SCHEMA = "indicator int, feature string, source_column string"
@@ -137,6 +137,10 @@ class FeatureEncoder:
         vectors = assembled.select("*", _described(F.col("_vector"), FEATURES, num_attrs=self.size))
         return vectors.drop(*set(assembled.columns) - set(rows.columns))
 
+    def stored_vectors(self, labelled: DataFrame, *keep: str) -> DataFrame:
+        """Lot id, label and vector of each row, written down for learners that read them more than once."""
+        return materialize(self.vectors(labelled).select("loteid", "label", FEATURES, *keep), "vectors")
+
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Add the numbers as one array, which is cheap to carry through joins, and look up each category.
 

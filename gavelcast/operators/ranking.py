@@ -12,7 +12,7 @@ from gavelcast.sources.workspace import materialize
 # together fill fewer than 1.5 million blocks, and amounts up to a billion some twenty thousand.
 BLOCKS_PER_E_FOLD = 1024
 
-TOP_SALTS = 4096
+TOP_SALTS = 1024
 
 # ``monotonically_increasing_id`` keeps a row's position in its partition in this many low bits.
 POSITION_BITS = 33

@@ -40,8 +40,9 @@ def training_features(
     """
     rows = build_training_rows(Sources(spark, data_dir), [cutoff_day], rules)
     wide = deliver(rows.select(*wide_columns(cutoff_day, labelled=True)), "training-features", output)
-    # The lot id lets the sort spread one large auction over many tasks.
-    return wide.selectExpr(*packed_columns(cutoff_day, labelled=True)).orderBy("remid", "loteid")
+    packed = wide.selectExpr(*packed_columns(cutoff_day, labelled=True), "_metadata.row_index")
+    # The further keys let the sort spread a large auction, and even copies of one lot, over many tasks.
+    return packed.orderBy("remid", "loteid", "row_index").drop("row_index")
 
 
 def scoring_features(

@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CUTOFF, numeric_features
-from gavelcast.ml.encoding import FEATURES, FeatureEncoder, with_label
+from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, evaluate, fit_forest, training_examples
 from gavelcast.ml.model import BidModel, model_path_for
 from gavelcast.ml.search import QUICK_SEARCH, Search, best_trial, run_search
 from gavelcast.ml.splits import with_holdout_and_fold
 from gavelcast.operators.lots import select_eligible
-from gavelcast.plans.features import build_training_rows, wide_columns
-from gavelcast.session import in_parallel, small_table
+from gavelcast.plans.features import build_training_rows, fit_encoder, wide_columns
+from gavelcast.session import concurrently, in_parallel, small_table
 from gavelcast.settings import DEFAULT_CUTOFF_DAY, SEED, Eligibility
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import UNPARTITIONED, VersionedTable
-from gavelcast.sources.workspace import deliver, materialize, scratch_path
+from gavelcast.sources.workspace import deliver, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def train_bid_model(
     ``top_features`` inside it. Returns one row with the sizes, the winning settings and the held-out errors.
     """
     model_path = model_path or scratch_path(spark, "model")
-    encoder, vectors = _split_vectors(stored_training_rows(spark, data_dir, [cutoff_day], rules), cutoff_day, search)
+    encoder, vectors = _split_vectors(Sources(spark, data_dir), cutoff_day, rules, search)
     settings = best_trial(run_search(vectors, search)).settings
     judged, final = in_parallel(
         spark,
@@ -74,7 +74,7 @@ def hyperparameter_search(
 
     ``min_split`` is always null: Spark ML limits the rows per leaf, but not the rows needed for a split.
     """
-    _, vectors = _split_vectors(stored_training_rows(spark, data_dir, [cutoff_day], rules), cutoff_day, search)
+    _, vectors = _split_vectors(Sources(spark, data_dir), cutoff_day, rules, search)
     trials = run_search(vectors, search)
     best = best_trial(trials)
     rows = []
@@ -100,8 +100,8 @@ def feature_importances(
     output: str | None = None,
 ) -> DataFrame:
     """All features ranked by their importance in a forest fitted on every row; ``output`` gets the top 20."""
-    rows = stored_training_rows(spark, data_dir, [cutoff_day], rules)
-    ranked = BidModel.fit(rows, cutoff_day, settings).importances()
+    rows, encoder = training_set(Sources(spark, data_dir), [cutoff_day], rules)
+    ranked = BidModel.fit(rows, cutoff_day, settings, encoder).importances()
     _write_top_features(ranked, output or scratch_path(spark, "top-features"))
     return ranked.withColumn(f"in_top_{TOP_FEATURES}", F.col("place") <= TOP_FEATURES)
 
@@ -116,40 +116,50 @@ def holdout_and_folds(
 
 
 def train_models(
-    spark: SparkSession,
-    data_dir: str,
+    sources: Sources,
     cutoff_days: Sequence[int],
     rules: Eligibility = Eligibility(),
     settings: ForestSettings = ForestSettings(),
     models: str | None = None,
 ) -> str:
     """Fit and save one model per cut-off day with fixed settings, and return the folder that holds them."""
-    models = models or scratch_path(spark, "models")
-    rows = stored_training_rows(spark, data_dir, cutoff_days, rules)
-    levels = FeatureEncoder.fit(rows, numeric_features(max(cutoff_days)))
+    models = models or scratch_path(sources.spark, "models")
+    rows, levels = training_set(sources, cutoff_days, rules)
 
     def train(day: int) -> None:
         encoder = levels.with_numeric(numeric_features(day))
         BidModel.fit(rows.where(F.col(CUTOFF) == day), day, settings, encoder).save(model_path_for(models, day))
 
-    in_parallel(spark, train, cutoff_days)
+    in_parallel(sources.spark, train, cutoff_days)
     return models
 
 
-def stored_training_rows(
-    spark: SparkSession, data_dir: str, cutoff_days: Sequence[int], rules: Eligibility
-) -> DataFrame:
+def stored_training_rows(sources: Sources, cutoff_days: Sequence[int], rules: Eligibility) -> DataFrame:
     """The training features with each auction's date, written once for the many passes that fitting makes."""
-    rows = build_training_rows(Sources(spark, data_dir), cutoff_days, rules)
+    rows = build_training_rows(sources, cutoff_days, rules)
     return deliver(rows.select(CUTOFF, "remfecha", *wide_columns(max(cutoff_days), labelled=True)), "training-features")
 
 
-def _split_vectors(rows: DataFrame, cutoff_day: int, search: Search) -> tuple[FeatureEncoder, DataFrame]:
-    """Encode the rows once for all fits of a search, each with its subset and fold."""
-    labelled = with_label(rows)
-    encoder = FeatureEncoder.fit(rows, numeric_features(cutoff_day))
-    vectors = encoder.vectors(labelled).select("loteid", "label", FEATURES)
-    return encoder, materialize(with_holdout_and_fold(vectors, search.folds, seed=search.seed), "vectors")
+def training_set(
+    sources: Sources, cutoff_days: Sequence[int], rules: Eligibility, levels_before: int | None = None
+) -> tuple[DataFrame, FeatureEncoder]:
+    """:func:`stored_training_rows` and their encoder, which may be kept to the auctions before an id."""
+    seen = sources if levels_before is None else sources.where(F.col("remid") < levels_before)
+    rows, encoder = concurrently(
+        sources.spark,
+        lambda: stored_training_rows(sources, cutoff_days, rules),
+        lambda: fit_encoder(seen, max(cutoff_days), rules),
+    )
+    return rows, encoder
+
+
+def _split_vectors(
+    sources: Sources, cutoff_day: int, rules: Eligibility, search: Search
+) -> tuple[FeatureEncoder, DataFrame]:
+    """Encode the training rows once for all fits of a search, each with its subset and fold."""
+    rows, encoder = training_set(sources, [cutoff_day], rules)
+    labelled = with_holdout_and_fold(with_label(rows), search.folds, seed=search.seed)
+    return encoder, encoder.stored_vectors(labelled, "subset", "fold")
 
 
 def _write_top_features(ranked: DataFrame, path: str) -> None:

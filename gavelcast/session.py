@@ -1,8 +1,7 @@
 """The Spark session for this library's jobs, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -66,15 +65,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     return in_parallel(spark, lambda action: action(), actions)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions need for just that long; lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few local rows, such as metrics, into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -24,6 +24,7 @@ class Sources:
     folder: str
     conditions: tuple[tuple[str, Column], ...] = ()
     opened: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    checked: set[str] = field(default_factory=set, repr=False)
 
     def __post_init__(self) -> None:
         apply_plan_defaults(self.spark)
@@ -66,7 +67,7 @@ class Sources:
 
     def check(self, names: Iterable[str]) -> Sources:
         """Stop before any heavy work on a wrong schema, or on a repeated id that would multiply lots."""
-        names = list(names)
+        names = [name for name in names if name not in self.checked]
         in_parallel(self.spark, self.table, names)
         ids = [
             self.table(name).select(F.lit(name).alias("source"), F.col(id_column(name)).alias("id"))
@@ -77,6 +78,7 @@ class Sources:
             repeated = reduce(DataFrame.union, ids).groupBy("source", "id").count().where("count > 1").first()
             if repeated:
                 raise SourceError(f"table {repeated.source} holds the id {repeated.id} more than once")
+        self.checked.update(names)
         return self
 
     def where(self, condition: Column, tables: Iterable[str] = LOADED_TABLES) -> Sources:

@@ -8,6 +8,7 @@ nothing is overwritten or deleted. One job at a time may write to a table.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelcast.session import cached
+from gavelcast.operators.cleaning import keep_last
 from gavelcast.sources.locations import Location
 
 PARTITION = "part"
@@ -28,6 +29,8 @@ UNPARTITIONED = "int(0)"
 # Partitions are auctions or months. Far more than that means a broken key, not a large table.
 MAX_PARTITIONS = 100_000
 
+MAX_PIECES = 64
+
 
 class CommitLog:
     """Numbered JSON records in a folder, of which the highest is current."""
@@ -37,15 +40,22 @@ class CommitLog:
 
     def latest_version(self) -> int:
         """The number of the current record; 0 before the first commit."""
-        records = [name for name in self._folder.names() if name.endswith(".json")]
-        return int(records[-1].removesuffix(".json")) if records else 0
+        # A stream commits very often, so the end of the log is found by halving and not by listing it.
+        beyond = 1
+        while self._record(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._record(n).exists()) - 1
 
     def read(self, version: int) -> dict[str, Any]:
-        return (self._folder / f"{version:012d}.json").read_json()
+        """One record."""
+        return self._record(version).read_json()
 
     def write(self, version: int, record: dict[str, Any]) -> None:
         """Add a record; fails if another job has taken this number in the meantime."""
-        (self._folder / f"{version:012d}.json").create_json(record)
+        self._record(version).create_json(record)
+
+    def _record(self, version: int) -> Location:
+        return self._folder / f"{version:012d}.json"
 
 
 @dataclass(frozen=True)
@@ -86,8 +96,8 @@ class VersionedTable:
         """The current rows of all or some partitions; files of other partitions are not even listed."""
         return self._read(self.snapshot(), partitions)
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table has gained since that version."""
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows that were appended or rewritten after that version."""
         now = self.snapshot()
         return self._scan(now, sorted(now.all_folders() - self.snapshot(version).all_folders()))
 
@@ -115,8 +125,10 @@ class VersionedTable:
         return {row[0]: row[1:] for row in found}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        self._commit(self.snapshot(), rows, (), {})
+        """Add rows. Stored ones are rewritten only where many appends have left a partition in pieces."""
+        base = self.snapshot()
+        scattered = [key for key, paths in base.folders.items() if len(paths) >= MAX_PIECES]
+        self._commit(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered, {})
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None, **notes: Any) -> None:
         """Make ``rows`` the content of these partitions, or of the whole table."""
@@ -133,27 +145,18 @@ class VersionedTable:
         """Store ``combine`` of the new rows together with the stored rows of the partitions they touch.
 
         Pass ``partitions`` if they are known already or cheaper to find than by computing ``rows``.
+        A column that only one side has is null on the other.
         """
         base = self.snapshot()
         if base.folders:
             partitions = self.partitions_of(rows) if partitions is None else partitions
-            rows = rows.unionByName(self._read(base, partitions))
+            rows = rows.unionByName(self._read(base, partitions), allowMissingColumns=True)
         self._commit(base, combine(rows), partitions or (), notes)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows in place of stored rows with the same keys, null being equal to null.
-
-        The keys must decide the partition. A column that only one side has is null on the other.
-        """
-        base = self.snapshot()
-        if not base.folders:
-            self._commit(base, rows, (), {})
-            return
-        with cached(rows):
-            partitions = self.partitions_of(rows)
-            same_key = F.expr(" AND ".join(f"stored.{key} <=> fresh.{key}" for key in keys))
-            kept = self._read(base, partitions).alias("stored").join(rows.alias("fresh"), same_key, "left_anti")
-            self._commit(base, kept.unionByName(rows, allowMissingColumns=True), partitions, {})
+    def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[int] | None = None) -> None:
+        """Add the rows in place of stored rows with the same keys, which must decide the partition."""
+        fresh = rows.withColumn("_fresh", F.lit(True))
+        self.merge(fresh, lambda both: keep_last(both, keys, ["_fresh"]).drop("_fresh"), partitions)
 
     def _read(self, snapshot: Snapshot, partitions: Iterable[int] | None) -> DataFrame:
         wanted = snapshot.folders if partitions is None else set(partitions)

@@ -94,13 +94,14 @@ class DailyActivity(StreamingJob):
         return activity.with_daily_count(events).select("evento_id", "recibido_en", "remid", "event_date", "counted_in")
 
     def apply(self, batch: DataFrame) -> None:
-        self.events.append(first_deliveries(batch, self.events.partitions_of(batch), self.events))
+        version = self.events.snapshot().version + 1
+        unseen = first_deliveries(batch, self.events.partitions_of(batch), self.events)
+        self.events.append(unseen.withColumn("logged_in", F.lit(version)))
         # The counts remember how much of the log they include, so no event is ever added twice.
-        uncounted = self.events.appended_since(self.counts.snapshot().notes.get("counted_version", 0))
+        counted = self.counts.snapshot().notes.get("counted_version", 0)
+        uncounted = self.events.written_since(counted).where(F.col("logged_in") > counted)
         ones = [(F.col("counted_in") == name).cast("bigint").alias(name) for name in activity.DAILY_COUNTS]
-        self.counts.merge(
-            uncounted.select("remid", "event_date", *ones), _add_up, counted_version=self.events.snapshot().version
-        )
+        self.counts.merge(uncounted.select("remid", "event_date", *ones), _add_up, counted_version=version)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -5,7 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gavelcast.session import cached
 from gavelcast.sources.schemas import SCHEMAS
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
@@ -55,5 +54,7 @@ class StreamingJob(ABC):
         return VersionedTable(self.sources.spark, f"{self.output}/{name}", partition_by)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.apply(batch)
+        try:
+            self.apply(batch.persist())
+        finally:
+            batch.unpersist()

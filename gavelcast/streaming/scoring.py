@@ -68,7 +68,7 @@ class LotScores(CurveFeatures):
         changed = ready.join(batch.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
         rows = attach_by_vehicle(self.lots.where(F.col("remid").isin(auctions)), changed, "inner")
         scored = self.model.score(rows).select("loteid", "remid", "acum_ofertas", "acum_visitas_totales", "predicted")
-        self.scores.upsert(scored, ["remid", "loteid"])
+        self.scores.upsert(scored, ["loteid", "remid"], auctions)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -10,7 +10,7 @@ import pytest
 from gavelcast.cli import build_parser, main
 from gavelcast.columns import TOTALS, curve_columns
 from gavelcast.ml.model import BidModel, model_path_for
-from gavelcast.plans import experiments, scoring, training
+from gavelcast.plans import experiments, rehearsals, training
 from gavelcast.plans.features_sql import ALL_SCORING_FEATURES, FEATURE_COLUMNS, TRAINING_FEATURES
 from gavelcast.publishing.exports import Exports
 from gavelcast.publishing.shaping import OUTPUT_TYPES
@@ -121,18 +121,18 @@ def test_a_missing_model_ends_the_command_with_a_plain_message(spark, awkward_di
 
 
 def test_a_rehearsal_trains_scores_and_beats_the_mean(spark, sample_dir, train, unseen):
-    published = scoring.score_and_publish_auction(spark, sample_dir).toPandas()
+    published = rehearsals.score_and_publish_auction(spark, sample_dir).toPandas()
     bids = unseen[unseen.remid == 1432].groupby("loteid").ofertas.max()
     assert sorted(published.loteid) == list(bids.index) and set(published.dia_remate) == {-2}
     assert mse(bids, published.set_index("loteid").ofertas_predichas_rf) < mse(bids, train.ofertas.mean())
 
 
-def test_upcoming_auctions_are_scored_for_their_own_cutoff_day(spark, sample_dir, per_cutoff):
-    published = scoring.score_upcoming_auctions(spark, sample_dir, models=per_cutoff[0]).toPandas()
+def test_upcoming_auctions_are_scored_for_their_own_cutoff_day(spark, sample_dir):
+    published = rehearsals.score_upcoming_auctions(spark, sample_dir).toPandas()
     assert set(zip(published.remid, published.dia_remate)) == {(1482, -2), (1483, -2), (1484, -3), (1485, -4)}
     due = run_sql(f"FROM ({ALL_SCORING_FEATURES}) WHERE remid BETWEEN 1482 AND 1485", sample_dir).to_pandas()
     assert lots_of(published) == Counter(set(lots_of(due)))
-    assert scoring.score_upcoming_auctions(spark, sample_dir, as_of=date(2030, 1, 1)).collect() == []
+    assert rehearsals.score_upcoming_auctions(spark, sample_dir, as_of=date(2030, 1, 1)).collect() == []
 
 
 def test_a_backtest_is_blind_to_later_bids_and_later_curve_days(spark, awkward_dir, tmp_path):
@@ -141,8 +141,8 @@ def test_a_backtest_is_blind_to_later_bids_and_later_curve_days(spark, awkward_d
     spoiled = dict.fromkeys(TOTALS, 500)
     tables["kpi_curve"] = [row | spoiled if row["dias_remate"] > -2 else row for row in tables["kpi_curve"]]
 
-    honest = scoring.backtest_auction(spark, awkward_dir, exports=Exports(spark, str(tmp_path / "exports")))
-    tempted = scoring.backtest_auction(spark, write_tables(tmp_path / "data", **tables))
+    honest = rehearsals.backtest_auction(spark, awkward_dir, exports=Exports(spark, str(tmp_path / "exports")))
+    tempted = rehearsals.backtest_auction(spark, write_tables(tmp_path / "data", **tables))
     assert_same_rows(tempted.select("loteid", "predicted"), honest.select("loteid", "predicted"))
 
     rows = honest.toPandas()
@@ -152,8 +152,8 @@ def test_a_backtest_is_blind_to_later_bids_and_later_curve_days(spark, awkward_d
     assert spark.read.parquet(str(tmp_path / "exports" / f"{FOLDER}_test")).count() == len(rows)
 
 
-def test_rescoring_covers_every_auction_and_marks_those_trained_on(spark, sample_dir, per_cutoff, train):
-    scores = scoring.rescore_all_auctions(spark, sample_dir, model_path=model_path_for(per_cutoff[0], -2)).toPandas()
+def test_rescoring_covers_every_auction_and_marks_those_trained_on(spark, sample_dir, train):
+    scores = rehearsals.rescore_all_auctions(spark, sample_dir).toPandas()
     assert lots_of(scores) == lots_of(run_sql(ALL_SCORING_FEATURES, sample_dir).to_pandas())
     assert lots_of(scores[scores.in_training]) == lots_of(train)
     assert scores.predicted.between(train.ofertas.min(), train.ofertas.max()).all()

@@ -21,8 +21,9 @@ from tests.tables import lot, read_tables, write_table, write_tables
 
 
 @pytest.fixture
-def feed(awkward_dir, tmp_path, stop_at_commit):
+def feed(awkward_dir, tmp_path, stop_at_commit, monkeypatch):
     """Deliver the shuffled tables in two halves, stopping the second batch at one of its commits."""
+    monkeypatch.setattr("gavelcast.sources.versioned.MAX_PIECES", 2)
 
     def run(job, stopped_commit: int):
         tables, landing = read_tables(awkward_dir), tmp_path / "landing"

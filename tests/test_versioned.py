@@ -55,8 +55,16 @@ def test_merge_combines_new_and_stored_rows(table, rows):
 
 def test_appended_rows_can_be_read_alone(table, rows):
     table.append(rows((2, "b", 4)))
-    assert table.appended_since(1).collect() == [(2, "b", 4)]
-    assert table.appended_since(2).count() == 0
+    assert table.written_since(1).collect() == [(2, "b", 4)]
+    assert table.written_since(2).count() == 0
+
+
+def test_many_appends_do_not_leave_many_files(table, rows, monkeypatch):
+    monkeypatch.setattr("gavelcast.sources.versioned.MAX_PIECES", 3)
+    for version in range(2, 10):
+        table.append(rows((2, "b", version)))
+        assert table.snapshot().version == version and len(table.read([2]).inputFiles()) <= 3
+    assert sorted(row.bids for row in table.read([2]).where("patente = 'b'").collect()) == list(range(2, 10))
 
 
 def test_a_write_that_fails_midway_changes_nothing(spark, table):
