@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from gavelcast.columns import FIRST_CURVE_DAY
@@ -129,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         options.job(spark, options)
-    except (ValueError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"gavelcast: {error}") from error
     finally:
         clear_workspace(spark)

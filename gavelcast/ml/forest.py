@@ -1,6 +1,5 @@
 """Fitting random forests, and other Spark ML estimators, so that equal rows give equal models."""
 
-import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gavelcast.functions.metrics import error_metrics
 from gavelcast.ml.encoding import FEATURES
+from gavelcast.ml.splits import in_stable_order
 from gavelcast.settings import SEED
 
 WEIGHT = "weight"
@@ -17,8 +17,6 @@ WEIGHT = "weight"
 # Spark ML grows no deeper trees; this already allows a billion leaves each.
 MAX_TREE_DEPTH = 30
 
-EXAMPLES_PER_TASK = 100_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -55,20 +53,15 @@ class ForestSettings:
 
 
 def training_examples(vectors: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Lay out labelled vectors for fitting, in a way that depends on nothing but their content.
+    """Lay out labelled vectors for fitting; ``n_rows`` saves counting them.
 
-    Forests draw their samples by partition and position. Placing rows by a hash makes the model the same
-    after a lost executor or a change in unrelated rows. Copies of a row become one example with their
-    number as its weight, so they cannot pile up in one task. ``n_rows`` saves counting the vectors.
+    Copies of a row become one example with their number as its weight, so they cannot pile up in one task.
     """
     n_rows = vectors.count() if n_rows is None else n_rows
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    # Small inputs get a few tasks too, but not so many that merging their statistics dominates.
-    tasks = math.ceil(max(n_rows / EXAMPLES_PER_TASK, min(math.sqrt(n_rows) / 20, 8)))
-    place = F.xxhash64("loteid", FEATURES)
     examples = vectors.groupBy("loteid", "label", FEATURES).agg(F.count("*").cast("double").alias(WEIGHT))
-    return examples.repartition(tasks, place).sortWithinPartitions(place, "loteid", "label")
+    return in_stable_order(examples, ["loteid", FEATURES, "label"], n_rows)
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings, seed: int = SEED) -> RandomForestRegressionModel:

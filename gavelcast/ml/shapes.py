@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.columns import FIRST_CURVE_DAY, VEHICLE
+from gavelcast.ml.splits import in_stable_order
 from gavelcast.operators.curves import by_day, fill_gaps
 from gavelcast.settings import SEED
 
@@ -31,8 +32,11 @@ def learn_centres(shapes: DataFrame, clusters: int, seed: int = SEED) -> list[li
     if not first or shapes.where(F.col("shape") != F.lit(first[0])).isEmpty():
         # Spark's k-means fails unless at least two points differ.
         return first
-    points = shapes.select(array_to_vector(F.col("shape")).alias("features"))
-    fitted = KMeans(k=clusters, tol=CENTRE_TOLERANCE, seed=seed).fit(points)
+    points = in_stable_order(shapes, VEHICLE, shapes.count()).select(array_to_vector(F.col("shape")).alias("features"))
+    try:
+        fitted = KMeans(k=clusters, tol=CENTRE_TOLERANCE, seed=seed).fit(points.persist())
+    finally:
+        points.unpersist()
     return sorted((centre.tolist() for centre in fitted.clusterCenters()), key=sum)
 
 

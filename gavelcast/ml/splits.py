@@ -1,4 +1,7 @@
-"""Repeatable ways to keep rows away from a model."""
+"""Repeatable ways to deal rows: into training and test sets, and over the tasks that fit a model."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from gavelcast.operators.ranking import number_rows
 from gavelcast.settings import SEED
 
 HOLDOUT_SHARE = 0.2
+ROWS_PER_TASK = 100_000
 _TICKETS = 1_000_000
 
 
@@ -33,3 +37,15 @@ def with_auction_fold(rows: DataFrame, folds: int = 5) -> DataFrame:
 def split_at_auction(rows: DataFrame, first_test_auction: int) -> tuple[DataFrame, DataFrame]:
     """The rows of earlier auctions, to train on, and those from this auction on, to test with."""
     return rows.where(F.col("remid") < first_test_auction), rows.where(F.col("remid") >= first_test_auction)
+
+
+def in_stable_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition and sort about ``n_rows`` rows by a hash of their unique ``keys``.
+
+    Spark ML draws its samples by partition and position. In this order, a model is the same after a lost
+    executor, on another cluster or after a change in unrelated rows.
+    """
+    # Small inputs get a few tasks too, but not so many that merging their statistics dominates.
+    tasks = math.ceil(max(n_rows / ROWS_PER_TASK, min(math.sqrt(n_rows) / 20, 8)))
+    place = F.xxhash64(*keys)
+    return rows.repartition(tasks, place).sortWithinPartitions(place, *keys)
