@@ -1,9 +1,8 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -144,7 +143,7 @@ def build_parser() -> ArgumentParser:
     def command(job: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
         name = job.__name__.strip("_").replace("_", "-")
         sub = commands.add_parser(
-            name, help=job.__doc__, description=job.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+            name, help=job.__doc__, description=job.__doc__, formatter_class=RawDescriptionHelpFormatter
         )
         sub.set_defaults(job=job)
         for add_options in option_groups:
@@ -156,6 +155,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--quick", action="store_true", help="search among a few small forests instead of 25 large ones")
     sub.add_argument("--draws", type=int, help="number of settings to try")
     sub.add_argument("--folds", type=int, help="number of cross-validation folds")
+    sub.add_argument("--trees", type=int, nargs="+", help="numbers of trees to draw from")
+    sub.add_argument("--depth", type=int, nargs="+", help="depths to draw from")
 
     sub = command(_train_daily, _data, _history, _forest)
     sub.add_argument("--models", default="models", help="folder for one model per cut-off day")
@@ -185,6 +186,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command(_extract, _output)
     sub.add_argument("--remote", action="append", default=[], metavar="TABLE=NAME", help="a table's remote name")
+    sub.add_argument("--auctions", type=int, nargs="+", help="copy only what scoring these auctions needs")
     sub.add_argument("--query", help="copy the result of this SQL query instead of the source tables")
     sub.add_argument("--split-by", nargs="+", default=[], help="integer columns for reading the query in parallel")
     sub.add_argument("--connections", type=int, default=16, help="parallel connections per table")
@@ -203,8 +205,14 @@ def build_parser() -> ArgumentParser:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Search forest settings, report held-out errors, refit on all lots and save the model."""
-    search = QUICK_SEARCH if options.quick else Search()
-    search = replace(search, draws=options.draws or search.draws, folds=options.folds or search.folds)
+    chosen = {
+        "draws": options.draws,
+        "folds": options.folds,
+        "n_trees": tuple(options.trees or ()),
+        "max_depth": tuple(options.depth or ()),
+    }
+    defaults = QUICK_SEARCH if options.quick else Search()
+    search = replace(defaults, **{key: value for key, value in chosen.items() if value})
     training.train_bid_model(spark, options.data, options.cutoff_day, _rules(options), search, options.model)
 
 
@@ -281,7 +289,8 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
     if options.query:
         deliver(database.read_query(options.query, options.split_by), "query result", options.output)
     else:
-        extract_sources(database, options.output, remote_names=dict(pair.split("=", 1) for pair in options.remote))
+        remote_names = dict(pair.split("=", 1) for pair in options.remote)
+        extract_sources(database, options.output, remote_names=remote_names, auctions=options.auctions)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

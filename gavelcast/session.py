@@ -15,7 +15,9 @@ Result = TypeVar("Result")
 
 # Settings that change how fast the jobs run, never what they return.
 PLAN_DEFAULTS = {
-    # Split a hot join partition even if that costs another shuffle further on.
+    # Split a hot join partition early, and even if that costs another shuffle further on.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These rows compress so well that the default of one megabyte leaves most cores idle on a day's load.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

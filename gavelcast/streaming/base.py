@@ -13,7 +13,8 @@ from gavelcast.sources.versioned import VersionedTable
 class StreamingJob(ABC):
     """Follows Parquet files that arrive in ``<landing>/<table>`` and maintains tables under ``output``.
 
-    ``FOLLOWS`` names the tables that arrive as streams; any others are read from ``sources``.
+    ``FOLLOWS`` names the tables that arrive as streams; any others are read from ``sources``, as they stood
+    when the job was started.
     """
 
     FOLLOWS: tuple[str, ...]

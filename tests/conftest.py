@@ -8,6 +8,7 @@ from unittest.mock import patch
 
 import pytest
 
+from gavelcast.cli import build_parser
 from gavelcast.session import build_session
 from gavelcast.sources.versioned import CommitLog
 from tests.tables import awkward_tables, write_tables
@@ -22,6 +23,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
             # No result may depend on the time zone, so the tests use one with an offset and summer time.
             "spark.sql.session.timeZone": "America/Santiago",
         },
@@ -65,3 +67,14 @@ def stop_at_commit():
             yield
 
     return stopping
+
+
+@pytest.fixture
+def run_command(spark):
+    """Run a command line in the tests' session, leaving the workspace that other tests share."""
+
+    def run(*arguments) -> None:
+        options = build_parser().parse_args([str(argument) for argument in arguments])
+        options.job(spark, options)
+
+    return run

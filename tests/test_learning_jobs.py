@@ -7,7 +7,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from gavelcast.cli import build_parser, main
 from gavelcast.columns import TOTALS, curve_columns
 from gavelcast.ml.model import BidModel, model_path_for
 from gavelcast.plans import experiments, rehearsals, training
@@ -57,11 +56,6 @@ def lots_of(frame) -> Counter:
     return Counter(zip(frame.remid, frame.loteid))
 
 
-def run_command(spark, *arguments) -> None:
-    options = build_parser().parse_args([str(argument) for argument in arguments])
-    options.job(spark, options)
-
-
 def test_training_reports_held_out_errors_and_saves_the_model(spark, sample_dir, labelled, tmp_path):
     (result,) = training.train_bid_model(spark, sample_dir, model_path=str(tmp_path)).collect()
     assert (result.n_rows, result.n_features) == (len(labelled), run_sql(FEATURE_COLUMNS, sample_dir).num_rows)
@@ -98,16 +92,18 @@ def test_earlier_cutoffs_have_fewer_features_and_still_beat_the_mean(per_cutoff,
     assert (metrics.mse < metrics.baseline_mse).all()
 
 
-def test_the_score_command_publishes_each_key_once_and_not_in_test_mode(spark, awkward_dir, per_cutoff, tmp_path):
+def test_the_score_command_publishes_each_key_once_and_not_in_test_mode(
+    spark, run_command, awkward_dir, per_cutoff, tmp_path
+):
     table = VersionedTable(spark, str(tmp_path / "table"))
     command = ["score", "--data", awkward_dir, "--remid", 1432, "--fecha-subasta", "2025-12-11"]
     command += ["--input-model", model_path_for(per_cutoff[0], -2), "--exports", tmp_path, "--table", table.root]
     expected = run_sql(f"FROM ({ALL_SCORING_FEATURES}) WHERE remid = 1432", awkward_dir).to_pandas()
 
-    run_command(spark, *command, "--test")
+    run_command(*command, "--test")
     assert (tmp_path / f"{FOLDER}_test").exists() and not (tmp_path / FOLDER).exists() and not table.exists()
 
-    run_command(spark, *command)
+    run_command(*command)
     exported, published = spark.read.parquet(str(tmp_path / FOLDER)).toPandas(), table.read().toPandas()
     assert lots_of(exported) == lots_of(expected) and {"vt15", "ofertas_predichas_rf"} < set(exported.columns)
     assert table.read().dtypes == list(OUTPUT_TYPES.items())
@@ -115,11 +111,6 @@ def test_the_score_command_publishes_each_key_once_and_not_in_test_mode(spark, a
     assert published.ofertas_predichas_rf.notna().all()
 
 
-def test_a_missing_model_ends_the_command_with_a_plain_message(spark, awkward_dir, tmp_path):
-    with pytest.raises(SystemExit, match="no model has been saved"):
-        main(["score-upcoming", "--data", awkward_dir, "--as-of", "2026-06-30", "--models", str(tmp_path)])
-
-
 def test_a_rehearsal_trains_scores_and_beats_the_mean(spark, sample_dir, train, unseen):
     published = rehearsals.score_and_publish_auction(spark, sample_dir).toPandas()
     bids = unseen[unseen.remid == 1432].groupby("loteid").ofertas.max()

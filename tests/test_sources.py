@@ -22,10 +22,12 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Sources(spark, str(tmp_path)).table("auctions")
 
 
-def test_further_columns_are_ignored(spark, tmp_path):
+def test_further_columns_and_unusual_folder_names_do_no_harm(spark, tmp_path):
+    folder = tmp_path / "año 2026 + 5%"
+    folder.mkdir()
     stored = pa.table({"note": ["x"], "tracciondescripcion": ["4X4"], "traccionid": [1]})
-    pq.write_table(stored, tmp_path / "traction_types.parquet")
-    assert Sources(spark, str(tmp_path)).table("traction_types").collect() == [(1, "4X4")]
+    pq.write_table(stored, folder / "traction_types.parquet")
+    assert Sources(spark, str(folder)).lookup("traction_types").collect() == [(1, "4X4")]
 
 
 @pytest.mark.parametrize("job", [lot_attributes, validate_sources])
