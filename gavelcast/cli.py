@@ -10,26 +10,13 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from gavelcast.catalog import REPORTS, STREAMS
 from gavelcast.columns import FIRST_CURVE_DAY
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel
 from gavelcast.ml.search import QUICK_SEARCH, Search
 from gavelcast.operators.lots import eligible_auctions
-from gavelcast.plans import (
-    audience,
-    curves,
-    demand,
-    experiments,
-    features,
-    forecasts,
-    lots,
-    market,
-    monitoring,
-    quality,
-    rehearsals,
-    scoring,
-    training,
-)
+from gavelcast.plans import curves, experiments, features, quality, rehearsals, scoring, training
 from gavelcast.plans.feature_store import FeatureStore
 from gavelcast.publishing.accuracy import prediction_errors
 from gavelcast.publishing.exports import FORMAT_OPTIONS, Exports
@@ -40,86 +27,10 @@ from gavelcast.sources.database import Database, DatabaseTable, extract_sources
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
 from gavelcast.sources.workspace import clear_workspace, deliver
-from gavelcast.streaming.activity import ActivityIngest, DailyActivity, LiveCurve
-from gavelcast.streaming.auctions import AuctionConcentration, ForecastError
-from gavelcast.streaming.scoring import CurveFeatures, LotScores, PredictionFeed
+from gavelcast.streaming.scoring import LotScores
 
 DEFAULT_MODEL = "models/bids"
 
-STREAMS = {
-    "activity-ingest": ActivityIngest,
-    "live-curve": LiveCurve,
-    "daily-activity": DailyActivity,
-    "curve-features": CurveFeatures,
-    "lot-scores": LotScores,
-    "prediction-feed": PredictionFeed,
-    "auction-concentration": AuctionConcentration,
-    "forecast-error": ForecastError,
-}
-
-REPORTS = {
-    report.__name__: report
-    for report in (
-        lots.eligible_lots,
-        lots.eligibility_funnel,
-        lots.lot_attributes,
-        lots.color_buckets,
-        lots.blank_to_null,
-        lots.normalize_categories,
-        lots.keep_last_lots,
-        market.similar_lot_counts,
-        market.brand_shares,
-        market.brand_hhi,
-        market.price_band_concentration,
-        market.approx_price_band,
-        curves.kpi_at_cutoff,
-        curves.kpi_curve_pivot,
-        curves.kpi_gap_fill,
-        curves.kpi_curve_from_activity,
-        curves.projection_max,
-        curves.curve_shape_clusters,
-        quality.feature_join_audit,
-        quality.point_in_time_features,
-        quality.kpi_curve_quality,
-        quality.final_bid_reconciliation,
-        monitoring.feature_profile,
-        monitoring.approx_feature_quantiles,
-        monitoring.feature_target_correlation,
-        monitoring.feature_drift,
-        monitoring.unseen_categories,
-        forecasts.regression_metrics,
-        forecasts.forecast_error_rollup,
-        forecasts.forecast_calibration,
-        forecasts.top_lots_per_auction,
-        forecasts.pacing_baseline_forecast,
-        demand.bid_pacing_curve,
-        demand.low_interest_watchlist,
-        demand.relisted_vehicle_history,
-        demand.model_demand_history,
-        demand.approx_frequent_models,
-        demand.auction_brand_effects,
-        demand.reserve_price_response,
-        audience.approx_unique_visitors,
-        audience.suspected_crawlers,
-        audience.visitor_conversion,
-        features.multi_cutoff_features,
-        features.feature_columns,
-        features.training_matrix,
-        features.scoring_matrix,
-        training.holdout_and_folds,
-        training.hyperparameter_search,
-        training.feature_importances,
-        experiments.out_of_fold_predictions,
-        experiments.rolling_backtest,
-        experiments.models_per_cutoff,
-        experiments.feature_group_ablation,
-        experiments.backward_feature_elimination,
-        experiments.model_comparison,
-        experiments.prediction_intervals,
-        experiments.no_bid_risk,
-    )
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and remove its intermediate tables; mistakes in the input end with a plain message."""
@@ -141,7 +52,7 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        name = job.__name__.strip("_").replace("_", "-")
+        name = job.__name__.removeprefix("_run_").replace("_", "-")
         sub = commands.add_parser(
             name, help=job.__doc__, description=job.__doc__, formatter_class=RawDescriptionHelpFormatter
         )
@@ -150,7 +61,7 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = command(_train, _data, _cutoff_day, _history)
+    sub = command(_run_train, _add_data, _add_cutoff_day, _add_history)
     sub.add_argument("--model", "--output-model", default=DEFAULT_MODEL, help="where to save the model")
     sub.add_argument("--quick", action="store_true", help="search among a few small forests instead of 25 large ones")
     sub.add_argument("--draws", type=int, help="number of settings to try")
@@ -158,52 +69,52 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--trees", type=int, nargs="+", help="numbers of trees to draw from")
     sub.add_argument("--depth", type=int, nargs="+", help="depths to draw from")
 
-    sub = command(_train_daily, _data, _history, _forest)
+    sub = command(_run_train_daily, _add_data, _add_history, _add_forest)
     sub.add_argument("--models", default="models", help="folder for one model per cut-off day")
 
-    sub = command(_score, _data, _cutoff_day, _saved_model, _exports, _predictions, _modes)
+    sub = command(_run_score, _add_data, _add_cutoff_day, _add_saved_model, _add_exports, _add_predictions, _add_modes)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of the auction to score")
     sub.add_argument("--auction-date", "--fecha-subasta", type=date.fromisoformat, required=True, help="YYYY-MM-DD")
 
-    sub = command(_score_upcoming, _data, _as_of, _exports, _predictions, _modes)
+    sub = command(_run_score_upcoming, _add_data, _add_as_of, _add_exports, _add_predictions, _add_modes)
     sub.add_argument("--models", default="models", help="folder with one model per cut-off day")
 
-    sub = command(_backtest, _data, _cutoff_day, _as_of, _forest, _exports)
+    sub = command(_run_backtest, _add_data, _add_cutoff_day, _add_as_of, _add_forest, _add_exports)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of a past auction")
 
-    command(_accuracy, _data, _predictions, _output)
-    command(_rescore, _data, _history, _saved_model, _output)
+    command(_run_accuracy, _add_data, _add_predictions, _add_output)
+    command(_run_rescore, _add_data, _add_history, _add_saved_model, _add_output)
 
-    sub = command(_features, _data, _cutoff_day, _history, _output)
+    sub = command(_run_features, _add_data, _add_cutoff_day, _add_history, _add_output)
     sub.add_argument("--auction", type=int, help="build this auction's scoring features instead")
 
-    sub = command(_backfill, _data, _cutoff_day, _output)
+    sub = command(_run_backfill, _add_data, _add_cutoff_day, _add_output)
     sub.add_argument("--commits", type=int, default=8, help="number of steps to commit the work in")
 
-    command(_refresh, _data, _cutoff_day, _output)
-    command(_merge_curve, _data, _output)
-    command(_validate, _data, _output)
+    command(_run_refresh, _add_data, _add_cutoff_day, _add_output)
+    command(_run_merge_curve, _add_data, _add_output)
+    command(_run_validate, _add_data, _add_output)
 
-    sub = command(_extract, _output)
+    sub = command(_run_extract, _add_output)
     sub.add_argument("--remote", action="append", default=[], metavar="TABLE=NAME", help="a table's remote name")
     sub.add_argument("--auctions", type=int, nargs="+", help="copy only what scoring these auctions needs")
     sub.add_argument("--query", help="copy the result of this SQL query instead of the source tables")
     sub.add_argument("--split-by", nargs="+", default=[], help="integer columns for reading the query in parallel")
     sub.add_argument("--connections", type=int, default=16, help="parallel connections per table")
 
-    sub = command(_stream, _data, _saved_model, _output)
-    _choice(sub, STREAMS)
+    sub = command(_run_stream, _add_data, _add_saved_model, _add_output)
+    _add_choice(sub, STREAMS)
     sub.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")
     sub.add_argument("--every", help='keep running with this interval, such as "1 minute"')
     sub.add_argument("--files-per-batch", type=int)
 
-    sub = command(_report, _data, _cutoff_day, _history)
-    _choice(sub, REPORTS)
+    sub = command(_run_report, _add_data, _add_cutoff_day, _add_history)
+    _add_choice(sub, REPORTS)
     sub.add_argument("--output", help="new folder for the result; without it the first rows are printed")
     return parser
 
 
-def _train(spark: SparkSession, options: Namespace) -> None:
+def _run_train(spark: SparkSession, options: Namespace) -> None:
     """Search forest settings, report held-out errors, refit on all lots and save the model."""
     chosen = {
         "draws": options.draws,
@@ -216,46 +127,46 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training.train_bid_model(spark, options.data, options.cutoff_day, _rules(options), search, options.model)
 
 
-def _train_daily(spark: SparkSession, options: Namespace) -> None:
+def _run_train_daily(spark: SparkSession, options: Namespace) -> None:
     """Fit the models for cut-off days -2, -3 and -4 that score-upcoming uses, without a search."""
     settings = ForestSettings(options.trees, options.depth)
     training.train_models(Sources(spark, options.data), CUTOFF_DAYS, _rules(options), settings, options.models)
 
 
-def _score(spark: SparkSession, options: Namespace) -> None:
+def _run_score(spark: SparkSession, options: Namespace) -> None:
     """Predict the final bids of one auction's lots, export them and publish them."""
     sources, publisher = Sources(spark, options.data), _publisher(spark, options)
     scoring.score_auction(sources, options.model, publisher, options.auction, options.auction_date, options.cutoff_day)
 
 
-def _score_upcoming(spark: SparkSession, options: Namespace) -> None:
+def _run_score_upcoming(spark: SparkSession, options: Namespace) -> None:
     """Score and publish every vehicle auction that is two to four days away."""
     sources, publisher = Sources(spark, options.data), _publisher(spark, options)
     scoring.score_due_auctions(sources, options.models, publisher, scoring.due_auctions(sources, options.as_of))
 
 
-def _backtest(spark: SparkSession, options: Namespace) -> None:
+def _run_backtest(spark: SparkSession, options: Namespace) -> None:
     """Train on the auctions before a past one, score it in test mode and report the errors."""
     exports, rules = Exports(spark, options.exports, options.format), Eligibility(options.as_of)
     settings = ForestSettings(options.trees, options.depth)
     rehearsals.backtest_auction(spark, options.data, options.auction, options.cutoff_day, rules, settings, exports)
 
 
-def _accuracy(spark: SparkSession, options: Namespace) -> None:
+def _run_accuracy(spark: SparkSession, options: Namespace) -> None:
     """Compare the published predictions with the real bids, where those are known by now."""
     sources = Sources(spark, options.data)
     errors = prediction_errors(_table(spark, options).read(), sources.lots, sources.auctions)
     deliver(errors, "accuracy", options.output)
 
 
-def _rescore(spark: SparkSession, options: Namespace) -> None:
+def _run_rescore(spark: SparkSession, options: Namespace) -> None:
     """Score the lots of all auctions with a saved model; give the date and bound that it was trained with."""
     sources, model = Sources(spark, options.data), BidModel.load(spark, options.model)
     rows = features.build_scoring_rows(sources, [model.cutoff_day])
     scoring.rescore(rows, model, eligible_auctions(sources.auctions, _rules(options)), options.output)
 
 
-def _features(spark: SparkSession, options: Namespace) -> None:
+def _run_features(spark: SparkSession, options: Namespace) -> None:
     """Write the wide training table."""
     if options.auction is None:
         features.training_features(spark, options.data, options.cutoff_day, _rules(options), options.output)
@@ -263,27 +174,27 @@ def _features(spark: SparkSession, options: Namespace) -> None:
         features.scoring_features(spark, options.data, options.auction, options.cutoff_day, options.output)
 
 
-def _backfill(spark: SparkSession, options: Namespace) -> None:
+def _run_backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the scoring features of all auctions, resuming where an earlier run stopped."""
     FeatureStore(spark, options.output, options.cutoff_day).refresh(Sources(spark, options.data), options.commits)
 
 
-def _refresh(spark: SparkSession, options: Namespace) -> None:
+def _run_refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the stored features of the auctions that new or late rows touch."""
     FeatureStore(spark, options.output, options.cutoff_day).refresh(Sources(spark, options.data))
 
 
-def _merge_curve(spark: SparkSession, options: Namespace) -> None:
+def _run_merge_curve(spark: SparkSession, options: Namespace) -> None:
     """Merge curve loads into a table with one row per vehicle and day."""
     curves.kpi_curve_upsert(spark, options.data, options.output)
 
 
-def _validate(spark: SparkSession, options: Namespace) -> None:
+def _run_validate(spark: SparkSession, options: Namespace) -> None:
     """Check the source tables and set failing rows aside."""
     quality.validate_sources(spark, options.data, options.output).show(truncate=False)
 
 
-def _extract(spark: SparkSession, options: Namespace) -> None:
+def _run_extract(spark: SparkSession, options: Namespace) -> None:
     """Copy the source tables from the database that GAVELCAST_DB_URL names."""
     database = Database.from_environment(spark, options.connections)
     if options.query:
@@ -293,14 +204,14 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
         extract_sources(database, options.output, remote_names=remote_names, auctions=options.auctions)
 
 
-def _stream(spark: SparkSession, options: Namespace) -> None:
+def _run_stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files arrive."""
     model = [options.model] if STREAMS[options.name] is LotScores else []
     job = STREAMS[options.name](Sources(spark, options.data), options.output, *model)
     job.start(options.landing, options.every, options.files_per_batch).awaitTermination()
 
 
-def _report(spark: SparkSession, options: Namespace) -> None:
+def _run_report(spark: SparkSession, options: Namespace) -> None:
     """Run a report or an experiment, with those of the options that it takes."""
     report, rules = REPORTS[options.name], _rules(options)
     setup = experiments.Setup(options.cutoff_day, rules=rules)
@@ -328,15 +239,15 @@ def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
     return Publisher(exports, _table(spark, options), options.test, options.no_table)
 
 
-def _data(parser: ArgumentParser) -> None:
+def _add_data(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder with one <table>.parquet per source table")
 
 
-def _output(parser: ArgumentParser) -> None:
+def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for the result")
 
 
-def _cutoff_day(parser: ArgumentParser) -> None:
+def _add_cutoff_day(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--cutoff-day",
         "--dia-remate",
@@ -348,39 +259,39 @@ def _cutoff_day(parser: ArgumentParser) -> None:
     )
 
 
-def _as_of(parser: ArgumentParser) -> None:
+def _add_as_of(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the date to take as today")
 
 
-def _history(parser: ArgumentParser) -> None:
-    _as_of(parser)
+def _add_history(parser: ArgumentParser) -> None:
+    _add_as_of(parser)
     parser.add_argument("--before-auction", "--remid", type=int, help="learn only from auctions with a lower id")
 
 
-def _forest(parser: ArgumentParser) -> None:
+def _add_forest(parser: ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=50, help="trees per forest (default: %(default)s)")
     parser.add_argument("--depth", type=int, default=10, help="greatest depth of a tree (default: %(default)s)")
 
 
-def _saved_model(parser: ArgumentParser) -> None:
+def _add_saved_model(parser: ArgumentParser) -> None:
     parser.add_argument("--model", "--input-model", default=DEFAULT_MODEL, help="where the model was saved")
 
 
-def _exports(parser: ArgumentParser) -> None:
+def _add_exports(parser: ArgumentParser) -> None:
     parser.add_argument("--exports", default="exports", help="root of the folders for the sales team")
     parser.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the exported files")
 
 
-def _predictions(parser: ArgumentParser) -> None:
+def _add_predictions(parser: ArgumentParser) -> None:
     parser.add_argument("--table", default="predictions", help="folder of the predictions table")
     parser.add_argument("--database-table", help="use this table of the database instead")
 
 
-def _modes(parser: ArgumentParser) -> None:
+def _add_modes(parser: ArgumentParser) -> None:
     parser.add_argument("--test", action="store_true", help="export to a test folder and leave the table alone")
     parser.add_argument("--no-table", "--no-sql", action="store_true", help="export only")
 
 
-def _choice(parser: ArgumentParser, choices: dict[str, Callable]) -> None:
+def _add_choice(parser: ArgumentParser, choices: dict[str, Callable]) -> None:
     parser.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
     parser.epilog = "\n".join(f"{name}\n    {choice.__doc__.splitlines()[0]}" for name, choice in choices.items())

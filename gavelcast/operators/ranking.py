@@ -12,6 +12,7 @@ from gavelcast.sources.workspace import materialize
 # together fill fewer than 1.5 million blocks, and amounts up to a billion some twenty thousand.
 BLOCKS_PER_E_FOLD = 1024
 
+# A top-k report splits each group into this many parts, however large the group is.
 TOP_SALTS = 1024
 
 # ``monotonically_increasing_id`` keeps a row's position in its partition in this many low bits.
@@ -25,6 +26,7 @@ def running_totals(
 
     ``counts`` should hold one row per distinct non-null value. The value axis is cut into narrow blocks
     that are summed independently; each starts from an extra row carrying the weight of all blocks below.
+    A task thus holds only distinct values that lie within 0.1% of each other, or one row per block.
     """
     magnitude = F.signum(value) * F.log1p(F.abs(F.col(value).cast("double")))
     points = counts.withColumn("_block", F.floor(magnitude * BLOCKS_PER_E_FOLD))

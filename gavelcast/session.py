@@ -59,7 +59,10 @@ def in_parallel(
     """Run independent Spark actions side by side, so that one fills the gaps between another's stages."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
