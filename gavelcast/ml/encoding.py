@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CATEGORIES, LABEL
+from gavelcast.functions.text import category_level
 from gavelcast.operators.cleaning import category_levels, drop_repeated_columns, numeric_values
 from gavelcast.operators.ranking import number_rows
 from gavelcast.session import small_table
@@ -34,10 +35,17 @@ def with_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", numeric_values(rows, [LABEL])[LABEL])
 
 
-def level_rows(rows: DataFrame, categories: Sequence[str] = CATEGORIES, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and category: its name as ``source_column`` and its level as ``category``."""
-    levels = rows.select(*keep, *[level.alias(name) for name, level in category_levels(rows, categories).items()])
-    return levels.unpivot(list(keep), list(categories), "source_column", "category")
+def level_counts(rows: DataFrame, categories: Sequence[str] = CATEGORIES, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` per category, named in ``source_column``, and level, given as ``category``.
+
+    Spellings are counted first, so that each is cleaned once and not once per row.
+    """
+    present = set(rows.columns)
+    texts = rows.selectExpr(*by, *[f"string({name if name in present else 'NULL'}) AS {name}" for name in categories])
+    spellings = texts.unpivot(list(by), list(categories), "source_column", "text")
+    counted = spellings.groupBy(*by, "source_column", "text").count()
+    level = category_level(F.col("text")).alias("category")
+    return counted.groupBy(*by, "source_column", level).agg(F.sum("count").alias("n_rows"))
 
 
 @dataclass(frozen=True)
@@ -64,7 +72,7 @@ class FeatureEncoder:
         if not categories:
             return cls(tuple(numeric), {}, small_table(rows.sparkSession, [], LEVELS_SCHEMA))
         place = F.array_position(F.lit(list(categories)), F.col("source_column"))
-        distinct = level_rows(rows, categories).distinct().withColumn("place", place)
+        distinct = level_counts(rows, categories).withColumn("place", place)
         numbered = number_rows(distinct, ["place", "category"], "number")
         sizes = dict(numbered.groupBy("source_column").count().collect())
         first_levels = list(accumulate((sizes.get(name, 0) for name in categories), initial=0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelcast.columns import FIRST_CURVE_DAY, VEHICLE
 from gavelcast.ml.splits import in_stable_order
-from gavelcast.operators.curves import by_day, fill_gaps
+from gavelcast.operators.curves import filled_series
 from gavelcast.settings import SEED
 
 # Learning stops once no centre moves further than this, on a scale where a curve peaks at 1.
@@ -16,11 +16,10 @@ CENTRE_TOLERANCE = 1e-3
 
 def visit_shapes(curve: DataFrame, last_day: int) -> DataFrame:
     """Per visited vehicle: ``peak_visits`` and its ``shape``, the gap-filled visits as shares of that peak."""
-    visits = by_day("acum_visitas_totales", range(FIRST_CURVE_DAY, last_day + 1))
     return (
-        fill_gaps(curve, last_day)
-        .groupBy(*VEHICLE)
-        .agg(F.max("acum_visitas_totales").alias("peak_visits"), visits.alias("visits"))
+        filled_series(curve, last_day)
+        .select(*VEHICLE, F.slice("acum_visitas_totales", 2, last_day - FIRST_CURVE_DAY + 1).alias("visits"))
+        .withColumn("peak_visits", F.array_max("visits"))
         .where("peak_visits > 0")
         .selectExpr(*VEHICLE, "peak_visits", "transform(visits, so_far -> so_far / peak_visits) AS shape")
     )

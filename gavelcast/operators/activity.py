@@ -3,12 +3,12 @@
 The row-by-row functions work on streams as well as on tables.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CURVE_DAY, FIRST_CURVE_DAY, TOTALS, VEHICLE
 from gavelcast.functions.dates import auction_day
-from gavelcast.operators.curves import CURVE_KEY, carry_forward, days_so_far
+from gavelcast.operators.curves import CURVE_KEY, vehicle_days
 from gavelcast.operators.joins import with_plate
 from gavelcast.operators.lots import in_dated_auctions
 
@@ -102,8 +102,7 @@ def cumulative_curve(events: DataFrame) -> DataFrame:
         .groupBy(*CURVE_KEY)
         .agg(*[F.count_if(F.col("tipo_evento") == kind).alias(total) for kind, total in totals.items()])
     )
-    running = daily.withColumns({total: F.sum(total).over(days_so_far()) for total in TOTALS})
-    return carry_forward(running, 0).select(*CURVE_KEY, *TOTALS)
+    return _accumulate(daily)
 
 
 def estimated_audience(events: DataFrame) -> DataFrame:
@@ -128,5 +127,20 @@ def identified_visits(events: DataFrame) -> DataFrame:
     return events.where((F.col("tipo_evento") == VISIT) & F.col("visitante_id").isNotNull())
 
 
+def _accumulate(daily: DataFrame) -> DataFrame:
+    """Running totals on all days to day 0. A day with events also supplies the quiet days that follow it."""
+    day, days = F.col(CURVE_DAY), vehicle_days()
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.when(F.lag(day).over(days).isNull(), FIRST_CURVE_DAY).otherwise(day)
+    spans = daily.select(
+        *VEHICLE,
+        day.alias("busy_day"),
+        F.sequence(first, F.lead(day, 1, 1).over(days) - 1).alias("span"),
+        *[F.sum(total).over(so_far).alias(total) for total in TOTALS],
+    )
+    totals = [f"if({CURVE_DAY} < busy_day, 0, {total}) AS {total}" for total in TOTALS]
+    return spans.withColumn(CURVE_DAY, F.explode("span")).selectExpr(*CURVE_KEY, *totals)
+
+
 def _delayed(hours: int) -> Column:
     return F.expr(f"recibido_en > ocurrido_en + INTERVAL {hours} HOURS")

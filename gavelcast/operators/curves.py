@@ -75,11 +75,6 @@ def with_cutoff_totals(lots: DataFrame, curve: DataFrame, cutoff_days: Sequence[
     return fan_out(lots, totals.select(*VEHICLE, CUTOFF, *TOTALS), [*VEHICLE, CUTOFF])
 
 
-def daily_maxima(curve: DataFrame) -> DataFrame:
-    """One row per vehicle and day with the greatest value of each total."""
-    return with_plate(curve).groupBy(*CURVE_KEY).agg(*[F.max(total).alias(total) for total in TOTALS])
-
-
 def latest_statements(curve: DataFrame) -> DataFrame:
     """One row per vehicle and day from its latest load; within that load the greatest totals count.
 
@@ -90,40 +85,35 @@ def latest_statements(curve: DataFrame) -> DataFrame:
     return latest.select(*CURVE_KEY, *TOTALS, "fecha_carga")
 
 
-def days_so_far() -> WindowSpec:
-    """A vehicle's days up to and including the current one."""
-    return _days().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def carry_forward(daily: DataFrame, last_day: int) -> DataFrame:
-    """Complete curves of at most one row per day, none after ``last_day``, to every day from -15 on.
+def filled_series(curve: DataFrame, last_day: int) -> DataFrame:
+    """Per vehicle and total: an array with the last known value, or 0, on each day from -16 to ``last_day``.
 
-    A row also stands for the days until the next one; totals before the first row are 0. The added rows
-    are marked as ``filled``.
+    Day -16 stands for all earlier days too. Bit ``n`` of ``stated`` is set if day ``-n`` has any row.
     """
-    day = F.col(CURVE_DAY)
-    is_first = F.lag(day).over(_days()).isNull()
-    spans = daily.withColumns(
-        {
-            "_seen": day,
-            "_from": F.when(is_first, FIRST_CURVE_DAY).otherwise(F.greatest(day, F.lit(FIRST_CURVE_DAY))),
-            "_until": F.lead(day, 1, last_day + 1).over(_days()) - 1,
-        }
+    day, opening_day = F.col(CURVE_DAY), FIRST_CURVE_DAY - 1
+    rows = with_plate(curve).select(*CURVE_KEY, *TOTALS)
+    latest = [F.max(F.when(F.col(total).isNotNull(), F.struct(day, total)))[total].alias(total) for total in TOTALS]
+    openings = rows.where(day <= opening_day).groupBy(*PLATE_FIRST).agg(F.lit(opening_day).alias(CURVE_DAY), *latest)
+    by_vehicle = rows.where(day.between(FIRST_CURVE_DAY, last_day)).unionByName(openings).groupBy(*VEHICLE)
+    observed = by_vehicle.agg(
+        F.expr(f"bit_or(shiftleft(1, -{CURVE_DAY})) AS stated"),
+        *[by_day(total, range(opening_day, last_day + 1)).alias(total) for total in TOTALS],
     )
-    every_day = spans.where("_from <= _until").withColumn(CURVE_DAY, F.explode(F.sequence("_from", "_until")))
-    totals = {total: F.expr(f"if({CURVE_DAY} < _seen, 0, {total})") for total in TOTALS}
-    return every_day.withColumns({**totals, "filled": day != F.col("_seen")}).drop("_seen", "_from", "_until")
+    last_known = "aggregate(slice({0}, 1, n), 0L, (known, later) -> coalesce(later, known))"
+    filled = "transform({0}, (value, n) -> coalesce(value, " + last_known + "))"
+    return observed.withColumns({total: F.expr(filled.format(total)) for total in TOTALS})
 
 
 def fill_gaps(curve: DataFrame, last_day: int) -> DataFrame:
     """Every day from -15 to ``last_day`` with the last known totals and the day's new bids and visits."""
-    daily = daily_maxima(curve.where(F.col(CURVE_DAY) <= last_day))
-    known = daily.withColumns(
-        {total: F.coalesce(F.last(total, ignorenulls=True).over(days_so_far()), F.lit(0)) for total in TOTALS}
+    days = F.posexplode(F.sequence(F.lit(FIRST_CURVE_DAY), F.lit(last_day))).alias("day_before", CURVE_DAY)
+    every_day = filled_series(curve, last_day).select("*", days)
+    return every_day.selectExpr(
+        *CURVE_KEY,
+        *[f"{total}[day_before + 1] AS {total}" for total in TOTALS],
+        f"getbit(stated, -{CURVE_DAY}) = 0 AS filled",
+        *[f"{total}[day_before + 1] - {total}[day_before] AS {gain}" for gain, total in GAINS.items()],
     )
-    gained = known.withColumns({gain: F.col(total) - F.lag(total, 1, 0).over(_days()) for gain, total in GAINS.items()})
-    gains = [f"if(filled, 0, {gain}) AS {gain}" for gain in GAINS]
-    return carry_forward(gained, last_day).selectExpr(*CURVE_KEY, *TOTALS, "filled", *gains)
 
 
 def audit_curves(curve: DataFrame) -> DataFrame:
@@ -135,7 +125,7 @@ def audit_curves(curve: DataFrame) -> DataFrame:
         F.max(visits).alias("most"),
         F.sum((auction_day("fecha_carga") > day).cast("bigint")).alias("n_late"),
     )
-    previous = F.last("most", ignorenulls=True).over(_days().rowsBetween(Window.unboundedPreceding, -1))
+    previous = F.last("most", ignorenulls=True).over(vehicle_days().rowsBetween(Window.unboundedPreceding, -1))
     return daily.withColumn("previous", previous).groupBy(*VEHICLE).agg(
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
@@ -147,5 +137,6 @@ def audit_curves(curve: DataFrame) -> DataFrame:
     )
 
 
-def _days() -> WindowSpec:
+def vehicle_days() -> WindowSpec:
+    """A window over each vehicle's days, for curves with one row per day."""
     return Window.partitionBy(*PLATE_FIRST).orderBy(CURVE_DAY)

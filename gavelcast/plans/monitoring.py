@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import CUTOFF, check_cutoff_day, numeric_features
-from gavelcast.ml.encoding import level_rows, with_label
+from gavelcast.ml.encoding import level_counts, with_label
 from gavelcast.ml.splits import split_at_auction
 from gavelcast.operators import statistics
 from gavelcast.operators.curves import with_cutoff_totals
@@ -75,8 +75,8 @@ def unseen_categories(
     earlier, later = split_at_auction(usable_lots(sources.lots), first_recent_auction)
     trained_on = describe_lots(select_eligible(earlier, sources.auctions, rules), sources.lookups)
     level = ["source_column", "category"]
-    recent = level_rows(describe_lots(later, sources.lookups), keep=["remid"]).groupBy("remid", *level)
-    unseen = attach(recent.agg(F.count("*").alias("n_rows")), level_rows(trained_on).distinct(), level, "left_anti")
+    recent = level_counts(describe_lots(later, sources.lookups), by=["remid"])
+    unseen = attach(recent, level_counts(trained_on).select(*level), level, "left_anti")
     with_sizes = attach(unseen, later.groupBy("remid").count(), ["remid"])
     return with_sizes.selectExpr("remid", *level, "n_rows", "n_rows / count AS share")
 

@@ -156,6 +156,15 @@ def test_out_of_fold_predictions_cover_every_row(spark, sample_dir, labelled):
     assert mse(rows.ofertas, rows.predicted) < 0.75 * rows.ofertas.var()
 
 
+def test_a_fold_is_predicted_without_its_own_labels(spark, awkward_dir, tmp_path):
+    tables = read_tables(awkward_dir)
+    tables["lots"] = [row | {"ofertas": 10_000} if row["remid"] == 1432 else row for row in tables["lots"]]
+    rows = experiments.out_of_fold_predictions(spark, write_tables(tmp_path, **tables), folds=2).toPandas()
+    (own_fold,) = set(rows[rows.remid == 1432].fold)
+    assert rows[rows.fold == own_fold].predicted.max() <= rows[rows.fold != own_fold].ofertas.max()
+    assert rows[rows.fold != own_fold].predicted.max() > 100
+
+
 def test_the_rolling_backtest_trains_each_year_on_the_earlier_ones(spark, sample_dir, labelled):
     years = {row["remid"]: row["remfecha"].year for row in read_tables(sample_dir)["auctions"] if row["remfecha"]}
     year = labelled.remid.map(years)
