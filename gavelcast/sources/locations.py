@@ -56,12 +56,15 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
+        self.create(json.dumps(content).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing; fail if it exists."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         files, path = draft.resolve()
         stream = files.create(path, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -9,6 +9,7 @@ import re
 import tempfile
 import uuid
 from itertools import accumulate
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,11 +66,34 @@ def as_lookup(summary: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(materialize(summary, label))
 
 
+class Scratch:
+    """Intermediate tables that are removed when the ``with`` block ends; its result must be stored elsewhere."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = _own_folder(spark).unique_child(label)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        files, path = self._folder.resolve()
+        files.delete(path, True)
+
+    def table(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`."""
+        return materialize(rows, label, self._folder.unique_child(label).path)
+
+    def lookup(self, summary: DataFrame, label: str) -> DataFrame:
+        """Like :func:`as_lookup`."""
+        return broadcast_if_small(self.table(summary, label))
+
+
 def _own_folder(spark: SparkSession) -> Location:
-    return Location(spark, _shared_folder(spark)) / _OWN_FOLDER
+    return Location(spark, shared_folder(spark)) / _OWN_FOLDER
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
