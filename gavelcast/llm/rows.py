@@ -12,9 +12,14 @@ def document_key(*more: Column | str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")).alias("key")
 
 
+def whole_row() -> Column:
+    """All columns as the one struct ``row``, so that none of their names can clash."""
+    return F.struct("*").alias("row")
+
+
 def boxed(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """Each document as its ``key`` and one struct ``row``, so that no name of its columns can clash."""
-    return docs.select(document_key(*more), F.struct("*").alias("row"))
+    """Each document as its ``key`` and its ``row``."""
+    return docs.select(document_key(*more), whole_row())
 
 
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:

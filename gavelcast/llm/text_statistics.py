@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelcast.llm.rows import unboxed
+from gavelcast.llm.rows import unboxed, whole_row
 from gavelcast.llm.words import WORD
 
 SYMBOL = "[#*$%&|<>]"
@@ -20,7 +20,7 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
     text, words, lines = F.coalesce(F.col("row.text").cast("string"), F.lit("")), F.col("words"), F.col("lines")
     # Each array is a column of its own, or it would be computed again for every element that refers to it.
     parts = (
-        docs.select(F.struct("*").alias("row"))
+        docs.select(whole_row())
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != ""))
         .withColumn("windows", _sorted_windows(words))

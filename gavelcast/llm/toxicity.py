@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gavelcast.llm.ordinal import OrdinalModel, fit_ordinal
 from gavelcast.llm.ragged import Ragged
-from gavelcast.llm.rows import boxed, unboxed
+from gavelcast.llm.rows import unboxed, whole_row
 from gavelcast.llm.tasks import chunks, map_chunks, ship_library
 from gavelcast.llm.words import distinct, hash_strings, split_words
 from gavelcast.sources.workspace import Scratch
@@ -94,13 +94,13 @@ def with_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) ->
         return pa.concat_arrays([grade_chunk(chunk) for chunk in chunks([pa.record_batch({"text": texts})], "text")])
 
     names = [field.split()[0] for field in SEVERITY.split(",")]
-    graded = boxed(docs).withColumn("verdict", grade(F.col("row.text").cast("string")))
+    graded = docs.select(whole_row(), grade(F.col("text").cast("string")).alias("verdict"))
     return unboxed(graded, **{name: F.col("verdict")[name] for name in names})
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
     """The rows that are not toxic, with exactly their own columns."""
-    graded = with_severity(boxed(docs).select("row", "row.text"), model, cutoff)
+    graded = with_severity(docs.select(whole_row(), "text"), model, cutoff)
     return unboxed(graded.where("NOT toxic"))
 
 
