@@ -25,6 +25,10 @@ class OrdinalModel:
         """For each example, the chance of lying above each grade but the last."""
         return _sigmoid(_scores(examples, self.weights)[:, None] - self.thresholds)
 
+    def chance_above(self, grade: int, exceedance: np.ndarray) -> np.ndarray:
+        certain = np.ones(len(exceedance))
+        return np.column_stack([certain, exceedance, 0 * certain])[:, self.grades.searchsorted(grade, "right")]
+
     def expected(self, exceedance: np.ndarray) -> np.ndarray:
         return self.grades[0] + (exceedance * np.diff(self.grades)).sum(axis=1)
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class Ragged(NamedTuple):
@@ -18,6 +19,10 @@ class Ragged(NamedTuple):
     def of_sizes(cls, values: np.ndarray, sizes: np.ndarray) -> Ragged:
         return cls(values, bounds_of(sizes))
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
+        return cls.of_sizes(pc.list_flatten(lists).to_numpy(), pc.list_value_length(lists).to_numpy())
+
     @classmethod
     def of_ranges(cls, starts: np.ndarray, sizes: np.ndarray) -> Ragged:
         """Rows of consecutive numbers."""

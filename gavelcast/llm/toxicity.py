@@ -12,28 +12,35 @@ from gavelcast.llm.ordinal import OrdinalModel, fit_ordinal
 from gavelcast.llm.ragged import Ragged
 from gavelcast.llm.rows import unboxed, whole_row
 from gavelcast.llm.tasks import chunks, map_chunks, ship_library
-from gavelcast.llm.words import distinct, hash_strings, split_words
+from gavelcast.llm.words import distinct, hash_strings, shingle_sets, split_words
 from gavelcast.sources.workspace import Scratch
 
 # Punctuation and symbols around a word, which are not part of its term.
 AROUND_TERM = r"^[^\pL\pN]+|[^\pL\pN]+$"
 
-SEVERITY = "severity double, severity_grade int, toxic_probability double, toxic boolean"
+# Examples whose least shingle of this many words is the same are taken for copies of each other.
+FAMILY_WORDS = 5
+
+# A filter would rather lose a harmless text than keep a toxic one, so it does not wait for even odds.
+CUTOFF = 0.1
+
+VERDICT = {"severity": "double", "severity_grade": "int", "toxic_probability": "double", "toxic": "boolean"}
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and penalties of a fit.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Spark picks from all
-    their terms the ``max_terms`` that go with higher grades most clearly, by ``min_evidence`` standard errors at
-    least. Only that bounded sparse matrix leaves the cluster to be fitted.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Near copies count once,
+    or every word of a much copied toxic text would look abusive. Spark picks from all terms the ``max_terms`` that
+    go with higher grades most clearly, by ``min_evidence`` standard errors at least, which chance reaches
+    for one term in 30,000. Only that bounded sparse matrix leaves the cluster to be fitted.
     """
 
     max_examples: int = 20_000
     max_terms: int = 2_000
-    min_evidence: float = 3.0
-    l1: float = 0.1
+    min_evidence: float = 4.0
+    l1: float = 0.02
     l2: float = 0.01
     steps: int = 500
 
@@ -50,7 +57,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, training: Training = Traini
     """Fit to ``grades``, rows of ``doc_id`` and a whole ``grade`` that is 0 for harmless texts.
 
     Labels with a null in either column or without a document are ignored; of repeated labels the highest
-    counts, and of documents that share an id, one. Without any example, the model finds everything harmless.
+    counts. Without any example, the model finds everything harmless.
     """
     terms, examples, labels = _training_set(docs, grades, training)
     return SeverityModel(terms, fit_ordinal(examples, labels, len(terms), training.l1, training.l2, training.steps))
@@ -72,33 +79,34 @@ def fit_severity_to_flags(
     return SeverityModel(terms, fit_ordinal(examples, grades, *settings))
 
 
-def with_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def with_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """Add the expected ``severity``, the median ``severity_grade``, ``toxic_probability`` and ``toxic``.
 
-    A text is toxic if a grade above 0 is more likely than ``cutoff``. Each row is graded on its own whole text,
-    without a shuffle, so repeated rows get equal results and no rows give no rows. A null or empty text is
-    graded like one without any known term. Columns with those four names are replaced.
+    ``toxic_probability`` is that of a grade above 0. A text is toxic if its terms lower its chance of being harmless
+    by more than the share ``cutoff``, so a null or empty text, like any without a known term, never is. Each row is
+    graded on its own whole text, without a shuffle: repeated rows get equal results and no rows give no rows.
+    Columns with those four names are replaced.
     """
     ship_library(docs.sparkSession)
     ordinal = model.ordinal
+    (prior,) = ordinal.chance_above(0, ordinal.exceedance(Ragged.of_sizes(np.empty(0, int), [0])))
+    limit = prior + cutoff * (1 - prior)
 
     def grade_chunk(chunk: pa.RecordBatch) -> pa.StructArray:
         above = ordinal.exceedance(_features(_terms(chunk["text"], model.terms), model.terms))
-        at_least = np.column_stack([np.ones(len(chunk)), above, np.zeros(len(chunk))])
-        chance = at_least[:, ordinal.grades.searchsorted(0, "right")]
-        columns = ordinal.expected(above), ordinal.median(above).astype(np.int32), chance, chance > cutoff
-        return pa.StructArray.from_arrays(columns, names)
+        chance = ordinal.chance_above(0, above)
+        columns = ordinal.expected(above), ordinal.median(above).astype(np.int32), chance, chance > limit
+        return pa.StructArray.from_arrays(columns, list(VERDICT))
 
-    @F.arrow_udf(SEVERITY)
+    @F.arrow_udf(", ".join(map(" ".join, VERDICT.items())))
     def grade(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([grade_chunk(chunk) for chunk in chunks([pa.record_batch({"text": texts})], "text")])
 
-    names = [field.split()[0] for field in SEVERITY.split(",")]
     graded = docs.select(whole_row(), grade(F.col("text").cast("string")).alias("verdict"))
-    return unboxed(graded, **{name: F.col("verdict")[name] for name in names})
+    return unboxed(graded, **{name: F.col("verdict")[name] for name in VERDICT})
 
 
-def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) -> DataFrame:
     """The rows that are not toxic, with exactly their own columns."""
     graded = with_severity(docs.select(whole_row(), "text"), model, cutoff)
     return unboxed(graded.where("NOT toxic"))
@@ -106,38 +114,44 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -> Da
 
 def _training_set(docs: DataFrame, grades: DataFrame, training: Training) -> tuple[np.ndarray, Ragged, np.ndarray]:
     """The chosen terms, each example's indices into them, and each example's label."""
-    labels = grades.select("doc_id", F.col("grade").cast("int")).dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    sample = labels.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
-    labelled = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    labelled = labelled.join(F.broadcast(sample.limit(training.max_examples)), "doc_id")
+    labels = grades.select("doc_id", F.col("grade").cast("int")).dropna().join(docs, "doc_id", "left_semi")
+    sample = labels.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    labelled = texts.join(F.broadcast(sample.limit(training.max_examples)), "doc_id")
 
     with Scratch(docs.sparkSession, "toxicity") as scratch:
-        schema = "doc_id long, grade int, terms array<long>"
-        examples = map_chunks(labelled, lambda rows: [rows["doc_id"], rows["grade"], _terms(rows["text"]).to_arrow()], schema)
-        examples = scratch.table(examples.groupBy("doc_id", "grade").agg(F.max("terms").alias("terms")), "examples")
+        examples = map_chunks(labelled, _examples, "family long, grade int, terms array<long>")
+        examples = scratch.table(examples.groupBy("family", "grade").agg(F.max("terms").alias("terms")), "examples")
         terms = _telling_terms(examples, training)
 
         def restrict(rows: pa.RecordBatch) -> list:
-            own = Ragged.of_sizes(rows["terms"].flatten().to_numpy(), rows["terms"].value_lengths().to_numpy())
-            return [rows["doc_id"], rows["grade"], _features(own, terms).to_arrow()]
+            return [rows["family"], rows["grade"], _features(Ragged.of_lists(rows["terms"]), terms).to_arrow()]
+
+        matrix = map_chunks(examples, restrict, "family long, grade int, features array<int>", by="terms")
+        matrix = matrix.orderBy("family", "grade").limit(training.max_examples).toArrow()
+    return terms, Ragged.of_lists(matrix["features"]), matrix["grade"].to_numpy()
+
 
-        matrix = map_chunks(examples, restrict, "doc_id long, grade int, features array<int>", by="terms")
-        matrix = matrix.toArrow().sort_by("doc_id")
-    features = Ragged.of_sizes(pc.list_flatten(matrix["features"]).to_numpy(), pc.list_value_length(matrix["features"]).to_numpy())
-    return terms, features, matrix["grade"].to_numpy()
+def _examples(chunk: pa.RecordBatch) -> list:
+    shingles = shingle_sets(chunk["text"], FAMILY_WORDS)
+    families = np.append(shingles.values, 0)[shingles.bounds[:-1]] * (shingles.sizes > 0)
+    return [families, chunk["grade"], _terms(chunk["text"]).to_arrow()]
 
 
 def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
-    if not spread:
+    """Rank terms by the root of their log-likelihood ratio, which unlike a z-score does not flatter rare ones."""
+    is_raised = (F.col("grade") > F.lit(examples.agg(F.min("grade")).first()[0])).cast("int")
+    usual = examples.agg(F.avg(is_raised)).first()[0]
+    if not usual:
         return np.empty(0, np.int64)
-    evidence = (F.avg("grade") - mean) / spread * F.sqrt(F.count("*"))
+    share = F.avg(is_raised)
+    divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     best = (
         examples.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(evidence.alias("evidence"), F.count("*").alias("n_examples"))
-        .where((F.col("evidence") >= training.min_evidence) & (F.col("n_examples") > 1))
-        .orderBy(F.desc("evidence"), "term")
+        .agg(F.when(share > usual, 2 * F.count("*") * divergence).alias("ratio"))
+        .where(F.col("ratio") >= training.min_evidence**2)
+        .orderBy(F.desc("ratio"), "term")
         .limit(training.max_terms)
     )
     return np.array([row.term for row in best.collect()], np.int64)
