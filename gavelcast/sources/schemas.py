@@ -73,6 +73,23 @@ SCHEMAS = {
         ocurrido_en=TimestampNTZType(),
         recibido_en=TimestampNTZType(),
     ),
+    "published_predictions": _table(
+        prediccion_id=LongType(),
+        remid=LongType(),
+        patente=StringType(),
+        loteid=LongType(),
+        tipo=StringType(),
+        marca=StringType(),
+        modelo=StringType(),
+        anio=LongType(),
+        comb=StringType(),
+        kilometraje=LongType(),
+        minimo=DoubleType(),
+        color=StringType(),
+        ofertas_predichas_rf=DoubleType(),
+        dia_remate=LongType(),
+        fecha_carga=TimestampNTZType(),
+    ),
     "fuel_types": _table(tipocombustibleid=LongType(), tipocombustibledescripcion=StringType()),
     "engine_sizes": _table(cilinid=LongType(), cilindescripcion=StringType()),
     "traction_types": _table(traccionid=LongType(), tracciondescripcion=StringType()),

@@ -57,6 +57,10 @@ class Sources:
     def activity(self) -> DataFrame:
         return self.table("lot_activity")
 
+    @property
+    def published(self) -> DataFrame:
+        return self.table("published_predictions")
+
     @property
     def auctions(self) -> DataFrame:
         return self.lookup("auctions")

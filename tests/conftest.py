@@ -10,9 +10,26 @@ import pytest
 
 from gavelcast.cli import build_parser
 from gavelcast.session import build_session
+from gavelcast.sources import workspace
 from gavelcast.sources.versioned import CommitLog
 from tests.tables import awkward_tables, write_tables
 
+# With these settings a few thousand rows behave like terabytes: nothing is broadcast or merged, and
+# any large partition counts as skewed.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,7 +52,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of some 4,000 lots."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    """Tables ten times that size."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +73,25 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 0)
+    for name, value in AS_IF_LARGE.items():
+        spark.conf.set(name, value)
+    yield
+    for name in AS_IF_LARGE:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def plan(frame, mode="simple") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return plan
+
+
 @pytest.fixture
 def stop_at_commit():
     """A context that expects its job to be stopped at the n-th commit, after that commit's files are written."""

@@ -35,6 +35,13 @@ def curve_row(patente: str | None, day: int, total: int | None, **changes) -> di
     return {**place, **dict.fromkeys(TOTALS, total), **changes}
 
 
+def event(visitor: int | None, patente: str | None, kind: str | None, day: int = -1, **changes) -> dict:
+    """An app event of auction 1300."""
+    moment = LOADED + timedelta(days=day)
+    place = {"evento_id": 1, "remid": 1300, "patente": patente, "ocurrido_en": moment, "recibido_en": moment}
+    return {**place, "visitante_id": visitor, "tipo_evento": kind, **changes}
+
+
 def write_table(path: Path, name: str, rows: list[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
@@ -148,6 +155,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         received = happened + draw.choice(EVENT_DELAYS)
         events.append({"evento_id": number, **event, "tipo_evento": draw.choice(EVENT_TYPES), "recibido_en": received})
 
+    published = []
+    for number, scored in enumerate(draw.choices(list(lots.values()), k=700)):
+        place = {name: scored[name] for name in ("remid", "patente")} if draw.random() < 0.9 else vehicle()
+        run = {"dia_remate": draw.choice([-2, -2, -3, -7]), "fecha_carga": moment(place["remid"], draw.randint(-3, 1))}
+        values = {"minimo": scored["minimo"], "ofertas_predichas_rf": draw.choice([0.0, 2.675, 7.0, math.nan, None])}
+        published.append({"prediccion_id": number, "loteid": scored["loteid"], **place, **run, **values})
+
     descriptions = list(enumerate(["4X2", "4x2 ", "  ", None], start=1))
     return {
         "auctions": AUCTIONS,
@@ -155,5 +169,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "kpi_curve": with_copies(curve),
         "bi_projections": projections,
         "lot_activity": with_copies(events),
+        "published_predictions": published,
         **{name: [dict(zip(SCHEMAS[name].names, row)) for row in descriptions] for name in LOOKUP_TABLES},
     }
