@@ -7,7 +7,7 @@ the auction being scored cannot add, drop or reorder features.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -21,12 +21,15 @@ from gavelcast.operators.cleaning import category_levels, drop_repeated_columns,
 from gavelcast.operators.ranking import number_rows
 from gavelcast.session import small_table
 from gavelcast.sources.locations import Location
-from gavelcast.sources.workspace import broadcast_if_small, materialize
+from gavelcast.sources.workspace import fits_broadcast, materialize
 
 FEATURES = "features"
 LEVELS_SCHEMA = "indicator int, feature string, source_column string"
 FEATURE_LIST_SCHEMA = "feature_index int, feature string, source_column string"
 
+# What a level takes in memory besides its text.
+LEVEL_OVERHEAD_BYTES = 64
+
 
 def with_label(rows: DataFrame) -> DataFrame:
     """Add the final bids as the double ``label``, with missing values as 0."""
@@ -54,12 +57,13 @@ class FeatureEncoder:
 
     ``levels`` holds every known level under its ``feature`` name, with the number of its ``indicator`` from
     0, or null for a first level. Levels are free text of any number and length, so they stay a table and
-    are joined, never collected.
+    are joined, never collected. ``level_bytes`` is what each category's levels take in memory.
     """
 
     numeric: tuple[str, ...]
     indicator_counts: dict[str, int]
     levels: DataFrame
+    level_bytes: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         indicators = tuple(f"{name}_" for name in self.indicator_counts)
@@ -74,25 +78,30 @@ class FeatureEncoder:
         place = F.array_position(F.lit(list(categories)), F.col("source_column"))
         distinct = level_counts(rows, categories).withColumn("place", place)
         numbered = number_rows(distinct, ["place", "category"], "number")
-        sizes = dict(numbered.groupBy("source_column").count().collect())
+        n_bytes = F.sum(F.octet_length("category") + LEVEL_OVERHEAD_BYTES)
+        measured = numbered.groupBy("source_column").agg(F.count("*"), n_bytes).collect()
+        sizes = {name: count for name, count, _ in measured}
+        level_bytes = dict.fromkeys(categories, 0) | {name: size for name, _, size in measured}
         first_levels = list(accumulate((sizes.get(name, 0) for name in categories), initial=0))
 
         # Each category up to and including a level's own has given up one number for its first level.
         indicator = F.when(~F.col("number").isin(first_levels), F.col("number") - F.col("place")).cast("int")
         feature = F.concat_ws("_", "source_column", "category")
         levels = numbered.select(indicator.alias("indicator"), feature.alias("feature"), "source_column")
-        return cls(tuple(numeric), {name: max(sizes.get(name, 0) - 1, 0) for name in categories}, levels)
+        indicator_counts = {name: max(sizes.get(name, 0) - 1, 0) for name in categories}
+        return cls(tuple(numeric), indicator_counts, levels, level_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FeatureEncoder:
         """Read an encoder written by :meth:`save`."""
         layout = (Location(spark, path) / "_layout.json").read_json()
-        return cls(tuple(layout["numeric"]), layout["indicator_counts"], spark.read.schema(LEVELS_SCHEMA).parquet(path))
+        levels = spark.read.schema(LEVELS_SCHEMA).parquet(path)
+        return cls(tuple(layout["numeric"]), layout["indicator_counts"], levels, layout.get("level_bytes", {}))
 
     def save(self, path: str) -> None:
         """Write the ordered feature list to a new folder."""
         self.levels.write.parquet(path)
-        layout = {"numeric": self.numeric, "indicator_counts": self.indicator_counts}
+        layout = {"numeric": self.numeric, "indicator_counts": self.indicator_counts, "level_bytes": self.level_bytes}
         (Location(self.levels.sparkSession, path) / "_layout.json").create_json(layout)
 
     @property
@@ -152,11 +161,13 @@ class FeatureEncoder:
     def _encode(self, rows: DataFrame) -> DataFrame:
         """Add the numbers as one array, which is cheap to carry through joins, and look up each category.
 
-        Every lookup uses the whole table of levels, so that all of them share one broadcast or shuffle.
+        The categories whose levels are few share one broadcast; only each of the others costs a shuffle.
         """
         encoded = rows.withColumn("_numbers", F.array(*numeric_values(rows, self.numeric).values()))
-        levels = broadcast_if_small(self.levels)
+        small = [name for name, size in self.level_bytes.items() if fits_broadcast(size)]
+        shared = F.broadcast(self.levels.where(F.col("source_column").isin(small)))
         for name, level in category_levels(rows, list(self.indicator_counts)).items():
+            levels = shared if name in small else self.levels.where(F.col("source_column") == name)
             known = levels.selectExpr(f"feature AS _level_{name}", f"indicator AS _indicator_{name}")
             encoded = encoded.join(known, F.concat(F.lit(f"{name}_"), level) == F.col(f"_level_{name}"), "left")
         return encoded

@@ -5,27 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CUTOFF, FIRST_CURVE_DAY, SERIES, VEHICLE, check_cutoff_day
+from gavelcast.columns import CURVE_DAY, CUTOFF, FIRST_CURVE_DAY, SERIES, TOTALS, VEHICLE, check_cutoff_day
 from gavelcast.operators.cleaning import blanks_to_null
-from gavelcast.operators.curves import pivot_history, unpacked_series, with_cutoff_totals
+from gavelcast.operators.curves import CURVE_KEY, pivot_history, unpacked_series, with_cutoff_totals
 from gavelcast.operators.joins import attach, attach_by_vehicle
-from gavelcast.operators.lots import describe_lots, usable_lots
 from gavelcast.operators.market import MODEL_KEY, auction_mix, price_concentration
 from gavelcast.operators.projections import highest_projections
-from gavelcast.sources.workspace import as_lookup
+from gavelcast.session import concurrently
+from gavelcast.sources.workspace import as_lookup, materialize
 
 
 def with_market_features(
-    rows: DataFrame, lots: DataFrame, projections: DataFrame, *vehicle_facts: DataFrame
+    rows: DataFrame, offered: DataFrame, projections: DataFrame, *vehicle_facts: DataFrame
 ) -> DataFrame:
-    """Add to described ``rows`` their competition among the usable ``lots``, and their external forecast or 0.
+    """Add to described ``rows`` their competition among the ``offered`` ones, and their external forecast or 0.
 
     ``vehicle_facts`` are further tables with one row per vehicle. All such tables come out of aggregates
     on the same key, so they are joined without another shuffle and meet the rows in a single join.
     """
-    offered = describe_lots(usable_lots(lots)).select(*VEHICLE, "tipo", "marca", "modelo", "vpca")
-    mix = as_lookup(auction_mix(offered), "auction-mix")
-    vehicles = price_concentration(offered)
+    mix, vehicles = concurrently(
+        rows.sparkSession, lambda: as_lookup(auction_mix(offered), "auction-mix"), lambda: price_concentration(offered)
+    )
     for facts in (highest_projections(projections).drop("n_projections"), *vehicle_facts):
         vehicles = vehicles.join(facts, VEHICLE, "left")
     joined = attach_by_vehicle(attach(rows, mix, MODEL_KEY), vehicles)
@@ -33,18 +33,24 @@ def with_market_features(
 
 
 def assemble_features(
-    rows: DataFrame, lots: DataFrame, curve: DataFrame, projections: DataFrame, cutoff_days: Sequence[int]
+    lots: DataFrame, curve: DataFrame, projections: DataFrame, cutoff_days: Sequence[int]
 ) -> DataFrame:
-    """Add market, forecast and curve features to described ``rows``, once per cut-off day (``dia_remate``).
+    """Add market, forecast and curve features to whole auctions of described ``lots``, once per ``dia_remate``.
 
     A row is repeated for each curve row of its cut-off day; the market features count ``lots`` and so are
     not affected by that. The history is pivoted once, for the latest cut-off, and days that an earlier
     cut-off must not see are blanked on its rows. Blank text becomes null only after all matching.
+
+    The narrow lots and cut-off rows are stored first, so the lots' source is read once and the curve's twice.
     """
     days = sorted({check_cutoff_day(day) for day in cutoff_days})
-    dated = rows.withColumn(CUTOFF, F.explode(F.lit(days)) if len(days) > 1 else F.lit(days[0]))
+    at_cutoff = curve.where(F.col(CURVE_DAY).isin(days)).select(*CURVE_KEY, *TOTALS)
+    base, totals = concurrently(
+        lots.sparkSession, lambda: materialize(lots, "lots"), lambda: materialize(at_cutoff, "cutoff-totals")
+    )
+    dated = base.withColumn(CUTOFF, F.explode(F.lit(days)) if len(days) > 1 else F.lit(days[0]))
     history = pivot_history(curve, days[-1])
-    features = with_market_features(with_cutoff_totals(dated, curve, days), lots, projections, history)
+    features = with_market_features(with_cutoff_totals(dated, totals, days), base, projections, history)
     arrays = [f"{series}_days" for series in SERIES]
     if len(days) > 1:
         visible = f"(total, position) -> if({FIRST_CURVE_DAY} + position < {CUTOFF}, total, NULL)"

@@ -18,7 +18,10 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     """
     seed = next((name for name in facts.columns if name not in keys), "")
     theirs = {key: f"_fact_{key}" for key in keys}
-    same_hash = f"xxhash64('{seed}', {', '.join(keys)}) = xxhash64('{seed}', {', '.join(theirs.values())})"
+    # Equal numbers of different types hash differently, so both sides are hashed in their common type.
+    kinds = [kind for _, kind in rows.select(*keys).union(facts.select(*keys)).dtypes]
+    typed = (", ".join(f"CAST({key} AS {kind})" for key, kind in zip(side, kinds)) for side in (keys, theirs.values()))
+    same_hash = " = ".join(f"xxhash64('{seed}', {side})" for side in typed)
     condition = " AND ".join([same_hash, *(f"{key} <=> {other}" for key, other in theirs.items())])
     return rows.join(facts.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 

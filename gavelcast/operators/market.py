@@ -75,7 +75,8 @@ def competitors_by_price(lots: DataFrame) -> DataFrame:
 
 def price_concentration(lots: DataFrame) -> DataFrame:
     """Per vehicle: :func:`competitors_by_price` summed over its rows; null if none has a family and price."""
-    priced = attach(lots.select("patente", *PRICE_KEY), competitors_by_price(lots), PRICE_KEY)
+    competitors = as_lookup(competitors_by_price(lots), "competitors")
+    priced = attach(lots.select("patente", *PRICE_KEY), competitors, PRICE_KEY)
     return priced.groupBy(*VEHICLE).agg(F.sum("competitors").alias("concentracion_tipo_vpca"))
 
 

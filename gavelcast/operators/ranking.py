@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import materialize
 
 # Values within about 0.1% of each other share a block. However many rows there are, all doubles
@@ -62,20 +63,13 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], row_id:
     """The first rows of each group by ``order``, with their ``place`` and the group's size ``n_ranked``.
 
     Each group is salted by ``row_id`` into heats, and only the leaders of each heat meet in one task.
+    Sizes are counted apart from the ranking, which lets Spark drop the rest before each shuffle.
     """
-    heat = Window.partitionBy(group, "_salt")
-    leaders = (
-        rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(TOP_SALTS)))
-        .withColumns({"_heat_place": F.row_number().over(heat.orderBy(*order)), "_heat_size": F.count("*").over(heat)})
-        .where(F.col("_heat_place") <= places)
-    )
-    final = Window.partitionBy(group)
-    size = F.sum(F.when(F.col("_heat_place") == 1, F.col("_heat_size")))
-    return (
-        leaders.withColumns({"place": F.row_number().over(final.orderBy(*order)), "n_ranked": size.over(final)})
-        .where(F.col("place") <= places)
-        .drop("_salt", "_heat_place", "_heat_size")
-    )
+    heat = Window.partitionBy(group, F.pmod(F.xxhash64(row_id), F.lit(TOP_SALTS)))
+    leaders = rows
+    for among in (heat, Window.partitionBy(group)):
+        leaders = leaders.withColumn("place", F.row_number().over(among.orderBy(*order))).where(F.col("place") <= places)
+    return attach(leaders, rows.groupBy(group).agg(F.count("*").alias("n_ranked")), [group])
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -13,6 +13,7 @@ from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.operators.features import assemble_features
 from gavelcast.operators.lots import (
     describe_lots,
+    eligible_auctions,
     has_allowed_id,
     select_eligible,
     usable_lots,
@@ -24,7 +25,7 @@ from gavelcast.settings import CUTOFF_DAYS, DEFAULT_CUTOFF_DAY, VALIDATION_AUCTI
 from gavelcast.sources.schemas import FEATURE_TABLES, LOADED_TABLES
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
-from gavelcast.sources.workspace import deliver, scratch_path
+from gavelcast.sources.workspace import deliver, materialize, scratch_path
 
 
 def training_features(
@@ -36,13 +37,19 @@ def training_features(
 ) -> DataFrame:
     """Every eligible lot with its attributes, market, interest up to the cut-off day and final bids.
 
-    ``rules`` carries the as-of date and the upper auction bound. The rows come ordered by auction.
+    ``rules`` carries the as-of date and the upper auction bound. The rows come ordered by auction, and so
+    does the wide table when its files are read in the order of their names.
     """
     rows = build_training_rows(Sources(spark, data_dir), [cutoff_day], rules)
-    wide = deliver(rows.select(*wide_columns(cutoff_day, labelled=True)), "training-features", output)
-    packed = wide.selectExpr(*packed_columns(cutoff_day, labelled=True), "_metadata.row_index")
-    # The further keys let the sort spread a large auction, and even copies of one lot, over many tasks.
-    return packed.orderBy("remid", "loteid", "row_index").drop("row_index")
+    stored = materialize(rows.select(*wide_columns(cutoff_day, labelled=True)), "unordered-features")
+
+    def by_auction(columns: list[str]) -> DataFrame:
+        # The further keys let the sort spread a large auction, and even copies of one lot, over many tasks.
+        numbered = stored.selectExpr(*columns, "_metadata.row_index")
+        return numbered.orderBy("remid", "loteid", "row_index").drop("row_index")
+
+    deliver(by_auction(stored.columns), "training-features", output)
+    return by_auction(packed_columns(cutoff_day, labelled=True))
 
 
 def scoring_features(
@@ -128,14 +135,16 @@ def build_training_rows(
     """Wide, labelled rows of the eligible lots. Jobs that need no categories can skip the ``lookups``."""
     sources = sources.check(FEATURE_TABLES if lookups else ["auctions", *LOADED_TABLES]).where(has_allowed_id(rules))
     lots = describe_lots(select_eligible(sources.lots, sources.auctions, rules), sources.lookups if lookups else [])
-    return assemble_features(with_vehicle_age(lots), sources.lots, sources.curve, sources.projections, cutoff_days)
+    eligible = eligible_auctions(sources.auctions, rules)
+    curve, projections = (rows.join(eligible, "remid", "left_semi") for rows in (sources.curve, sources.projections))
+    return assemble_features(with_vehicle_age(lots), curve, projections, cutoff_days)
 
 
 def build_scoring_rows(sources: Sources, cutoff_days: Sequence[int]) -> DataFrame:
     """Wide rows of all usable lots in the sources, with their load time and their auction's date."""
     sources.check(FEATURE_TABLES)
     lots = describe_lots(with_auction_date(usable_lots(sources.lots), sources.auctions), sources.lookups)
-    return assemble_features(with_vehicle_age(lots), sources.lots, sources.curve, sources.projections, cutoff_days)
+    return assemble_features(with_vehicle_age(lots), sources.curve, sources.projections, cutoff_days)
 
 
 def fit_encoder(sources: Sources, cutoff_day: int, rules: Eligibility) -> FeatureEncoder:

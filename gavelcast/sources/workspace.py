@@ -19,7 +19,7 @@ from gavelcast.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
-# Largest table, in compressed Parquet bytes, that is copied to every executor.
+# Largest table, in bytes as it is stored, that is copied to every executor.
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 _OWN_FOLDER = f"gavelcast-{uuid.uuid4().hex}"
@@ -52,10 +52,14 @@ def deliver(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
     return stored
 
 
+def fits_broadcast(n_bytes: int) -> bool:
+    return n_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows read from files for broadcast if those files are small; else leave them to a shuffle."""
     sizes = accumulate(Location(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
-    return F.broadcast(stored) if all(size <= BROADCAST_BYTES for size in sizes) else stored
+    return F.broadcast(stored) if all(map(fits_broadcast, sizes)) else stored
 
 
 def as_lookup(summary: DataFrame, label: str) -> DataFrame:

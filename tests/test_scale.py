@@ -6,15 +6,16 @@ import statistics
 from collections import Counter
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from gavelcast.ml.encoding import FeatureEncoder
 from gavelcast.operators.curves import pivot_history
 from gavelcast.operators.history import with_previous_attempt
 from gavelcast.operators.joins import attach, fan_out
 from gavelcast.operators.market import competitors_by_price
 from gavelcast.operators.ranking import median, number_rows, running_totals, sorted_blocks, top_per_group
-from gavelcast.plans.features import build_scoring_rows, training_matrix
+from gavelcast.plans.features import build_scoring_rows, build_training_rows, training_matrix
 from gavelcast.plans.features_sql import TRAINING_MATRIX
 from gavelcast.plans.market import brand_hhi
 from gavelcast.session import small_table
@@ -22,34 +23,18 @@ from gavelcast.sources import workspace
 from gavelcast.sources.tables import Sources
 from tests.compare import assert_matches_sql, assert_same_rows
 
-# With these settings a few thousand rows behave like terabytes: nothing is broadcast or merged, and
-# any large partition counts as skewed.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
-
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 0)
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
-
+def all_plans(plan_of, monkeypatch):
+    """The plans of what a function returns and of every table that it stores on the way."""
 
-@pytest.fixture
-def plan_of(capsys):
-    def plan(frame, mode="simple") -> str:
-        frame.explain(mode)
-        return capsys.readouterr().out
+    def plans(build, mode: str) -> str:
+        stored, write = [], DataFrameWriter.parquet
+        monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: stored.append(own._df) or write(own, path))
+        result = build()
+        return "".join(plan_of(frame, mode) for frame in (*stored, result))
 
-    return plan
+    return plans
 
 
 def skewed(spark):
@@ -96,13 +81,14 @@ def test_price_bands_of_one_large_family_are_counted_without_pairs(spark):
     assert competitors_by_price(lots).where(F.col("competitors") == expected).count() == size
 
 
-def test_top_rows_equal_a_plain_window(spark, monkeypatch):
+def test_top_rows_equal_a_plain_window(spark, monkeypatch, plan_of):
     monkeypatch.setattr("gavelcast.operators.ranking.TOP_SALTS", 7)
     rows = spark.range(3000).selectExpr("id", "if(id < 3, 9, id % 2) AS g", "id % 50 AS score")
     order, group = [F.desc("score"), F.asc("id")], Window.partitionBy("g")
     place = F.row_number().over(group.orderBy(*order))
     plain = rows.withColumns({"place": place, "n_ranked": F.count("*").over(group)})
     assert_same_rows(top_per_group(rows, "g", order, "id", 10), plain.where("place <= 10"))
+    assert "WindowGroupLimit" in plan_of(top_per_group(rows, "g", order, "id", 10))
 
 
 def test_rows_are_numbered_across_blocks_in_code_point_order(spark, as_if_large):
@@ -138,8 +124,27 @@ def test_the_pivot_takes_one_filtered_scan_and_one_shuffle(spark, sample_dir, pl
     assert "GreaterThanOrEqual(dias_remate,-15), LessThanOrEqual(dias_remate,-3)" in plan_of(pivot, "formatted")
 
 
-def test_scoring_one_auction_filters_every_large_scan_and_stays_in_the_jvm(spark, sample_dir, plan_of):
-    plan = plan_of(build_scoring_rows(Sources(spark, sample_dir).of_auctions([1432]), [-2]), "formatted")
+def test_the_feature_build_reads_each_source_at_most_twice_and_only_eligible_auctions(spark, sample_dir, all_plans):
+    plan = all_plans(lambda: build_training_rows(Sources(spark, sample_dir), [-2]), "formatted")
+    scans = Counter(re.findall(r"(lots|kpi_curve|bi_projections)\.parquet\]", plan))
+    assert scans == {"lots": 1, "kpi_curve": 2, "bi_projections": 1}
+    assert len(re.findall(r"LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*Scan parquet", plan)) == 3
+
+
+def test_only_a_category_with_too_many_levels_costs_a_shuffle(spark, as_if_large, monkeypatch, plan_of):
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 10_000)
+    rows = spark.range(1000).selectExpr("string(id) AS modelo", "string(id % 9) AS marca", "string(id % 5) AS color")
+    plan = plan_of(FeatureEncoder.fit(rows, ["vpca"]).matrix(rows))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastExchange")) == (1, 8)
+
+
+def test_keys_of_different_integer_types_match(spark):
+    facts = small_table(spark, [(1432, "found")], "remid bigint, fact string")
+    assert attach(small_table(spark, [(1432,)], "remid int"), facts, ["remid"]).collect() == [(1432, "found")]
+
+
+def test_scoring_one_auction_filters_every_large_scan_and_stays_in_the_jvm(spark, sample_dir, all_plans):
+    plan = all_plans(lambda: build_scoring_rows(Sources(spark, sample_dir).of_auctions([1432]), [-2]), "formatted")
     scans = re.findall(r"(?:lots|kpi_curve|bi_projections)\.parquet\]\n(.*)", plan)
     assert len(scans) >= 3 and all("EqualTo(remid,1432)" in filters for filters in scans)
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
