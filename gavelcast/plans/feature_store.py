@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import check_cutoff_day
-from gavelcast.functions.dates import wall_clock
 from gavelcast.plans.features import build_scoring_rows, packed_columns, wide_columns
 from gavelcast.settings import DEFAULT_CUTOFF_DAY, VALIDATION_DATE
 from gavelcast.sources.schemas import LOADED_TABLES
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import VersionedTable
-from gavelcast.sources.workspace import materialize, scratch_path
+from gavelcast.sources.versioned import MAX_PARTITIONS, VersionedTable
+from gavelcast.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -41,37 +40,32 @@ class FeatureStore:
 
     def committed_auctions(self) -> list[int]:
         """The auctions that have been built, including those that turned out to have no usable lot."""
-        return self._note("auctions", [])
+        return sorted(map(int, self._note("built_from", {})))
 
     def refresh(self, sources: Sources, commits: int = 1, stop_after: int | None = None) -> list[int]:
-        """Rebuild, from all their rows, the auctions with rows not yet read, and return their ids.
+        """Rebuild, from all their rows, the auctions whose sources have changed, and return their ids.
 
-        On a new store that is a backfill of every auction, best spread over several ``commits`` so that a
-        stop loses little; the next call goes on with what is still pending. ``stop_after`` ends the run
-        after that many commits. Each source's ``fecha_carga`` must rise from one load to the next.
+        Each auction is committed with the number of rows and the latest load time that each source had for it,
+        so half-landed loads, rows with old stamps and withdrawn rows are all noticed. On a new store this is a
+        backfill, best spread over several ``commits`` so that a stop loses little; the next call goes on with
+        what is still pending. ``stop_after`` ends the run after that many commits.
         """
-        read_until = self._note("read_until", {})
-        arrivals = materialize(_arrivals(sources, read_until), "arrivals")
-        latest = arrivals.groupBy("source").agg(F.max("fecha_carga")).collect()
-        read_until |= {source: loaded.isoformat() for source, loaded in latest}
-        pending = sorted({*self._note("pending", []), *self.table.partitions_of(arrivals)})
+        found, built_from = _source_extents(sources), self._note("built_from", {})
+        pending = sorted(int(key) for key in found.keys() | built_from.keys() if found.get(key) != built_from.get(key))
 
         built, size = [], math.ceil(len(pending) / commits)
         for _ in range(commits if stop_after is None else stop_after):
             if not pending and self.table.exists():
                 break
             auctions, pending = pending[:size], pending[size:]
-            self._rebuild(sources, auctions, pending=pending, read_until=read_until)
+            built_from |= {key: found.get(key) for key in map(str, auctions)}
+            rows = build_scoring_rows(sources.of_auctions(auctions), [self.cutoff_day])
+            wide = rows.select(*wide_columns(self.cutoff_day))
+            self.table.replace(wide, auctions, built_from=built_from, cutoff_day=self.cutoff_day)
+            log.info("built the features of %d auctions; %d are pending", len(auctions), len(pending))
             built += auctions
         return built
 
-    def _rebuild(self, sources: Sources, auctions: list[int], **progress: Any) -> None:
-        rows = build_scoring_rows(sources.of_auctions(auctions), [self.cutoff_day])
-        committed = sorted({*self.committed_auctions(), *auctions})
-        wide = rows.select(*wide_columns(self.cutoff_day))
-        self.table.replace(wide, auctions, auctions=committed, cutoff_day=self.cutoff_day, **progress)
-        log.info("built the features of %d auctions; %d are committed", len(auctions), len(committed))
-
     def _note(self, name: str, default: Any) -> Any:
         return self.table.snapshot().notes.get(name, default)
 
@@ -102,12 +96,12 @@ def incremental_feature_refresh(
     return store.read().selectExpr(*packed_columns(cutoff_day)).withColumn("rebuilt", F.col("remid").isin(rebuilt))
 
 
-def _arrivals(sources: Sources, read_until: dict[str, str]) -> DataFrame:
-    """The latest load time per source table and auction, among the rows that have not been read yet."""
-    unread = []
-    for name in LOADED_TABLES:
-        rows = sources.table(name).select(F.lit(name).alias("source"), "remid", "fecha_carga")
-        if name in read_until:
-            rows = rows.where(F.col("fecha_carga") > wall_clock(datetime.fromisoformat(read_until[name])))
-        unread.append(rows)
-    return reduce(DataFrame.union, unread).groupBy("source", "remid").agg(F.max("fecha_carga").alias("fecha_carga"))
+def _source_extents(sources: Sources) -> dict[str, list[str]]:
+    """For each auction's id: every source's number of rows and latest load time, from two columns of each."""
+    loads = [sources.table(name).select(F.lit(name).alias("source"), "remid", "fecha_carga") for name in LOADED_TABLES]
+    extent = F.concat_ws(" ", "source", F.count("*"), F.max("fecha_carga")).alias("extent")
+    extents = reduce(DataFrame.union, loads).groupBy("remid", "source").agg(extent)
+    found = extents.groupBy("remid").agg(F.sort_array(F.collect_list("extent"))).take(MAX_PARTITIONS + 1)
+    if len(found) > MAX_PARTITIONS:
+        raise ValueError(f"the sources name more than {MAX_PARTITIONS} auctions")
+    return {str(auction): listed for auction, listed in found}

@@ -3,13 +3,14 @@
 import logging
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gavelcast.plans.curves import kpi_curve_pivot, merge_curve_load
 from gavelcast.plans.curves_sql import KPI_CURVE_UPSERT
 from gavelcast.plans.feature_store import FeatureStore
-from gavelcast.plans.features import packed_columns, scoring_features, training_features
+from gavelcast.plans.features import build_scoring_rows, packed_columns, scoring_features, training_features
 from gavelcast.plans.features_sql import ALL_SCORING_FEATURES
 from gavelcast.plans.lots import eligible_lots
 from gavelcast.settings import Eligibility
@@ -110,6 +111,22 @@ def test_a_late_curve_row_rebuilds_only_its_own_auction(spark, example_dir, tmp_
     assert (store.refresh(sources), store.table.snapshot().version) == ([], 2)
 
 
+def test_a_refresh_notices_the_rest_of_a_load_and_rows_with_old_stamps(spark, tmp_path):
+    store, tables = FeatureStore(spark, str(tmp_path / "store")), {"lots": [lot(1), lot(2), lot(3, remid=1301)]}
+    curve = [curve_row("P1", -2, 1), curve_row("P2", -2, 2), curve_row("P3", -2, 3, remid=1301, fecha_carga=datetime(2001, 1, 1))]
+    for arrived, rebuilt in enumerate([[1300, 1301], [1300], [1301]], start=1):
+        sources = Sources(spark, write_tables(tmp_path / str(arrived), **tables, kpi_curve=curve[:arrived]))
+        assert store.refresh(sources) == rebuilt
+    assert_same_rows(store.read(), build_scoring_rows(sources, [-2]).select(*store.read().columns))
+
+
+def test_the_wide_table_is_ordered_across_its_files(spark, as_if_large, awkward_dir, tmp_path):
+    training_features(spark, awkward_dir, output=str(tmp_path / "wide"))
+    files = sorted((tmp_path / "wide").glob("*.parquet"))
+    auctions = [remid for file in files for remid in pq.read_table(file)["remid"].to_pylist()]
+    assert len(files) > 1 and auctions == sorted(auctions)
+
+
 def test_curve_loads_merge_in_any_order_twice_and_after_a_stop(spark, awkward_dir, tmp_path, stop_at_commit):
     curve = Sources(spark, awkward_dir).curve
     table, quarantine = (VersionedTable(spark, str(tmp_path / name)) for name in ("curve", "quarantine"))
