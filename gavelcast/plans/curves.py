@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CURVE_DAY, CUTOFF, TOTALS, VEHICLE, check_cutoff_day
+from gavelcast.columns import CURVE_DAY, TOTALS, VEHICLE, check_cutoff_day
 from gavelcast.functions.dates import wall_clock
 from gavelcast.ml.shapes import learn_centres, visit_shapes, with_nearest_centre
 from gavelcast.operators import activity, curves
-from gavelcast.operators.joins import attach_by_vehicle, with_plate
+from gavelcast.operators.joins import attach_by_vehicle, fan_out, with_plate
 from gavelcast.operators.lots import usable_lots
 from gavelcast.operators.projections import highest_projections
 from gavelcast.session import concurrently, small_table
 from gavelcast.settings import DEFAULT_CUTOFF_DAY
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.versioned import Layout, VersionedTable
 from gavelcast.sources.workspace import deliver, materialize, scratch_path
 
 
@@ -23,9 +23,10 @@ def kpi_at_cutoff(spark: SparkSession, data_dir: str, cutoff_day: int = DEFAULT_
     """Each usable lot row with its totals on the cut-off day; ``n_matches`` above 1 shows it multiplied."""
     sources = Sources(spark, data_dir)
     matches = sources.curve.where(F.col(CURVE_DAY) == check_cutoff_day(cutoff_day))
-    lots = usable_lots(sources.lots).select("remid", "loteid", "patente", F.lit(cutoff_day).alias(CUTOFF))
-    counted = attach_by_vehicle(lots, matches.groupBy(*VEHICLE).agg(F.count("*").alias("n_matches")))
-    rows = curves.with_cutoff_totals(counted.fillna(0, ["n_matches"]), matches, [cutoff_day])
+    lots = usable_lots(sources.lots).select("remid", "loteid", "patente")
+    counts = matches.groupBy(*VEHICLE).agg(F.count("*").alias("n_matches"))
+    counted = materialize(attach_by_vehicle(matches.select(*VEHICLE, *TOTALS), counts, "inner"), "cutoff-totals")
+    rows = fan_out(lots, counted, VEHICLE).fillna(0, ["n_matches"])
     return rows.select("remid", "loteid", "patente", *TOTALS, "n_matches")
 
 
@@ -55,7 +56,7 @@ def projection_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_curve_load(load: DataFrame, table: VersionedTable, quarantine: VersionedTable) -> None:
-    """Merge one load into a table with a single row per vehicle and day, rewriting only its auctions.
+    """Merge one load into a table with a single row per vehicle and day, rewriting only its partitions.
 
     Rows without a plate are set aside, once each. Loads may come in any order and more than once.
     """
@@ -66,10 +67,12 @@ def merge_curve_load(load: DataFrame, table: VersionedTable, quarantine: Version
     )
 
 
-def kpi_curve_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def kpi_curve_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, layout: Layout = Layout()
+) -> DataFrame:
     """Merge the curve into ``output``, one year of loads at a time, so restated rows stop multiplying lots."""
     output = output or scratch_path(spark, "merged-curve")
-    table = VersionedTable(spark, f"{output}/curve")
+    table = VersionedTable(spark, f"{output}/curve", layout.by_bucket("patente"), layout.keep_versions)
     quarantine = VersionedTable(spark, f"{output}/quarantine", partition_by="year(fecha_carga)")
     curve = Sources(spark, data_dir).curve
     for year in quarantine.partitions_of(curve):

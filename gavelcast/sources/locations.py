@@ -40,6 +40,11 @@ class Location:
         files, path = self.resolve()
         return files.getFileStatus(path).getLen()
 
+    def total_size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        files, path = self.resolve()
+        return files.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if the folder does not exist."""
         files, path = self.resolve()

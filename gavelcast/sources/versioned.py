@@ -2,7 +2,7 @@
 
 Every write goes to a new folder and becomes visible through one small commit file that lists the
 current folders of each partition. Output of a stopped run is never listed, so it is never read, and
-nothing is overwritten or deleted. One job at a time may write to a table.
+nothing is overwritten. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelcast.operators.cleaning import keep_last
+from gavelcast.operators.joins import attach
 from gavelcast.sources.locations import Location
+from gavelcast.sources.workspace import Scratch
 
 PARTITION = "part"
 WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
@@ -26,12 +27,39 @@ WRITE_FOLDER = re.compile(r"v\d+-[0-9a-f]{32}")
 # Partition expression for tables that are always written whole.
 UNPARTITIONED = "int(0)"
 
-# Partitions are auctions or months. Far more than that means a broken key, not a large table.
-MAX_PARTITIONS = 100_000
+# Partitions are buckets of auctions, or days. Far more than that means a broken key, not a large table.
+MAX_PARTITIONS = 1_000_000
 
 MAX_PIECES = 64
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How finely tables that change often are cut, so that a small batch rewrites and reads little.
+
+    Each auction has ``buckets`` partitions and a log of events one per ``log_days``. Neither changes a result,
+    and a table keeps those that it was created with. For ``keep_versions``, see :class:`VersionedTable`.
+    """
+
+    buckets: int = 8
+    log_days: int = 1
+    keep_versions: int | None = None
+
+    def by_bucket(self, column: str) -> str:
+        """The partition of a row, by its auction and a hash of this column."""
+        return f"remid * {self.buckets} + pmod(xxhash64({column}), {self.buckets})"
+
+    def by_day(self, column: str) -> str:
+        """The partition of a row, by the date of this column."""
+        return f"floor(unix_date(date({column})) / {self.log_days})"
+
+    def auction_of(self, partition: int) -> int:
+        return partition // self.buckets
+
+    def buckets_of(self, auctions: Iterable[int]) -> list[int]:
+        return [auction * self.buckets + bucket for auction in auctions for bucket in range(self.buckets)]
+
+
 class CommitLog:
     """Numbered JSON records in a folder, of which the highest is current."""
 
@@ -66,19 +94,33 @@ class Snapshot:
     schema: dict[str, Any] | None = None
     folders: dict[int, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    partition_by: str | None = None
 
     def all_folders(self) -> set[str]:
         return {path for paths in self.folders.values() for path in paths}
 
+    def folders_of(self, partitions: Iterable[int] | None) -> list[str]:
+        """The folders of all or some partitions, in their order."""
+        wanted = self.folders if partitions is None else set(partitions)
+        return [path for key in sorted(wanted) for path in self.folders.get(key, [])]
+
 
 class VersionedTable:
-    """A table partitioned by an integer SQL expression; a write touches only the partitions it names."""
+    """A table partitioned by an integer SQL expression; a write touches only the partitions it names.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str = "remid"):
+    Superseded folders stay, for readers of earlier versions. With ``keep_versions``, those that this very object
+    wrote are removed that many commits after they were superseded, which bounds what a long stream leaves behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str = "remid", keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least one earlier version must be kept for running readers")
         self.spark = spark
         self.root = Location(spark, path)
         self.partition_by = partition_by
+        self.keep_versions = keep_versions
         self._commits = CommitLog(self.root)
+        self._own_last_used: dict[str, int] = {}
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current state, or an earlier one."""
@@ -87,7 +129,7 @@ class VersionedTable:
             return Snapshot()
         record = self._commits.read(version)
         folders = {int(partition): paths for partition, paths in record["folders"].items()}
-        return Snapshot(version, record["schema"], folders, record["notes"])
+        return Snapshot(version, record["schema"], folders, record["notes"], record.get("partition_by"))
 
     def exists(self) -> bool:
         return self._commits.latest_version() > 0
@@ -125,15 +167,15 @@ class VersionedTable:
         return {row[0]: row[1:] for row in found}
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. Stored ones are rewritten only where many appends have left a partition in pieces."""
+        """Add rows. Where many appends have left a partition in pieces, its small ones are merged."""
         base = self.snapshot()
-        scattered = [key for key, paths in base.folders.items() if len(paths) >= MAX_PIECES]
-        self._commit(base, rows.unionByName(self._read(base, scattered)) if scattered else rows, scattered, {})
+        small = [path for paths in base.folders.values() if len(paths) >= MAX_PIECES for path in self._small(paths)]
+        self._commit(base, rows.unionByName(self._scan(base, small)) if small else rows, small, {})
 
     def replace(self, rows: DataFrame, partitions: Iterable[int] | None = None, **notes: Any) -> None:
         """Make ``rows`` the content of these partitions, or of the whole table."""
         base = self.snapshot()
-        self._commit(base, rows, base.folders if partitions is None else partitions, notes)
+        self._commit(base, rows, base.folders_of(partitions), notes)
 
     def merge(
         self,
@@ -151,16 +193,35 @@ class VersionedTable:
         if base.folders:
             partitions = self.partitions_of(rows) if partitions is None else partitions
             rows = rows.unionByName(self._read(base, partitions), allowMissingColumns=True)
-        self._commit(base, combine(rows), partitions or (), notes)
+        self._commit(base, combine(rows), base.folders_of(partitions or ()), notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], partitions: Sequence[int] | None = None) -> None:
-        """Add the rows in place of stored rows with the same keys, which must decide the partition."""
-        fresh = rows.withColumn("_fresh", F.lit(True))
-        self.merge(fresh, lambda both: keep_last(both, keys, ["_fresh"]).drop("_fresh"), partitions)
+        """Add the rows in place of all stored rows with the same keys, which must decide the partition."""
+        base = self.snapshot()
+        if not base.folders:
+            return self._commit(base, rows, (), {})
+        with Scratch(self.spark, "upsert") as scratch:
+            rows = scratch.table(rows, "rows")
+            partitions = self.partitions_of(rows) if partitions is None else partitions
+            others = attach(self._read(base, partitions), rows.select(*keys), keys, "left_anti")
+            self._commit(base, rows.unionByName(others, allowMissingColumns=True), base.folders_of(partitions), {})
+
+    def _small(self, pieces: list[str]) -> list[str]:
+        """The pieces but those that outweigh all smaller ones together, so that a row is seldom rewritten."""
+        sizes = {piece: (self.root / piece).total_size() for piece in pieces}
+        ascending = sorted(pieces, key=sizes.get)
+        while len(ascending) > 2 and sizes[ascending[-1]] > sum(map(sizes.get, ascending[:-1])):
+            ascending.pop()
+        return ascending
 
     def _read(self, snapshot: Snapshot, partitions: Iterable[int] | None) -> DataFrame:
-        wanted = snapshot.folders if partitions is None else set(partitions)
-        return self._scan(snapshot, [path for key in sorted(wanted) for path in snapshot.folders.get(key, [])])
+        if partitions is not None:
+            self._check_partitioning(snapshot)
+        return self._scan(snapshot, snapshot.folders_of(partitions))
+
+    def _check_partitioning(self, snapshot: Snapshot) -> None:
+        if snapshot.partition_by not in (None, self.partition_by):
+            raise ValueError(f"{self.root} is partitioned by {snapshot.partition_by}, not by {self.partition_by}")
 
     def _scan(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:
         if snapshot.schema is None:
@@ -169,7 +230,8 @@ class VersionedTable:
         rows = reader.parquet(*[(self.root / folder).path for folder in folders])
         return rows if folders else rows.limit(0)
 
-    def _commit(self, base: Snapshot, rows: DataFrame, replaced: Iterable[int], notes: dict[str, Any]) -> None:
+    def _commit(self, base: Snapshot, rows: DataFrame, replaced: Iterable[str], notes: dict[str, Any]) -> None:
+        self._check_partitioning(base)
         version = base.version + 1
         target = self.root.unique_child(f"v{version}")
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -177,11 +239,22 @@ class VersionedTable:
         placed.write.partitionBy(PARTITION).parquet(target.path)
 
         replaced = set(replaced)
-        folders = {key: list(paths) for key, paths in base.folders.items() if key not in replaced}
+        staying = {key: [path for path in paths if path not in replaced] for key, paths in base.folders.items()}
+        folders = {key: paths for key, paths in staying.items() if paths}
         for name in _partition_names(target):
             folders.setdefault(int(name.partition("=")[2]), []).append(f"{target.name}/{name}")
-        snapshot = Snapshot(version, rows.schema.jsonValue(), folders, {**base.notes, **notes})
+        snapshot = Snapshot(version, rows.schema.jsonValue(), folders, {**base.notes, **notes}, self.partition_by)
         self._commits.write(version, asdict(snapshot))
+        if self.keep_versions:
+            self._expire_own_folders(snapshot, snapshot.all_folders() - base.all_folders())
+
+    def _expire_own_folders(self, now: Snapshot, written: set[str]) -> None:
+        self._own_last_used |= dict.fromkeys(written | (self._own_last_used.keys() & now.all_folders()), now.version)
+        for folder, last_used in list(self._own_last_used.items()):
+            if last_used < now.version - self.keep_versions:
+                files, path = (self.root / folder).resolve()
+                files.delete(path, True)
+                del self._own_last_used[folder]
 
 
 def _partition_names(write: Location) -> list[str]:

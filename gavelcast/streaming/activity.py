@@ -8,11 +8,9 @@ from gavelcast.operators import activity
 from gavelcast.operators.joins import attach, with_plate
 from gavelcast.session import concurrently
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.versioned import Layout, VersionedTable
 from gavelcast.streaming.base import StreamingJob
 
-BY_ARRIVAL_MONTH = "year(recibido_en) * 100 + month(recibido_en)"
-
 
 def first_deliveries(batch: DataFrame, partitions: list[int], *logs: VersionedTable) -> DataFrame:
     """The batch's events, once each, that none of the logs holds yet.
@@ -32,10 +30,10 @@ class ActivityIngest(StreamingJob):
 
     FOLLOWS = ("lot_activity",)
 
-    def __init__(self, sources: Sources, output: str):
-        super().__init__(sources, output)
-        self.events = self._table("events", BY_ARRIVAL_MONTH)
-        self.quarantine = self._table("quarantine", BY_ARRIVAL_MONTH)
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
+        self.events = self._table("events", layout.by_day("recibido_en"))
+        self.quarantine = self._table("quarantine", layout.by_day("recibido_en"))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return activity.with_status(events, self.sources.auctions)
@@ -58,23 +56,23 @@ class LiveCurve(StreamingJob):
 
     FOLLOWS = ("lot_activity",)
 
-    def __init__(self, sources: Sources, output: str):
-        super().__init__(sources, output)
-        self.events = self._table("events")
-        self.curve = self._table("curve")
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
+        self.events = self._table("events", layout.by_bucket("patente"))
+        self.curve = self._table("curve", layout.by_bucket("patente"))
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return activity.campaign_events(with_plate(events).drop("recibido_en"), self.sources.auctions)
 
     def apply(self, batch: DataFrame) -> None:
-        auctions = self.events.partitions_of(batch)
-        self.events.append(first_deliveries(batch, auctions, self.events))
+        buckets = self.events.partitions_of(batch)
+        self.events.append(first_deliveries(batch, buckets, self.events))
         # A late visit can move a visitor's first day, so changed vehicles are recounted, not incremented.
         changed = batch.select(*VEHICLE).distinct()
-        curves = activity.cumulative_curve(attach(self.events.read(auctions), changed, VEHICLE, "left_semi"))
+        curves = activity.cumulative_curve(attach(self.events.read(buckets), changed, VEHICLE, "left_semi"))
         if self.curve.exists():
-            curves = curves.unionByName(self.curve.read(auctions).join(changed, VEHICLE, "left_anti"))
-        self.curve.replace(curves, auctions)
+            curves = curves.unionByName(self.curve.read(buckets).join(changed, VEHICLE, "left_anti"))
+        self.curve.replace(curves, buckets)
 
     def result(self) -> DataFrame:
         return self.curve.read()
@@ -85,9 +83,9 @@ class DailyActivity(StreamingJob):
 
     FOLLOWS = ("lot_activity",)
 
-    def __init__(self, sources: Sources, output: str):
-        super().__init__(sources, output)
-        self.events = self._table("events", BY_ARRIVAL_MONTH)
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
+        self.events = self._table("events", layout.by_day("recibido_en"))
         self.counts = self._table("counts", "year(event_date)")
 
     def prepare(self, events: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from gavelcast.operators.market import brand_concentration, brand_counts
 from gavelcast.operators.projections import highest_projections, with_forecast
 from gavelcast.session import concurrently
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import UNPARTITIONED, VersionedTable
+from gavelcast.sources.versioned import UNPARTITIONED, Layout, VersionedTable
 from gavelcast.streaming.base import StreamingJob
 
 LOT_COLUMNS = [*VERSION_COLUMNS, "patente", LABEL]
@@ -29,34 +29,37 @@ FORECAST_COLUMNS = [*VEHICLE, "proyeccion_bi"]
 def merge_lot_loads(table: VersionedTable, loads: DataFrame) -> None:
     """Keep each lot's latest load. A lot may move to another auction, so its former one is rewritten too.
 
-    The table notes each auction's range of lot ids, and only auctions whose range meets the batch's are
+    The table notes each partition's range of lot ids, and only those whose range meets the batch's are
     searched for such lots. As long as ids rise with time, the history is never read.
     """
-    ranges = {int(auction): ids for auction, ids in table.snapshot().notes.get("lot_ids", {}).items()}
+    ranges = {int(bucket): ids for bucket, ids in table.snapshot().notes.get("lot_ids", {}).items()}
     arrived = table.measure_partitions(loads, F.min("loteid"), F.max("loteid"))
     suspects = [
-        auction
-        for auction, (low, high) in ranges.items()
-        if auction not in arrived and any(low <= last and first <= high for first, last in arrived.values())
+        bucket
+        for bucket, (low, high) in ranges.items()
+        if bucket not in arrived and any(low <= last and first <= high for first, last in arrived.values())
     ]
     touched = list(arrived)
     if suspects:
         moved = table.read(suspects).join(loads.select("loteid").distinct(), "loteid", "left_semi")
         touched += table.partitions_of(moved)
-    for auction, ids in arrived.items():
-        known = [*ids, *ranges.get(auction, ())]
-        ranges[auction] = (min(known), max(known))
+    for bucket, ids in arrived.items():
+        known = [*ids, *ranges.get(bucket, ())]
+        ranges[bucket] = (min(known), max(known))
     table.merge(loads, latest_loads, touched, lot_ids=ranges)
 
 
-def refresh_figures(figures: VersionedTable, derive: Callable[..., DataFrame], **inputs: VersionedTable) -> None:
+def refresh_figures(
+    figures: VersionedTable, layout: Layout, derive: Callable[..., DataFrame], **inputs: VersionedTable
+) -> None:
     """Recompute the rows of the auctions that changed in any input since the figures were last written.
 
     The figures record which version of each input they show, so a stop between two commits loses nothing.
     """
     shown = figures.snapshot().notes
-    changed = sorted({auction for name, table in inputs.items() for auction in table.changed_since(shown.get(name, 0))})
-    rows = derive(**{name: table.read(changed) for name, table in inputs.items()})
+    buckets = (bucket for name, table in inputs.items() for bucket in table.changed_since(shown.get(name, 0)))
+    changed = sorted(set(map(layout.auction_of, buckets)))
+    rows = derive(**{name: table.read(layout.buckets_of(changed)) for name, table in inputs.items()})
     if figures.exists():
         rows = figures.read().where(~F.col("remid").isin(changed)).unionByName(rows)
     figures.replace(rows, **{name: table.snapshot().version for name, table in inputs.items()})
@@ -67,9 +70,9 @@ class AuctionConcentration(StreamingJob):
 
     FOLLOWS = ("lots",)
 
-    def __init__(self, sources: Sources, output: str):
-        super().__init__(sources, output)
-        self.lots = self._table("lots")
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
+        self.lots = self._table("lots", layout.by_bucket("loteid"))
         self.figures = self._table("concentration", UNPARTITIONED)
 
     def prepare(self, lots: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ class AuctionConcentration(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         merge_lot_loads(self.lots, batch)
-        refresh_figures(self.figures, lambda lots: brand_concentration(brand_counts(usable_lots(lots))), lots=self.lots)
+        refresh_figures(self.figures, self.layout, _concentration, lots=self.lots)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -91,10 +94,10 @@ class ForecastError(StreamingJob):
 
     FOLLOWS = ("lots", "bi_projections")
 
-    def __init__(self, sources: Sources, output: str):
-        super().__init__(sources, output)
-        self.lots = self._table("lots")
-        self.forecasts = self._table("forecasts")
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
+        self.lots = self._table("lots", layout.by_bucket("loteid"))
+        self.forecasts = self._table("forecasts", layout.by_bucket("patente"))
         self.figures = self._table("errors", UNPARTITIONED)
 
     def prepare(self, lots: DataFrame, projections: DataFrame) -> DataFrame:
@@ -110,7 +113,7 @@ class ForecastError(StreamingJob):
             lambda: merge_lot_loads(self.lots, loads),
             lambda: self.forecasts.merge(forecasts, lambda rows: highest_projections(rows).select(*FORECAST_COLUMNS)),
         )
-        refresh_figures(self.figures, self._errors, lots=self.lots, forecasts=self.forecasts)
+        refresh_figures(self.figures, self.layout, self._errors, lots=self.lots, forecasts=self.forecasts)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -126,3 +129,7 @@ class ForecastError(StreamingJob):
             mean_absolute_error(LABEL, "forecast").alias("mae"),
             mean_squared_error(LABEL, "forecast").alias("mse"),
         )
+
+
+def _concentration(lots: DataFrame) -> DataFrame:
+    return brand_concentration(brand_counts(usable_lots(lots)))

@@ -7,21 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelcast.sources.schemas import SCHEMAS
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.versioned import Layout, VersionedTable
 
 
 class StreamingJob(ABC):
     """Follows Parquet files that arrive in ``<landing>/<table>`` and maintains tables under ``output``.
 
     ``FOLLOWS`` names the tables that arrive as streams; any others are read from ``sources``, as they stood
-    when the job was started.
+    when the job was started. A batch rewrites only the partitions of ``layout`` that it has rows for.
     """
 
     FOLLOWS: tuple[str, ...]
 
-    def __init__(self, sources: Sources, output: str):
+    def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
         self.sources = sources
         self.output = output
+        self.layout = layout
 
     @abstractmethod
     def prepare(self, *arrivals: DataFrame) -> DataFrame:
@@ -51,8 +52,8 @@ class StreamingJob(ABC):
         """Process everything that has arrived and return."""
         self.start(landing, files_per_batch=files_per_batch).awaitTermination()
 
-    def _table(self, name: str, partition_by: str = "remid") -> VersionedTable:
-        return VersionedTable(self.sources.spark, f"{self.output}/{name}", partition_by)
+    def _table(self, name: str, partition_by: str) -> VersionedTable:
+        return VersionedTable(self.sources.spark, f"{self.output}/{name}", partition_by, self.layout.keep_versions)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:

@@ -14,7 +14,8 @@ from gavelcast.publishing.shaping import OUTPUT_KEY, OUTPUT_TYPES, PREDICTION, c
 from gavelcast.settings import DEFAULT_CUTOFF_DAY
 from gavelcast.sources.schemas import LOOKUP_TABLES
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.workspace import materialize
+from gavelcast.sources.versioned import Layout
+from gavelcast.sources.workspace import Scratch, materialize
 from gavelcast.streaming.base import StreamingJob
 
 NEWEST_FORECAST = ["forecast_loaded", "proyeccion_id"]
@@ -29,10 +30,13 @@ class CurveFeatures(StreamingJob):
 
     FOLLOWS = ("kpi_curve",)
 
-    def __init__(self, sources: Sources, output: str, cutoff_day: int = DEFAULT_CUTOFF_DAY):
-        super().__init__(sources, output)
+    def __init__(self, sources: Sources, output: str, cutoff_day: int = DEFAULT_CUTOFF_DAY, layout: Layout = Layout()):
+        super().__init__(sources, output, layout)
         self.cutoff_day = check_cutoff_day(cutoff_day)
-        self.features = self._table("curve_features")
+        self.features = self._table("curve_features", layout.by_bucket("patente"))
+        stored_day = self.features.snapshot().notes.get("cutoff_day", cutoff_day)
+        if stored_day != cutoff_day:
+            raise ValueError(f"the features at {output} are for cut-off day {stored_day}, not {cutoff_day}")
 
     def prepare(self, curve: DataFrame) -> DataFrame:
         return with_plate(curve).where(F.col(CURVE_DAY).between(FIRST_CURVE_DAY, self.cutoff_day)).drop("fecha_carga")
@@ -45,9 +49,9 @@ class CurveFeatures(StreamingJob):
         return self.features.read().selectExpr(*VEHICLE, *TOTALS, *packed_series(self.cutoff_day))
 
     def _merge_features(self, batch: DataFrame) -> list[int]:
-        auctions = self.features.partitions_of(batch)
-        self.features.merge(spread_by_day(batch, self.cutoff_day), _greatest_per_vehicle, auctions)
-        return auctions
+        buckets, rows = self.features.partitions_of(batch), spread_by_day(batch, self.cutoff_day)
+        self.features.merge(rows, _greatest_per_vehicle, buckets, cutoff_day=self.cutoff_day)
+        return buckets
 
 
 class LotScores(CurveFeatures):
@@ -56,19 +60,20 @@ class LotScores(CurveFeatures):
     The features that do not depend on the curve are built once, when the job is created.
     """
 
-    def __init__(self, sources: Sources, output: str, model_path: str):
+    def __init__(self, sources: Sources, output: str, model_path: str, layout: Layout = Layout()):
         self.model = BidModel.load(sources.spark, model_path)
-        super().__init__(sources, output, self.model.cutoff_day)
-        self.scores = self._table("scores")
+        super().__init__(sources, output, self.model.cutoff_day, layout)
+        self.scores = self._table("scores", layout.by_bucket("loteid"))
         self.lots = _static_features(sources)
 
     def apply(self, batch: DataFrame) -> None:
-        auctions = self._merge_features(batch)
-        ready = self.features.read(auctions).where("reached")
+        buckets = self._merge_features(batch)
+        auctions = sorted(set(map(self.layout.auction_of, buckets)))
+        ready = self.features.read(buckets).where("reached")
         changed = ready.join(batch.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
         rows = attach_by_vehicle(self.lots.where(F.col("remid").isin(auctions)), changed, "inner")
         scored = self.model.score(rows).select("loteid", "remid", "acum_ofertas", "acum_visitas_totales", "predicted")
-        self.scores.upsert(scored, ["loteid", "remid"], auctions)
+        self.scores.upsert(scored, ["loteid", "remid"])
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -82,23 +87,24 @@ class PredictionFeed(StreamingJob):
 
     FOLLOWS = ("bi_projections",)
 
-    def __init__(self, sources: Sources, output: str, cutoff_day: int = DEFAULT_CUTOFF_DAY):
-        super().__init__(sources.check(["lots", "fuel_types"]), output)
+    def __init__(self, sources: Sources, output: str, cutoff_day: int = DEFAULT_CUTOFF_DAY, layout: Layout = Layout()):
+        super().__init__(sources.check(["lots", "fuel_types"]), output, layout)
         self.cutoff_day = check_cutoff_day(cutoff_day)
-        self.predictions = self._table("predictions")
+        self.predictions = self._table("predictions", layout.by_bucket("loteid"))
 
     def prepare(self, forecasts: DataFrame) -> DataFrame:
         return with_plate(forecasts).withColumnsRenamed({"fecha_carga": "forecast_loaded", "proyeccion_bi": PREDICTION})
 
     def apply(self, batch: DataFrame) -> None:
-        auctions = self.predictions.partitions_of(batch)
+        auctions = [row.remid for row in batch.select("remid").distinct().collect()]
         lots = describe_lots(usable_lots(self.sources.of_auctions(auctions).lots), [self.sources.lookup("fuel_types")])
         # Only a vehicle's newest forecast can win, so the others never reach the join.
         newest = keep_last(batch, VEHICLE, NEWEST_FORECAST)
         scored = blanks_to_null(attach_by_vehicle(lots, newest, "inner")).withColumn(CUTOFF, F.lit(self.cutoff_day))
         check_whole_numbers(scored)
-        shaped = shape_predictions(scored, PUBLISHING_ORDER)
-        self.predictions.merge(shaped, lambda rows: keep_last(rows, OUTPUT_KEY, PUBLISHING_ORDER), auctions)
+        with Scratch(batch.sparkSession, "feed") as scratch:
+            shaped = scratch.table(shape_predictions(scored, PUBLISHING_ORDER), "shaped")
+            self.predictions.merge(shaped, lambda rows: keep_last(rows, OUTPUT_KEY, PUBLISHING_ORDER))
 
     def result(self) -> DataFrame:
         return self.predictions.read().select(*OUTPUT_TYPES)
@@ -113,5 +119,5 @@ def _static_features(sources: Sources) -> DataFrame:
     """Current lots with all features but the curve's, stored by auction so that a batch can skip the rest."""
     sources.check(["lots", "auctions", "bi_projections", *LOOKUP_TABLES])
     current = describe_lots(with_auction_date(current_lots(sources.lots), sources.auctions), sources.lookups)
-    rows = with_market_features(with_vehicle_age(current), sources.lots, sources.projections)
+    rows = with_market_features(with_vehicle_age(current), describe_lots(usable_lots(sources.lots)), sources.projections)
     return materialize(rows.hint("rebalance", "remid").sortWithinPartitions("remid"), "lot-features")

@@ -11,13 +11,14 @@ from gavelcast.plans.curves_sql import KPI_CURVE_FROM_ACTIVITY, each_total
 from gavelcast.plans.features import build_scoring_rows
 from gavelcast.plans.lots_sql import CURRENT_ROWS
 from gavelcast.sources.tables import Sources
+from gavelcast.sources.versioned import Layout
 from gavelcast.sources.workspace import materialize
 from gavelcast.streaming import final_tables_sql
 from gavelcast.streaming.activity import ActivityIngest, DailyActivity, LiveCurve
 from gavelcast.streaming.auctions import AuctionConcentration, ForecastError
 from gavelcast.streaming.scoring import CurveFeatures, LotScores, PredictionFeed
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import lot, read_tables, write_table, write_tables
+from tests.tables import auction, curve_row, event, lot, read_tables, write_table, write_tables
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def feed(awkward_dir, tmp_path, stop_at_commit, monkeypatch):
 )
 def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_path, feed, job_type, last_commit, sql):
     sources = Sources(spark, awkward_dir)
-    job = job_type(sources, str(tmp_path / "output"))
+    job = job_type(sources, str(tmp_path / "output"), layout=Layout(buckets=3, log_days=14))
     assert_matches_sql(feed(job, last_commit), sql, awkward_dir)
 
     first_batch = [spark.read.parquet(str(tmp_path / "landing" / name / "0.parquet")) for name in job.FOLLOWS]
@@ -62,9 +63,28 @@ def test_a_stream_ends_with_the_batch_result(spark, awkward_dir, tmp_path, feed,
     assert_matches_sql(job.result(), sql, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("job_type", "table", "row"),
+    [
+        (LiveCurve, "curve", lambda n: event(n, f"P{n}", "visita", evento_id=n)),
+        (CurveFeatures, "features", lambda n: curve_row(f"P{n}", -2, n)),
+        (AuctionConcentration, "lots", lot),
+    ],
+    ids=["curve", "features", "lots"],
+)
+def test_one_new_row_in_a_large_auction_rewrites_one_bucket(spark, tmp_path, job_type, table, row):
+    job = job_type(Sources(spark, write_tables(tmp_path / "data", auctions=[auction(1300)])), str(tmp_path / "output"))
+    (source,) = job.FOLLOWS
+    for delivery in (range(200), [200]):
+        write_table(tmp_path / source / f"{len(delivery)}.parquet", source, list(map(row, delivery)))
+        job.catch_up(str(tmp_path))
+    stored = getattr(job, table)
+    assert (len(stored.snapshot().folders), len(stored.changed_since(1))) == (job.layout.buckets, 1)
+
+
 def test_only_usable_events_reach_the_event_table(spark, awkward_dir, tmp_path):
     sources = Sources(spark, awkward_dir)
-    job = ActivityIngest(sources, str(tmp_path))
+    job = ActivityIngest(sources, str(tmp_path), Layout(log_days=365))
     job.apply(job.prepare(sources.activity))
     assert {row.status for row in job.events.read().collect()} == {"ok"}
     quarantined = {row.status for row in job.quarantine.read().collect()}

@@ -1,12 +1,13 @@
 """Versioned tables: writes are all or nothing, and touch only their own partitions."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from gavelcast.session import small_table
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.versioned import Layout, VersionedTable
 
 
 @pytest.fixture
@@ -92,3 +93,25 @@ def test_of_two_writers_that_started_from_the_same_version_the_second_fails(tabl
     with pytest.raises(FileExistsError):
         table.merge(rows((6, "second", 1)), overtaken)
     assert set(table.snapshot().folders) == {1, 2, 5}
+
+
+def test_merging_pieces_leaves_a_large_one_alone(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("gavelcast.sources.versioned.MAX_PIECES", 3)
+    table.append(spark.range(5000).selectExpr("7L AS remid", "md5(string(id)) AS patente", "1 AS bids"))
+    large = set(table.read([7]).inputFiles())
+    for _ in range(4):
+        table.append(rows((7, "b", 1)))
+    assert large < set(table.read([7]).inputFiles()) and table.read([7]).count() == 5004
+
+
+def test_a_writer_removes_only_its_own_superseded_files(spark, table, rows):
+    writer = VersionedTable(spark, table.root.path, keep_versions=1)
+    for bids in range(2, 6):
+        writer.replace(rows((2, "a", bids)), [2])
+    assert [re.search(r"/(v\d+)-", folder)[1] for folder in table.obsolete_folders()] == ["v1", "v4"]
+    assert content(table) == Counter([(1, "a", 1), (1, None, 2), (2, "a", 5)])
+
+
+def test_a_table_cannot_be_written_under_another_partitioning(spark, table, rows):
+    with pytest.raises(ValueError, match="is partitioned by remid"):
+        VersionedTable(spark, table.root.path, Layout().by_bucket("patente")).append(rows((1, "b", 1)))
