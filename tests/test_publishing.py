@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelcast.publishing.accuracy import prediction_errors
+from gavelcast.publishing.destinations import open_predictions
 from gavelcast.publishing.exports import Exports
 from gavelcast.publishing.publish import Publication, Publisher, write_predictions
-from gavelcast.publishing.shaping import shape_predictions, summarize_predictions
+from gavelcast.publishing.shaping import OUTPUT_KEY, shape_predictions, summarize_predictions
 from gavelcast.session import small_table
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, assert_same_tables
 from tests.tables import auction, lot, write_tables
 
 DATE = date(2025, 12, 11)
@@ -120,6 +121,47 @@ def test_a_rerun_replaces_its_own_folders_and_keeps_what_they_held(scored, expor
     assert exports.read(scored.schema, f"_superseded/{FOLDER}").count() == 2
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_auctions_of_one_date_share_a_folder_and_a_rerun_replaces_only_its_own(spark, scored, table, tmp_path, file_format):
+    exports, first, second = Exports(spark, str(tmp_path), file_format), scored.where("remid = 1"), scored.where("remid = 2")
+    publisher = Publisher(exports, table, no_table=True)
+    publisher.publish(first, DATE, -2)
+    alone = exports.read(scored.schema).toArrow()
+    for bids in (1.0, 2.0):
+        publisher.publish(second.withColumn("ofertas_predichas_rf", F.lit(bids)), DATE, -2)
+    assert_same_tables(exports.read(scored.schema).where("remid = 1").toArrow(), alone)
+    assert exports.read(scored.schema).where("remid = 2").select("ofertas_predichas_rf").collect() == [(2.0,)]
+
+    Publisher(Exports(spark, str(tmp_path)), table, no_table=True).publish(second.limit(0), DATE, -2, auctions=[2])
+    assert_same_rows(Exports(spark, str(tmp_path)).read(scored.schema).drop("folder"), first)
+
+
+def test_a_refused_run_changes_neither_the_export_nor_the_table(scored, exports, table):
+    publisher = Publisher(exports, table)
+    publisher.publish(scored, DATE, -2)
+    refused = scored.withColumns({"anio": F.lit("2015.5"), "remfecha": F.lit(DATE)})
+    for publish in (lambda: publisher.publish(refused, DATE, -2), lambda: publisher.publish_by_date(refused)):
+        with pytest.raises(ValueError, match="nothing was published"):
+            publish()
+    assert_same_rows(exports.read(scored.schema).drop("folder"), scored)
+    assert table.snapshot().version == 1
+
+
+def test_an_existing_table_keeps_its_names_order_types_and_other_rows(spark, scored, tmp_path):
+    columns = "DIA_REMATE int, `AÑO` int, LOTEID bigint, PATENTE string, REMID bigint"
+    earlier = [(-2, 1999, 10, "A", 1)] * 2 + [(-2, 1999, 10, "A ", 1), (-2, 1999, 10, "a", 1)] * 2
+    stored = VersionedTable(spark, str(tmp_path / "predicciones"))
+    stored.replace(small_table(spark, earlier, columns))
+
+    destination, run = open_predictions(spark, str(tmp_path), "predicciones"), scored.where("loteid = 10")
+    with pytest.raises(ValueError, match="no column for .*modelo"):
+        write_predictions(run, destination)
+    for _ in range(2):
+        destination.upsert(shape_predictions(run, ["fecha_carga"]).select(*OUTPUT_KEY, "anio"), OUTPUT_KEY)
+    assert_same_rows(stored.read(), small_table(spark, [(-2, 2015, 10, "A", 1), *earlier[2:]], columns))
+    assert destination.read().columns == ["dia_remate", "anio", "loteid", "patente", "remid"]
+
+
 def test_a_rerun_without_rows_empties_its_folder(scored, exports):
     assert exports.read(scored.schema).count() == 0
     exports.write(scored, DATE, -2)
