@@ -10,6 +10,7 @@ from gavelcast.plans import (
     lots,
     market,
     monitoring,
+    publications,
     quality,
     training,
 )
@@ -73,6 +74,8 @@ REPORTS = {
         audience.approx_unique_visitors,
         audience.suspected_crawlers,
         audience.visitor_conversion,
+        publications.published_accuracy,
+        publications.publication_audit,
         features.multi_cutoff_features,
         features.feature_columns,
         features.training_matrix,

@@ -1,28 +1,44 @@
-"""Reports on the people behind the interest, from the app events of the thirty days up to each auction."""
+"""Reports on the people behind the interest, from the app events."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.columns import VEHICLE
-from gavelcast.operators.activity import BID, DOWNLOADS, VISIT, campaign_events, estimated_audience, identified_visits
-from gavelcast.operators.joins import attach, with_plate
+from gavelcast.functions.dates import auction_day
+from gavelcast.operators.activity import (
+    BID,
+    DOWNLOADS,
+    VISIT,
+    campaign_events,
+    estimated_audience,
+    event_type,
+    identified_visits,
+)
+from gavelcast.operators.joins import attach
+from gavelcast.operators.lots import in_dated_auctions
 from gavelcast.sources.tables import Sources
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auction's audience day by day: distinct visitors across its lots, which per-lot totals can't give."""
-    return estimated_audience(_events(spark, data_dir))
+    sources = Sources(spark, data_dir)
+    return estimated_audience(campaign_events(sources.activity, sources.auctions))
 
 
 def suspected_crawlers(
-    spark: SparkSession, data_dir: str, min_vehicles: int = 10, min_coverage: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    min_vehicles: int = 10,
+    min_coverage: float = 0.1,
+    days: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Visitors who open much of an auction's catalogue without ever bidding, and so inflate its visit features.
 
     One row per auction and visitor with at least ``min_vehicles`` visited, these being at least the share
-    ``min_coverage`` of all vehicles that any known visitor opened in that auction.
+    ``min_coverage`` of all vehicles that any known visitor opened in that auction. All events count, unless
+    ``days`` names a first and a last day relative to the auction.
     """
-    events = with_plate(_events(spark, data_dir)).where("visitante_id IS NOT NULL")
+    events = _identified_events(Sources(spark, data_dir), days)
     is_visit = F.col("tipo_evento") == VISIT
     visitors = events.groupBy("remid", "visitante_id").agg(
         F.count_distinct(F.when(is_visit, F.col("patente"))).alias("n_vehicles"),
@@ -34,13 +50,14 @@ def suspected_crawlers(
     return covered.where(F.col("coverage") >= min_coverage).select("remid", "visitante_id", "n_vehicles", "coverage")
 
 
-def visitor_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_conversion(spark: SparkSession, data_dir: str, days: tuple[int, int] | None = None) -> DataFrame:
     """Per auction: how often interest in a vehicle ends in a bid, with and without reading its documents.
 
-    A lead is a known visitor with any event on a vehicle. The two rates show what downloads say about bids.
+    A lead is a known visitor with an event of any type on a vehicle. The two rates show what downloads say about
+    bids. All events count, unless ``days`` names a first and a last day relative to the auction.
     """
-    events = with_plate(_events(spark, data_dir)).where("visitante_id IS NOT NULL")
-    leads = events.groupBy(*VEHICLE, "visitante_id").agg(
+    events = _identified_events(Sources(spark, data_dir), days)
+    leads = events.fillna("", ["tipo_evento"]).groupBy(*VEHICLE, "visitante_id").agg(
         F.max(F.col("tipo_evento").isin(*DOWNLOADS)).alias("informed"), F.max(F.col("tipo_evento") == BID).alias("bid")
     )
     informed, bid = F.col("informed"), F.col("bid").cast("int")
@@ -53,6 +70,9 @@ def visitor_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = Sources(spark, data_dir)
-    return campaign_events(sources.activity, sources.auctions)
+def _identified_events(sources: Sources, days: tuple[int, int] | None) -> DataFrame:
+    """The events that name their vehicle and visitor, with their type normalised."""
+    events = sources.activity.dropna(subset=[*VEHICLE, "visitante_id"]).withColumn("tipo_evento", event_type())
+    if days is None:
+        return events
+    return in_dated_auctions(events, sources.auctions).where(auction_day("ocurrido_en").between(*days))

@@ -1,10 +1,8 @@
 """The audience reports restated in DuckDB SQL."""
 
 IDENTIFIED_EVENTS = """
-SELECT remid, patente, visitante_id, lower(trim(tipo_evento, ' ')) AS kind
-FROM lot_activity JOIN auctions USING (remid)
-WHERE patente IS NOT NULL AND visitante_id IS NOT NULL AND ocurrido_en::DATE - remfecha BETWEEN -30 AND 0
-  AND kind IN ('visita', 'oferta', 'descarga_cav', 'descarga_insp', 'mi')
+SELECT remid, patente, visitante_id, coalesce(lower(trim(tipo_evento, ' ')), '') AS kind
+FROM lot_activity WHERE remid IS NOT NULL AND patente IS NOT NULL AND visitante_id IS NOT NULL
 """
 
 SUSPECTED_CRAWLERS = f"""
@@ -22,7 +20,7 @@ SELECT remid, count(*) AS n_leads, count(*) FILTER (informed) AS n_informed, cou
        avg(bid::INTEGER) FILTER (informed) AS informed_bid_rate,
        avg(bid::INTEGER) FILTER (NOT informed) AS other_bid_rate
 FROM (
-    SELECT remid, bool_or(kind LIKE 'descarga%') AS informed, bool_or(kind = 'oferta') AS bid
+    SELECT remid, bool_or(kind IN ('descarga_cav', 'descarga_insp')) AS informed, bool_or(kind = 'oferta') AS bid
     FROM ({IDENTIFIED_EVENTS}) GROUP BY remid, patente, visitante_id
 )
 GROUP BY remid
