@@ -1,6 +1,9 @@
 """Fitting random forests, and other Spark ML estimators, so that equal rows give equal models."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,6 +15,8 @@ from gavelcast.ml.encoding import FEATURES
 from gavelcast.ml.splits import in_stable_order
 from gavelcast.settings import SEED
 
+log = logging.getLogger(__name__)
+
 WEIGHT = "weight"
 
 # Spark ML grows no deeper trees; this already allows a billion leaves each.
@@ -20,24 +25,22 @@ MAX_TREE_DEPTH = 30
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. The defaults suit jobs that fit many forests; training searches for better ones.
+    """How a forest is grown. The defaults are the smallest forest that a full search tries.
 
     ``max_depth`` may be None for as deep as possible. ``max_features`` is ``sqrt``, ``log2``, ``onethird``
-    or ``all``.
+    or ``all``. The rows are dealt over ``tasks``, by default one per core of the cluster. Spark ML draws its
+    samples per task, so set that number to get the same forest on clusters of different sizes.
     """
 
-    n_trees: int = 12
-    max_depth: int | None = 7
+    n_trees: int = 200
+    max_depth: int | None = 12
     min_leaf: int = 4
-    max_features: str = "onethird"
+    max_features: str = "sqrt"
     bootstrap: bool = True
+    tasks: int | None = field(default=None, repr=False)
 
     def __post_init__(self) -> None:
-        if self.max_depth is None or self.max_depth > MAX_TREE_DEPTH:
-            object.__setattr__(self, "max_depth", MAX_TREE_DEPTH)
-        if self.max_features == "all" and not self.bootstrap:
-            # Nothing is left to chance, so every further tree would be a copy of the first.
-            object.__setattr__(self, "n_trees", 1)
+        object.__setattr__(self, "max_depth", growable_depth(self.max_depth))
 
     def spark_params(self, seed: int = SEED) -> dict[str, Any]:
         """Keyword arguments for Spark ML's forest estimators."""
@@ -52,23 +55,60 @@ class ForestSettings:
         }
 
 
-def training_examples(vectors: DataFrame, n_rows: int | None = None) -> DataFrame:
-    """Lay out labelled vectors for fitting; ``n_rows`` saves counting them.
+@dataclass(frozen=True)
+class BoostingSettings:
+    """How gradient-boosted trees are grown, one after another."""
+
+    n_trees: int = 100
+    max_depth: int = 3
+    step_size: float = 0.1
+
+    def spark_params(self, seed: int = SEED) -> dict[str, Any]:
+        """Keyword arguments for Spark ML's boosting estimators."""
+        sizes = {"maxIter": self.n_trees, "maxDepth": growable_depth(self.max_depth), "stepSize": self.step_size}
+        return {**sizes, "weightCol": WEIGHT, "seed": seed}
+
+
+def growable_depth(depth: int | None) -> int:
+    """The depth itself, or with a warning :data:`MAX_TREE_DEPTH` if it is greater or unlimited."""
+    if depth is not None and depth <= MAX_TREE_DEPTH:
+        return depth
+    log.warning("depth %s runs as %d, the most that Spark ML grows", depth or "unlimited", MAX_TREE_DEPTH)
+    return MAX_TREE_DEPTH
+
+
+def training_examples(vectors: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Lay out labelled vectors for fitting.
 
     Copies of a row become one example with their number as its weight, so they cannot pile up in one task.
     """
-    n_rows = vectors.count() if n_rows is None else n_rows
-    if n_rows == 0:
-        raise ValueError("there are no rows to train on")
     examples = vectors.groupBy("loteid", "label", FEATURES).agg(F.count("*").cast("double").alias(WEIGHT))
-    return in_stable_order(examples, ["loteid", FEATURES, "label"], n_rows)
+    return in_stable_order(examples, ["loteid", FEATURES, "label"], tasks)
+
+
+@contextmanager
+def cached_examples(vectors: DataFrame, tasks: int | None = None) -> Iterator[DataFrame]:
+    """:func:`training_examples`, laid out once for all the passes of any number of fits."""
+    examples = training_examples(vectors, tasks).persist()
+    try:
+        if examples.count() == 0:
+            raise ValueError("there are no rows to train on")
+        yield examples
+    finally:
+        examples.unpersist()
 
 
 def fit_forest(examples: DataFrame, settings: ForestSettings, seed: int = SEED) -> RandomForestRegressionModel:
-    """Fit a regression forest on :func:`training_examples`."""
+    """Fit a regression forest on :func:`cached_examples`."""
     return RandomForestRegressor(**settings.spark_params(seed)).fit(examples)
 
 
+def grow_forest(vectors: DataFrame, settings: ForestSettings, seed: int = SEED) -> RandomForestRegressionModel:
+    """Lay out labelled vectors and fit one regression forest on them."""
+    with cached_examples(vectors, settings.tasks) as examples:
+        return fit_forest(examples, settings, seed)
+
+
 def evaluate(scored: DataFrame, actual: str = "label", predicted: str = "prediction") -> Row:
     """``n_rows``, ``mse``, ``mae`` and ``r2`` of scored rows."""
     return scored.agg(F.count("*").alias("n_rows"), *error_metrics(actual, predicted)).first()

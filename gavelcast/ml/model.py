@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelcast.columns import numeric_features
 from gavelcast.ml.encoding import FEATURES, FeatureEncoder, with_label
-from gavelcast.ml.forest import ForestSettings, fit_forest, training_examples
+from gavelcast.ml.forest import ForestSettings, grow_forest
 from gavelcast.operators.ranking import number_rows
 from gavelcast.session import in_parallel, small_table
 from gavelcast.sources.locations import Location
@@ -22,11 +22,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BidModel:
-    """Predicts a lot's final number of bids from its feature row."""
+    """Predicts a lot's final number of bids from its feature row.
+
+    ``last_auction`` is the highest id that it was trained on, and ``forest_path`` where a loaded forest lies.
+    """
 
     encoder: FeatureEncoder
     forest: RandomForestRegressionModel
     cutoff_day: int
+    last_auction: int | None = None
+    forest_path: str | None = None
 
     @classmethod
     def fit(
@@ -39,8 +44,8 @@ class BidModel:
         """Train on labelled feature rows; unless an encoder is given, levels come from the same rows."""
         labelled = with_label(features)
         encoder = encoder or FeatureEncoder.fit(features, numeric_features(cutoff_day))
-        examples = training_examples(encoder.vectors(labelled), features.count())
-        return cls(encoder, fit_forest(examples, settings), cutoff_day)
+        forest = grow_forest(encoder.vectors(labelled), settings)
+        return cls(encoder, forest, cutoff_day, features.agg(F.max("remid")).first()[0])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, cutoff_day: int | None = None) -> BidModel:
@@ -54,8 +59,9 @@ class BidModel:
         if cutoff_day not in (None, record["cutoff_day"]):
             raise ValueError(f"the model at {path} is for cut-off day {record['cutoff_day']}, not {cutoff_day}")
         folder = root / record["folder"]
-        forest = RandomForestRegressionModel.load((folder / "forest").path)
-        return cls(FeatureEncoder.load(spark, (folder / "features").path), forest, record["cutoff_day"])
+        encoder, forest_path = FeatureEncoder.load(spark, (folder / "features").path), (folder / "forest").path
+        forest = RandomForestRegressionModel.load(forest_path)
+        return cls(encoder, forest, record["cutoff_day"], record.get("last_auction"), forest_path)
 
     def save(self, path: str) -> None:
         """Make this the model at ``path``. Jobs that load it meanwhile get the earlier one, whole."""
@@ -65,7 +71,8 @@ class BidModel:
         folder = root.unique_child(f"v{version}")
         parts = {"forest": self.forest, "features": self.encoder}
         in_parallel(root.spark, lambda name: parts[name].save((folder / name).path), parts)
-        commits.write(version, {"folder": folder.name, "cutoff_day": self.cutoff_day})
+        record = {"folder": folder.name, "cutoff_day": self.cutoff_day, "last_auction": self.last_auction}
+        commits.write(version, record)
         log.info("saved version %d of the model at %s, with %d features", version, path, self.encoder.size)
 
     def score(self, features: DataFrame, name: str = "predicted") -> DataFrame:

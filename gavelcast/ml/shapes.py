@@ -25,13 +25,13 @@ def visit_shapes(curve: DataFrame, last_day: int) -> DataFrame:
     )
 
 
-def learn_centres(shapes: DataFrame, clusters: int, seed: int = SEED) -> list[list[float]]:
+def learn_centres(shapes: DataFrame, clusters: int, seed: int = SEED, tasks: int | None = None) -> list[list[float]]:
     """K-means centres, the latest build-up first; fewer than asked for if there are fewer distinct shapes."""
     first = [row.shape for row in shapes.take(1)]
     if not first or shapes.where(F.col("shape") != F.lit(first[0])).isEmpty():
         # Spark's k-means fails unless at least two points differ.
         return first
-    points = in_stable_order(shapes, VEHICLE, shapes.count()).select(array_to_vector(F.col("shape")).alias("features"))
+    points = in_stable_order(shapes, VEHICLE, tasks).select(array_to_vector(F.col("shape")).alias("features"))
     try:
         fitted = KMeans(k=clusters, tol=CENTRE_TOLERANCE, seed=seed).fit(points.persist())
     finally:

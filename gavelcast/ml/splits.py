@@ -1,6 +1,5 @@
 """Repeatable ways to deal rows: into training and test sets, and over the tasks that fit a model."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,6 @@ from gavelcast.operators.ranking import number_rows
 from gavelcast.settings import SEED
 
 HOLDOUT_SHARE = 0.2
-ROWS_PER_TASK = 100_000
 _TICKETS = 1_000_000
 
 
@@ -23,6 +21,8 @@ def with_holdout_and_fold(
     The draw is a hash of the lot id: it is the same in every run, and repeats of a lot cannot end up on
     both sides and flatter the model.
     """
+    if not 0 < holdout < 1:
+        raise ValueError(f"the held-out share must lie between 0 and 1, not {holdout}")
     held_out = F.pmod(F.xxhash64(F.lit(seed), F.lit("holdout"), "loteid"), F.lit(_TICKETS)) < holdout * _TICKETS
     fold = F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "loteid"), F.lit(folds)).cast("int") + 1
     return rows.withColumns({"subset": F.when(held_out, "holdout").otherwise("train"), "fold": F.when(~held_out, fold)})
@@ -39,13 +39,12 @@ def split_at_auction(rows: DataFrame, first_test_auction: int) -> tuple[DataFram
     return rows.where(F.col("remid") < first_test_auction), rows.where(F.col("remid") >= first_test_auction)
 
 
-def in_stable_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
-    """Partition and sort about ``n_rows`` rows by a hash of their unique ``keys``.
+def in_stable_order(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Deal rows over ``tasks``, by default one per core, and sort them, both by a hash of their unique ``keys``.
 
     Spark ML draws its samples by partition and position. In this order, a model is the same after a lost
-    executor, on another cluster or after a change in unrelated rows.
+    executor and however its rows were stored.
     """
-    # Small inputs get a few tasks too, but not so many that merging their statistics dominates.
-    tasks = math.ceil(max(n_rows / ROWS_PER_TASK, min(math.sqrt(n_rows) / 20, 8)))
     place = F.xxhash64(*keys)
-    return rows.repartition(tasks, place).sortWithinPartitions(place, *keys)
+    dealt = rows.repartition(tasks or rows.sparkSession.sparkContext.defaultParallelism, place)
+    return dealt.sortWithinPartitions(place, *keys)

@@ -4,20 +4,22 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelcast.columns import CUTOFF, numeric_features
+from gavelcast.columns import CUTOFF, LABEL, numeric_features
+from gavelcast.functions.metrics import error_metrics, mean_squared_error
 from gavelcast.ml.encoding import FeatureEncoder, with_label
-from gavelcast.ml.forest import ForestSettings, evaluate, fit_forest, training_examples
+from gavelcast.ml.forest import ForestSettings, evaluate, grow_forest
 from gavelcast.ml.model import BidModel, model_path_for
-from gavelcast.ml.search import QUICK_SEARCH, Search, best_trial, run_search
-from gavelcast.ml.splits import with_holdout_and_fold
+from gavelcast.ml.search import Search, best_trial, run_search
+from gavelcast.ml.splits import HOLDOUT_SHARE, with_holdout_and_fold
 from gavelcast.operators.lots import select_eligible
 from gavelcast.plans.features import build_training_rows, fit_encoder, wide_columns
 from gavelcast.session import concurrently, in_parallel, small_table
-from gavelcast.settings import DEFAULT_CUTOFF_DAY, SEED, Eligibility
+from gavelcast.settings import CUTOFF_DAYS, DEFAULT_CUTOFF_DAY, SEED, Eligibility
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import UNPARTITIONED, VersionedTable
 from gavelcast.sources.workspace import deliver, scratch_path
@@ -26,56 +28,126 @@ log = logging.getLogger(__name__)
 
 TOP_FEATURES = 20
 
+# What a training run reports, with the types.
+OUTCOME = {
+    "n_rows": "bigint",
+    "n_features": "int",
+    "n_holdout": "bigint",
+    "draws": "int",
+    "folds": "int",
+    "best_params": "string",
+    "mse": "double",
+    "mae": "double",
+    "r2": "double",
+}
+
 
 def train_bid_model(
     spark: SparkSession,
     data_dir: str,
     cutoff_day: int = DEFAULT_CUTOFF_DAY,
     rules: Eligibility = Eligibility(),
-    search: Search = QUICK_SEARCH,
+    search: Search = Search(),
     model_path: str | None = None,
+    holdout: float = HOLDOUT_SHARE,
+    top_n: int = TOP_FEATURES,
 ) -> DataFrame:
     """Search forest settings, judge the winner on held-out lots, refit it on everything and save it.
 
-    The model replaces an earlier one at ``model_path``, and its most important features are written to
-    ``top_features`` inside it. Returns one row with the sizes, the winning settings and the held-out errors.
+    The model replaces an earlier one at ``model_path``, and the tables ``importances`` and ``top_features`` are
+    written inside it. Returns one row with the sizes, the winning settings and the held-out errors.
     """
-    model_path = model_path or scratch_path(spark, "model")
-    encoder, vectors = _split_vectors(Sources(spark, data_dir), cutoff_day, rules, search)
-    settings = best_trial(run_search(vectors, search)).settings
-    judged, final = in_parallel(
-        spark,
-        lambda rows: fit_forest(training_examples(rows), settings, search.seed),
-        [vectors.where("subset = 'train'"), vectors],
-    )
-    held_out = evaluate(judged.transform(vectors.where("subset = 'holdout'")))
-    log.info("on %d held-out rows: MSE %s, MAE %s, R2 %s", *held_out)
+    rows, encoder = training_set(Sources(spark, data_dir), [cutoff_day], rules)
+    outcome, _ = _train(rows, encoder, cutoff_day, search, model_path or scratch_path(spark, "model"), holdout, top_n)
+    return small_table(spark, [outcome], ", ".join(map(" ".join, OUTCOME.items())))
+
+
+def train_daily_models(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_days: Sequence[int] = CUTOFF_DAYS,
+    rules: Eligibility = Eligibility(),
+    search: Search = Search(),
+    models: str | None = None,
+    holdout: float = HOLDOUT_SHARE,
+    top_n: int = TOP_FEATURES,
+) -> DataFrame:
+    """:func:`train_bid_model` for each cut-off day of the daily run, from one build of the features.
+
+    Returns a row per day and feature with its importance, followed by that day's outcome.
+    """
+    models = models or scratch_path(spark, "models")
+    rows, levels = training_set(Sources(spark, data_dir), cutoff_days, rules)
+
+    def train(day: int) -> DataFrame:
+        own_rows, encoder = rows.where(F.col(CUTOFF) == day), levels.with_numeric(numeric_features(day))
+        outcome, ranked = _train(own_rows, encoder, day, search, model_path_for(models, day), holdout, top_n)
+        figures = [F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(outcome, OUTCOME.items())]
+        return ranked.select(F.lit(day).alias(CUTOFF), "*", (F.col("place") <= top_n).alias("in_top"), *figures)
+
+    return reduce(DataFrame.union, map(train, dict.fromkeys(cutoff_days))).drop("n_features")
+
+
+def promote_if_better(
+    sources: Sources,
+    model_path: str,
+    before_auction: int,
+    cutoff_day: int = DEFAULT_CUTOFF_DAY,
+    rules: Eligibility = Eligibility(),
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Train a candidate on the auctions before an id; it replaces the serving model only if its MSE is lower.
+
+    Both are tested on the later auctions that neither was trained on, so without any the serving model stays.
+    Returns a row for each, with the error of always predicting its training mean as ``baseline_mse``.
+    """
+    incumbent = BidModel.load(sources.spark, model_path, cutoff_day)
+    if incumbent.last_auction is None:
+        raise ValueError(f"the model at {model_path} does not record its auctions, so no test of it is fair")
+    rows, encoder = training_set(sources, [cutoff_day], rules, before_auction)
+    candidate = BidModel.fit(rows.where(F.col("remid") < before_auction), cutoff_day, settings, encoder)
+    unseen = rows.where(F.col("remid") >= max(before_auction, incumbent.last_auction + 1))
 
-    model = BidModel(encoder, final, cutoff_day)
-    model.save(model_path)
-    _write_top_features(model.importances(), f"{model_path}/top_features")
-    sizes = (vectors.count(), encoder.size, held_out.n_rows, len(search.candidates()), search.folds)
+    def judge(model: BidModel) -> tuple:
+        return judge_on_unseen(model, rows.where(F.col("remid") <= model.last_auction), unseen)
+
+    old, new = in_parallel(sources.spark, judge, [incumbent, candidate])
+    (*_, old_mse, _, _), (*_, new_mse, _, _) = old, new
+    wins = new_mse is not None and new_mse < old_mse
+    if wins:
+        candidate.save(model_path)
+        _write_importances(candidate, model_path, TOP_FEATURES)
+    log.info("MSE %s against the serving model's %s: %s", new_mse, old_mse, "promoted" if wins else "not promoted")
     return small_table(
-        spark,
-        [(*sizes, json.dumps(asdict(settings)), held_out.mse, held_out.mae, held_out.r2)],
-        "n_rows bigint, n_features int, n_holdout bigint, draws int, folds int, best_params string,"
-        " mse double, mae double, r2 double",
+        sources.spark,
+        [("incumbent", *old, not wins), ("candidate", *new, wins)],
+        "role string, n_train bigint, n_test bigint, baseline_mse double, mse double, mae double, r2 double,"
+        " serving boolean",
     )
 
 
+def judge_on_unseen(model: BidModel, train: DataFrame, test: DataFrame) -> tuple:
+    """The numbers of training and test rows, the test MSE of the training mean, and the model's MSE, MAE and R2."""
+    n_train, mean = train.agg(F.count("*"), F.avg(LABEL)).first()
+    scored = model.score(test).withColumn("training_mean", F.lit(mean).cast("double"))
+    errors = mean_squared_error(LABEL, "training_mean"), *error_metrics(LABEL, "predicted")
+    return n_train, *scored.agg(F.count("*"), *errors).first()
+
+
 def hyperparameter_search(
     spark: SparkSession,
     data_dir: str,
     cutoff_day: int = DEFAULT_CUTOFF_DAY,
     rules: Eligibility = Eligibility(),
-    search: Search = QUICK_SEARCH,
+    search: Search = Search(),
+    holdout: float = HOLDOUT_SHARE,
 ) -> DataFrame:
     """Every draw and fold of the search for forest settings, with the values that were really used.
 
     ``min_split`` is always null: Spark ML limits the rows per leaf, but not the rows needed for a split.
     """
-    _, vectors = _split_vectors(Sources(spark, data_dir), cutoff_day, rules, search)
-    trials = run_search(vectors, search)
+    features, encoder = training_set(Sources(spark, data_dir), [cutoff_day], rules)
+    trials = run_search(_split_vectors(features, encoder, search, holdout), search)
     best = best_trial(trials)
     rows = []
     for trial in trials:
@@ -98,12 +170,13 @@ def feature_importances(
     rules: Eligibility = Eligibility(),
     settings: ForestSettings = ForestSettings(),
     output: str | None = None,
+    top_n: int = TOP_FEATURES,
 ) -> DataFrame:
-    """All features ranked by their importance in a forest fitted on every row; ``output`` gets the top 20."""
+    """All features ranked by their importance in a forest fitted on every row; ``output`` gets the first."""
     rows, encoder = training_set(Sources(spark, data_dir), [cutoff_day], rules)
     ranked = BidModel.fit(rows, cutoff_day, settings, encoder).importances()
-    _write_top_features(ranked, output or scratch_path(spark, "top-features"))
-    return ranked.withColumn(f"in_top_{TOP_FEATURES}", F.col("place") <= TOP_FEATURES)
+    _write_top_features(ranked, output or scratch_path(spark, "top-features"), top_n)
+    return ranked.withColumn(f"in_top_{top_n}", F.col("place") <= top_n)
 
 
 def holdout_and_folds(
@@ -153,16 +226,44 @@ def training_set(
     return rows, encoder
 
 
-def _split_vectors(
-    sources: Sources, cutoff_day: int, rules: Eligibility, search: Search
-) -> tuple[FeatureEncoder, DataFrame]:
+def _train(
+    rows: DataFrame, encoder: FeatureEncoder, cutoff_day: int, search: Search, path: str, holdout: float, top_n: int
+) -> tuple[tuple, DataFrame]:
+    """Search, judge, refit and save one model; return the values of :data:`OUTCOME` and its importances."""
+    vectors = _split_vectors(rows, encoder, search, holdout)
+    trials = run_search(vectors, search)
+    settings = best_trial(trials).settings
+    n_rows, last_auction = rows.agg(F.count("*"), F.max("remid")).first()
+
+    def judge() -> tuple:
+        forest = grow_forest(vectors.where("subset = 'train'"), settings, search.seed)
+        return evaluate(forest.transform(vectors.where("subset = 'holdout'")))
+
+    def refit() -> BidModel:
+        return BidModel(encoder, grow_forest(vectors, settings, search.seed), cutoff_day, last_auction)
+
+    (n_holdout, *errors), model = concurrently(rows.sparkSession, judge, refit)
+    log.info("day %d, on %d held-out rows: MSE %s, MAE %s, R2 %s", cutoff_day, n_holdout, *errors)
+    model.save(path)
+    chosen = json.dumps({name: value for name, value in asdict(settings).items() if name != "tasks"})
+    outcome = n_rows, encoder.size, n_holdout, len(trials), search.folds, chosen, *errors
+    return outcome, _write_importances(model, path, top_n)
+
+
+def _split_vectors(rows: DataFrame, encoder: FeatureEncoder, search: Search, holdout: float) -> DataFrame:
     """Encode the training rows once for all fits of a search, each with its subset and fold."""
-    rows, encoder = training_set(sources, [cutoff_day], rules)
-    labelled = with_holdout_and_fold(with_label(rows), search.folds, seed=search.seed)
-    return encoder, encoder.stored_vectors(labelled, "subset", "fold")
+    labelled = with_holdout_and_fold(with_label(rows), search.folds, holdout, search.seed)
+    return encoder.stored_vectors(labelled, "subset", "fold")
+
+
+def _write_importances(model: BidModel, model_path: str, top_n: int) -> DataFrame:
+    ranked = model.importances()
+    VersionedTable(ranked.sparkSession, f"{model_path}/importances", UNPARTITIONED).replace(ranked)
+    _write_top_features(ranked, f"{model_path}/top_features", top_n)
+    return ranked
 
 
-def _write_top_features(ranked: DataFrame, path: str) -> None:
-    top = ranked.orderBy("place").limit(TOP_FEATURES)
+def _write_top_features(ranked: DataFrame, path: str, top_n: int) -> None:
+    top = ranked.orderBy("place").limit(top_n)
     VersionedTable(ranked.sparkSession, path, UNPARTITIONED).replace(top)
-    log.info("wrote the %d most important features to %s", TOP_FEATURES, path)
+    log.info("the most important features, written to %s: %s", path, ", ".join(row.feature for row in top.collect()))

@@ -1,5 +1,6 @@
 """The training, scoring and experiment jobs: row counts by SQL, and accuracy on auctions not trained on."""
 
+import inspect
 import json
 from collections import Counter
 from datetime import date
@@ -8,17 +9,25 @@ import numpy as np
 import pytest
 
 from gavelcast.columns import TOTALS, curve_columns
+from gavelcast.ml.forest import BoostingSettings, ForestSettings
 from gavelcast.ml.model import BidModel, model_path_for
+from gavelcast.ml.search import Search
 from gavelcast.plans import experiments, rehearsals, training
 from gavelcast.plans.features_sql import ALL_SCORING_FEATURES, FEATURE_COLUMNS, TRAINING_FEATURES
 from gavelcast.publishing.exports import Exports
 from gavelcast.publishing.shaping import OUTPUT_TYPES
+from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import read_tables, write_tables
 
 FOLDER = "Proyecciones/Subasta_2025-12-11/Proyecciones_-2"
 
+# These tests are about the jobs around the models, so they ask for small ones.
+SMALL = ForestSettings(n_trees=12, max_depth=7, max_features="onethird", tasks=2)
+SETUP = experiments.Setup(forest=SMALL, boosting=BoostingSettings(n_trees=12, max_depth=4, step_size=0.3))
+SEARCH = Search(draws=3, folds=2, n_trees=(8, 12), max_depth=(5, 7), bootstrap=(True,), tasks=2)
+
 
 @pytest.fixture(scope="module")
 def labelled(sample_dir):
@@ -45,7 +54,7 @@ def baseline(train, unseen):
 def per_cutoff(spark, sample_dir, tmp_path_factory):
     """The folder of three saved models, and their metrics."""
     models = str(tmp_path_factory.mktemp("models"))
-    return models, experiments.models_per_cutoff(spark, sample_dir, models=models).toPandas()
+    return models, experiments.models_per_cutoff(spark, sample_dir, setup=SETUP, models=models).toPandas()
 
 
 def mse(actual, predicted) -> float:
@@ -57,7 +66,7 @@ def lots_of(frame) -> Counter:
 
 
 def test_training_reports_held_out_errors_and_saves_the_model(spark, sample_dir, labelled, tmp_path):
-    (result,) = training.train_bid_model(spark, sample_dir, model_path=str(tmp_path)).collect()
+    (result,) = training.train_bid_model(spark, sample_dir, search=SEARCH, model_path=str(tmp_path)).collect()
     assert (result.n_rows, result.n_features) == (len(labelled), run_sql(FEATURE_COLUMNS, sample_dir).num_rows)
     assert result.n_holdout == pytest.approx(0.2 * len(labelled), rel=0.15)
     assert result.r2 > 0.25 and result.mae**2 <= result.mse
@@ -67,10 +76,48 @@ def test_training_reports_held_out_errors_and_saves_the_model(spark, sample_dir,
     assert model.forest.getNumTrees == json.loads(result.best_params)["n_trees"]
     top = VersionedTable(spark, str(tmp_path / "top_features")).read().collect()
     assert [row.place for row in top] == list(range(1, 21))
+    assert VersionedTable(spark, str(tmp_path / "importances")).read().count() == result.n_features
+
+
+def test_every_job_defaults_to_the_full_search_and_a_full_forest():
+    jobs = [job for module in (training, rehearsals, experiments) for job in vars(module).values() if inspect.isfunction(job)]
+    defaults = {parameter.default for job in jobs for parameter in inspect.signature(job).parameters.values()}
+    assert {value for value in defaults if isinstance(value, (Search, ForestSettings))} == {Search(), ForestSettings()}
+    assert (Search().draws, Search().folds, experiments.Setup().forest) == (25, 5, ForestSettings(200, 12))
+
+
+def test_each_daily_model_is_searched_judged_and_refitted_on_all_its_rows(spark, awkward_dir, tmp_path):
+    search = Search(2, 2, n_trees=(2,), max_depth=(2, 3), min_leaf=(1,), max_features=("all",), bootstrap=(False,))
+    report = training.train_daily_models(spark, awkward_dir, (-2, -4), search=search, models=str(tmp_path), holdout=0.5, top_n=3)
+    days = dict(list(report.toPandas().groupby("dia_remate")))
+    assert len(days[-2]) - len(days[-4]) == 12 and days[-2].n_rows.max() == run_sql(TRAINING_FEATURES, awkward_dir).num_rows
+    for day, rows in days.items():
+        outcome = rows.iloc[0]
+        assert sorted(rows[rows.in_top].place) == [1, 2, 3] and (outcome.draws, outcome.folds) == (2, 2)
+        assert outcome.n_holdout == pytest.approx(outcome.n_rows / 2, rel=0.3)
+        trees = spark.read.parquet(f"{BidModel.load(spark, model_path_for(str(tmp_path), day), day).forest_path}/data")
+        rows_at_roots = trees.where("nodeData.id = 0").selectExpr("nodeData.impurityStats[0]").distinct()
+        assert rows_at_roots.collect() == [(outcome.n_rows,)]
+
+
+def test_only_a_better_candidate_replaces_the_serving_model(spark, sample_dir, tmp_path, labelled, baseline):
+    sources, path = Sources(spark, sample_dir), str(tmp_path)
+    with pytest.raises(FileNotFoundError, match="no model has been saved"):
+        training.promote_if_better(sources, path, 1432)
+    stump, features = ForestSettings(1, 1), training.stored_training_rows(sources, [-2], experiments.Setup().rules)
+    BidModel.fit(features.where("remid < 1380"), -2, stump).save(path)
+
+    old, new = training.promote_if_better(sources, path, 1432, settings=SMALL).collect()
+    assert (old.serving, new.serving, old.n_train) == (False, True, sum(labelled.remid < 1380))
+    assert new.mse < old.mse and new.baseline_mse == pytest.approx(baseline)
+
+    kept, rival = training.promote_if_better(sources, path, 1380, settings=stump).collect()
+    assert (kept.serving, kept.mse, rival.n_test) == (True, pytest.approx(new.mse), sum(labelled.remid >= 1432))
+    assert BidModel.load(spark, path).forest.getNumTrees == SMALL.n_trees
 
 
 def test_the_search_shows_every_trial_on_shared_folds(spark, awkward_dir):
-    trials = training.hyperparameter_search(spark, awkward_dir).toPandas()
+    trials = training.hyperparameter_search(spark, awkward_dir, search=SEARCH).toPandas()
     assert list(zip(trials.draw, trials.fold)) == [(draw, fold) for draw in (1, 2, 3) for fold in (1, 2)]
     assert (trials.groupby("fold").n_valid.nunique() == 1).all()
     assert np.allclose(trials.mean_r2, trials.groupby("draw").r2.transform("mean"))
@@ -78,7 +125,7 @@ def test_the_search_shows_every_trial_on_shared_folds(spark, awkward_dir):
 
 
 def test_the_curve_holds_most_of_the_importance(spark, sample_dir):
-    ranked = training.feature_importances(spark, sample_dir).toPandas()
+    ranked = training.feature_importances(spark, sample_dir, settings=SMALL).toPandas()
     assert sorted(ranked.feature) == sorted(run_sql(FEATURE_COLUMNS, sample_dir)["feature"].to_pylist())
     assert sorted(ranked[ranked.in_top_20].place) == list(range(1, 21))
     assert ranked[ranked.feature.isin(curve_columns(-2))].importance.sum() > 0.5
@@ -119,7 +166,7 @@ def test_a_rehearsal_trains_scores_and_beats_the_mean(spark, sample_dir, train,
 
 
 def test_upcoming_auctions_are_scored_for_their_own_cutoff_day(spark, sample_dir):
-    published = rehearsals.score_upcoming_auctions(spark, sample_dir).toPandas()
+    published = rehearsals.score_upcoming_auctions(spark, sample_dir, settings=SMALL).toPandas()
     assert set(zip(published.remid, published.dia_remate)) == {(1482, -2), (1483, -2), (1484, -3), (1485, -4)}
     due = run_sql(f"FROM ({ALL_SCORING_FEATURES}) WHERE remid BETWEEN 1482 AND 1485", sample_dir).to_pandas()
     assert lots_of(published) == Counter(set(lots_of(due)))
@@ -132,8 +179,9 @@ def test_a_backtest_is_blind_to_later_bids_and_later_curve_days(spark, awkward_d
     spoiled = dict.fromkeys(TOTALS, 500)
     tables["kpi_curve"] = [row | spoiled if row["dias_remate"] > -2 else row for row in tables["kpi_curve"]]
 
-    honest = rehearsals.backtest_auction(spark, awkward_dir, exports=Exports(spark, str(tmp_path / "exports")))
-    tempted = rehearsals.backtest_auction(spark, write_tables(tmp_path / "data", **tables))
+    exports = Exports(spark, str(tmp_path / "exports"))
+    honest = rehearsals.backtest_auction(spark, awkward_dir, settings=SMALL, exports=exports)
+    tempted = rehearsals.backtest_auction(spark, write_tables(tmp_path / "data", **tables), settings=SMALL)
     assert_same_rows(tempted.select("loteid", "predicted"), honest.select("loteid", "predicted"))
 
     rows = honest.toPandas()
@@ -144,14 +192,14 @@ def test_a_backtest_is_blind_to_later_bids_and_later_curve_days(spark, awkward_d
 
 
 def test_rescoring_covers_every_auction_and_marks_those_trained_on(spark, sample_dir, train):
-    scores = rehearsals.rescore_all_auctions(spark, sample_dir).toPandas()
+    scores = rehearsals.rescore_all_auctions(spark, sample_dir, settings=SMALL).toPandas()
     assert lots_of(scores) == lots_of(run_sql(ALL_SCORING_FEATURES, sample_dir).to_pandas())
     assert lots_of(scores[scores.in_training]) == lots_of(train)
     assert scores.predicted.between(train.ofertas.min(), train.ofertas.max()).all()
 
 
 def test_out_of_fold_predictions_cover_every_row(spark, sample_dir, labelled):
-    rows = experiments.out_of_fold_predictions(spark, sample_dir).toPandas()
+    rows = experiments.out_of_fold_predictions(spark, sample_dir, setup=SETUP).toPandas()
     assert lots_of(rows) == lots_of(labelled) and (rows.groupby("remid").fold.nunique() == 1).all()
     assert mse(rows.ofertas, rows.predicted) < 0.75 * rows.ofertas.var()
 
@@ -159,7 +207,7 @@ def test_out_of_fold_predictions_cover_every_row(spark, sample_dir, labelled):
 def test_a_fold_is_predicted_without_its_own_labels(spark, awkward_dir, tmp_path):
     tables = read_tables(awkward_dir)
     tables["lots"] = [row | {"ofertas": 10_000} if row["remid"] == 1432 else row for row in tables["lots"]]
-    rows = experiments.out_of_fold_predictions(spark, write_tables(tmp_path, **tables), folds=2).toPandas()
+    rows = experiments.out_of_fold_predictions(spark, write_tables(tmp_path, **tables), 2, SETUP).toPandas()
     (own_fold,) = set(rows[rows.remid == 1432].fold)
     assert rows[rows.fold == own_fold].predicted.max() <= rows[rows.fold != own_fold].ofertas.max()
     assert rows[rows.fold != own_fold].predicted.max() > 100
@@ -168,7 +216,7 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, awkward_dir, tmp_path
 def test_the_rolling_backtest_trains_each_year_on_the_earlier_ones(spark, sample_dir, labelled):
     years = {row["remid"]: row["remfecha"].year for row in read_tables(sample_dir)["auctions"] if row["remfecha"]}
     year = labelled.remid.map(years)
-    report = experiments.rolling_backtest(spark, sample_dir).toPandas()
+    report = experiments.rolling_backtest(spark, sample_dir, setup=SETUP).toPandas()
     assert sorted(report.remid) == sorted(set(labelled[year > year.min()].remid))
     for row in report.itertuples():
         earlier, own = labelled[year < row.test_year].ofertas, labelled[labelled.remid == row.remid].ofertas
@@ -178,7 +226,7 @@ def test_the_rolling_backtest_trains_each_year_on_the_earlier_ones(spark, sample
 
 
 def test_leaving_out_the_curve_costs_accuracy(spark, sample_dir, train, unseen):
-    report = experiments.feature_group_ablation(spark, sample_dir).toPandas().set_index("left_out")
+    report = experiments.feature_group_ablation(spark, sample_dir, setup=SETUP).toPandas().set_index("left_out")
     sizes = {"nothing": 95, "series": 17, "curve": 11, "market": 91, "projection": 94, "vehicle": 89}
     assert report.n_numeric.to_dict() == sizes
     assert set(zip(report.n_train, report.n_test)) == {(len(train), len(unseen))}
@@ -186,7 +234,7 @@ def test_leaving_out_the_curve_costs_accuracy(spark, sample_dir, train, unseen):
 
 
 def test_elimination_keeps_the_most_important_features_of_the_step_before(spark, sample_dir, baseline):
-    report = experiments.backward_feature_elimination(spark, sample_dir).toPandas()
+    report = experiments.backward_feature_elimination(spark, sample_dir, setup=SETUP).toPandas()
     assert len(report) == 380 and (report.test_mse < baseline).all()
     ranked = report.dropna().sort_values(["importance", "feature"], ascending=[False, True])
     kept = ranked.groupby("round_no").feature.agg(list)
@@ -196,14 +244,14 @@ def test_elimination_keeps_the_most_important_features_of_the_step_before(spark,
 
 
 def test_all_three_learners_beat_the_training_mean(spark, sample_dir, train, unseen, baseline):
-    rows = experiments.model_comparison(spark, sample_dir).toPandas()
+    rows = experiments.model_comparison(spark, sample_dir, setup=SETUP).toPandas()
     assert lots_of(rows) == lots_of(unseen) and np.allclose(rows.training_mean, train.ofertas.mean())
     for learner in ("forest", "boosted", "linear"):
         assert rows[learner].min() >= 0 and mse(rows.ofertas, rows[learner]) < baseline
 
 
 def test_intervals_hold_about_four_in_five_and_are_narrower_than_the_labels_spread(spark, sample_dir, train, unseen):
-    rows = experiments.prediction_intervals(spark, sample_dir).toPandas()
+    rows = experiments.prediction_intervals(spark, sample_dir, setup=SETUP).toPandas()
     assert lots_of(rows) == lots_of(unseen)
     assert rows.lower_bound.min() >= 0 and rows.predicted.between(rows.lower_bound, rows.upper_bound).all()
     assert 0.7 <= rows.ofertas.between(rows.lower_bound, rows.upper_bound).mean() <= 0.92
@@ -211,7 +259,7 @@ def test_intervals_hold_about_four_in_five_and_are_narrower_than_the_labels_spre
 
 
 def test_lots_without_bids_get_the_higher_risk(spark, sample_dir, unseen):
-    rows = experiments.no_bid_risk(spark, sample_dir).toPandas()
+    rows = experiments.no_bid_risk(spark, sample_dir, setup=SETUP).toPandas()
     assert lots_of(rows) == lots_of(unseen) and rows.risk.between(0, 1).all()
     lead = np.subtract.outer(rows[rows.no_bids].risk.to_numpy(), rows[~rows.no_bids].risk.to_numpy())
     assert np.mean(lead > 0) + np.mean(lead == 0) / 2 > 0.7

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from gavelcast.ml.contributions import contributions
 from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, training_examples
 from gavelcast.ml.intervals import ErrorBand
@@ -124,6 +125,30 @@ def test_the_full_search_draws_25_different_settings_that_spark_can_grow():
     assert {settings.max_depth for settings in candidates} == {12, 20, 30}
 
 
+def test_the_default_forest_lies_in_the_search_space_and_a_cut_depth_is_logged(caplog):
+    assert ForestSettings() in Search(draws=1000).candidates()
+    assert {settings.n_trees for settings in Search(draws=1000).candidates()} == {200, 300, 400}
+    assert "depth 40 runs as 30" in caplog.text
+
+
+def test_the_number_of_tasks_is_a_setting_and_never_follows_the_number_of_rows(spark, rows, encoder):
+    for size in (5, 600):
+        vectors = encoder.vectors(with_label(rows.where(F.col("loteid") < size)))
+        assert training_examples(vectors, 3).rdd.getNumPartitions() == 3
+        assert training_examples(vectors).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_contributions_follow_each_lots_paths_and_add_up(spark, rows, model, tmp_path):
+    model.save(str(tmp_path))
+    shares = contributions(BidModel.load(spark, str(tmp_path)), rows.where("loteid < 30")).toPandas()
+    by_column = shares.pivot(index="loteid", columns="source_column", values="contribution")
+    lots = shares.groupby("loteid").first()
+    assert by_column.shape == (30, 104) and (lots.base_value + by_column.sum(axis=1) - lots.predicted).abs().max() < 1e-9
+    assert lots.predicted.to_dict() == dict(model.score(rows.where("loteid < 30")).select("loteid", "predicted").collect())
+    assert list(by_column.marca) == pytest.approx([10 / 3 if n % 3 == 1 else -5 / 3 for n in range(30)], abs=0.6)
+    assert not by_column.drop(columns=["marca", "acum_ofertas"]).to_numpy().any()
+
+
 def test_the_earliest_of_the_best_trials_wins():
     folds = [[Row(r2=None), Row(r2=None)], [Row(r2=-1.0), Row(r2=0.0)], [Row(r2=-0.5), Row(r2=None)]]
     assert best_trial([Trial(draw, SMALL_FOREST, r2) for draw, r2 in enumerate(folds, start=1)]).draw == 2
