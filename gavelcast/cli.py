@@ -5,7 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -14,22 +14,42 @@ from gavelcast.catalog import REPORTS, STREAMS
 from gavelcast.columns import FIRST_CURVE_DAY
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel
-from gavelcast.ml.search import QUICK_SEARCH, Search
+from gavelcast.ml.search import SHORT_SEARCH, Search
+from gavelcast.ml.splits import HOLDOUT_SHARE
 from gavelcast.operators.lots import eligible_auctions
 from gavelcast.plans import curves, experiments, features, quality, rehearsals, scoring, training
 from gavelcast.plans.feature_store import FeatureStore
 from gavelcast.publishing.accuracy import prediction_errors
+from gavelcast.publishing.destinations import open_predictions
 from gavelcast.publishing.exports import FORMAT_OPTIONS, Exports
 from gavelcast.publishing.publish import PredictionsTable, Publisher
 from gavelcast.session import build_session
 from gavelcast.settings import CUTOFF_DAYS, DEFAULT_CUTOFF_DAY, Eligibility
 from gavelcast.sources.database import Database, DatabaseTable, extract_sources
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.versioned import Layout, VersionedTable
 from gavelcast.sources.workspace import clear_workspace, deliver
-from gavelcast.streaming.scoring import LotScores
 
 DEFAULT_MODEL = "models/bids"
+REPORTS_FOLDER = "reports"
+
+A_CUTOFF_DAY = {"type": int, "choices": range(FIRST_CURVE_DAY + 1, 0), "metavar": "DAY"}
+
+# The options of ``report`` and ``stream``, each with the parameters through which a job can take it.
+OPTION_TAKERS = {
+    "cutoff_day": {"cutoff_day", "cutoff_days", "setup"},
+    "as_of": {"as_of", "rules", "setup"},
+    "before_auction": {"rules", "setup"},
+    "auction": {"auction"},
+    "model": {"model_path"},
+    "trees": {"search", "settings", "setup"},
+    "depth": {"search", "settings", "setup"},
+    "tasks": {"search", "settings", "setup"},
+    "quick": {"search"},
+    "draws": {"search"},
+    "folds": {"search", "folds"},
+    "keep": {"output", "models"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -61,16 +81,18 @@ def build_parser() -> ArgumentParser:
             add_options(sub)
         return sub
 
-    sub = command(_run_train, _add_data, _add_cutoff_day, _add_history)
+    sub = command(_run_train, _add_data, _add_cutoff_day, _add_history, _add_search, _add_evaluation)
     sub.add_argument("--model", "--output-model", default=DEFAULT_MODEL, help="where to save the model")
-    sub.add_argument("--quick", action="store_true", help="search among a few small forests instead of 25 large ones")
-    sub.add_argument("--draws", type=int, help="number of settings to try")
-    sub.add_argument("--folds", type=int, help="number of cross-validation folds")
-    sub.add_argument("--trees", type=int, nargs="+", help="numbers of trees to draw from")
-    sub.add_argument("--depth", type=int, nargs="+", help="depths to draw from")
 
-    sub = command(_run_train_daily, _add_data, _add_history, _add_forest)
+    sub = command(_run_train_daily, _add_data, _add_history, _add_search, _add_evaluation)
     sub.add_argument("--models", default="models", help="folder for one model per cut-off day")
+    sub.add_argument("--cutoff-days", nargs="+", default=CUTOFF_DAYS, help="days to train for", **A_CUTOFF_DAY)
+
+    sub = command(_run_retrain, _add_data, _add_cutoff_day, _add_as_of, _add_forest, _add_saved_model)
+    sub.add_argument("--before-auction", type=int, required=True, help="train below this id and test from it on")
+
+    sub = command(_run_explain, _add_data, _add_cutoff_day, _add_saved_model, _add_output)
+    sub.add_argument("--auction", "--remid", type=int, required=True, help="id of the auction to explain")
 
     sub = command(_run_score, _add_data, _add_cutoff_day, _add_saved_model, _add_exports, _add_predictions, _add_modes)
     sub.add_argument("--auction", "--remid", type=int, required=True, help="id of the auction to score")
@@ -92,45 +114,58 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--commits", type=int, default=8, help="number of steps to commit the work in")
 
     command(_run_refresh, _add_data, _add_cutoff_day, _add_output)
-    command(_run_merge_curve, _add_data, _add_output)
+    command(_run_merge_curve, _add_data, _add_layout, _add_output)
     command(_run_validate, _add_data, _add_output)
 
     sub = command(_run_extract, _add_output)
+    sub.add_argument("--database", help="JDBC address (default: GAVELCAST_DB_URL)")
     sub.add_argument("--remote", action="append", default=[], metavar="TABLE=NAME", help="a table's remote name")
     sub.add_argument("--auctions", type=int, nargs="+", help="copy only what scoring these auctions needs")
     sub.add_argument("--query", help="copy the result of this SQL query instead of the source tables")
     sub.add_argument("--split-by", nargs="+", default=[], help="integer columns for reading the query in parallel")
     sub.add_argument("--connections", type=int, default=16, help="parallel connections per table")
 
-    sub = command(_run_stream, _add_data, _add_saved_model, _add_output)
+    sub = command(_run_stream, _add_data, _add_cutoff_day, _add_saved_model, _add_layout, _add_output)
     _add_choice(sub, STREAMS)
+    sub.set_defaults(cutoff_day=None, model=None)
     sub.add_argument("--landing", required=True, help="folder with a subfolder of arriving files per table")
     sub.add_argument("--every", help='keep running with this interval, such as "1 minute"')
     sub.add_argument("--files-per-batch", type=int)
 
-    sub = command(_run_report, _add_data, _add_cutoff_day, _add_history)
+    sub = command(_run_obsolete)
+    sub.add_argument("--table", required=True, help="folder of a table that a job or stream maintains")
+
+    sub = command(_run_report, _add_data, _add_cutoff_day, _add_history, _add_search)
     _add_choice(sub, REPORTS)
+    sub.set_defaults(cutoff_day=None, as_of=None)
+    sub.add_argument("--auction", type=int, help="id of the auction to report on")
     sub.add_argument("--output", help="new folder for the result; without it the first rows are printed")
+    sub.add_argument("--keep", help="new folder for the report's models or wide table (default: reports/NAME/TIME)")
     return parser
 
 
 def _run_train(spark: SparkSession, options: Namespace) -> None:
     """Search forest settings, report held-out errors, refit on all lots and save the model."""
-    chosen = {
-        "draws": options.draws,
-        "folds": options.folds,
-        "n_trees": tuple(options.trees or ()),
-        "max_depth": tuple(options.depth or ()),
-    }
-    defaults = QUICK_SEARCH if options.quick else Search()
-    search = replace(defaults, **{key: value for key, value in chosen.items() if value})
-    training.train_bid_model(spark, options.data, options.cutoff_day, _rules(options), search, options.model)
+    scope = options.data, options.cutoff_day, _rules(options)
+    training.train_bid_model(spark, *scope, _search(options), options.model, options.holdout, options.top)
 
 
 def _run_train_daily(spark: SparkSession, options: Namespace) -> None:
-    """Fit the models for cut-off days -2, -3 and -4 that score-upcoming uses, without a search."""
-    settings = ForestSettings(options.trees, options.depth)
-    training.train_models(Sources(spark, options.data), CUTOFF_DAYS, _rules(options), settings, options.models)
+    """Train as the train command does for each cut-off day that score-upcoming uses."""
+    scope = options.data, tuple(options.cutoff_days), _rules(options)
+    training.train_daily_models(spark, *scope, _search(options), options.models, options.holdout, options.top)
+
+
+def _run_retrain(spark: SparkSession, options: Namespace) -> None:
+    """Train a candidate and let it replace the saved model if it does better on auctions that neither has seen."""
+    scope = options.before_auction, options.cutoff_day, Eligibility(options.as_of)
+    training.promote_if_better(Sources(spark, options.data), options.model, *scope, _forest(options)).show()
+
+
+def _run_explain(spark: SparkSession, options: Namespace) -> None:
+    """Split the prediction of each lot of one auction into the contributions of its features."""
+    shares = scoring.explain_auction(Sources(spark, options.data), options.model, options.auction, options.cutoff_day)
+    deliver(shares, "contributions", options.output)
 
 
 def _run_score(spark: SparkSession, options: Namespace) -> None:
@@ -186,7 +221,7 @@ def _run_refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _run_merge_curve(spark: SparkSession, options: Namespace) -> None:
     """Merge curve loads into a table with one row per vehicle and day."""
-    curves.kpi_curve_upsert(spark, options.data, options.output)
+    curves.kpi_curve_upsert(spark, options.data, options.output, _layout(options))
 
 
 def _run_validate(spark: SparkSession, options: Namespace) -> None:
@@ -195,8 +230,8 @@ def _run_validate(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run_extract(spark: SparkSession, options: Namespace) -> None:
-    """Copy the source tables from the database that GAVELCAST_DB_URL names."""
-    database = Database.from_environment(spark, options.connections)
+    """Copy the source tables from a relational database."""
+    database = Database.from_environment(spark, options.connections, options.database)
     if options.query:
         deliver(database.read_query(options.query, options.split_by), "query result", options.output)
     else:
@@ -206,32 +241,79 @@ def _run_extract(spark: SparkSession, options: Namespace) -> None:
 
 def _run_stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current as files arrive."""
-    model = [options.model] if STREAMS[options.name] is LotScores else []
-    job = STREAMS[options.name](Sources(spark, options.data), options.output, *model)
+    stream = STREAMS[options.name]
+    offered = {"cutoff_day": options.cutoff_day, "model_path": options.model or DEFAULT_MODEL}
+    taken = {name: offered[name] for name in _parameters(stream, options) if offered.get(name)}
+    job = stream(Sources(spark, options.data), options.output, **taken, layout=_layout(options))
     job.start(options.landing, options.every, options.files_per_batch).awaitTermination()
 
 
+def _run_obsolete(spark: SparkSession, options: Namespace) -> None:
+    """List a table's folders that its current version does not use; they may be removed between writes."""
+    for folder in VersionedTable(spark, options.table).obsolete_folders():
+        print(folder)
+
+
 def _run_report(spark: SparkSession, options: Namespace) -> None:
-    """Run a report or an experiment, with those of the options that it takes."""
-    report, rules = REPORTS[options.name], _rules(options)
-    setup = experiments.Setup(options.cutoff_day, rules=rules)
-    offered = {"cutoff_day": options.cutoff_day, "as_of": options.as_of, "rules": rules, "setup": setup}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
-    rows = report(spark, options.data, **taken)
+    """Run a report or an experiment; an option that it has no use for is refused."""
+    report, day = REPORTS[options.name], options.cutoff_day or DEFAULT_CUTOFF_DAY
+    keep = options.keep or f"{REPORTS_FOLDER}/{options.name}/{datetime.now():%Y%m%d-%H%M%S}"
+    offers = {
+        "cutoff_day": lambda: day,
+        "as_of": lambda: _rules(options).as_of,
+        "rules": lambda: _rules(options),
+        "auction": lambda: options.auction,
+        "folds": lambda: options.folds,
+        "search": lambda: _search(options),
+        "settings": lambda: _forest(options),
+        "setup": lambda: experiments.Setup(day, rules=_rules(options), forest=_forest(options)),
+        "cutoff_days": lambda: options.cutoff_day and [day],
+        "output": lambda: keep,
+        "models": lambda: keep,
+    }
+    values = {name: offers[name]() for name in _parameters(report, options) if name in offers}
+    rows = report(spark, options.data, **{name: value for name, value in values.items() if value is not None})
     if options.output:
         deliver(rows, options.name, options.output)
     else:
         rows.show(truncate=40)
 
 
+def _parameters(job: Callable, options: Namespace) -> set[str]:
+    """The names of a report's or stream's parameters, provided that they can take all options that were given."""
+    names = set(inspect.signature(job).parameters)
+    for option, takers in OPTION_TAKERS.items():
+        if getattr(options, option, None) is not None and not names & takers:
+            raise ValueError(f"{options.name} has no use for --{option.replace('_', '-')}")
+    return names
+
+
 def _rules(options: Namespace) -> Eligibility:
-    return Eligibility(options.as_of, options.before_auction)
+    return Eligibility(options.as_of or date.today(), options.before_auction)
+
+
+def _search(options: Namespace) -> Search:
+    chosen = {"draws": options.draws, "folds": options.folds, "tasks": options.tasks}
+    chosen |= {"n_trees": tuple(options.trees or ()), "max_depth": tuple(options.depth or ())}
+    return replace(SHORT_SEARCH if options.quick else Search(), **{key: value for key, value in chosen.items() if value})
+
+
+def _forest(options: Namespace) -> ForestSettings:
+    chosen = {"n_trees": options.trees, "max_depth": options.depth}
+    if any(len(values or ()) > 1 for values in chosen.values()):
+        raise ValueError("without a search, --trees and --depth take one value each")
+    return ForestSettings(tasks=options.tasks, **{key: values[0] for key, values in chosen.items() if values})
+
+
+def _layout(options: Namespace) -> Layout:
+    return Layout(options.buckets, keep_versions=options.keep_versions)
 
 
 def _table(spark: SparkSession, options: Namespace) -> PredictionsTable:
     if options.database_table:
-        return DatabaseTable(Database.from_environment(spark), options.database_table, split_by=["loteid"])
-    return VersionedTable(spark, options.table)
+        database = Database.from_environment(spark, url=options.database)
+        return DatabaseTable(database, options.database_table, split_by=["loteid"])
+    return open_predictions(spark, options.database, options.table)
 
 
 def _publisher(spark: SparkSession, options: Namespace) -> Publisher:
@@ -251,11 +333,9 @@ def _add_cutoff_day(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--cutoff-day",
         "--dia-remate",
-        type=int,
         default=DEFAULT_CUTOFF_DAY,
-        choices=range(FIRST_CURVE_DAY + 1, 0),
-        metavar="DAY",
-        help="last day of interest to use, counted from the auction day (default: %(default)s)",
+        help=f"last day of interest to use, counted from the auction day (default: {DEFAULT_CUTOFF_DAY})",
+        **A_CUTOFF_DAY,
     )
 
 
@@ -269,8 +349,26 @@ def _add_history(parser: ArgumentParser) -> None:
 
 
 def _add_forest(parser: ArgumentParser) -> None:
-    parser.add_argument("--trees", type=int, default=50, help="trees per forest (default: %(default)s)")
-    parser.add_argument("--depth", type=int, default=10, help="greatest depth of a tree (default: %(default)s)")
+    parser.add_argument("--trees", type=int, nargs="+", help="trees per forest, or the numbers that a search tries")
+    parser.add_argument("--depth", type=int, nargs="+", help="greatest depth of a tree, or those that a search tries")
+    parser.add_argument("--tasks", type=int, help="tasks to deal the training rows over (default: one per core)")
+
+
+def _add_search(parser: ArgumentParser) -> None:
+    _add_forest(parser)
+    parser.add_argument("--quick", action="store_const", const=True, help="try 2 settings on 2 folds, not 25 on 5")
+    parser.add_argument("--draws", type=int, help="number of settings to try")
+    parser.add_argument("--folds", type=int, help="number of cross-validation folds")
+
+
+def _add_evaluation(parser: ArgumentParser) -> None:
+    parser.add_argument("--holdout", type=float, default=HOLDOUT_SHARE, help="share of lots to judge the model on")
+    parser.add_argument("--top", type=int, default=training.TOP_FEATURES, help="number of top features to report")
+
+
+def _add_layout(parser: ArgumentParser) -> None:
+    parser.add_argument("--buckets", type=int, default=Layout.buckets, help="partitions per auction of a new table")
+    parser.add_argument("--keep-versions", type=int, help="remove this run's own files once superseded this often")
 
 
 def _add_saved_model(parser: ArgumentParser) -> None:
@@ -283,8 +381,9 @@ def _add_exports(parser: ArgumentParser) -> None:
 
 
 def _add_predictions(parser: ArgumentParser) -> None:
-    parser.add_argument("--table", default="predictions", help="folder of the predictions table")
-    parser.add_argument("--database-table", help="use this table of the database instead")
+    parser.add_argument("--database", help="JDBC address or folder that holds the predictions table")
+    parser.add_argument("--table", help="name or folder of the predictions table (default: predictions)")
+    parser.add_argument("--database-table", help="use this table of the JDBC database, by default GAVELCAST_DB_URL")
 
 
 def _add_modes(parser: ArgumentParser) -> None:

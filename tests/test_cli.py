@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from gavelcast import cli
-from gavelcast.ml.forest import ForestSettings
+from gavelcast.ml.model import BidModel, model_path_for
 from gavelcast.ml.search import Search
 from gavelcast.settings import Eligibility
 from gavelcast.sources.versioned import VersionedTable
@@ -26,21 +26,57 @@ def data_dir(tmp_path):
 def test_training_defaults_to_the_full_search_on_all_auctions_held_by_today(run_command):
     with patch.object(cli.training, "train_bid_model", autospec=True) as train:
         run_command("train", "--data", "tables")
-    assert train.call_args.args[1:] == ("tables", -2, Eligibility(date.today()), Search(), "models/bids")
+    assert train.call_args.args[1:] == ("tables", -2, Eligibility(date.today()), Search(), "models/bids", 0.2, 20)
 
 
 def test_training_takes_its_bounds_and_search_from_the_options(run_command):
     options = "--dia-remate -3 --remid 1432 --as-of 2025-12-01 --output-model m --draws 4 --trees 10 20"
     with patch.object(cli.training, "train_bid_model", autospec=True) as train:
-        run_command("train", "--data", "tables", *options.split())
-    expected = (-3, Eligibility(date(2025, 12, 1), 1432), Search(draws=4, n_trees=(10, 20)), "m")
+        run_command("train", "--data", "tables", *options.split(), "--holdout", 0.3, "--top", 5)
+    expected = (-3, Eligibility(date(2025, 12, 1), 1432), Search(draws=4, n_trees=(10, 20)), "m", 0.3, 5)
     assert train.call_args.args[2:] == expected
 
 
-def test_daily_training_covers_the_three_cutoff_days(run_command):
-    with patch.object(cli.training, "train_models", autospec=True) as train:
-        run_command("train-daily", "--data", "tables", "--trees", 5, "--depth", 99)
-    assert train.call_args.args[1:] == ((-2, -3, -4), Eligibility(date.today()), ForestSettings(5, 30), "models")
+def test_daily_training_searches_for_each_of_the_three_cutoff_days(run_command):
+    with patch.object(cli.training, "train_daily_models", autospec=True) as train:
+        run_command("train-daily", "--data", "tables", "--tasks", 64)
+    assert train.call_args.args[2:6] == ((-2, -3, -4), Eligibility(date.today()), Search(tasks=64), "models")
+
+
+def test_the_models_of_a_report_outlive_the_command(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "REPORTS_FOLDER", str(tmp_path))
+    cli.main(["report", "models_per_cutoff", "--data", awkward_dir, "--trees", "2", "--depth", "2"])
+    (kept,) = (tmp_path / "models_per_cutoff").iterdir()
+    for day in (-2, -3, -4):
+        assert BidModel.load(spark, model_path_for(str(kept), day), day).encoder.feature_list().count() > 83
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "report scoring_matrix --before-auction 1400",
+        "report color_buckets --cutoff-day -3",
+        "report feature_importances --draws 3",
+        "stream live-curve --landing in --output out --cutoff-day -3",
+    ],
+)
+def test_an_option_that_the_job_cannot_use_is_refused(run_command, arguments):
+    with pytest.raises(ValueError, match=f"has no use for {arguments.split()[-2]}"):
+        run_command(*arguments.split(), "--data", "tables")
+
+
+def test_a_stream_takes_a_cutoff_day_and_its_superseded_files_can_be_listed(spark, run_command, data_dir, tmp_path, capsys):
+    folders = ["--data", data_dir, "--landing", tmp_path, "--output", tmp_path / "out"]
+    for total in (7, 9):
+        write_table(tmp_path / "kpi_curve" / f"{total}.parquet", "kpi_curve", [curve_row("P1", -4, total)])
+        run_command("stream", "curve-features", *folders, "--cutoff-day", -4)
+    table = VersionedTable(spark, str(tmp_path / "out" / "curve_features"))
+    assert table.read().first().acum_mi == 9
+    with pytest.raises(ValueError, match="for cut-off day -4, not -2"):
+        run_command("stream", "curve-features", *folders)
+    run_command("obsolete", "--table", table.root)
+    (listed,) = capsys.readouterr().out.split()
+    assert "/v1-" in listed
 
 
 @pytest.mark.parametrize(
