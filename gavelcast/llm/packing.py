@@ -64,7 +64,9 @@ def pack_sequences(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
     share a sequence. Other columns are ignored, no rows give no rows, and partitioning has no effect.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("run", F.struct(F.shiftright("doc_id", RUN_BITS).alias("number")))
+    # Rows without an id may be any number, so their texts spread them over shards.
+    salt = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("salt")
+    texts = texts.withColumn("run", F.struct(F.shiftright("doc_id", RUN_BITS).alias("number"), salt))
     sizes = materialize(texts.groupBy("run").agg(F.sum(F.octet_length("text") + 1).alias("bytes")), "runs")
     shard = F.expr(f"before DIV {packing.shard_bytes}").alias("shard")
     shards = as_lookup(sums_before(sizes, [], ["run"], {"before": "bytes"}).select("run", shard), "shards")
