@@ -35,7 +35,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     wrappers = map_rows(pages.select(_host(), "html"), _count_shapes, schema)
     for n_parts in PARTS:
         parts = wrappers.select("host", F.pmod("part", F.lit(n_parts)).alias("next"), "part", "wrapper")
-        wrappers = map_rows(parts.repartition("host", "next").sortWithinPartitions("host", "next", "part"), _align, schema)
+        in_order = parts.repartition("host", "next").sortWithinPartitions("host", "next", "part")
+        wrappers = map_rows(in_order, _align, schema)
     return as_lookup(wrappers.drop("part"), "wrappers")
 
 

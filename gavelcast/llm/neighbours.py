@@ -53,7 +53,9 @@ class CurveIndex:
     seed: int = 42
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, index: CurveIndex = CurveIndex()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, index: CurveIndex = CurveIndex()
+) -> DataFrame:
     """For each query its ``k`` nearest vectors found, as ``(query_id, rank, vec_id, score)``, ties to the smaller id.
 
     Both tables have a ``vec_id`` and an ``embedding``; a query never finds the vector with its own id. The score is

@@ -36,7 +36,9 @@ class OrdinalModel:
         return self.grades[(exceedance > 0.5).sum(axis=1)]
 
 
-def fit_ordinal(examples: Ragged, labels: np.ndarray, n_features: int, l1: float, l2: float, steps: int) -> OrdinalModel:
+def fit_ordinal(
+    examples: Ragged, labels: np.ndarray, n_features: int, l1: float, l2: float, steps: int
+) -> OrdinalModel:
     """Maximise the likelihood under an elastic-net penalty, by accelerated proximal gradient steps.
 
     With fewer than two different labels there is nothing to order, and the model always gives that label, or 0.

@@ -9,7 +9,9 @@ from gavelcast.llm.markup import BLOCKS, VOID, attribute_values, block_text, tok
 from gavelcast.llm.wrappers import TEXT, Term, fold_repeats
 
 # Elements, and words in a class, id or role, that mark what surrounds an article rather than the article.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form label menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies dialog footer hidden masthead menu modal nav navbar navigation newsletter notice
@@ -142,7 +144,8 @@ def _region(term: Term, parent: str, in_article: bool, template_pages: float | N
         return _Region(TEXT, [], term.blocks, term.chars / term.pages, parent == "h1")
 
     tag, *words = term.label.split(".")
-    is_header = not in_article and (tag == "header" or "header" in words) and not {"article", "entry", "post"} & {*words}
+    heads_article = in_article or {"article", "entry", "post"} & {*words}
+    is_header = "header" in (tag, *words) and not heads_article
     if (is_header or _is_furniture(term.label)) and not _wraps_article(term):
         return _Region(tag, [], [], 0)
     declares = tag in ("article", "main")

@@ -1,6 +1,6 @@
 """The operators applied, with production settings, to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelcast.llm.html_extraction import extract_main_text
@@ -33,9 +33,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether they are ordinary for its language and source."""
-    return quality_verdicts(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = quality_verdicts(read_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def deduplicated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_index(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with a checksum of the ids that the sequence holds for it."""
-    checked = F.transform(
-        "pieces", lambda piece: piece.withField("ids_crc32", F.crc32(F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)))
-    )
+
+    def with_checksum(piece: Column) -> Column:
+        return piece.withField("ids_crc32", F.crc32(F.substring("ids", 4 * piece.offset + 1, 4 * piece.length)))
+
+    checked = F.transform("pieces", with_checksum)
     columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy"
     return sequences.select("sequence_id", F.inline(checked)).select(*columns)
 

@@ -36,7 +36,8 @@ WITH split AS (
     FROM split
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
-    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1), unnest(range(place, place + 3)) t(covered)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
+         unnest(range(place, place + 3)) t(covered)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -63,7 +63,8 @@ class Encoder:
         stops = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(","))) + 1
         is_cut[blanks], is_cut[stops], is_cut[edges] = _OPENS_WORD[raw[blanks + 1]], _LETTER[raw[stops - 1]], True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
-        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw)), cuts.searchsorted(edges)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+        return pieces, cuts.searchsorted(edges)
 
     def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
         if self._known.nbytes + self._known_ids.nbytes > MEMORY_BYTES:
@@ -76,7 +77,8 @@ class Encoder:
         places[places < 0] = len(self._known) + np.arange(len(new))
         encoded = [self._known_ids]
         for start in range(0, len(new), PIECES_PER_CALL):
-            results = self.tokenizer.encode_batch_fast(new.slice(start, PIECES_PER_CALL).to_pylist(), add_special_tokens=False)
+            some = new.slice(start, PIECES_PER_CALL).to_pylist()
+            results = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             encoded.append(pa.array([result.ids for result in results], self._known_ids.type))
         self._known, self._known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays(encoded)
         return self._known_ids.take(places)

@@ -31,7 +31,15 @@ DERIVATIVES = """
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 # The attribute by which each element points to another resource.
-LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "form": "action", "iframe": "src", "img": "src", "script": "src"}
+LINK_ATTRIBUTES = {
+    "a": "href",
+    "area": "href",
+    "form": "action",
+    "iframe": "src",
+    "img": "src",
+    "link": "href",
+    "script": "src",
+}
 
 _LINE_BREAKS = BLOCKS | {f"/{name}" for name in BLOCKS} | {"br"}
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.ASCII | re.IGNORECASE)
@@ -80,7 +88,11 @@ def _derivatives(record: Message) -> Iterator[tuple]:
         "Payload-Digest": payload_digest,
         "HTTP-Response-Metadata": about_http,
     }
-    envelope = {"Format": record.first_line, "WARC-Header-Metadata": _as_object(record), "Payload-Metadata": about_payload}
+    envelope = {
+        "Format": record.first_line,
+        "WARC-Header-Metadata": _as_object(record),
+        "Payload-Metadata": about_payload,
+    }
     blocks = {"metadata": ("application/json", json.dumps({"Envelope": envelope}))}
     if text is not None:
         blocks["conversion"] = ("text/plain; charset=utf-8", text)
@@ -88,7 +100,8 @@ def _derivatives(record: Message) -> Iterator[tuple]:
     address, date, sibling = source.get("warc-target-uri"), source.get("warc-date"), None
     for kind, (content_type, content) in blocks.items():
         block = content.encode(errors="replace")
-        record_id, own_digest = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{refers_to}{block_digest}{kind}').urn}>", digest(block)
+        record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, refers_to + block_digest + kind).urn}>"
+        own_digest = digest(block)
         fields = {
             "WARC-Type": kind,
             "WARC-Record-ID": record_id,

@@ -134,7 +134,8 @@ def _grouped(siblings: list[Term], body: tuple[str, ...]) -> list[Term]:
     labels, label, wrapped, at = _labels(siblings), f"({' '.join(body)})", [], 0
     while at < len(siblings):
         matches = labels[at : at + len(body)] == body
-        wrapped.append(Term(label, siblings[at : at + len(body)], pages=siblings[at].pages) if matches else siblings[at])
+        first = siblings[at]
+        wrapped.append(Term(label, siblings[at : at + len(body)], pages=first.pages) if matches else first)
         at += len(body) if matches else 1
     return _fold_runs(wrapped, label)
 

@@ -16,7 +16,7 @@ from gavelcast.session import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, sample_rows, with_clashes
 
-SOUP = ["<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<td>", "<a href=", "<!--", "<svg>", "<script>", '"', "<", "x", "&"]
+SOUP = ["<p>", "</p>", "<div>", "</div>", "<li>", "<h1>", "<td>", "<a href=", "<!--", "<svg>", "<script>", *'"<x&']
 
 
 def pages_of(spark, rows):
@@ -70,7 +70,7 @@ def test_matching_broken_pages_loses_no_block(pages):
         ("<article><header><h1>T</h1></header><p>a<div class=shareBar>x</div></article><div>other</div>", "T\n\na"),
         ("<main><p>a</p></main><div id=comments><article><p>a much longer comment</article></div>", "a"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>a<p>b<div class=sidebar>no</div></div></form>", "T\n\na\n\nb"),
-        ("<h1>T</h1><p>intro<ul><li>one<li>two</ul><ul class=x><li><a href=/>link</a></ul>", "T\n\nintro\n\none\n\ntwo"),
+        ("<h1>T</h1><p>intro<ul><li>a<li>b</ul><ul class=x><li><a href=/>link</a></ul>", "T\n\nintro\n\na\n\nb"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>ok<a " + "<a " * 100_000, "ok"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
@@ -87,13 +87,15 @@ def test_a_template_without_telling_names_is_learned_from_its_host(spark, as_if_
 
     def page(n: int) -> str:
         title, *paragraphs = blocks(n)
-        body = "".join(f"<{'pre' if n % 3 == k else 'p'}>{text}</{'pre' if n % 3 == k else 'p'}>" for k, text in enumerate(paragraphs))
+        body = "".join(f"<pre>{text}</pre>" if n % 3 == k else f"<p>{text}</p>" for k, text in enumerate(paragraphs))
         return f"<div class=a>Hello {n}</div><div class=b><h2>{title}</h2>{body}<center>{fixed}</center></div>"
 
     fixed, long = prose(0, 40), prose(1, 100_000)
-    rows = [(n, f"https://{'Site' if n % 2 else 'site'}.example:80/{n}", page(n), "\n\n".join(blocks(n))) for n in range(1, 30)]
+    hosts = "site.example", "Site.example:80"
+    rows = [(n, f"https://{hosts[n % 2]}/{n}", page(n), "\n\n".join(blocks(n))) for n in range(1, 30)]
     rows += [(40, "http://copies.example/", "<h1>Same</h1><p>page", "Same\n\npage")] * 9
-    rows += [(41, None, f"<p>{long}", long), (None, "no address", "plain", "plain"), (42, rows[0][1], None, ""), (43, "", "", "")]
+    rows += [(41, None, f"<p>{long}", long), (None, "no address", "plain", "plain")]
+    rows += [(42, rows[0][1], None, ""), (43, "", "", "")]
     pages = pages_of(spark, [row[:3] for row in rows])
     assert Counter(extract_main_text(pages).collect()) == Counter((*row[:2], row[3]) for row in rows)
     assert fixed in text_of(page(1))

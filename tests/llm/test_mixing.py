@@ -52,7 +52,8 @@ def test_targets_are_capped_reshared_and_met_whatever_the_partitioning(spark, as
 def test_documents_are_drawn_in_proportion_to_their_quality(spark, plan_of):
     docs = spark.range(30_000).selectExpr("id AS doc_id", "'word' AS text", "'web' AS source")
     quality = F.expr("element_at(array(NULL, 1, 4), int(doc_id % 3) + 1)")
-    plan = plan_mix(docs, small_table(spark, [("web", 1.0)], "source string, weight double"), Mix(0.05), quality=quality)
+    weights = small_table(spark, [("web", 1.0)], "source string, weight double")
+    plan = plan_mix(docs, weights, Mix(budget=0.05), quality=quality)
     taken = Counter(row.doc_id % 3 for row in plan.where("copies = 1").collect())
     assert taken.total() == 1500 and taken[0] == 0 and taken[2] / taken[1] == pytest.approx(3.8, abs=0.6)
     assert "Python" not in plan_of(plan) and "Arrow" not in plan_of(plan)

@@ -21,7 +21,8 @@ def vectors_of(spark, rows):
 def recall_of(found: list, matrix: np.ndarray, queries: range) -> float:
     """The share of the true five neighbours among the found rows, whose scores must be exact."""
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    assert [row.score for row in found] == pytest.approx([units[row.query_id] @ units[row.vec_id] for row in found], abs=1e-14)
+    cosines = [units[row.query_id] @ units[row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(cosines, abs=1e-14)
     assert sorted(row[:2] for row in found) == list(product(queries, range(1, 6)))
     truth = {(query, other) for query in queries for other in np.argsort(-units @ units[query])[1:6]}
     return len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
@@ -61,5 +62,6 @@ def test_few_vectors_are_all_returned(spark, n_vectors):
 
 
 def test_the_query_reaches_its_recall(spark, larger_dir):
-    matrix = np.array([row["embedding"] for row in sorted(sample_rows(larger_dir, "embeddings"), key=lambda r: r["vec_id"])])
+    rows = sorted(sample_rows(larger_dir, "embeddings"), key=lambda row: row["vec_id"])
+    matrix = np.array([row["embedding"] for row in rows])
     assert recall_of(embedding_neighbours(spark, larger_dir).collect(), matrix, range(0, len(matrix), 50)) >= 0.9

@@ -73,7 +73,8 @@ def test_sequences_hold_every_token_in_order_and_are_cut_at_sentence_ends(spark,
     for sequence in sequences:
         ids, used = np.frombuffer(sequence.ids, "<u4").tolist(), sequence.n_tokens
         assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (48 - used))
-        assert [0, *accumulate(piece.length for piece in sequence.pieces)] == [*(p.offset for p in sequence.pieces), used]
+        offsets = [piece.offset for piece in sequence.pieces]
+        assert [0, *accumulate(piece.length for piece in sequence.pieces)] == [*offsets, used]
         for piece in sequence.pieces:
             assert piece.start == len(unpacked[piece.doc_id, piece.copy])
             unpacked[piece.doc_id, piece.copy] += ids[piece.offset : piece.offset + piece.length]
@@ -89,10 +90,12 @@ def test_no_rows_give_no_rows(spark):
 
 
 def test_the_query_covers_every_id_once_with_little_padding(spark, sample_dir, encoder):
-    ids = {row["doc_id"]: np.array([*plain_ids(encoder, row["text"]), 0], "<u4") for row in sample_rows(sample_dir, "documents")}
+    rows = sample_rows(sample_dir, "documents")
+    ids = {row["doc_id"]: np.array([*plain_ids(encoder, row["text"]), 0], "<u4") for row in rows}
     pieces, covered = sorted(packed_pieces(spark, sample_dir).collect()), Counter()
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
-        assert (start, checksum, doc_tokens) == (covered[doc_id], crc32(ids[doc_id][start : start + length]), len(ids[doc_id]))
+        assert (start, doc_tokens) == (covered[doc_id], len(ids[doc_id]))
+        assert checksum == crc32(ids[doc_id][start : start + length])
         covered[doc_id] += length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
     assert covered.total() > 0.96 * 1024 * len({piece.sequence_id for piece in pieces})

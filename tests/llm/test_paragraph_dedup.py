@@ -49,7 +49,8 @@ def test_later_members_of_a_component_go_and_everything_else_stays(spark, as_if_
     cleaned = remove_repeated_paragraphs(documents(spark, [case[:2] for case in cases]).repartition(3)).collect()
     expected = [(doc_id, text if rest is None else rest, *CLASHING) for doc_id, text, rest in cases]
     assert Counter(row[:-1] for row in cleaned) == Counter(expected)
-    assert {row.doc_id: row.removed_paragraphs for row in cleaned if row.doc_id in (1, 6)} == {1: [], 6: [f"{short_lines}\n"]}
+    removed = {row.doc_id: row.removed_paragraphs for row in cleaned}
+    assert (removed[1], removed[6]) == ([], [f"{short_lines}\n"])
 
 
 def test_embedded_passages_go_exactly_where_brute_force_finds_an_earlier_window(spark):

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert distinct == Counter([*clean, quoting, pasted, *odd])
     shortened = (70, f"{prose(70, 300)}\n{prose(71, 300)}", "books")
     assert trimmed == Counter([*clean, shortened, *odd]) and stored[2].where("n_chars != length(text)").isEmpty()
-    assert mixed[shortened] == mixed[odd[2]] == 3 and set(mixed) < set(trimmed) and all(words_of(row[1]) for row in mixed)
+    assert mixed[shortened] == mixed[odd[2]] == 3
+    assert set(mixed) < set(trimmed) and all(words_of(row[1]) for row in mixed)
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row[0] for row in mixed.elements())
 
 

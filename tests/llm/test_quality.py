@@ -31,7 +31,8 @@ def test_statistics_of_repetitive_and_odd_texts_match_their_statement(spark, cap
 
 
 def test_a_very_long_text_is_counted_whole_in_the_jvm(spark, plan_of):
-    counted = with_text_statistics(spark.range(1).selectExpr("repeat(concat('one two three ', id, ' '), 50000) AS text"))
+    text = "repeat(concat('one two three ', id, ' '), 50000) AS text"
+    counted = with_text_statistics(spark.range(1).selectExpr(text))
     assert (counted.first().n_words, counted.first().n_repeat_words) == (200_000, 200_000)
     assert "Python" not in plan_of(counted) and "Exchange" not in plan_of(counted)
 
@@ -44,7 +45,8 @@ def test_a_third_of_clustered_outliers_does_not_move_the_estimate(spark):
     draw, covariance = np.random.default_rng(0), np.array([[400.0, 300.0], [300.0, 400.0]])
     inliers = draw.multivariate_normal([10, -20], covariance, 2000)
     tainted = np.vstack([inliers, draw.normal([70, -80], 2, (1000, 2))])
-    frames = [pd.DataFrame(rows, columns=["x0", "x1"]).assign(cohort=n) for n, rows in enumerate([tainted, np.ones((50, 2))])]
+    cohorts = enumerate([tainted, np.ones((50, 2))])
+    frames = [pd.DataFrame(rows, columns=["x0", "x1"]).assign(cohort=n) for n, rows in cohorts]
     points = spark.createDataFrame(pd.concat(frames))
     judged = with_distances(points.join(robust_estimates(points, 2), "cohort"), 2).toPandas()
     assert (judged[judged.cohort == 1].distance2 == 0).all()
@@ -54,7 +56,8 @@ def test_a_third_of_clustered_outliers_does_not_move_the_estimate(spark):
     centre, factor = np.array([found.m0, found.m1]), np.array([[found.l0_0, 0], [found.l1_0, found.l1_1]])
     assert centre == pytest.approx([10, -20], abs=2) and factor @ factor.T == pytest.approx(covariance, rel=0.2)
     offsets = judged[["x0", "x1"]].to_numpy() - centre
-    assert judged.distance2.to_numpy() == pytest.approx((offsets @ np.linalg.inv(factor @ factor.T) * offsets).sum(axis=1))
+    distances = (offsets @ np.linalg.inv(factor @ factor.T) * offsets).sum(axis=1)
+    assert judged.distance2.to_numpy() == pytest.approx(distances)
     assert 1000 <= (judged.distance2 > chi_square_quantile(0.999, 2)).sum() < 1010
 
 
@@ -64,11 +67,13 @@ def test_documents_are_judged_among_their_own_language_and_source(spark):
 
     rows = [(n, prose(n, 150), "en", "news", True) for n in range(40)] + [(40, table(40), "en", "news", False)] * 2
     rows += [(n, table(n), None, None, True) for n in range(50, 90)] + [(None, prose(90, 150), None, None, False)]
-    rows += [(n, prose(n, 150), "de", f"blog{n}", True) for n in range(100, 140)] + [(140, table(1), "de", "blog", False)]
-    rows += [(200, table(2), "fr", "news", True), (201, None, "en", "news", False), (202, "la " * 99, "en", "news", False)]
+    rows += [(n, prose(n, 150), "de", f"blog{n}", True) for n in range(100, 140)]
+    rows += [(140, table(1), "de", "blog", False), (200, table(2), "fr", "news", True)]
+    rows += [(201, None, "en", "news", False), (202, "la " * 99, "en", "news", False)]
     verdicts = quality_verdicts(documents(spark, rows, "lang string, source string, kept boolean")).collect()
     assert Counter((row.doc_id, row.kept) for row in verdicts) == Counter((row[0], row[-1]) for row in rows)
-    assert {row.doc_id: row.base_failed for row in verdicts if row.distance is None} == {200: False, 201: True, 202: True}
+    unmeasured = {row.doc_id: row.base_failed for row in verdicts if row.distance is None}
+    assert unmeasured == {200: False, 201: True, 202: True}
 
 
 def test_no_rows_give_no_rows(spark):

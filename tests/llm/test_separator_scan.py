@@ -33,7 +33,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, layout):
     }
     for name, ids in files.items():
         (tmp_path / name).write_bytes(np.array(ids, layout.dtype).tobytes() + b"\1" * (name == "open.bin"))
-    found = sorted((file.rpartition("/")[2], *rest) for file, *rest in index_token_files(spark, str(tmp_path), layout).collect())
+    index = index_token_files(spark, str(tmp_path), layout).collect()
+    found = sorted((file.rpartition("/")[2], *rest) for file, *rest in index)
     assert found == sorted((name, *row) for name, ids in files.items() for row in plain_index(ids, end))
 
 

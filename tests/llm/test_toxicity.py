@@ -72,6 +72,7 @@ def test_without_labels_everything_is_harmless(spark):
 def test_held_out_documents_are_classified_well_from_a_bounded_sample(spark, larger_dir):
     docs, labels = read_table(spark, larger_dir, "documents"), read_table(spark, larger_dir, "labels")
     fitted = fit_severity_to_flags(docs, labels.where("doc_id % 4 > 0"), Training(max_examples=2900))
-    unseen = with_severity(docs.join(labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "flag"), "doc_id"), fitted)
+    held_out = labels.where("doc_id % 4 = 0").withColumnRenamed("toxic", "flag")
+    unseen = with_severity(docs.join(held_out, "doc_id"), fitted)
     flagged = dict(unseen.groupBy("flag").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert flagged[1] > 0.9 and flagged[0] < 0.01 and len(fitted.ordinal.thresholds) == 3

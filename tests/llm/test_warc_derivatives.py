@@ -54,7 +54,8 @@ def test_both_derivatives_refer_to_the_response_and_keep_its_headers_and_digests
     for row, headers, kind in zip(rows, (about, converted), ("metadata", "conversion")):
         assert (row.record_type, headers["WARC-Type"], row.source_digests_match) == (kind, kind, True)
         assert headers["WARC-Refers-To"] == row.refers_to and row.refers_to.encode() in source
-        assert (headers["WARC-Target-URI"], headers["WARC-Refers-To-Payload-Digest"]) == ("http://site.example/", sha1(PAGE))
+        assert headers["WARC-Target-URI"] == "http://site.example/"
+        assert headers["WARC-Refers-To-Payload-Digest"] == sha1(PAGE)
 
     envelope = json.loads(metadata)["Envelope"]
     response = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
@@ -68,8 +69,9 @@ def test_both_derivatives_refer_to_the_response_and_keep_its_headers_and_digests
 def test_codings_and_character_sets_are_undone(derive):
     packed = gzip.compress(b"<p>packed")
     chunked = b"4;note\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:4], len(packed) - 4, packed[4:])
+    codings = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
     cases = {
-        "packed": record(chunked, "Content-Type: text/html", "Content-Encoding: gzip", "Transfer-Encoding: chunked", payload=packed),
+        "packed": record(chunked, "Content-Type: text/html", *codings, payload=packed),
         "<é>": record(b"<\xe9>", "Content-Type: text/plain; charset=ISO-8859-1"),
         "ñ": record(b"<meta charset=latin1>\xf1"),
         "é": record("é".encode(), "Content-Type: text/html; charset=unheard-of"),
@@ -83,7 +85,8 @@ def test_codings_and_character_sets_are_undone(derive):
 def test_odd_records_are_reported_and_never_stop_the_job(derive):
     picture, tampered = record(b"\x89PNG", "Content-Type: image/png"), record(b"page").replace(b"page", b"PAGE")
     damaged = record(b"not packed", "Content-Type: text/html", "Content-Encoding: gzip")
-    rows = derive(None, b"junk", record(PAGE)[:-20], record(PAGE, kind="request"), picture, picture, damaged, tampered).collect()
+    unreadable = None, b"junk", record(PAGE)[:-20]
+    rows = derive(*unreadable, record(PAGE, kind="request"), picture, picture, damaged, tampered).collect()
     assert [(row.origin, row.record_type, row.source_digests_match, bool(row.problem)) for row in rows] == [
         *[(origin, None, None, True) for origin in (0, 1, 2)],
         *[(origin, "metadata", True, origin == 6) for origin in (4, 5, 6)],
