@@ -1,5 +1,7 @@
 """From raw documents to packed training sequences, in five stages that each read what the one before wrote."""
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from gavelcast.llm.queries import SOURCE_WEIGHTS, piece_index, read_table, sever
 from gavelcast.llm.rows import unboxed
 from gavelcast.llm.toxicity import drop_toxic
 from gavelcast.llm.words import WORD
-from gavelcast.sources.workspace import deliver
+from gavelcast.session import build_session
+from gavelcast.sources.workspace import clear_workspace, deliver
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,18 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = deliver(stage(spark, docs, sf_dir), name, output and f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    try:
+        run(spark, options.data, options.output)
+    finally:
+        clear_workspace(spark)
+
+
+if __name__ == "__main__":
+    main()
