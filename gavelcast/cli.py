@@ -295,7 +295,8 @@ def _rules(options: Namespace) -> Eligibility:
 def _search(options: Namespace) -> Search:
     chosen = {"draws": options.draws, "folds": options.folds, "tasks": options.tasks}
     chosen |= {"n_trees": tuple(options.trees or ()), "max_depth": tuple(options.depth or ())}
-    return replace(SHORT_SEARCH if options.quick else Search(), **{key: value for key, value in chosen.items() if value})
+    defaults = SHORT_SEARCH if options.quick else Search()
+    return replace(defaults, **{key: value for key, value in chosen.items() if value})
 
 
 def _forest(options: Namespace) -> ForestSettings:

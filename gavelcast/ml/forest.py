@@ -51,6 +51,8 @@ class ForestSettings:
             "featureSubsetStrategy": self.max_features,
             "bootstrap": self.bootstrap,
             "weightCol": WEIGHT,
+            # Without this, all trees grown so far are sent to the executors again for every level.
+            "cacheNodeIds": True,
             "seed": seed,
         }
 

@@ -68,7 +68,8 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], row_id:
     heat = Window.partitionBy(group, F.pmod(F.xxhash64(row_id), F.lit(TOP_SALTS)))
     leaders = rows
     for among in (heat, Window.partitionBy(group)):
-        leaders = leaders.withColumn("place", F.row_number().over(among.orderBy(*order))).where(F.col("place") <= places)
+        place = F.row_number().over(among.orderBy(*order))
+        leaders = leaders.withColumn("place", place).where(F.col("place") <= places)
     return attach(leaders, rows.groupBy(group).agg(F.count("*").alias("n_ranked")), [group])
 
 

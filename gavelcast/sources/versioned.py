@@ -234,8 +234,10 @@ class VersionedTable:
         self._check_partitioning(base)
         version = base.version + 1
         target = self.root.unique_child(f"v{version}")
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(PARTITION, F.expr(self.partition_by)).hint("rebalance", PARTITION)
+        placed = rows.withColumn(PARTITION, F.expr(self.partition_by))
+        if self.partition_by != UNPARTITIONED:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", PARTITION)
         placed.write.partitionBy(PARTITION).parquet(target.path)
 
         replaced = set(replaced)

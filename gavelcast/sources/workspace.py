@@ -4,8 +4,10 @@ A written table survives the loss of any executor and tells the planner its true
 one process writes here lies in a single folder of its own, which :func:`clear_workspace` removes.
 """
 
+import atexit
 import logging
 import re
+import shutil
 import tempfile
 import uuid
 from itertools import accumulate
@@ -104,5 +106,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gavelcast-"))
+    temporary = tempfile.mkdtemp(prefix="gavelcast-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()

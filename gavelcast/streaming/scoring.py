@@ -119,5 +119,6 @@ def _static_features(sources: Sources) -> DataFrame:
     """Current lots with all features but the curve's, stored by auction so that a batch can skip the rest."""
     sources.check(["lots", "auctions", "bi_projections", *LOOKUP_TABLES])
     current = describe_lots(with_auction_date(current_lots(sources.lots), sources.auctions), sources.lookups)
-    rows = with_market_features(with_vehicle_age(current), describe_lots(usable_lots(sources.lots)), sources.projections)
+    offered = describe_lots(usable_lots(sources.lots))
+    rows = with_market_features(with_vehicle_age(current), offered, sources.projections)
     return materialize(rows.hint("rebalance", "remid").sortWithinPartitions("remid"), "lot-features")

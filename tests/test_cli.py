@@ -65,7 +65,7 @@ def test_an_option_that_the_job_cannot_use_is_refused(run_command, arguments):
         run_command(*arguments.split(), "--data", "tables")
 
 
-def test_a_stream_takes_a_cutoff_day_and_its_superseded_files_can_be_listed(spark, run_command, data_dir, tmp_path, capsys):
+def test_a_stream_takes_a_cutoff_day_and_its_old_files_are_listed(spark, run_command, data_dir, tmp_path, capsys):
     folders = ["--data", data_dir, "--landing", tmp_path, "--output", tmp_path / "out"]
     for total in (7, 9):
         write_table(tmp_path / "kpi_curve" / f"{total}.parquet", "kpi_curve", [curve_row("P1", -4, total)])

@@ -113,7 +113,8 @@ def test_a_late_curve_row_rebuilds_only_its_own_auction(spark, example_dir, tmp_
 
 def test_a_refresh_notices_the_rest_of_a_load_and_rows_with_old_stamps(spark, tmp_path):
     store, tables = FeatureStore(spark, str(tmp_path / "store")), {"lots": [lot(1), lot(2), lot(3, remid=1301)]}
-    curve = [curve_row("P1", -2, 1), curve_row("P2", -2, 2), curve_row("P3", -2, 3, remid=1301, fecha_carga=datetime(2001, 1, 1))]
+    backdated = curve_row("P3", -2, 3, remid=1301, fecha_carga=datetime(2001, 1, 1))
+    curve = [curve_row("P1", -2, 1), curve_row("P2", -2, 2), backdated]
     for arrived, rebuilt in enumerate([[1300, 1301], [1300], [1301]], start=1):
         sources = Sources(spark, write_tables(tmp_path / str(arrived), **tables, kpi_curve=curve[:arrived]))
         assert store.refresh(sources) == rebuilt

@@ -80,7 +80,8 @@ def test_training_reports_held_out_errors_and_saves_the_model(spark, sample_dir,
 
 
 def test_every_job_defaults_to_the_full_search_and_a_full_forest():
-    jobs = [job for module in (training, rehearsals, experiments) for job in vars(module).values() if inspect.isfunction(job)]
+    modules = training, rehearsals, experiments
+    jobs = [job for module in modules for job in vars(module).values() if inspect.isfunction(job)]
     defaults = {parameter.default for job in jobs for parameter in inspect.signature(job).parameters.values()}
     assert {value for value in defaults if isinstance(value, (Search, ForestSettings))} == {Search(), ForestSettings()}
     assert (Search().draws, Search().folds, experiments.Setup().forest) == (25, 5, ForestSettings(200, 12))
@@ -88,9 +89,11 @@ def test_every_job_defaults_to_the_full_search_and_a_full_forest():
 
 def test_each_daily_model_is_searched_judged_and_refitted_on_all_its_rows(spark, awkward_dir, tmp_path):
     search = Search(2, 2, n_trees=(2,), max_depth=(2, 3), min_leaf=(1,), max_features=("all",), bootstrap=(False,))
-    report = training.train_daily_models(spark, awkward_dir, (-2, -4), search=search, models=str(tmp_path), holdout=0.5, top_n=3)
+    options = {"search": search, "models": str(tmp_path), "holdout": 0.5, "top_n": 3}
+    report = training.train_daily_models(spark, awkward_dir, (-2, -4), **options)
     days = dict(list(report.toPandas().groupby("dia_remate")))
-    assert len(days[-2]) - len(days[-4]) == 12 and days[-2].n_rows.max() == run_sql(TRAINING_FEATURES, awkward_dir).num_rows
+    assert len(days[-2]) - len(days[-4]) == 12
+    assert days[-2].n_rows.max() == run_sql(TRAINING_FEATURES, awkward_dir).num_rows
     for day, rows in days.items():
         outcome = rows.iloc[0]
         assert sorted(rows[rows.in_top].place) == [1, 2, 3] and (outcome.draws, outcome.folds) == (2, 2)

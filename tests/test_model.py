@@ -143,8 +143,10 @@ def test_contributions_follow_each_lots_paths_and_add_up(spark, rows, model, tmp
     shares = contributions(BidModel.load(spark, str(tmp_path)), rows.where("loteid < 30")).toPandas()
     by_column = shares.pivot(index="loteid", columns="source_column", values="contribution")
     lots = shares.groupby("loteid").first()
-    assert by_column.shape == (30, 104) and (lots.base_value + by_column.sum(axis=1) - lots.predicted).abs().max() < 1e-9
-    assert lots.predicted.to_dict() == dict(model.score(rows.where("loteid < 30")).select("loteid", "predicted").collect())
+    assert by_column.shape == (30, 104)
+    assert (lots.base_value + by_column.sum(axis=1) - lots.predicted).abs().max() < 1e-9
+    scored = model.score(rows.where("loteid < 30"))
+    assert lots.predicted.to_dict() == dict(scored.select("loteid", "predicted").collect())
     assert list(by_column.marca) == pytest.approx([10 / 3 if n % 3 == 1 else -5 / 3 for n in range(30)], abs=0.6)
     assert not by_column.drop(columns=["marca", "acum_ofertas"]).to_numpy().any()
 

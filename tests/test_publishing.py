@@ -122,8 +122,9 @@ def test_a_rerun_replaces_its_own_folders_and_keeps_what_they_held(scored, expor
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_auctions_of_one_date_share_a_folder_and_a_rerun_replaces_only_its_own(spark, scored, table, tmp_path, file_format):
-    exports, first, second = Exports(spark, str(tmp_path), file_format), scored.where("remid = 1"), scored.where("remid = 2")
+def test_a_rerun_spares_the_other_auctions_of_its_date(spark, scored, table, tmp_path, file_format):
+    exports = Exports(spark, str(tmp_path), file_format)
+    first, second = scored.where("remid = 1"), scored.where("remid = 2")
     publisher = Publisher(exports, table, no_table=True)
     publisher.publish(first, DATE, -2)
     alone = exports.read(scored.schema).toArrow()

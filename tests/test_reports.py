@@ -39,7 +39,8 @@ def test_a_crawler_opens_much_of_the_catalogue_and_never_bids(spark, data):
 
 
 def test_bids_are_grouped_by_the_minimums_share_of_the_price(spark, data):
-    prices = [(30.0, 100.0, 6), (39.0, 100.0, None), (100.0, 100.0, 0), (250.0, 100.0, 1), (0.0, 9.0, 5), (9.0, None, 5)]
+    prices = [(30.0, 100.0, 6), (39.0, 100.0, None), (100.0, 100.0, 0), (250.0, 100.0, 1)]
+    prices += [(0.0, 9.0, 5), (9.0, None, 5)]
     lots = [lot(n, minimo=minimum, vpca=level, ofertas=bids) for n, (minimum, level, bids) in enumerate(prices)]
     found = sorted(reserve_price_response(spark, data(lots=lots)).collect())
     assert found == [("OTRO", 30, 2, 3.0, 0.5), ("OTRO", 100, 2, 0.5, 0.5)]
@@ -54,8 +55,10 @@ def test_drift_compares_an_auction_with_the_deciles_of_earlier_ones(spark, data)
 
 
 def test_late_loads_make_hindsight_differ_from_what_was_known(spark, data):
-    curve = [curve_row("P1", -2, 5, **on_day(-2)), curve_row("P2", -4, 1, **on_day(-4)), curve_row("P2", -2, 8, **on_day(-1))]
-    forecasts = [{"remid": 1300, "patente": "P3", "proyeccion_bi": bids, **on_day(day)} for bids, day in [(2.0, -3), (4.0, 0)]]
+    loads = [("P1", -2, 5, -2), ("P2", -4, 1, -4), ("P2", -2, 8, -1)]
+    curve = [curve_row(plate, day, total, **on_day(loaded)) for plate, day, total, loaded in loads]
+    third = {"remid": 1300, "patente": "P3"}
+    forecasts = [{**third, "proyeccion_bi": bids, **on_day(day)} for bids, day in [(2.0, -3), (4.0, 0)]]
     folder = data(lots=[lot(1), lot(2), lot(3)], kpi_curve=curve, bi_projections=forecasts)
     assert sorted(row[1:] for row in point_in_time_features(spark, folder).collect()) == [
         ("P1", -2, 5, 5, None, 5, None, False),
