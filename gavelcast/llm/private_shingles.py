@@ -22,7 +22,7 @@ from gavelcast.llm.words import shingle_sets
 # A document has about this many times as many witnesses as its proof needs.
 WITNESS_MARGIN = Fraction(9, 4)
 
-# Text whose witnesses one task sorts, if all shingles were witnesses: about a million words, four million at most.
+# A bucket gets as many witnesses as this much text has words: about a million, and four million at most.
 BUCKET_BYTES = 8 * 1024 * 1024
 
 # Stands for a witness that is already known to be shared.
@@ -40,8 +40,8 @@ def shared_witnesses(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     n_buckets = max(partitions, ceil(n_bytes * _witness_share(threshold) / BUCKET_BYTES))
     deal = partial(_deal_witnesses, width, threshold, n_buckets)
     dealt = map_chunks(docs.select("doc_id", "text"), deal, "bucket long, hashes array<int>, owners array<long>")
-    counts = dealt.groupBy("bucket").applyInArrow(_count_shared, "doc_id long, n_shared long")
-    return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    owners = dealt.groupBy("bucket").applyInArrow(_owners_of_shared, "doc_id long")
+    return owners.groupBy("doc_id").agg(F.count("*").alias("n_shared"))
 
 
 def may_have_partner(sets: Ragged, n_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -74,10 +74,10 @@ def _deal_witnesses(width: int, threshold: Fraction, n_buckets: int, chunk: pa.R
     return [used, Ragged.of_sizes(hashes[order], sizes).to_arrow(), Ragged.of_sizes(owners[order], sizes).to_arrow()]
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
+def _owners_of_shared(bucket: pa.Table) -> pa.Table:
     hashes, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "owners"))
     order = hashes.argsort()
     hashes = hashes[order]
     repeats = np.concatenate(([False], hashes[1:] == hashes[:-1], [False]))
     shared = repeats[1:] | repeats[:-1] | (hashes == KNOWN_SHARED)
-    return pa.table(np.unique(owners[order[shared]], return_counts=True), ["doc_id", "n_shared"])
+    return pa.table({"doc_id": np.sort(owners[order[shared]])})
