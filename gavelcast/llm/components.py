@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import Scratch
 
 
@@ -25,14 +26,14 @@ def _lowest_partners(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its lower end to that end's lowest partner."""
-    moved = edges.join(_lowest_partners(edges).withColumnRenamed("id", "partner"), "partner", "left")
+    moved = attach(edges, _lowest_partners(edges).withColumnRenamed("id", "partner"), ["partner"])
     return moved.select("id", F.coalesce("lowest", "partner").alias("partner"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower partners, to the lowest of them."""
     upper = F.when(F.col("partner") == F.col("lowest"), F.col("id")).otherwise(F.col("partner"))
-    tied = edges.join(_lowest_partners(edges), "id")
+    tied = attach(edges, _lowest_partners(edges), ["id"])
     return tied.select(upper.alias("id"), F.col("lowest").alias("partner")).distinct()
 
 

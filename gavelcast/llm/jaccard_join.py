@@ -24,6 +24,7 @@ from gavelcast.llm.rows import KEY_TYPE, boxed, document_key, unboxed
 from gavelcast.llm.tasks import map_chunks, map_rows
 from gavelcast.llm.verification import all_links, candidate_groups, exact_threshold, spanning_links
 from gavelcast.llm.words import scramble, set_ids, shingle_sets
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import Scratch, as_lookup, materialize
 
 
@@ -173,7 +174,7 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         first = F.min_by("key", F.struct(F.isnull("key.doc_id"), "key"))
         leaders = indexed.groupBy("component").agg(first.alias("first"), F.count("*").alias("component_size"))
         alone = profiles.where("id IS NULL").selectExpr("key", "size", "key AS first", "1L AS component_size")
-        placed = indexed.join(leaders, "component").drop("component").unionByName(alone)
+        placed = attach(indexed, leaders, ["component"]).drop("component").unionByName(alone)
         columns = "key", "size AS n_shingles", "first.doc_id AS component_id", "component_size", "key = first AS is_first"
         return materialize(placed.selectExpr(*columns), "components")
 

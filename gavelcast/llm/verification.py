@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.llm.tasks import map_rows
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import Scratch
 
 # A group is cut into parts of about this many sets or shingles, whichever is reached first.
@@ -40,7 +41,8 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
     """From stored rows ``(id, size, signatures)`` to ``(group, id, size)``; colliding sets share some group."""
     postings = signed.select("id", "size", F.explode("signatures").alias("signature"))
     buckets = postings.groupBy("signature").agg(F.min("id").alias("group"), F.max("id").alias("last"))
-    return postings.join(buckets.where("group < last"), "signature").select("group", "id", "size").distinct()
+    colliding = buckets.where("group < last").drop("last")
+    return attach(postings, colliding, ["signature"], "inner").select("group", "id", "size").distinct()
 
 
 def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
