@@ -92,28 +92,27 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return unboxed(single.unionByName(one_each))
 
 
-def prefix_signatures(shingles: np.ndarray, frequencies: np.ndarray, join: JaccardJoin) -> np.ndarray:
+def prefix_signatures(size: int, shingles: np.ndarray, frequencies: np.ndarray, join: JaccardJoin) -> np.ndarray:
     """Signatures of a set, of which it shares one with every set that is similar enough.
 
-    The shingles are sorted by hash, and ``frequencies`` is 0 for the rare ones. Combinations are formed
-    within cells, into which each class is hashed. Their number follows the size of the smaller set of a pair,
-    in powers of two, so that signatures grow in proportion to a set and not with its square or cube.
+    Only the shingles that other sets hold too are given; the rest of its ``size`` opens the prefix and matches
+    nothing. A pair meets on the level of its smaller set, a power of two. The level sets the number of cells that
+    each class is hashed into and within which shingles are combined, so signatures grow only in step with a set.
     """
     threshold = join.threshold
-    overlap = ceil(threshold * len(shingles))
+    overlap = ceil(threshold * size)
     needed = len(shingles) - overlap + 1
-    order = frequencies.argsort(kind="stable")
+    order = np.lexsort((shingles, frequencies))
     shingles, arity = shingles[order], np.searchsorted(join.class_limits, frequencies[order]) + 1
-    if arity[needed - 1] == 1:
-        return scramble(shingles[:needed])
 
-    signatures = []
-    for level in range(overlap.bit_length() - 1, len(shingles).bit_length()):
+    signatures = [np.empty(0, np.int64)]
+    for level in range(overlap.bit_length() - 1, size.bit_length()) if needed > 0 else ():
         # A cell of k-fold combinations wastes k - 1 shingles; the smallest set of the level must afford that.
         affordable = (ceil(threshold * 2**level) - 1) // comb(len(join.class_limits) + 1, 2)
         n_cells = min(ceil((1 - threshold) * 2**level), affordable)
-        signatures.append(_combine(shingles, arity, n_cells, needed) if n_cells else scramble(shingles[:needed]))
-    return np.unique(np.concatenate(signatures))
+        combines = n_cells and arity[needed - 1] > 1
+        signatures.append(level + (_combine(shingles, arity, n_cells, needed) if combines else scramble(shingles[:needed])))
+    return np.concatenate(signatures)
 
 
 def _combine(shingles: np.ndarray, arity: np.ndarray, n_cells: int, needed: int) -> np.ndarray:
@@ -151,18 +150,20 @@ def _candidates(docs: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[D
     counted = texts.join(shared, "doc_id", "left").select(document_key(), "n_shared", "text")
     schema = f"key {KEY_TYPE}, size long, id long, shingles array<long>"
     profiles = scratch.table(map_chunks(counted, partial(_profile, join), schema), "profiles")
-    sets = scratch.table(profiles.where("id IS NOT NULL").select("id", "shingles").dropDuplicates(["id"]), "sets")
-
-    postings = sets.select("id", F.explode("shingles").alias("shingle"))
-    frequent = postings.groupBy("shingle").count().where(F.col("count") > join.class_limits[0])
-    own_frequent = (
-        postings.join(scratch.lookup(frequent, "frequent"), "shingle")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("shingle", "count")).alias("frequent"))
+    sets = scratch.table(profiles.where("id IS NOT NULL").drop("key").dropDuplicates(["id"]), "sets")
+
+    postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
+    frequencies = postings.groupBy("shingle").count().where("count > 1")
+    ranked = (
+        attach(postings, frequencies, ["shingle"], "inner")
+        .repartition("id")
+        .groupBy("id", "size")
+        .agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
+        .select("id", "size", "shared.shingle", "shared.count")
     )
-    ranked = sets.join(own_frequent, "id", "left").select("id", "shingles", "frequent.shingle", "frequent.count")
-    signed = scratch.table(map_rows(ranked, partial(_sign, join), "id long, size long, signatures array<long>"), "signed")
-    return profiles, sets, scratch.table(candidate_groups(signed), "groups")
+    schema = "id long, size long, shingles array<long>, signatures array<long>"
+    signed = scratch.table(map_rows(ranked, partial(_sign, join), schema), "signed")
+    return profiles, signed, scratch.table(candidate_groups(signed), "groups")
 
 
 def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -189,7 +190,6 @@ def _profile(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
 
 
 def _sign(join: JaccardJoin, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for set_id, shingles, frequent, counts in rows:
-        frequencies = np.zeros(len(shingles), np.int64)
-        frequencies[shingles.searchsorted(frequent)] = counts
-        yield set_id, len(shingles), prefix_signatures(shingles, frequencies, join)
+    for set_id, size, shingles, frequencies in rows:
+        if len(signatures := prefix_signatures(size, shingles, frequencies, join)):
+            yield set_id, size, np.sort(shingles), signatures

@@ -10,6 +10,7 @@ from fractions import Fraction
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,9 +49,10 @@ def candidate_groups(signed: DataFrame) -> DataFrame:
 def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Enough links ``(id, partner)`` to connect whatever the similar pairs within ``groups`` connect.
 
-    ``sets`` holds each ``id`` once, with its ``shingles``. Each part of a group is first compared within itself
-    and with the seeds. Members that reach the best-linked seed need no comparison with each other, so a
-    group of near copies costs linear time. The others, the strays, are then compared with the whole group.
+    ``sets`` holds each ``id`` once with its ``shingles``, which may lack those that no other set has. Each part
+    of a group is first compared within itself and with the seeds. Members that reach the best-linked seed need no
+    comparison with each other, so a group of near copies costs linear time. The others, the strays, are then
+    compared with the whole group.
     """
     cut = scratch.lookup(_part_counts(groups).where("parts > 1"), "cut-groups")
     is_seed = (F.col("id") == F.col("group")) | (F.pmod(F.xxhash64("id", "group"), F.col("members")) < SEEDS)
@@ -59,7 +61,7 @@ def spanning_links(groups: DataFrame, sets: DataFrame, threshold: Fraction, scra
         groups.join(sets.select("id", "shingles"), "id")
         .join(cut, "group", "left")
         .withColumns({"seed": F.col("parts").isNotNull() & is_seed, "parts": F.coalesce("parts", F.lit(1))})
-        .select("group", F.explode(own_parts).alias("part"), "id", "seed", "shingles")
+        .select("group", F.explode(own_parts).alias("part"), "id", "seed", "size", "shingles")
     )
     tiles = members.repartition("group", "part").sortWithinPartitions("group", "part", "id")
     schema = "group long, id long, size long, partner long, stray boolean"
@@ -100,53 +102,64 @@ def _tiles(probes: DataFrame, groups: DataFrame, sets: DataFrame, scratch: Scrat
     return (
         sides.join(scratch.lookup(grid, "grid"), "group")
         .join(sets.select("id", "shingles"), "id")
-        .select("group", F.explode(F.when(F.col("probe"), across).otherwise(down)).alias("tile"), "id", "probe", "shingles")
+        .select("group", F.explode(F.when(F.col("probe"), across).otherwise(down)).alias("tile"), "id", "probe", "size", "shingles")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "id")
     )
 
 
-def _each_tile(rows: Iterator[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray, Sequence[np.ndarray]]]:
-    """Each tile's group, ids, the positions of its marked rows, and its sets."""
+class _Tile(NamedTuple):
+    """The rows of one tile; ``marked`` are the positions of its seeds or probes."""
+
+    group: int
+    ids: np.ndarray
+    marked: np.ndarray
+    sizes: np.ndarray
+    sets: Sequence[np.ndarray]
+
+
+def _each_tile(rows: Iterator[tuple]) -> Iterator[_Tile]:
     for (group, _), tile in groupby(rows, itemgetter(0, 1)):
-        _, _, ids, marks, sets = zip(*tile)
-        yield group, np.array(ids), np.flatnonzero(marks), sets
+        _, _, ids, marks, sizes, sets = zip(*tile)
+        yield _Tile(group, np.array(ids), np.flatnonzero(marks), np.array(sizes), sets)
 
 
 def _settle_parts(threshold: Fraction, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for group, ids, seeds, sets in _each_tile(rows):
-        linked = _reaches(threshold, *_overlaps(sets, np.arange(len(ids))))
+    for tile in _each_tile(rows):
+        group, ids, seeds, sizes, _ = tile
+        linked = _reaches(threshold, *_overlaps(tile, np.arange(len(ids))))
         roots = _roots(len(ids), *linked.nonzero())
         stray = np.zeros(len(ids), bool)
         if len(seeds):
             anchor = seeds[linked[np.ix_(seeds, seeds)].sum(axis=1).argmax()]
             stray = roots != roots[anchor]
         for row in np.flatnonzero(stray | (ids[roots] != ids)):
-            yield group, int(ids[row]), len(sets[row]), int(ids[roots[row]]), bool(stray[row])
+            yield group, int(ids[row]), int(sizes[row]), int(ids[roots[row]]), bool(stray[row])
 
 
 def _span_tiles(threshold: Fraction, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, ids, probes, sets in _each_tile(rows):
-        probe, member = _reaches(threshold, *_overlaps(sets, probes)).nonzero()
+    for tile in _each_tile(rows):
+        ids, probes = tile.ids, tile.marked
+        probe, member = _reaches(threshold, *_overlaps(tile, probes)).nonzero()
         partners = ids[_roots(len(ids), probes[probe], member)]
         yield from zip(ids[partners != ids].tolist(), partners[partners != ids].tolist())
 
 
 def _list_tiles(threshold: Fraction, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for _, ids, probes, sets in _each_tile(rows):
-        shared, union = _overlaps(sets, probes)
+    for tile in _each_tile(rows):
+        ids, probes = tile.ids, tile.marked
+        shared, union = _overlaps(tile, probes)
         linked = _reaches(threshold, shared, union) & (ids[probes, None] < ids)
         linked[:, probes] = False
         probe, member = linked.nonzero()
         yield from zip(ids[probes[probe]].tolist(), ids[member].tolist(), (shared[linked] / union[linked]).tolist())
 
 
-def _overlaps(sets: Sequence[np.ndarray], probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _overlaps(tile: _Tile, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each probe with each set."""
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    shingles = np.concatenate(sets)
+    sets, sizes, shingles = tile.sets, tile.sizes, np.concatenate(tile.sets)
     order = shingles.argsort()
-    shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
     # Only shingles of two or more sets get a column.
     repeats = np.concatenate(([False], shingles[1:] == shingles[:-1], [False]))
     common = repeats[1:] | repeats[:-1]
