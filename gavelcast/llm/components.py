@@ -40,4 +40,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with an edge downward has no other edge."""
     ends = edges.selectExpr("stack(2, id, true, partner, false) AS (node, is_upper)")
-    return ends.groupBy("node").agg((F.bool_or("is_upper") & (F.count("*") > 1)).alias("open")).where("open").count() == 0
+    is_open = F.bool_or("is_upper") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_open.alias("is_open")).where("is_open").count() == 0

@@ -111,7 +111,8 @@ def prefix_signatures(size: int, shingles: np.ndarray, frequencies: np.ndarray,
         affordable = (ceil(threshold * 2**level) - 1) // comb(len(join.class_limits) + 1, 2)
         n_cells = min(ceil((1 - threshold) * 2**level), affordable)
         combines = n_cells and arity[needed - 1] > 1
-        signatures.append(level + (_combine(shingles, arity, n_cells, needed) if combines else scramble(shingles[:needed])))
+        own = _combine(shingles, arity, n_cells, needed) if combines else scramble(shingles[:needed])
+        signatures.append(own + level)
     return np.concatenate(signatures)
 
 
@@ -176,8 +177,8 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         leaders = indexed.groupBy("component").agg(first.alias("first"), F.count("*").alias("component_size"))
         alone = profiles.where("id IS NULL").selectExpr("key", "size", "key AS first", "1L AS component_size")
         placed = attach(indexed, leaders, ["component"]).drop("component").unionByName(alone)
-        columns = "key", "size AS n_shingles", "first.doc_id AS component_id", "component_size", "key = first AS is_first"
-        return materialize(placed.selectExpr(*columns), "components")
+        columns = "size AS n_shingles", "first.doc_id AS component_id", "component_size", "key = first AS is_first"
+        return materialize(placed.selectExpr("key", *columns), "components")
 
 
 def _profile(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
@@ -186,7 +187,8 @@ def _profile(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
     is_unnamed = chunk["key"].field("doc_id").is_null().to_numpy(zero_copy_only=False)
     n_shared = np.where(is_unnamed, sets.sizes, chunk["n_shared"].fill_null(0).to_numpy())
     is_open = may_have_partner(sets, n_shared, join.threshold)
-    return [chunk["key"], sets.sizes, pa.array(set_ids(sets), mask=~is_open), sets.where(sets.spread(is_open)).to_arrow()]
+    ids, shingles = pa.array(set_ids(sets), mask=~is_open), sets.where(sets.spread(is_open))
+    return [chunk["key"], sets.sizes, ids, shingles.to_arrow()]
 
 
 def _sign(join: JaccardJoin, rows: Iterator[tuple]) -> Iterator[tuple]:

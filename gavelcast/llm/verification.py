@@ -102,7 +102,8 @@ def _tiles(probes: DataFrame, groups: DataFrame, sets: DataFrame, scratch: Scrat
     return (
         sides.join(scratch.lookup(grid, "grid"), "group")
         .join(sets.select("id", "shingles"), "id")
-        .select("group", F.explode(F.when(F.col("probe"), across).otherwise(down)).alias("tile"), "id", "probe", "size", "shingles")
+        .withColumn("tile", F.explode(F.when(F.col("probe"), across).otherwise(down)))
+        .select("group", "tile", "id", "probe", "size", "shingles")
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile", "id")
     )
