@@ -61,9 +61,9 @@ class ForestSettings:
 class BoostingSettings:
     """How gradient-boosted trees are grown, one after another."""
 
-    n_trees: int = 100
-    max_depth: int = 3
-    step_size: float = 0.1
+    n_trees: int = 30
+    max_depth: int = 4
+    step_size: float = 0.2
 
     def spark_params(self, seed: int = SEED) -> dict[str, Any]:
         """Keyword arguments for Spark ML's boosting estimators."""
