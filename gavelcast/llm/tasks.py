@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gavelcast.llm.ragged import bounds_of
 from gavelcast.sources.locations import Location
 from gavelcast.sources.workspace import shared_folder
 
@@ -25,6 +26,8 @@ CHUNK_BYTES = 2 * 1024 * 1024
 # Rows that are turned from Arrow into Python objects, or back, at once.
 CHUNK_ROWS = 256
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], list], schema: str, by: str = "text") -> DataFrame:
     """Apply ``work`` to chunks of about :data:`CHUNK_BYTES` of column ``by``; it returns the columns of ``schema``."""
@@ -51,7 +54,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
 
 def map_batches(rows: DataFrame, task: Callable, schema: str | StructType) -> DataFrame:
     """``mapInArrow`` for code of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -60,7 +63,7 @@ def chunks(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatc
     for batch in batches:
         is_array = pa.types.is_list(batch[by].type)
         sizes = pc.multiply(pc.list_value_length(batch[by]), 8) if is_array else pc.binary_length(batch[by])
-        piece = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+        piece = bounds_of(sizes.fill_null(0).to_numpy())[:-1] // CHUNK_BYTES
         for start, end in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
 
@@ -72,7 +75,17 @@ def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*map(_values, batch.slice(start, CHUNK_ROWS).columns))
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this library and, unless the session's owner has chosen a size, send Python one chunk at a time.
+
+    Spark's own batches may take 64 MB, and each is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library without having it installed, from an archive in the shared folder."""
     archives = _archives(spark.sparkContext)
     if archives:

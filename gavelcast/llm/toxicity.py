@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gavelcast.llm.ordinal import OrdinalModel, fit_ordinal
 from gavelcast.llm.ragged import Ragged
 from gavelcast.llm.rows import unboxed, whole_row
-from gavelcast.llm.tasks import chunks, map_chunks, ship_library
+from gavelcast.llm.tasks import chunks, map_chunks, prepare_workers
 from gavelcast.llm.words import distinct, hash_strings, shingle_sets, split_words
 from gavelcast.sources.workspace import Scratch
 
@@ -87,7 +87,7 @@ def with_severity(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF)
     graded on its own whole text, without a shuffle: repeated rows get equal results and no rows give no rows.
     Columns with those four names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ordinal = model.ordinal
     (prior,) = ordinal.chance_above(0, ordinal.exceedance(Ragged.of_sizes(np.empty(0, int), [0])))
     limit = prior + cutoff * (1 - prior)

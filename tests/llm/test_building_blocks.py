@@ -32,7 +32,7 @@ def test_chunks_are_bounded_and_lose_no_row(monkeypatch):
     texts = ["x" * size for size in (0, 4, 4, 4, 50, 1, 9)] + [None]
     pieces = [chunk["text"].to_pylist() for chunk in tasks.chunks([pa.record_batch({"text": texts})], "text")]
     assert sum(pieces, []) == texts
-    assert all(len("".join(filter(None, piece[1:]))) <= 10 for piece in pieces)
+    assert all(len("".join(filter(None, piece[:-1]))) <= 10 for piece in pieces)
 
 
 def test_prefix_sums_continue_across_the_blocks_of_a_hot_group(spark, as_if_large):
