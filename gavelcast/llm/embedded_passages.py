@@ -19,6 +19,7 @@ from gavelcast.llm.rows import KEY_TYPE, document_key
 from gavelcast.llm.spans import cut_out, merged, place
 from gavelcast.llm.tasks import map_chunks
 from gavelcast.llm.words import run_hashes, word_hashes
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import Scratch
 
 
@@ -40,7 +41,7 @@ def remove_embedded_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         found = texts.join(scratch.lookup(wanted, "wanted"), "key")
         windows = scratch.table(map_chunks(found, partial(_colliding_windows, min_words), schema), "windows")
         firsts = windows.groupBy("words").agg(F.min(place()).alias("first"), F.count("*").alias("n")).where("n > 1")
-        repeats = windows.join(firsts, "words").where(place() != F.col("first"))
+        repeats = attach(windows, firsts, ["words"], "inner").where(place() != F.col("first"))
         return cut_out(docs, merged(repeats), "removed_passages")
 
 

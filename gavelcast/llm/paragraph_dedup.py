@@ -18,6 +18,7 @@ from gavelcast.llm.spans import cut_out, merged, place
 from gavelcast.llm.tasks import map_chunks
 from gavelcast.llm.verification import candidate_groups, exact_threshold, spanning_links
 from gavelcast.llm.words import scramble, set_ids, shingle_sets, shingles_of, word_hashes
+from gavelcast.operators.joins import attach
 from gavelcast.sources.workspace import Scratch, as_lookup
 
 
@@ -82,7 +83,7 @@ def remove_repeated_paragraphs(docs: DataFrame, dedup: ParagraphDedup = Paragrap
         clustered = involved.join(connected_components(links, scratch), "id", "left")
         clustered = clustered.withColumn("component", F.coalesce("component", "id"))
         firsts = clustered.groupBy("component").agg(F.min(place()).alias("first"))
-        repeats = clustered.join(firsts, "component").where(place() != F.col("first"))
+        repeats = attach(clustered, firsts, ["component"]).where(place() != F.col("first"))
 
         repeats = repeats.select("key", "start", "end", "n_words").repartition("key").distinct()
         runs = merged(repeats, F.sum("n_words").alias("n_words"))
