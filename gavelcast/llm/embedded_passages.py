@@ -40,8 +40,10 @@ def remove_embedded_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         schema = f"key {KEY_TYPE}, start int, end int, words long"
         found = texts.join(scratch.lookup(wanted, "wanted"), "key")
         windows = scratch.table(map_chunks(found, partial(_colliding_windows, min_words), schema), "windows")
-        firsts = windows.groupBy("words").agg(F.min(place()).alias("first"), F.count("*").alias("n")).where("n > 1")
-        repeats = attach(windows, firsts, ["words"], "inner").where(place() != F.col("first"))
+        unsettled = windows.where("words IS NOT NULL")
+        firsts = unsettled.groupBy("words").agg(F.min(place()).alias("first"), F.count("*").alias("n"))
+        copied = attach(unsettled, firsts.where("n > 1"), ["words"], "inner").where(place() != F.col("first"))
+        repeats = windows.where("words IS NULL").union(copied.select(*windows.columns))
         return cut_out(docs, merged(repeats), "removed_passages")
 
 
@@ -68,15 +70,29 @@ def _distinct_bands(width: int, chunk: pa.RecordBatch) -> list:
 
 
 def _colliding_windows(width: int, chunk: pa.RecordBatch) -> list:
+    """The span and hash of each window whose band collides.
+
+    Windows that their own text repeats need no join: each run of them is one span without a hash.
+    """
     words = word_hashes(chunk["text"])
     starts, bands, _ = _window_bands(words, width)
     starts = starts.where(pc.is_in(bands, chunk["bands"].flatten()).to_numpy(zero_copy_only=False))
-    owners = starts.spread(np.arange(len(chunk)))
+    owners, hashes = starts.spread(np.arange(len(chunk))), run_hashes(words.values, width)[starts.values]
+
+    is_repeat = np.ones(len(hashes), bool)
+    is_repeat[np.unique(hashes + owners, return_index=True)[1]] = False
+    opens_run = np.ones(len(hashes) + 1, bool)
+    opens_run[1:-1] = ~(is_repeat[1:] & is_repeat[:-1] & (np.diff(starts.values) == 1))
+    first, last = np.flatnonzero(opens_run[:-1]), np.flatnonzero(opens_run[1:])
+
+    edges = _word_spans(chunk["text"], words)
+    spans = edges[starts.values[first], 0], edges[starts.values[last] + width - 1, 1]
+    return [chunk["key"].take(owners[first]), *spans, pa.array(hashes[first], mask=is_repeat[first])]
+
 
-    texts = chunk["text"].cast(pa.binary())
-    raw = np.frombuffer(b" ".join(texts.to_pylist()), np.uint8)
+def _word_spans(texts: pa.Array, words: Ragged) -> np.ndarray:
+    """Where each word starts and ends in the bytes of its text."""
+    raw = np.frombuffer(b" ".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
     in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
     edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
-    origins = bounds_of(pc.binary_length(texts).to_numpy() + 1)[owners]
-    spans = edges[starts.values, 0] - origins, edges[starts.values + width - 1, 1] - origins
-    return [chunk["key"].take(owners), *spans, run_hashes(words.values, width)[starts.values]]
+    return edges - words.spread(bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1])[:, None]
