@@ -58,10 +58,15 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= BROADCAST_BYTES
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files that these rows are read from are small enough to broadcast."""
+    sizes = accumulate(Location(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
+    return all(map(fits_broadcast, sizes))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark rows read from files for broadcast if those files are small; else leave them to a shuffle."""
-    sizes = accumulate(Location(stored.sparkSession, unquote(file)).size() for file in stored.inputFiles())
-    return F.broadcast(stored) if all(map(fits_broadcast, sizes)) else stored
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def as_lookup(summary: DataFrame, label: str) -> DataFrame:
