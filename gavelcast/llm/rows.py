@@ -12,6 +12,11 @@ def document_key(*more: Column | str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")).alias("key")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each document as its ``key`` and its ``text``."""
+    return docs.select(document_key(), F.col("text").cast("string"))
+
+
 def whole_row() -> Column:
     """All columns as the one struct ``row``, so that none of their names can clash."""
     return F.struct("*").alias("row")
