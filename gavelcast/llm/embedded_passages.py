@@ -14,12 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelcast.llm.decisions import join_decisions
 from gavelcast.llm.ragged import Ragged, bounds_of
-from gavelcast.llm.rows import KEY_TYPE, document_key
-from gavelcast.llm.spans import cut_out, merged, place
+from gavelcast.llm.rows import KEY_TYPE, keyed_texts
+from gavelcast.llm.spans import CUTS, after_cuts, cut_out, merged, place, stored_cuts
 from gavelcast.llm.tasks import map_chunks
 from gavelcast.llm.words import run_hashes, word_hashes
 from gavelcast.operators.joins import attach
+from gavelcast.session import small_table
 from gavelcast.sources.workspace import Scratch
 
 
@@ -30,21 +32,27 @@ def remove_embedded_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     space parts them. What was cut is listed in ``removed_passages``. Odd rows are treated as by
     :func:`gavelcast.llm.paragraph_dedup.remove_repeated_paragraphs`.
     """
-    texts = docs.select(document_key(), F.col("text").cast("string"))
-    with Scratch(docs.sparkSession, "passages") as scratch:
-        banded = map_chunks(texts, partial(_distinct_bands, min_words), f"key {KEY_TYPE}, bands array<long>")
+    no_cuts = small_table(docs.sparkSession, [], CUTS)
+    return cut_out(docs, removed_passages=passage_cuts(keyed_texts(docs), no_cuts, min_words))
+
+
+def passage_cuts(texts: DataFrame, earlier_cuts: DataFrame, min_words: int) -> DataFrame:
+    """Where the repeated passages lie in what ``earlier_cuts`` leave of ``texts``."""
+    with Scratch(texts.sparkSession, "passages") as scratch:
+        remains = after_cuts(join_decisions(texts, earlier_cuts, keep_others=True))
+        banded = map_chunks(remains, partial(_distinct_bands, min_words), f"key {KEY_TYPE}, bands array<long>")
         bands = scratch.table(banded, "bands").select("key", F.explode("bands").alias("band"))
         colliding = scratch.lookup(bands.groupBy("band").count().where("count > 1").select("band"), "colliding")
         wanted = bands.join(colliding, "band").groupBy("key").agg(F.collect_set("band").alias("bands"))
 
         schema = f"key {KEY_TYPE}, start int, end int, words long"
-        found = texts.join(scratch.lookup(wanted, "wanted"), "key")
+        found = after_cuts(join_decisions(texts, scratch.table(wanted.join(earlier_cuts, "key", "left"), "wanted")))
         windows = scratch.table(map_chunks(found, partial(_colliding_windows, min_words), schema), "windows")
         unsettled = windows.where("words IS NOT NULL")
         firsts = unsettled.groupBy("words").agg(F.min(place()).alias("first"), F.count("*").alias("n"))
         copied = attach(unsettled, firsts.where("n > 1"), ["words"], "inner").where(place() != F.col("first"))
         repeats = windows.where("words IS NULL").union(copied.select(*windows.columns))
-        return cut_out(docs, merged(repeats), "removed_passages")
+        return stored_cuts(merged(repeats))
 
 
 def _window_bands(words: Ragged, width: int) -> tuple[Ragged, np.ndarray, np.ndarray]:

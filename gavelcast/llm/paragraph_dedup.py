@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.llm.components import connected_components
-from gavelcast.llm.embedded_passages import remove_embedded_passages
+from gavelcast.llm.decisions import join_decisions
+from gavelcast.llm.embedded_passages import passage_cuts
 from gavelcast.llm.ragged import Ragged, bounds_of
-from gavelcast.llm.rows import KEY_TYPE, document_key
-from gavelcast.llm.spans import cut_out, merged, place
+from gavelcast.llm.rows import KEY_TYPE, keyed_texts
+from gavelcast.llm.spans import cut_out, merged, place, stored_cuts
 from gavelcast.llm.tasks import map_chunks
 from gavelcast.llm.verification import candidate_groups, exact_threshold, spanning_links
 from gavelcast.llm.words import scramble, set_ids, shingle_sets, shingles_of, word_hashes
 from gavelcast.operators.joins import attach
-from gavelcast.sources.workspace import Scratch, as_lookup
+from gavelcast.sources.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,10 @@ def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int,
 
 def remove_repeats(docs: DataFrame, dedup: ParagraphDedup = ParagraphDedup()) -> DataFrame:
     """Remove repeated paragraphs, and then long exact repeats that lie inside otherwise different paragraphs."""
-    return remove_embedded_passages(remove_repeated_paragraphs(docs, dedup), dedup.min_words)
+    texts = keyed_texts(docs)
+    paragraphs = paragraph_cuts(texts, dedup)
+    passages = passage_cuts(texts, paragraphs, dedup.min_words)
+    return cut_out(docs, removed_paragraphs=paragraphs, removed_passages=passages)
 
 
 def remove_repeated_paragraphs(docs: DataFrame, dedup: ParagraphDedup = ParagraphDedup()) -> DataFrame:
@@ -67,8 +71,12 @@ def remove_repeated_paragraphs(docs: DataFrame, dedup: ParagraphDedup = Paragrap
     texts stay as they are, and texts of any length are read whole. Rows that are equal in id and text count as
     one document and get the same result. No rows give no rows.
     """
-    texts = docs.select(document_key(), F.col("text").cast("string"))
-    with Scratch(docs.sparkSession, "paragraphs") as scratch:
+    return cut_out(docs, removed_paragraphs=paragraph_cuts(keyed_texts(docs), dedup))
+
+
+def paragraph_cuts(texts: DataFrame, dedup: ParagraphDedup) -> DataFrame:
+    """Where the runs of repeated paragraphs lie in ``texts``."""
+    with Scratch(texts.sparkSession, "paragraphs") as scratch:
         schema = f"key {KEY_TYPE}, start int, end int, n_words int, id long, size long, signatures array<long>"
         paragraphs = scratch.table(map_chunks(texts, partial(_band_paragraphs, dedup), schema), "paragraphs")
         groups = scratch.table(candidate_groups(paragraphs), "groups")
@@ -78,7 +86,7 @@ def remove_repeated_paragraphs(docs: DataFrame, dedup: ParagraphDedup = Paragrap
         involved = paragraphs.join(scratch.lookup(sightings.where("count > 1").select("id"), "nodes"), "id")
         involved = scratch.table(involved.select("id", "key", "start", "end", "n_words"), "involved")
 
-        sets = scratch.table(_shingles_of_nodes(texts, involved.join(groups, "id", "left_semi"), dedup), "sets")
+        sets = _shingles_of_nodes(texts, involved.join(groups, "id", "left_semi"), dedup, scratch)
         links = spanning_links(groups, sets, exact_threshold(dedup.similarity), scratch)
         clustered = involved.join(connected_components(links, scratch), "id", "left")
         clustered = clustered.withColumn("component", F.coalesce("component", "id"))
@@ -87,7 +95,7 @@ def remove_repeated_paragraphs(docs: DataFrame, dedup: ParagraphDedup = Paragrap
 
         repeats = repeats.select("key", "start", "end", "n_words").repartition("key").distinct()
         runs = merged(repeats, F.sum("n_words").alias("n_words"))
-        return cut_out(docs, runs.where(F.col("n_words") >= dedup.min_words), "removed_paragraphs")
+        return stored_cuts(runs.where(F.col("n_words") >= dedup.min_words))
 
 
 def band_hashes(sets: Ragged, bands: int, rows: int) -> np.ndarray:
@@ -123,7 +131,7 @@ def _band_paragraphs(dedup: ParagraphDedup, chunk: pa.RecordBatch) -> list:
     return [*spans, words.sizes, set_ids(sets), sets.sizes, signatures.to_arrow()]
 
 
-def _shingles_of_nodes(texts: DataFrame, paragraphs: DataFrame, dedup: ParagraphDedup) -> DataFrame:
+def _shingles_of_nodes(texts: DataFrame, paragraphs: DataFrame, dedup: ParagraphDedup, scratch: Scratch) -> DataFrame:
     """Read one paragraph of each node again; storing the shingles of all would take twice the corpus."""
     samples = paragraphs.groupBy("id").agg(F.min(place()).alias("first")).select("first.*")
     wanted = samples.groupBy("key").agg(F.collect_list(F.array("start", "end")).alias("spans"))
@@ -134,5 +142,5 @@ def _shingles_of_nodes(texts: DataFrame, paragraphs: DataFrame, dedup: Paragraph
         sets = shingle_sets(pieces.view(pa.string()), dedup.shingle_words)
         return [set_ids(sets), sets.to_arrow()]
 
-    found = texts.join(as_lookup(wanted, "wanted"), "key")
-    return map_chunks(found, shingle, "id long, shingles array<long>").dropDuplicates(["id"])
+    found = join_decisions(texts, scratch.table(wanted, "wanted"))
+    return scratch.table(map_chunks(found, shingle, "id long, shingles array<long>").dropDuplicates(["id"]), "sets")

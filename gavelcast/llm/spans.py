@@ -1,10 +1,15 @@
 """Cutting repeated stretches out of texts. A span is ``start`` to ``end`` in the UTF-8 bytes of the text of ``key``."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelcast.llm.rows import boxed, unboxed
-from gavelcast.sources.workspace import as_lookup
+from gavelcast.llm.decisions import join_decisions
+from gavelcast.llm.rows import KEY_TYPE, boxed, unboxed
+from gavelcast.sources.workspace import materialize
+
+CUTS = f"key {KEY_TYPE}, cuts array<struct<start: int, end: int>>"
 
 
 def place() -> Column:
@@ -20,17 +25,31 @@ def merged(spans: DataFrame, *aggregates: Column) -> DataFrame:
     return runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
 
 
-def cut_out(docs: DataFrame, spans: DataFrame, removed: str) -> DataFrame:
-    """The documents without the disjoint ``spans``, whose texts are listed in the column ``removed``."""
-    cuts = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
-    starts, ends = F.col("cuts.start"), F.col("cuts.end")
-    kept = _slices(F.array_prepend(ends, 0), F.array_append(starts, F.octet_length("row.text")))
-    is_cut = F.col("cuts").isNotNull()
-    columns = {
-        "text": F.when(is_cut, F.array_join(kept, "")).otherwise(F.col("row.text")),
-        removed: F.when(is_cut, _slices(starts, ends)).otherwise(F.array()),
-    }
-    return unboxed(boxed(docs).join(as_lookup(cuts, "cuts"), "key", "left"), **columns)
+def stored_cuts(spans: DataFrame) -> DataFrame:
+    """A table of :data:`CUTS`: the disjoint ``spans`` of each text that has any, in order."""
+    cuts = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return materialize(spans.groupBy("key").agg(cuts.alias("cuts")), "cuts")
+
+
+def cut_out(docs: DataFrame, **cuts: DataFrame) -> DataFrame:
+    """Apply tables of :data:`CUTS`, each to what the one before left, and list what each removed under its name."""
+    named = (table.withColumnRenamed("cuts", name) for name, table in cuts.items())
+    together = materialize(reduce(lambda left, right: left.join(right, "key", "full"), named), "cuts")
+    rows = join_decisions(boxed(docs), together, keep_others=True).withColumn("text", F.col("row.text"))
+    for name in cuts:
+        rows = after_cuts(rows.withColumnRenamed(name, "cuts").select("*", _removed().alias(name)))
+    return unboxed(rows, **{name: F.col(name) for name in ["text", *cuts]})
+
+
+def after_cuts(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` and ``cuts`` by the text that the cuts leave; all of it where they are null."""
+    starts, ends = F.array_prepend("cuts.end", 0), F.array_append("cuts.start", F.octet_length("text"))
+    rest = F.when(F.isnull("cuts"), F.col("text")).otherwise(F.array_join(_slices(starts, ends), ""))
+    return rows.select(*rows.drop("text", "cuts").columns, rest.alias("text"))
+
+
+def _removed() -> Column:
+    return F.when(F.isnull("cuts"), F.array()).otherwise(_slices(F.col("cuts.start"), F.col("cuts.end")))
 
 
 def _slices(starts: Column, ends: Column) -> Column:
@@ -38,4 +57,4 @@ def _slices(starts: Column, ends: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substring(raw, start + 1, end - start).cast("string"))
 
     # As the element of an array, the text is converted to bytes once and not once per slice.
-    return F.transform(F.array(F.col("row.text").cast("binary")), of)[0]
+    return F.transform(F.array(F.col("text").cast("binary")), of)[0]

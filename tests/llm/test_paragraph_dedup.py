@@ -84,5 +84,16 @@ def test_a_passage_inside_different_paragraphs_goes_from_the_later_one(spark):
     assert [row.removed_passages for row in cleaned] == [[], [passage], [], []]
 
 
+def test_a_text_loses_a_paragraph_and_then_a_passage_behind_it(spark, as_if_large):
+    paragraph, passage, own = f"é {prose(0, 70)}", prose(1, 55), [prose(seed, 80) for seed in range(2, 6)]
+    first, second = (f"{paragraph}\n{before} {passage} {after}" for before, after in (own[:2], own[2:]))
+    cleaned = remove_repeats(documents(spark, [(1, first), (2, second), (2, second), (None, None)])).collect()
+    assert Counter((row.text, *row.removed_paragraphs, *row.removed_passages) for row in cleaned) == {
+        (first,): 1,
+        (f"{own[2]}  {own[3]}", f"{paragraph}\n", passage): 2,
+        (None,): 1,
+    }
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
