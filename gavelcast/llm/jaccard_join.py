@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.llm.components import connected_components
-from gavelcast.llm.private_shingles import may_have_partner, shared_witnesses
-from gavelcast.llm.rows import KEY_TYPE, boxed, document_key, unboxed
+from gavelcast.llm.decisions import join_decisions
+from gavelcast.llm.private_shingles import count_witnesses, may_have_partner, shared_witnesses
+from gavelcast.llm.rows import KEY_TYPE, boxed, keyed_texts, unboxed
 from gavelcast.llm.tasks import map_chunks, map_rows
 from gavelcast.llm.verification import all_links, candidate_groups, exact_threshold, spanning_links
 from gavelcast.llm.words import scramble, set_ids, shingle_sets
 from gavelcast.operators.joins import attach
-from gavelcast.sources.workspace import Scratch, as_lookup, materialize
+from gavelcast.sources.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -85,9 +86,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """
     linked = _components(docs, join).where("component_size > 1")
     verdicts = linked.groupBy("key").agg(F.first("is_first").alias("is_first"), F.count("*").alias("n_rows"))
-    verdicts = as_lookup(verdicts, "duplicates")
-    single = boxed(docs).join(verdicts.where("NOT is_first OR n_rows > 1"), "key", "left_anti")
-    repeated = boxed(docs).join(verdicts.where("is_first AND n_rows > 1"), "key", "left_semi")
+    withdrawn = materialize(verdicts.where("NOT is_first OR n_rows > 1"), "duplicates")
+    single = join_decisions(boxed(docs), withdrawn, keep_others=True).where("n_rows IS NULL").select("key", "row")
+    repeated = join_decisions(boxed(docs), materialize(withdrawn.where("is_first"), "repeated"))
     one_each = repeated.groupBy("key").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     return unboxed(single.unionByName(one_each))
 
@@ -146,12 +147,11 @@ def _choices(size: int, fold: int) -> np.ndarray:
 
 def _candidates(docs: DataFrame, join: JaccardJoin, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's profile, the distinct sets that may have a partner, and the groups in which these collide."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shared = scratch.lookup(shared_witnesses(texts, join.shingle_words, join.threshold), "shared")
-    counted = texts.join(shared, "doc_id", "left").select(document_key(), "n_shared", "text")
-    schema = f"key {KEY_TYPE}, size long, id long, shingles array<long>"
-    profiles = scratch.table(map_chunks(counted, partial(_profile, join), schema), "profiles")
-    sets = scratch.table(profiles.where("id IS NOT NULL").drop("key").dropDuplicates(["id"]), "sets")
+    texts = keyed_texts(docs)
+    profiles = scratch.table(_profiles(texts, join), "profiles")
+    samples = profiles.where("id IS NOT NULL").groupBy("id").agg(F.min("key").alias("key")).select("key")
+    found = join_decisions(texts, scratch.table(samples, "samples")).dropDuplicates(["key"])
+    sets = scratch.table(map_chunks(found, partial(_shingle, join), "id long, size long, shingles array<long>"), "sets")
 
     postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where("count > 1")
@@ -181,14 +181,25 @@ def _components(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         return materialize(placed.selectExpr("key", *columns), "components")
 
 
-def _profile(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
-    sets = shingle_sets(chunk["text"], join.shingle_words)
+def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each row's ``key``, the ``size`` of its set and, unless it is proven to have no partner, that set's ``id``."""
+    measured = map_chunks(texts, partial(_measure, join), f"key {KEY_TYPE}, size long, n_witnesses long, id long")
+    shared = shared_witnesses(texts.select("key.doc_id", "text"), join.shingle_words, join.threshold)
+    counted = attach(measured.select("*", "key.doc_id"), shared, ["doc_id"]).fillna(0, "n_shared")
     # Nothing was counted under a null id, so all shingles of such a row may be shared.
-    is_unnamed = chunk["key"].field("doc_id").is_null().to_numpy(zero_copy_only=False)
-    n_shared = np.where(is_unnamed, sets.sizes, chunk["n_shared"].fill_null(0).to_numpy())
-    is_open = may_have_partner(sets, n_shared, join.threshold)
-    ids, shingles = pa.array(set_ids(sets), mask=~is_open), sets.where(sets.spread(is_open))
-    return [chunk["key"], sets.sizes, ids, shingles.to_arrow()]
+    n_private = F.when(F.isnull("doc_id"), 0).otherwise(F.col("n_witnesses") - F.col("n_shared"))
+    is_open = may_have_partner(F.col("size"), n_private, join.threshold)
+    return counted.select("key", "size", F.when(is_open, F.col("id")).alias("id"))
+
+
+def _measure(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
+    sets = shingle_sets(chunk["text"], join.shingle_words)
+    return [chunk["key"], sets.sizes, count_witnesses(sets, join.threshold), set_ids(sets)]
+
+
+def _shingle(join: JaccardJoin, chunk: pa.RecordBatch) -> list:
+    sets = shingle_sets(chunk["text"], join.shingle_words)
+    return [set_ids(sets), sets.sizes, sets.to_arrow()]
 
 
 def _sign(join: JaccardJoin, rows: Iterator[tuple]) -> Iterator[tuple]:

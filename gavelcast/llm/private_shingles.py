@@ -12,7 +12,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelcast.llm.ragged import Ragged
@@ -44,10 +44,13 @@ def shared_witnesses(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     return owners.groupBy("doc_id").agg(F.count("*").alias("n_shared"))
 
 
-def may_have_partner(sets: Ragged, n_shared: np.ndarray, threshold: Fraction) -> np.ndarray:
+def count_witnesses(sets: Ragged, threshold: Fraction) -> np.ndarray:
+    return sets.sums(_is_witness(sets.values, threshold))
+
+
+def may_have_partner(size: Column, n_private: Column, threshold: Fraction) -> Column:
     """False for empty sets and for those that cannot reach the threshold without their private witnesses."""
-    n_private = sets.sums(_is_witness(sets.values, threshold)) - n_shared
-    return (sets.sizes > 0) & ((sets.sizes - n_private) * threshold.denominator >= sets.sizes * threshold.numerator)
+    return (size > 0) & ((size - n_private) * threshold.denominator >= size * threshold.numerator)
 
 
 def _witness_share(threshold: Fraction) -> Fraction:
