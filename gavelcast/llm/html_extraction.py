@@ -20,16 +20,19 @@ PARTS = (1024, 32, 1)
 # Pages whose equal shapes are added up before the shuffle.
 PAGES_AT_ONCE = 2048
 
-# A wrapper travels with each page of its host, so it takes no new shapes beyond this size.
-# What it then lacks of a page is judged by that page's own figures; no text is lost.
-MAX_TERMS = 2000
+# A wrapper of up to this many characters travels with each page of its host, and a longer one once with
+# each group of about this many pages. Neither changes a result.
+CARRIED_CHARS, GROUP_PAGES = 64 * 1024, 2048
+
+ARTICLES = "page_id long, url string, text string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One stored row per ``host`` of the pages' ``url``, with the ``wrapper`` for their ``html`` as JSON.
 
-    Pages of one shape are counted together where they are read, and a host's different shapes are aligned in
-    a tree of bounded tasks. The order of alignment follows from the shapes alone, so reruns agree.
+    Pages of one shape are counted together where they are read, and all of a host's different shapes are aligned
+    in a tree of tasks, however large the wrapper grows. The order of alignment follows from the shapes alone, so
+    reruns agree.
     """
     schema = "host string, part long, wrapper string"
     wrappers = map_rows(pages.select(_host(), "html"), _count_shapes, schema)
@@ -52,8 +55,25 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     one or one with a null id. Other columns are ignored, and no rows give no rows.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    matched = pages.select(F.col("page_id").cast("long"), "url", "html", _host()).join(wrappers, "host", "left")
-    return map_rows(matched.drop("host"), _extract, "page_id long, url string, text string")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", _host())
+    is_long = F.length("wrapper") > CARRIED_CHARS
+    matched, long = pages.join(wrappers.where(~is_long), "host", "left"), wrappers.where(is_long)
+    if long.isEmpty():
+        return map_rows(matched.drop("host"), _extract, ARTICLES)
+
+    n_groups = F.ceil(F.count("*") / GROUP_PAGES).alias("n_groups")
+    hosts = as_lookup(pages.groupBy("host").agg(n_groups).join(long, "host", "left_semi"), "hosts")
+    carried = map_rows(matched.join(hosts, "host", "left_anti").drop("host"), _extract, ARTICLES)
+    return carried.union(map_rows(_in_groups(pages, long, hosts), _extract_groups, ARTICLES))
+
+
+def _in_groups(pages: DataFrame, wrappers: DataFrame, hosts: DataFrame) -> DataFrame:
+    """The pages of ``hosts``, dealt into ``n_groups`` each, of which every one is led by a row with the wrapper."""
+    group = F.pmod(F.xxhash64("page_id", "url", "html"), "n_groups")
+    members = pages.join(hosts, "host").withColumn("group", group)
+    leaders = wrappers.join(hosts, "host").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)))
+    rows = members.unionByName(leaders, allowMissingColumns=True).repartition("host", "group")
+    return rows.sortWithinPartitions("host", "group", F.isnull("wrapper")).select("page_id", "url", "html", "wrapper")
 
 
 def _host() -> Column:
@@ -83,8 +103,6 @@ def _align(rows: Iterator[tuple]) -> Iterator[tuple]:
         patterns = (_added_up(same) for _, same in groupby(members, itemgetter(2)))
         wrapper = next(patterns)
         for pattern in patterns:
-            if _is_full(wrapper):
-                break
             generalise(wrapper, pattern)
         yield host, part, wrapper.to_json()
 
@@ -94,17 +112,26 @@ def _added_up(rows: Iterator[tuple]) -> Term:
     total = next(patterns)
     for pattern in patterns:
         generalise(total, pattern)
-    return Term(total.label, pages=total.pages) if _is_full(total, 4) else total
-
-
-def _is_full(wrapper: Term, times: int = 1) -> bool:
-    return next(islice(wrapper.walk(), times * MAX_TERMS, None), None) is not None
+    return total
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
     wrapper_of = lru_cache(maxsize=128)(Term.from_json)
     for page_id, url, html, wrapper in pages:
-        pattern, blocks = page_pattern(html or "")
+        yield page_id, url, _article(html, wrapper_of(wrapper) if wrapper else None)
+
+
+def _extract_groups(rows: Iterator[tuple]) -> Iterator[tuple]:
+    current = None
+    for page_id, url, html, wrapper in rows:
         if wrapper:
-            match(pattern, wrapper_of(wrapper))
-        yield page_id, url, "\n\n".join(blocks[number] for number in article_blocks(pattern))
+            current = Term.from_json(wrapper)
+        else:
+            yield page_id, url, _article(html, current)
+
+
+def _article(html: str | None, wrapper: Term | None) -> str:
+    pattern, blocks = page_pattern(html or "")
+    if wrapper:
+        match(pattern, wrapper)
+    return "\n\n".join(blocks[number] for number in article_blocks(pattern))

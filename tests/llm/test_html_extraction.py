@@ -3,11 +3,13 @@
 import re
 from collections import Counter
 from html import unescape
+from itertools import islice, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gavelcast.llm import html_extraction
 from gavelcast.llm.html_extraction import extract_main_text, infer_wrappers
 from gavelcast.llm.page_patterns import article_blocks, page_pattern
 from gavelcast.llm.queries import main_texts
@@ -35,6 +37,17 @@ def text_of(html: str) -> str:
     return "\n\n".join(blocks[number] for number in article_blocks(pattern))
 
 
+def class_names(count: int) -> list[str]:
+    return list(map("".join, islice(product("bcdfghjklm", repeat=4), count)))
+
+
+def site_rows(host: str, n_shapes: int) -> list[tuple]:
+    """Pages that each have a shape of their own and end in the host's fixed text, with their articles."""
+    fixed = f"<center>{host} {prose(0, 20)}</center>"
+    articles = ((n, name, prose(n, 30)) for n, name in enumerate(class_names(n_shapes), 1))
+    return [(n, f"//{host}/{n}", f"<div><p class={name}>{text}</p>{fixed}</div>", text) for n, name, text in articles]
+
+
 def test_mismatches_become_slots_repeated_groups_and_optional_groups():
     one, two = "<div>Books</div><dl><dt>A<dd>1</dl>", "<div>Books</div><p>Sale</p><dl><dt>B<dd>2<dt>C<dd>3</dl>"
     expected = "<page><div>#CONSTANT</>(<p>#CONSTANT</>)?<dl>(<dt>#SLOT</><dd>#SLOT</>)+</></>"
@@ -102,6 +115,29 @@ def test_a_template_without_telling_names_is_learned_from_its_host(spark, as_if_
     assert_same_rows(infer_wrappers(pages.repartition(7)), infer_wrappers(pages))
 
 
+def test_every_page_counts_in_a_host_with_a_page_of_thousands_of_terms(spark):
+    rows, sizes = [], {"long.example": 1100, "longer.example": 4100}
+    for host, n_blocks in sizes.items():
+        names = class_names(n_blocks)
+        html = "".join(f"<p class={name}>{name}</p>" for name in names)
+        rows += [*site_rows(host, 60), (0, f"//{host}/index", html, "\n\n".join(names))]
+    pages = pages_of(spark, [row[:3] for row in rows])
+    wrappers = infer_wrappers(pages)
+    roots = {host: Term.from_json(wrapper) for host, wrapper in wrappers.collect()}
+    assert {host: root.pages for host, root in roots.items()} == dict.fromkeys(sizes, 61)
+    assert all(len(list(roots[host].walk())) > 2 * n_blocks for host, n_blocks in sizes.items())
+    assert Counter(extract_main_text(pages, wrappers).collect()) == Counter((*row[:2], row[3]) for row in rows)
+
+
+def test_wrappers_sent_once_per_group_give_the_same_articles(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(html_extraction, "CARRIED_CHARS", 1000)
+    monkeypatch.setattr(html_extraction, "GROUP_PAGES", 4)
+    rows = [*site_rows("a.example", 30), *site_rows("b.example", 40), *site_rows("small.example", 5)]
+    rows += [rows[0], (None, "//a.example/", None, ""), (99, None, "plain", "plain")]
+    articles = extract_main_text(pages_of(spark, [row[:3] for row in rows]))
+    assert Counter(articles.collect()) == Counter((*row[:2], row[3]) for row in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert extract_main_text(pages_of(spark, [])).collect() == []
 
