@@ -7,6 +7,7 @@ colliding windows are verified by a hash of all their words.
 """
 
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from gavelcast.llm.decisions import join_decisions
 from gavelcast.llm.ragged import Ragged, bounds_of
 from gavelcast.llm.rows import KEY_TYPE, keyed_texts
-from gavelcast.llm.spans import CUTS, after_cuts, cut_out, merged, place, stored_cuts
+from gavelcast.llm.spans import CUTS, cut_out, merged, outside_cuts, place, stored_cuts
 from gavelcast.llm.tasks import map_chunks
 from gavelcast.llm.words import run_hashes, word_hashes
 from gavelcast.operators.joins import attach
@@ -37,22 +38,34 @@ def remove_embedded_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def passage_cuts(texts: DataFrame, earlier_cuts: DataFrame, min_words: int) -> DataFrame:
-    """Where the repeated passages lie in what ``earlier_cuts`` leave of ``texts``."""
+    """Where the passages that repeat in the whole ``texts`` lie, less what ``earlier_cuts`` take of them already."""
     with Scratch(texts.sparkSession, "passages") as scratch:
-        remains = after_cuts(join_decisions(texts, earlier_cuts, keep_others=True))
-        banded = map_chunks(remains, partial(_distinct_bands, min_words), f"key {KEY_TYPE}, bands array<long>")
-        bands = scratch.table(banded, "bands").select("key", F.explode("bands").alias("band"))
-        colliding = scratch.lookup(bands.groupBy("band").count().where("count > 1").select("band"), "colliding")
+        marked = join_decisions(texts, earlier_cuts, keep_others=True)
+        schema = f"key {KEY_TYPE}, band array<long>, uncut array<boolean>"
+        banded = scratch.table(map_chunks(marked, partial(_distinct_bands, min_words), schema), "bands")
+        bands = banded.select("key", F.inline(F.arrays_zip("band", "uncut")))
+        colliding = scratch.lookup(_colliding_bands(bands), "colliding")
         wanted = bands.join(colliding, "band").groupBy("key").agg(F.collect_set("band").alias("bands"))
 
         schema = f"key {KEY_TYPE}, start int, end int, words long"
-        found = after_cuts(join_decisions(texts, scratch.table(wanted.join(earlier_cuts, "key", "left"), "wanted")))
+        found = join_decisions(texts, scratch.table(wanted, "wanted"))
         windows = scratch.table(map_chunks(found, partial(_colliding_windows, min_words), schema), "windows")
         unsettled = windows.where("words IS NOT NULL")
         firsts = unsettled.groupBy("words").agg(F.min(place()).alias("first"), F.count("*").alias("n"))
         copied = attach(unsettled, firsts.where("n > 1"), ["words"], "inner").where(place() != F.col("first"))
         repeats = windows.where("words IS NULL").union(copied.select(*windows.columns))
-        return stored_cuts(merged(repeats))
+        return stored_cuts(outside_cuts(merged(repeats), earlier_cuts))
+
+
+def _colliding_bands(bands: DataFrame) -> DataFrame:
+    """The bands in which a window that is not yet cut whole may repeat an earlier one.
+
+    A band that is uncut only in its first document, as with most copied paragraphs, can add nothing to the cuts.
+    """
+    order, uncut = F.coalesce("key.doc_id", F.lit(np.iinfo(np.int64).max)), F.col("uncut")
+    follows_cut = F.max(F.when(uncut, order)) >= F.min(F.when(~uncut, order))
+    collides = (F.count_if(uncut) > 1) | follows_cut
+    return bands.groupBy("band").agg(collides.alias("collides")).where("collides").select("band")
 
 
 def _window_bands(words: Ragged, width: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
@@ -69,12 +82,30 @@ def _window_bands(words: Ragged, width: int) -> tuple[Ragged, np.ndarray, np.nda
 
 
 def _distinct_bands(width: int, chunk: pa.RecordBatch) -> list:
-    starts, bands, leads = _window_bands(word_hashes(chunk["text"]), width)
+    """The band of each run of windows that share one, and whether ``cuts`` leave some of that run."""
+    words = word_hashes(chunk["text"])
+    starts, bands, leads = _window_bands(words, width)
     # A band that outlasts its shingle comes from a second, equal one, and must collide with itself.
     is_new = np.ones(len(bands), bool)
     is_new[1:] = (bands[1:] != bands[:-1]) | leads[:-1]
     is_new[starts.bounds[:-1][starts.sizes > 0]] = True
-    return [chunk["key"], Ragged(bands, starts.bounds).where(is_new).to_arrow()]
+    runs = Ragged(bands, starts.bounds).where(is_new)
+    n_uncut = bounds_of(_is_uncut(chunk, words))
+    uncut = n_uncut[starts.values[np.roll(is_new, -1)] + width] > n_uncut[starts.values[is_new]]
+    return [chunk["key"], runs.to_arrow(), Ragged(uncut, runs.bounds).to_arrow()]
+
+
+def _is_uncut(chunk: pa.RecordBatch, words: Ragged) -> np.ndarray:
+    """For each word, whether some of it lies outside the ``cuts`` of its text."""
+    uncut = np.ones(len(words.values), bool)
+    rows = np.flatnonzero(chunk["cuts"].is_valid().to_numpy(zero_copy_only=False))
+    numbers = Ragged.of_ranges(words.bounds[rows], words.sizes[rows])
+    edges = _word_spans(chunk["text"].take(rows), numbers)
+    for (low, high), cuts in zip(pairwise(numbers.bounds), chunk["cuts"].take(rows).to_pylist()):
+        own, (starts, ends) = numbers.values[low:high], edges[low:high].T
+        for cut in cuts:
+            uncut[own[starts.searchsorted(cut["start"]) : ends.searchsorted(cut["end"], "right")]] = False
+    return uncut
 
 
 def _colliding_windows(width: int, chunk: pa.RecordBatch) -> list:

@@ -53,7 +53,10 @@ def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int,
 
 
 def remove_repeats(docs: DataFrame, dedup: ParagraphDedup = ParagraphDedup()) -> DataFrame:
-    """Remove repeated paragraphs, and then long exact repeats that lie inside otherwise different paragraphs."""
+    """Remove repeated paragraphs, and long exact repeats that lie in or reach into otherwise different paragraphs.
+
+    Both are found in the whole texts and cut at once. ``removed_passages`` lists what goes besides the paragraphs.
+    """
     texts = keyed_texts(docs)
     paragraphs = paragraph_cuts(texts, dedup)
     passages = passage_cuts(texts, paragraphs, dedup.min_words)

@@ -25,6 +25,17 @@ def merged(spans: DataFrame, *aggregates: Column) -> DataFrame:
     return runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
 
 
+def outside_cuts(spans: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The pieces of ``spans`` that a table of :data:`CUTS` does not cover."""
+
+    def within(start: Column, end: Column) -> Column:
+        return F.struct(F.greatest(start, "start").alias("start"), F.least(end, "end").alias("end"))
+
+    gaps = F.zip_with(F.array_prepend("cuts.end", 0), F.array_append("cuts.start", F.col("end")), within)
+    pieces = F.coalesce(gaps, F.array(F.struct("start", "end")))
+    return spans.join(cuts, "key", "left").select("key", F.inline(pieces)).where(F.col("start") < F.col("end"))
+
+
 def stored_cuts(spans: DataFrame) -> DataFrame:
     """A table of :data:`CUTS`: the disjoint ``spans`` of each text that has any, in order."""
     cuts = F.sort_array(F.collect_list(F.struct("start", "end")))
@@ -32,12 +43,13 @@ def stored_cuts(spans: DataFrame) -> DataFrame:
 
 
 def cut_out(docs: DataFrame, **cuts: DataFrame) -> DataFrame:
-    """Apply tables of :data:`CUTS`, each to what the one before left, and list what each removed under its name."""
+    """Apply tables of :data:`CUTS`, which must not overlap, at once, and list what each removed under its name."""
     named = (table.withColumnRenamed("cuts", name) for name, table in cuts.items())
     together = materialize(reduce(lambda left, right: left.join(right, "key", "full"), named), "cuts")
     rows = join_decisions(boxed(docs), together, keep_others=True).withColumn("text", F.col("row.text"))
-    for name in cuts:
-        rows = after_cuts(rows.withColumnRenamed(name, "cuts").select("*", _removed().alias(name)))
+    united = F.sort_array(F.flatten(F.array_compact(F.array(*cuts))))
+    removed = (_removed(F.col(name)).alias(name) for name in cuts)
+    rows = after_cuts(rows.select("row", "text", F.when(F.coalesce(*cuts).isNotNull(), united).alias("cuts"), *removed))
     return unboxed(rows, **{name: F.col(name) for name in ["text", *cuts]})
 
 
@@ -48,8 +60,8 @@ def after_cuts(rows: DataFrame) -> DataFrame:
     return rows.select(*rows.drop("text", "cuts").columns, rest.alias("text"))
 
 
-def _removed() -> Column:
-    return F.when(F.isnull("cuts"), F.array()).otherwise(_slices(F.col("cuts.start"), F.col("cuts.end")))
+def _removed(cuts: Column) -> Column:
+    return F.when(F.isnull(cuts), F.array()).otherwise(_slices(cuts["start"], cuts["end"]))
 
 
 def _slices(starts: Column, ends: Column) -> Column:

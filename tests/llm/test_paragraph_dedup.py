@@ -95,5 +95,21 @@ def test_a_text_loses_a_paragraph_and_then_a_passage_behind_it(spark, as_if_larg
     }
 
 
+def test_a_passage_that_reaches_beyond_a_repeated_paragraph_goes_whole(spark):
+    head, middle, tail = f"é {prose(0, 20)}", prose(1, 60), prose(2, 1)
+    own, inserted, long = [prose(seed, 80) for seed in range(3, 10)], prose(10, 50), prose(11, 2000)
+    texts = [f"{before} {head}\n{middle}\n{tail} {after}" for before, after in (own[:2], own[2:4])]
+    texts += [f"{own[4]}\n{middle}\n{own[5]}", long, f"{long} {inserted}", f"{own[6]} {inserted}"]
+    cleaned = sorted(remove_repeats(documents(spark, enumerate(texts)).repartition(3)).collect())
+    assert [(row.text, row.removed_paragraphs, row.removed_passages) for row in cleaned] == [
+        (texts[0], [], []),
+        (f"{own[2]}  {own[3]}", [f"{middle}\n"], [f"{head}\n", tail]),
+        (f"{own[4]}\n{own[5]}", [f"{middle}\n"], []),
+        (long, [], []),
+        ("", [texts[4]], []),
+        (f"{own[6]} ", [], [inserted]),
+    ]
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
