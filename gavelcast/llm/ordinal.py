@@ -37,10 +37,11 @@ class OrdinalModel:
 
 
 def fit_ordinal(
-    examples: Ragged, labels: np.ndarray, n_features: int, l1: float, l2: float, steps: int
+    examples: Ragged, labels: np.ndarray, n_features: int, l1: float | np.ndarray, l2: float, steps: int
 ) -> OrdinalModel:
     """Maximise the likelihood under an elastic-net penalty, by accelerated proximal gradient steps.
 
+    ``l1`` is one penalty for all features, or one for each.
     With fewer than two different labels there is nothing to order, and the model always gives that label, or 0.
     """
     grades, ranks = np.unique(labels, return_inverse=True)
@@ -49,11 +50,12 @@ def fit_ordinal(
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     point = np.concatenate([np.zeros(n_features), np.log(at_most / (1 - at_most))])
     is_weight = np.arange(len(point)) < n_features
+    l1 = np.append(np.broadcast_to(l1, n_features), np.zeros(len(at_most)))
     # Each parameter steps in inverse proportion to the number of examples that it touches.
     reach = np.where(is_weight, np.bincount(examples.values, minlength=len(point)), len(ranks)) + 1.0
 
     def penalty(parameters: np.ndarray) -> float:
-        return l1 * np.abs(parameters[is_weight]).sum() + l2 / 2 * np.square(parameters[is_weight]).sum()
+        return (l1 * np.abs(parameters)).sum() + l2 / 2 * np.square(parameters[is_weight]).sum()
 
     previous, best, rate, streak = point, np.inf, 1.0, 0
     for _ in range(steps):

@@ -33,8 +33,11 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id. Near copies count once,
     or every word of a much copied toxic text would look abusive. Spark picks from all terms the ``max_terms`` that
-    go with higher grades most clearly, by ``min_evidence`` standard errors at least, which chance reaches
-    for one term in 30,000. Only that bounded sparse matrix leaves the cluster to be fitted.
+    go with higher grades most clearly. Only that bounded sparse matrix leaves the cluster to be fitted.
+
+    A term pays the plain ``l1`` from ``min_evidence`` standard errors up, which chance reaches for one term in 30,000.
+    A weaker one, as those of a language with few labels are, pays as many times more as its likelihood ratio is less.
+    So the fit keeps it where it explains examples that no clearer term does.
     """
 
     max_examples: int = 20_000
@@ -59,8 +62,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, training: Training = Traini
     Labels with a null in either column or without a document are ignored; of repeated labels the highest
     counts. Without any example, the model finds everything harmless.
     """
-    terms, examples, labels = _training_set(docs, grades, training)
-    return SeverityModel(terms, fit_ordinal(examples, labels, len(terms), training.l1, training.l2, training.steps))
+    terms, l1, examples, labels = _training_set(docs, grades, training)
+    return SeverityModel(terms, fit_ordinal(examples, labels, len(terms), l1, training.l2, training.steps))
 
 
 def fit_severity_to_flags(
@@ -71,8 +74,8 @@ def fit_severity_to_flags(
     A first fit finds the abusive terms: those that alone carry a text halfway to being toxic. A flagged text
     then gets grade 1, and one more for each of ``grade_limits`` that its number of different abusive terms exceeds.
     """
-    terms, examples, flagged = _training_set(docs, flags.select("doc_id", F.col("toxic").alias("grade")), training)
-    settings = len(terms), training.l1, training.l2, training.steps
+    terms, l1, examples, flagged = _training_set(docs, flags.select("doc_id", F.col("toxic").alias("grade")), training)
+    settings = len(terms), l1, training.l2, training.steps
     binary = fit_ordinal(examples, flagged, *settings)
     is_abusive = binary.weights > binary.thresholds.max(initial=0) / 2
     grades = np.where(flagged > 0, 1 + np.searchsorted(grade_limits, examples.sums(is_abusive[examples.values])), 0)
@@ -112,8 +115,10 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = CUTOFF) ->
     return unboxed(graded.where("NOT toxic"))
 
 
-def _training_set(docs: DataFrame, grades: DataFrame, training: Training) -> tuple[np.ndarray, Ragged, np.ndarray]:
-    """The chosen terms, each example's indices into them, and each example's label."""
+def _training_set(
+    docs: DataFrame, grades: DataFrame, training: Training
+) -> tuple[np.ndarray, np.ndarray, Ragged, np.ndarray]:
+    """The chosen terms, their L1 penalties, each example's indices into them, and each example's label."""
     labels = grades.select("doc_id", F.col("grade").cast("int")).dropna().join(docs, "doc_id", "left_semi")
     sample = labels.groupBy("doc_id").agg(F.max("grade").alias("grade")).orderBy(F.xxhash64("doc_id"))
     texts = docs.select("doc_id", F.col("text").cast("string"))
@@ -122,14 +127,15 @@ def _training_set(docs: DataFrame, grades: DataFrame, training: Training) -> tup
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         examples = map_chunks(labelled, _examples, "family long, grade int, terms array<long>")
         examples = scratch.table(examples.groupBy("family", "grade").agg(F.max("terms").alias("terms")), "examples")
-        terms = _telling_terms(examples, training)
+        terms, ratios = _telling_terms(examples, training)
 
         def restrict(rows: pa.RecordBatch) -> list:
             return [rows["family"], rows["grade"], _features(Ragged.of_lists(rows["terms"]), terms).to_arrow()]
 
         matrix = map_chunks(examples, restrict, "family long, grade int, features array<int>", by="terms")
         matrix = matrix.orderBy("family", "grade").limit(training.max_examples).toArrow()
-    return terms, Ragged.of_lists(matrix["features"]), matrix["grade"].to_numpy()
+    l1 = training.l1 * np.exp(np.maximum(training.min_evidence**2 - ratios, 0) / 2)
+    return terms, l1, Ragged.of_lists(matrix["features"]), matrix["grade"].to_numpy()
 
 
 def _examples(chunk: pa.RecordBatch) -> list:
@@ -138,23 +144,24 @@ def _examples(chunk: pa.RecordBatch) -> list:
     return [families, chunk["grade"], _terms(chunk["text"]).to_arrow()]
 
 
-def _telling_terms(examples: DataFrame, training: Training) -> np.ndarray:
-    """Rank terms by the root of their log-likelihood ratio, which unlike a z-score does not flatter rare ones."""
+def _telling_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The best terms, and twice their log-likelihood ratio, which unlike a z-score does not flatter rare ones."""
     is_raised = (F.col("grade") > F.lit(examples.agg(F.min("grade")).first()[0])).cast("int")
     usual = examples.agg(F.avg(is_raised)).first()[0]
     if not usual:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     share = F.avg(is_raised)
     divergence = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     best = (
         examples.select("grade", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.when(share > usual, 2 * F.count("*") * divergence).alias("ratio"))
-        .where(F.col("ratio") >= training.min_evidence**2)
+        .where(F.isnotnull("ratio"))
         .orderBy(F.desc("ratio"), "term")
         .limit(training.max_terms)
+        .collect()
     )
-    return np.array([row.term for row in best.collect()], np.int64)
+    return np.array([row.term for row in best], np.int64), np.array([row.ratio for row in best])
 
 
 def _terms(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:

@@ -63,6 +63,15 @@ def test_odd_rows_stay_and_abuse_at_the_end_of_a_long_text_is_found(spark, model
     assert with_severity(documents(spark, []), model).collect() == []
 
 
+def test_abuse_in_a_language_with_few_labels_is_learned(spark):
+    abuse = ["blorp"] * 40 + ["zorglu"] * 3 + [""] * 357
+    docs = documents(spark, [(n, f"{prose(n, 30)} {word}") for n, word in enumerate(abuse)])
+    flags = small_table(spark, [(n, int(bool(word))) for n, word in enumerate(abuse)], "doc_id long, toxic int")
+    unseen = documents(spark, [(n, f"{prose(1000 + n, 30)} {word}") for n, word in enumerate(["blorp", "zorglu", ""])])
+    graded = sorted(with_severity(unseen, fit_severity_to_flags(docs, flags)).collect())
+    assert [row.toxic for row in graded] == [True, True, False]
+
+
 def test_without_labels_everything_is_harmless(spark):
     docs = documents(spark, [(1, "blorp")])
     blank = fit_severity_to_flags(docs, small_table(spark, [], "doc_id long, toxic int"))
