@@ -1,55 +1,55 @@
 """Why a forest predicts what it does: each split on a lot's paths credits its column with the change it makes."""
 
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelcast.ml.encoding import FEATURES
 from gavelcast.ml.model import BidModel
-from gavelcast.operators.joins import attach
-from gavelcast.sources.workspace import as_lookup, materialize
-
-# The steps from a leaf up to its root, by climbing a tree's array of nodes. Node 0, the root, has no step.
-PATH = """
-aggregate(
-    sequence(0, {depth}), named_struct('node', leaf.id, 'steps', slice(nodes, 1, 0)),
-    (way, level) -> if(way.node = 0, way, named_struct(
-        'node', nodes[way.node].parent, 'steps', array_append(way.steps, nodes[way.node])
-    ))
-).steps
-"""
+from gavelcast.ml.scorer import Nodes
+from gavelcast.sources.workspace import materialize
 
 
 def contributions(model: BidModel, lots: DataFrame) -> DataFrame:
     """Per lot and ``source_column``: its ``contribution``; these and ``base_value`` add up to ``predicted``.
 
-    ``lots`` has one feature row per ``remid`` and ``loteid``. The model must have been loaded, since its
-    trees are read as a table. The forest only names each lot's leaves, and their paths are joined to them.
+    ``lots`` has one feature row per ``remid`` and ``loteid``. The task that holds a lot adds up the credits along
+    its paths, so the thousands of steps of each lot are never shuffled.
     """
-    nodes = lots.sparkSession.read.parquet(f"{model.forest_path}/data").selectExpr("treeID AS tree", "nodeData.*")
-    base_value = nodes.where("id = 0").agg(F.avg("prediction")).first()[0]
-    routed = model.forest.copy().setLeafCol("leaves").transform(model.encoder.vectors(lots))
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
-    routed = materialize(routed.select("remid", "loteid", F.col("prediction").alias("predicted"), leaves), "leaves")
-
-    lot = ["remid", "loteid", "predicted"]
-    reached = routed.select(*lot, F.posexplode("leaves").alias("tree", "leaf"))
-    steps = attach(reached, as_lookup(_paths(model, nodes), "paths"), ["tree", "leaf"]).select(*lot, F.inline("steps"))
-    every_column = F.explode(F.lit([*model.encoder.numeric, *model.encoder.indicator_counts]))
-    credits = steps.select(*lot, "source_column", "credit").union(routed.select(*lot, every_column, F.lit(0.0)))
-    shares = credits.groupBy(*lot, "source_column").agg(F.sum("credit").alias("credit"))
-    contribution = (F.col("credit") / model.forest.getNumTrees).alias("contribution")
-    base = F.lit(base_value).alias("base_value")
-    return shares.select("remid", "loteid", "source_column", contribution, base, "predicted")
-
-
-def _paths(model: BidModel, nodes: DataFrame) -> DataFrame:
-    """The ``steps`` to each ``leaf`` of each ``tree``. Spark ML numbers both nodes and leaves in pre-order."""
-    splits = nodes.where("leftChild >= 0").selectExpr(
-        "tree", "explode(array(leftChild, rightChild)) AS id", "id AS parent", "prediction AS above", "split.*"
+    encoder, nodes = model.encoder, model.forest.nodes
+    columns = [*encoder.numeric, *encoder.indicator_counts]
+    sources = np.repeat(np.arange(len(columns)), [1] * len(encoder.numeric) + list(encoder.indicator_counts.values()))
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in nodes.value.batches(batch):
+                predicted, shares = _shares(nodes.value, some[FEATURES], sources, len(columns))
+                yield some.drop_columns(FEATURES).append_column("predicted", predicted).append_column("shares", shares)
+
+    vectors = encoder.vectors(lots).select("remid", "loteid", F.unwrap_udt(FEATURES).alias(FEATURES))
+    schema = f"{vectors.drop(FEATURES).schema.toDDL()}, predicted double, shares array<double>"
+    explained = materialize(vectors.mapInArrow(explain, schema), "contributions")
+    return explained.select("*", F.posexplode("shares").alias("place", "contribution")).select(
+        "remid",
+        "loteid",
+        F.lit(columns)[F.col("place")].alias("source_column"),
+        "contribution",
+        F.lit(float(nodes.value.value[nodes.value.roots].mean())).alias("base_value"),
+        "predicted",
     )
-    columns = model.encoder.feature_list().selectExpr("feature_index AS featureIndex", "source_column")
-    linked = nodes.join(splits.join(columns, "featureIndex"), ["tree", "id"], "left")
-    node = "struct(id, parent, leftChild < 0 AS is_leaf, source_column, prediction - above AS credit)"
-    trees = linked.groupBy("tree").agg(F.sort_array(F.collect_list(F.expr(node))).alias("nodes"))
-    paths = f"transform(filter(nodes, node -> node.is_leaf), leaf -> {PATH.format(depth=model.forest.getMaxDepth())})"
-    return trees.selectExpr("tree", f"posexplode({paths}) AS (leaf, steps)")
+
+
+def _shares(nodes: Nodes, vectors: pa.StructArray, sources: np.ndarray, n_columns: int) -> tuple[pa.Array, pa.Array]:
+    """Each vector's prediction and the contribution of each column, where ``sources`` names a feature's column."""
+    bounds = np.arange(len(vectors) + 1, dtype=np.int32) * n_columns
+    total, credits = np.zeros(len(vectors)), np.zeros(bounds[-1])
+    for path in nodes.paths(vectors):
+        values = [nodes.value.take(level) for level in path]
+        total += values[-1]
+        for parents, (above, below) in zip(path, pairwise(values)):
+            credits[bounds[:-1] + sources.take(nodes.feature.take(parents))] += below - above
+    return pa.array(total / len(nodes.roots)), pa.ListArray.from_arrays(bounds, credits / len(nodes.roots))

@@ -151,6 +151,11 @@ def test_contributions_follow_each_lots_paths_and_add_up(spark, rows, model, tmp
     assert not by_column.drop(columns=["marca", "acum_ofertas"]).to_numpy().any()
 
 
+def test_contributions_are_added_up_without_a_shuffle(spark, rows, model, tmp_path, plan_of):
+    model.save(str(tmp_path))
+    assert "Exchange" not in plan_of(contributions(BidModel.load(spark, str(tmp_path)), rows))
+
+
 def test_the_earliest_of_the_best_trials_wins():
     folds = [[Row(r2=None), Row(r2=None)], [Row(r2=-1.0), Row(r2=0.0)], [Row(r2=-0.5), Row(r2=None)]]
     assert best_trial([Trial(draw, SMALL_FOREST, r2) for draw, r2 in enumerate(folds, start=1)]).draw == 2

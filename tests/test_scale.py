@@ -15,10 +15,11 @@ from gavelcast.operators.history import with_previous_attempt
 from gavelcast.operators.joins import attach, fan_out
 from gavelcast.operators.market import competitors_by_price
 from gavelcast.operators.ranking import median, number_rows, running_totals, sorted_blocks, top_per_group
-from gavelcast.plans.features import build_scoring_rows, build_training_rows, training_matrix
+from gavelcast.plans.features import build_scoring_rows, build_training_rows, multi_cutoff_features, training_matrix
 from gavelcast.plans.features_sql import TRAINING_MATRIX
 from gavelcast.plans.market import brand_hhi
 from gavelcast.session import small_table
+from gavelcast.settings import CUTOFF_DAYS
 from gavelcast.sources import workspace
 from gavelcast.sources.tables import Sources
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -131,6 +132,12 @@ def test_the_feature_build_reads_each_source_at_most_twice_and_only_eligible_auc
     assert len(re.findall(r"LeftSemi.*\n(?:.*(?:Project|Filter) .*\n)*.*Scan parquet", plan)) == 3
 
 
+def test_the_wide_rows_of_several_cutoff_days_are_written_without_a_shuffle_or_sort(spark, awkward_dir, all_plans):
+    plan = all_plans(lambda: multi_cutoff_features(spark, awkward_dir), "simple")
+    assert "vt15" in plan and "REBALANCE" not in plan
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(CUTOFF_DAYS)
+
+
 def test_only_a_category_with_too_many_levels_costs_a_shuffle(spark, as_if_large, monkeypatch, plan_of):
     monkeypatch.setattr(workspace, "BROADCAST_BYTES", 10_000)
     rows = spark.range(1000).selectExpr("string(id) AS modelo", "string(id % 9) AS marca", "string(id % 5) AS color")
