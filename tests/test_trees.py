@@ -53,6 +53,17 @@ def test_levels_that_an_example_lacks_take_no_room(examples):
     assert examples.blocks.map(lambda block: len(pickle.dumps(block))).sum() < 1500 * 50
 
 
+def test_only_the_rows_of_drawn_levels_are_visited_and_similar_levels_are_told_apart(examples):
+    _, (chunk,) = examples.blocks.first()
+    rows, features = np.divmod(chunk.flags, chunk.n_features)
+    drawn = np.unique(features)[[0, 64, -1]]
+    expected = [(row, feature) for row, feature in zip(rows, features) if feature in drawn]
+    assert sorted(zip(*chunk.flags_covering(drawn))) == expected
+    assert len(chunk.flags_covering(np.unique(features))[0]) == len(rows)
+    assert chunk.has_flag(rows, features).all()
+    assert not chunk.has_flag(rows, np.where(features < 64, features + 64, features - 64)).any()
+
+
 def test_every_tree_draws_its_own_bootstrap_of_all_examples_and_different_features(examples):
     growth = examples.growth(SETTINGS, 42)
     grown = growth.grow(examples.blocks, range(6))
