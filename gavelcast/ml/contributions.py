@@ -30,7 +30,7 @@ def contributions(model: BidModel, lots: DataFrame) -> DataFrame:
                 predicted, shares = _shares(nodes.value, some[FEATURES], sources, len(columns))
                 yield some.drop_columns(FEATURES).append_column("predicted", predicted).append_column("shares", shares)
 
-    vectors = encoder.vectors(lots).select("remid", "loteid", F.unwrap_udt(FEATURES).alias(FEATURES))
+    vectors = encoder.plain_vectors(lots).select("remid", "loteid", FEATURES)
     schema = f"{vectors.drop(FEATURES).schema.toDDL()}, predicted double, shares array<double>"
     explained = materialize(vectors.mapInArrow(explain, schema), "contributions")
     return explained.select("*", F.posexplode("shares").alias("place", "contribution")).select(
