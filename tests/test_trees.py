@@ -1,8 +1,10 @@
 """Growing trees block by block, on small made-up rows: the same trees as Spark ML's, in tasks of bounded size."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -99,6 +101,11 @@ def test_scoring_in_batches_gives_exactly_spark_mls_predictions(vectors, example
     assert np.array_equal(predictions(grown, several_batches), predictions(grown.model, several_batches))
 
 
+def test_levels_that_no_tree_asks_for_do_not_shrink_the_batches(examples):
+    nodes = replace(fit_forest(examples, SETTINGS).nodes.value, n_features=10**6)
+    assert [len(batch) for batch in nodes.batches(pa.nulls(3000))] == [2048, 952]
+
+
 def test_equal_labels_give_trees_without_splits(vectors):
     grown = grow_forest(vectors.withColumn("label", F.lit(3.0)), SETTINGS)
     assert grown.totalNumNodes == SETTINGS.n_trees and set(predictions(grown, vectors)) == {3.0}
