@@ -106,6 +106,13 @@ def test_levels_that_no_tree_asks_for_do_not_shrink_the_batches(examples):
     assert [len(batch) for batch in nodes.batches(pa.nulls(3000))] == [2048, 952]
 
 
+def test_importances_equal_spark_mls_without_building_its_model(examples):
+    grown = fit_forest(examples, SETTINGS)
+    assert grown.importances.sum() == pytest.approx(1) and "model" not in vars(grown)
+    assert grown.importances == pytest.approx(grown.model.featureImportances.toArray(), rel=1e-12)
+
+
 def test_equal_labels_give_trees_without_splits(vectors):
     grown = grow_forest(vectors.withColumn("label", F.lit(3.0)), SETTINGS)
     assert grown.totalNumNodes == SETTINGS.n_trees and set(predictions(grown, vectors)) == {3.0}
+    assert grown.importances.tolist() == [0.0] * grown.numFeatures
