@@ -55,15 +55,23 @@ def test_levels_that_an_example_lacks_take_no_room(examples):
     assert examples.blocks.map(lambda block: len(pickle.dumps(block))).sum() < 1500 * 50
 
 
-def test_only_the_rows_of_drawn_levels_are_visited_and_similar_levels_are_told_apart(examples):
+def test_only_the_rows_of_drawn_levels_are_visited(examples):
     _, (chunk,) = examples.blocks.first()
     rows, features = np.divmod(chunk.flags, chunk.n_features)
     drawn = np.unique(features)[[0, 64, -1]]
     expected = [(row, feature) for row, feature in zip(rows, features) if feature in drawn]
     assert sorted(zip(*chunk.flags_covering(drawn))) == expected
     assert len(chunk.flags_covering(np.unique(features))[0]) == len(rows)
-    assert chunk.has_flag(rows, features).all()
-    assert not chunk.has_flag(rows, np.where(features < 64, features + 64, features - 64)).any()
+
+
+def test_a_split_on_a_level_moves_exactly_the_drawn_rows_that_have_it(examples):
+    _, (chunk,) = examples.blocks.first()
+    flagged, features = np.divmod(chunk.flags, chunk.n_features)
+    leaves = trees.Tree(0).split(np.array([0]), features[:1], np.array([0])).router(examples.bins.columns)
+    having = flagged[features == features[0]]
+    rows = np.delete(np.arange(len(chunk.keys)), having[0])
+    assert np.array_equal(leaves(chunk, rows), 1 + np.isin(rows, having)) and len(having) == 5
+    assert len(leaves(chunk, rows[:0])) == 0
 
 
 def test_every_tree_draws_its_own_bootstrap_of_all_examples_and_different_features(examples):
