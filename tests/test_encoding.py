@@ -34,6 +34,15 @@ def test_plain_vectors_equal_spark_mls_down_to_their_hash(rows, categories, layo
     assert encoder.plain_vectors(rows).columns == [*rows.columns, FEATURES]
 
 
+@pytest.mark.parametrize("size", [11, 12, 13])
+def test_plain_vectors_turn_dense_exactly_where_spark_mls_do(spark, size):
+    names = [f"x{place}" for place in range(size)]
+    rows = spark.range(0, size + 1, 1, 1).selectExpr(*[f"int(id > {place}) AS x{place}" for place in range(size)])
+    encoder = FeatureEncoder.fit(rows, names, [])
+    own, theirs = encoder.plain_vectors(rows), encoder.vectors(rows)
+    assert own.select(FEATURES).collect() == theirs.select(plain_features(theirs)).collect()
+
+
 def test_rows_that_are_filtered_out_later_are_never_encoded(rows, plan_of):
     vectors = FeatureEncoder.fit(rows, NUMERIC, ["marca"]).plain_vectors(rows)
     assert "EqualTo(loteid,7)" in plan_of(vectors.where("loteid = 7"), "formatted")
