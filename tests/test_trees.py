@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -124,3 +125,15 @@ def test_equal_labels_give_trees_without_splits(vectors):
     grown = grow_forest(vectors.withColumn("label", F.lit(3.0)), SETTINGS)
     assert grown.totalNumNodes == SETTINGS.n_trees and set(predictions(grown, vectors)) == {3.0}
     assert grown.importances.tolist() == [0.0] * grown.numFeatures
+
+
+@pytest.mark.parametrize("n_lots", [1, 1500])
+def test_probabilities_equal_spark_mls_without_building_its_model(vectors, n_lots):
+    labelled = vectors.where(F.col("loteid") < n_lots).withColumn("label", F.expr("double(label < 20 OR loteid = 0)"))
+    with cached_examples(labelled, 2) as examples:
+        grown = fit_forest(examples, SETTINGS, kind=RandomForestClassificationModel)
+    own = grown.transform(vectors).orderBy("loteid").collect()
+    assert "model" not in vars(grown)
+    theirs = grown.model.transform(vectors).orderBy("loteid").collect()
+    for name in ("rawPrediction", "probability", "prediction"):
+        assert np.array([row[name] for row in own]) == pytest.approx(np.array([row[name] for row in theirs]), abs=1e-12)
