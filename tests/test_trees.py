@@ -137,3 +137,12 @@ def test_probabilities_equal_spark_mls_without_building_its_model(vectors, n_lot
     theirs = grown.model.transform(vectors).orderBy("loteid").collect()
     for name in ("rawPrediction", "probability", "prediction"):
         assert np.array([row[name] for row in own]) == pytest.approx(np.array([row[name] for row in theirs]), abs=1e-12)
+
+
+@pytest.mark.parametrize("block_rows, tasks, copies", [(2000, 3, 3), (600, 3, 1), (2000, 50, 39)])
+def test_a_cluster_keeps_several_copies_only_of_few_blocks(vectors, monkeypatch, block_rows, tasks, copies):
+    monkeypatch.setattr(forest, "is_local", lambda spark: False)
+    monkeypatch.setattr(forest, "BLOCK_ROWS", block_rows)
+    with cached_examples(vectors, tasks) as cached:
+        assert cached.blocks.getStorageLevel().replication == copies
+        assert cached.blocks.map(lambda block: sum(len(chunk.keys) for chunk in block[1])).sum() == 1500
