@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelcast.ml.encoding import FEATURES, FeatureEncoder, plain_features
+from gavelcast.ml.search import SHORT_SEARCH
+from gavelcast.plans import training
 from gavelcast.sources.workspace import materialize
 
 NUMERIC = ["vpca", "minimo", "anio", "kilometraje"]
@@ -46,3 +48,11 @@ def test_plain_vectors_turn_dense_exactly_where_spark_mls_do(spark, size):
 def test_rows_that_are_filtered_out_later_are_never_encoded(rows, plan_of):
     vectors = FeatureEncoder.fit(rows, NUMERIC, ["marca"]).plain_vectors(rows)
     assert "EqualTo(loteid,7)" in plan_of(vectors.where("loteid = 7"), "formatted")
+
+
+def test_a_search_stores_the_same_vectors_without_spark_mls_assembler(rows, monkeypatch):
+    encoder, labelled = FeatureEncoder.fit(rows, NUMERIC, ["marca"]), rows.withColumn("ofertas", F.lit(2))
+    expected = dict(encoder.vectors(rows).select("loteid", F.xxhash64(FEATURES)).collect())
+    monkeypatch.delattr("gavelcast.ml.encoding.VectorAssembler")
+    stored = training._split_vectors(labelled, encoder, SHORT_SEARCH, 0.2)
+    assert dict(stored.select("loteid", F.xxhash64(FEATURES)).collect()) == expected
