@@ -160,3 +160,10 @@ def test_scoring_one_auction_filters_every_large_scan_and_stays_in_the_jvm(spark
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir, plan_of):
     (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(brand_hhi(spark, sample_dir), "formatted"))
     assert re.findall(r"(\w+):", schema) == ["remid", "nombremarca", "kilometraje", "estadobiendescripcion"]
+
+
+def test_later_days_are_hidden_from_earlier_cutoffs_without_copying_the_series(spark, awkward_dir, plan_of):
+    rows = build_training_rows(Sources(spark, awkward_dir), CUTOFF_DAYS)
+    assert "transform(" not in plan_of(rows, "formatted")
+    seen = rows.groupBy("dia_remate").agg(*[F.count(name) > 0 for name in ("vt5", "vt4", "vt3")]).collect()
+    assert sorted(seen) == [(-4, True, False, False), (-3, True, True, False), (-2, True, True, True)]
