@@ -2,8 +2,13 @@
 
 from unittest.mock import patch
 
+import pytest
+
 from gavelcast.ml.forest import ForestSettings
-from gavelcast.ml.model import BidModel
+from gavelcast.ml.model import BidModel, model_path_for
+from gavelcast.plans import rehearsals, training
+from gavelcast.settings import Eligibility
+from gavelcast.sources.tables import Sources
 
 TINY = ForestSettings(n_trees=2, max_depth=2, tasks=2)
 
@@ -15,3 +20,14 @@ def test_a_fit_counts_its_rows_without_looking_up_their_levels(spark, plan_of):
     plans = [plan_of(call.args[0]) for call in first.call_args_list]
     (counting,) = [plan for plan in plans if "approx_count_distinct" in plan]
     assert "Join" not in counting
+
+
+def test_a_retraining_builds_the_features_once_and_reports_the_same(spark, sample_dir):
+    sources = Sources(spark, sample_dir)
+    models = training.train_models(sources, [-2], Eligibility(before_auction=1380), TINY)
+    expected = training.promote_if_better(sources, model_path_for(models, -2), 1432, settings=TINY).collect()
+    with patch.object(training, "build_training_rows", wraps=training.build_training_rows) as build:
+        report = rehearsals.retrain_and_promote(spark, sample_dir, 1380, 1432, settings=TINY).collect()
+    assert build.call_count == 1
+    assert [(row.role, row.serving) for row in report] == [(row.role, row.serving) for row in expected]
+    assert [row[1:-1] for row in report] == [pytest.approx(row[1:-1], rel=1e-12) for row in expected]
