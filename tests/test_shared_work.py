@@ -3,10 +3,12 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from gavelcast.ml.encoding import FeatureEncoder
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel, model_path_for
-from gavelcast.plans import rehearsals, training
+from gavelcast.plans import experiments, rehearsals, training
 from gavelcast.settings import Eligibility
 from gavelcast.sources.tables import Sources
 
@@ -31,3 +33,23 @@ def test_a_retraining_builds_the_features_once_and_reports_the_same(spark, sampl
     assert build.call_count == 1
     assert [(row.role, row.serving) for row in report] == [(row.role, row.serving) for row in expected]
     assert [row[1:-1] for row in report] == [pytest.approx(row[1:-1], rel=1e-12) for row in expected]
+
+
+def passes_over_categories(job, spark, *arguments) -> int:
+    frame = type(spark.range(0))
+    with patch.object(frame, "unpivot", autospec=True, side_effect=frame.unpivot) as unpivot:
+        job(spark, *arguments, setup=experiments.Setup(forest=TINY))
+    return unpivot.call_count
+
+
+def test_a_model_of_some_parts_knows_only_their_levels(spark):
+    lots = spark.range(0, 60, 1, 2)
+    rows = lots.selectExpr("id AS loteid", "id % 3 AS remid", "string(id % 3 + id % 2) AS marca", "id AS ofertas")
+    own = experiments.Setup(forest=TINY).fitter(rows, "remid")(F.col("remid") > 0).encoder
+    expected = FeatureEncoder.fit(rows.where("remid > 0"), own.numeric)
+    assert sorted(own.feature_list().collect()) == sorted(expected.feature_list().collect())
+    assert own.indicator_counts["marca"] == 2
+
+
+def test_the_levels_of_all_years_are_counted_in_one_pass(spark, sample_dir):
+    assert passes_over_categories(experiments.rolling_backtest, spark, sample_dir) == 1
