@@ -53,3 +53,7 @@ def test_a_model_of_some_parts_knows_only_their_levels(spark):
 
 def test_the_levels_of_all_years_are_counted_in_one_pass(spark, sample_dir):
     assert passes_over_categories(experiments.rolling_backtest, spark, sample_dir) == 1
+
+
+def test_the_levels_of_all_folds_are_counted_in_one_pass(spark, awkward_dir):
+    assert passes_over_categories(experiments.out_of_fold_predictions, spark, awkward_dir, 2) == 1
