@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from gavelcast.ml import forest, trees
+from gavelcast.ml import forest, tree_models, trees
 from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, cached_examples, fit_forest, grow_forest, training_examples
 
@@ -146,3 +146,11 @@ def test_a_cluster_keeps_several_copies_only_of_few_blocks(vectors, monkeypatch,
     with cached_examples(vectors, tasks) as cached:
         assert cached.blocks.getStorageLevel().replication == copies
         assert cached.blocks.map(lambda block: sum(len(chunk.keys) for chunk in block[1])).sum() == 1500
+
+
+def test_a_tree_is_handed_to_spark_as_one_batch_of_nodes(examples):
+    ((tree, totals),) = examples.growth(SETTINGS, 42).grow(examples.blocks, [3])
+    nodes = tree_models._nodes(tree, totals, examples.bins)
+    assert isinstance(nodes, pa.RecordBatch) and set(nodes["treeID"].to_pylist()) == {3}
+    assert sorted(nodes["id"].to_pylist()) == list(range(len(tree.left)))
+    assert nodes["threshold"].is_null().to_pylist() == (tree.feature < 0).tolist()
