@@ -1,5 +1,6 @@
 """Jobs that fit several models do their common work once, on small made-up rows."""
 
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gavelcast.ml.encoding import FeatureEncoder
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel, model_path_for
+from gavelcast.operators.curves import with_cutoff_totals
 from gavelcast.plans import experiments, rehearsals, training
 from gavelcast.settings import Eligibility
 from gavelcast.sources.tables import Sources
@@ -57,3 +59,13 @@ def test_the_levels_of_all_years_are_counted_in_one_pass(spark, sample_dir):
 
 def test_the_levels_of_all_folds_are_counted_in_one_pass(spark, awkward_dir):
     assert passes_over_categories(experiments.out_of_fold_predictions, spark, awkward_dir, 2) == 1
+
+
+def test_lots_are_copied_for_their_cutoff_days_only_by_the_join(spark, awkward_dir, as_if_large, plan_of):
+    sources, days = Sources(spark, awkward_dir), [-4, -3, -2]
+    lots = sources.lots.select("remid", "patente", "loteid")
+    joined = with_cutoff_totals(lots, sources.curve, days)
+    expected = with_cutoff_totals(lots.withColumn("dia_remate", F.explode(F.lit(days))), sources.curve, days)
+    (copying,) = [line for line in plan_of(joined).splitlines() if "Generate explode" in line]
+    assert "loteid" not in copying
+    assert joined.dtypes == expected.dtypes and Counter(joined.collect()) == Counter(expected.collect())
