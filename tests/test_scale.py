@@ -26,7 +26,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
-def all_plans(plan_of, monkeypatch):
+def all_plans(spark, plan_of, monkeypatch):
     """The plans of what a function returns and of every table that it stores on the way."""
 
     def plans(build, mode: str) -> str:
@@ -35,7 +35,10 @@ def all_plans(plan_of, monkeypatch):
         result = build()
         return "".join(plan_of(frame, mode) for frame in (*stored, result))
 
-    return plans
+    # By default a printed plan names only the first 25 columns of each step.
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    yield plans
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
 
 
 def skewed(spark):
