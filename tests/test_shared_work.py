@@ -69,3 +69,13 @@ def test_lots_are_copied_for_their_cutoff_days_only_by_the_join(spark, awkward_d
     (copying,) = [line for line in plan_of(joined).splitlines() if "Generate explode" in line]
     assert "loteid" not in copying
     assert joined.dtypes == expected.dtypes and Counter(joined.collect()) == Counter(expected.collect())
+
+
+def test_wide_rows_pass_the_lookups_as_one_value_and_score_the_same(spark, plan_of):
+    columns = "id AS loteid", "1 AS remid", "string(nullif(id % 3, 0)) AS marca", "id AS vt15", "id AS ofertas"
+    rows = spark.range(0, 60, 1, 2).selectExpr(*columns)
+    model = BidModel.fit(rows, -2, ForestSettings(2, 2, max_features="all", tasks=2))
+    wide, plain = model.score_wide(rows.union(rows)), model.score(rows.union(rows))
+    assert "vt15#" in plan_of(plain).partition("Join")[2].rpartition("Join")[0]
+    assert "vt15#" not in plan_of(wide).partition("Join")[2].rpartition("Join")[0]
+    assert wide.schema == plain.schema and Counter(wide.collect()) == Counter(plain.collect())

@@ -154,3 +154,22 @@ def test_a_tree_is_handed_to_spark_as_one_batch_of_nodes(examples):
     assert isinstance(nodes, pa.RecordBatch) and set(nodes["treeID"].to_pylist()) == {3}
     assert sorted(nodes["id"].to_pylist()) == list(range(len(tree.left)))
     assert nodes["threshold"].is_null().to_pylist() == (tree.feature < 0).tolist()
+
+
+def test_trees_take_turns_on_a_chunk_while_their_histograms_fit(monkeypatch):
+    monkeypatch.setattr(trees, "CELLS_AT_ONCE", 20)
+    visits = []
+
+    def tally(name: str) -> trees.Tally:
+        return trees.Tally(10, lambda chunk: visits.append(name + chunk), lambda: name)
+
+    assert list(trees._counted(map(tally, "abc"), ["1", "2"])) == ["a", "b", "c"]
+    assert visits == ["a1", "b1", "a2", "b2", "c1", "c2"]
+
+
+@pytest.mark.parametrize("n_ranks", [3, 2**17])
+def test_the_rows_of_a_node_are_counted_together_and_in_their_order(n_ranks):
+    rows, nodes, ranks = np.array([0, 3, 4, 9, 32_767]), np.array([0, 1, 2, 0, 1]), np.array([n_ranks - 1, 0, n_ranks])
+    grouped, sizes = trees._by_rank(rows, nodes, ranks, n_ranks)
+    assert grouped.tolist() == [3, 32_767, 0, 9] and sizes.tolist() == [2, *[0] * (n_ranks - 2), 2]
+    assert not trees._by_rank(rows[:0], nodes[:0], ranks, n_ranks)[1].any()
