@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gavelcast.ml import forest, tree_models, trees
 from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, cached_examples, fit_forest, grow_forest, training_examples
+from gavelcast.ml.scorer import Nodes
 
 SETTINGS = ForestSettings(n_trees=6, max_depth=4, tasks=2)
 
@@ -173,3 +174,14 @@ def test_the_rows_of_a_node_are_counted_together_and_in_their_order(n_ranks):
     grouped, sizes = trees._by_rank(rows, nodes, ranks, n_ranks)
     assert grouped.tolist() == [3, 32_767, 0, 9] and sizes.tolist() == [2, *[0] * (n_ranks - 2), 2]
     assert not trees._by_rank(rows[:0], nodes[:0], ranks, n_ranks)[1].any()
+
+
+def test_scoring_stops_at_each_trees_own_depth_and_ties_go_left():
+    children = np.array([[1, 2], [1, 1], [3, 4], [3, 3], [4, 4], [5, 5]])
+    thresholds, values = np.array([-1.5, 0, 0.1, 0, 0, 0]), np.array([0.0, 2, 0, 4, 6, 0])
+    nodes = Nodes(np.array([0, 5]), np.zeros(6, int), thresholds, children, values, depth=30, n_features=1)
+    numbers = [-1.5, np.nan, -1.4, 0.0, 0.1, np.nextafter(0.1, 1), np.inf]
+    layout = pa.struct({"type": pa.int8(), "indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())})
+    batch = pa.array([{"type": 1, "values": [number]} for number in numbers], layout)
+    assert nodes.predict(batch).tolist() == [1, 1, 2, 2, 2, 3, 3]
+    assert [len(path) for path in nodes.paths(batch)] == [3, 1]
