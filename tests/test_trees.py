@@ -185,3 +185,10 @@ def test_scoring_stops_at_each_trees_own_depth_and_ties_go_left():
     batch = pa.array([{"type": 1, "values": [number]} for number in numbers], layout)
     assert nodes.predict(batch).tolist() == [1, 1, 2, 2, 2, 3, 3]
     assert [len(path) for path in nodes.paths(batch)] == [3, 1]
+
+
+@pytest.mark.parametrize(
+    "n_trees, n_blocks, tasks", [(1, 1, 1), (200, 1, 12), (50, 5, 3), (200, 5, 4), (2000, 5, 10), (200, 60, 1)]
+)
+def test_a_block_is_unpacked_only_as_often_as_its_trees_and_the_cores_need(examples, n_trees, n_blocks, tasks):
+    assert replace(examples.growth(SETTINGS, 42), tasks=12)._tasks_per_block(n_trees, n_blocks) == tasks
