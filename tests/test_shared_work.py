@@ -1,6 +1,8 @@
 """Jobs that fit several models do their common work once, on small made-up rows."""
 
 from collections import Counter
+from dataclasses import replace
+from threading import Barrier
 from unittest.mock import patch
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from gavelcast.ml.encoding import FeatureEncoder
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel, model_path_for
+from gavelcast.ml.search import Search
 from gavelcast.operators.curves import with_cutoff_totals
 from gavelcast.plans import experiments, rehearsals, training
 from gavelcast.settings import Eligibility
@@ -79,3 +82,17 @@ def test_wide_rows_pass_the_lookups_as_one_value_and_score_the_same(spark, plan_
     assert "vt15#" in plan_of(plain).partition("Join")[2].rpartition("Join")[0]
     assert "vt15#" not in plan_of(wide).partition("Join")[2].rpartition("Join")[0]
     assert wide.schema == plain.schema and Counter(wide.collect()) == Counter(plain.collect())
+
+
+def test_the_days_are_trained_side_by_side_and_share_the_fits_at_once(spark, awkward_dir):
+    both_started, searches, search = Barrier(2, timeout=60), [], Search(fits_at_once=4)
+
+    def train(rows, encoder, day, own_search, *outputs):
+        both_started.wait()
+        searches.append(own_search)
+        return (day,) * len(training.OUTCOME), spark.range(1).selectExpr("id AS place")
+
+    with patch.object(training, "_train", train):
+        report = training.train_daily_models(spark, awkward_dir, (-2, -4, -2), search=search).collect()
+    assert [(row.dia_remate, row.n_rows) for row in report] == [(-2, -2), (-4, -4)]
+    assert searches == [replace(search, fits_at_once=2)] * 2
