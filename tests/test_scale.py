@@ -170,3 +170,19 @@ def test_later_days_are_hidden_from_earlier_cutoffs_without_copying_the_series(s
     assert "transform(" not in plan_of(rows, "formatted")
     seen = rows.groupBy("dia_remate").agg(*[F.count(name) > 0 for name in ("vt5", "vt4", "vt3")]).collect()
     assert sorted(seen) == [(-4, True, False, False), (-3, True, True, False), (-2, True, True, True)]
+
+
+def test_lots_are_shuffled_by_vehicle_once_for_all_cutoff_days(spark, awkward_dir, as_if_large, plan_of):
+    plan = plan_of(build_training_rows(Sources(spark, awkward_dir), CUTOFF_DAYS), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", plan)
+    (by_vehicle,) = [columns for columns, keys in shuffles if "loteid" in columns and "patente" in keys]
+    assert "dia_remate" not in by_vehicle
+    assert not [columns for columns, _ in shuffles if "loteid" in columns and "dia_remate" in columns]
+
+
+def test_a_hot_key_is_split_in_both_joins_of_one_route(spark, as_if_large, plan_of):
+    rows = skewed(spark)
+    counts, least = rows.groupBy("key").count(), rows.groupBy("key").agg(F.min("payload").alias("least"))
+    joined = attach(fan_out(rows, counts, ["key"], route="shared"), least, ["key"], route="shared")
+    assert Counter(joined.collect()) == Counter(rows.join(counts, "key").join(least, "key").collect())
+    assert plan_of(joined).count("skew=true") == 2
