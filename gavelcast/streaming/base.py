@@ -15,9 +15,11 @@ class StreamingJob(ABC):
 
     ``FOLLOWS`` names the tables that arrive as streams; any others are read from ``sources``, as they stood
     when the job was started. A batch rewrites only the partitions of ``layout`` that it has rows for.
+    ``CACHES_BATCH`` is off for jobs that read a batch so seldom that its files are cheaper than a cache.
     """
 
     FOLLOWS: tuple[str, ...]
+    CACHES_BATCH = True
 
     def __init__(self, sources: Sources, output: str, layout: Layout = Layout()):
         self.sources = sources
@@ -57,6 +59,6 @@ class StreamingJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self.apply(batch.persist())
+            self.apply(batch.persist() if self.CACHES_BATCH else batch)
         finally:
             batch.unpersist()

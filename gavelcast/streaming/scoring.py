@@ -12,6 +12,7 @@ from gavelcast.operators.joins import attach_by_vehicle, with_plate
 from gavelcast.operators.lots import current_lots, describe_lots, usable_lots, with_auction_date, with_vehicle_age
 from gavelcast.publishing.shaping import OUTPUT_KEY, OUTPUT_TYPES, PREDICTION, check_whole_numbers, shape_predictions
 from gavelcast.settings import DEFAULT_CUTOFF_DAY
+from gavelcast.sources.library import ship_library
 from gavelcast.sources.schemas import LOOKUP_TABLES
 from gavelcast.sources.tables import Sources
 from gavelcast.sources.versioned import Layout
@@ -25,10 +26,12 @@ PUBLISHING_ORDER = [*NEWEST_FORECAST, "fecha_carga"]
 class CurveFeatures(StreamingJob):
     """Keeps each vehicle's curve features ready for scoring, in a table with one column per feature.
 
-    Every feature is a maximum, so the order in which rows arrive cannot matter.
+    Every feature is a maximum, so the order in which rows arrive cannot matter. The column ``changed`` marks the
+    vehicles that had a row in the batch that last wrote their bucket.
     """
 
     FOLLOWS = ("kpi_curve",)
+    CACHES_BATCH = False
 
     def __init__(self, sources: Sources, output: str, cutoff_day: int = DEFAULT_CUTOFF_DAY, layout: Layout = Layout()):
         super().__init__(sources, output, layout)
@@ -37,6 +40,8 @@ class CurveFeatures(StreamingJob):
         stored_day = self.features.snapshot().notes.get("cutoff_day", cutoff_day)
         if stored_day != cutoff_day:
             raise ValueError(f"the features at {output} are for cut-off day {stored_day}, not {cutoff_day}")
+        # Files added during a batch belong to the stream's own session, which ends with each run.
+        ship_library(sources.spark)
 
     def prepare(self, curve: DataFrame) -> DataFrame:
         return with_plate(curve).where(F.col(CURVE_DAY).between(FIRST_CURVE_DAY, self.cutoff_day)).drop("fecha_carga")
@@ -50,7 +55,8 @@ class CurveFeatures(StreamingJob):
 
     def _merge_features(self, batch: DataFrame) -> list[int]:
         buckets, rows = self.features.partitions_of(batch), spread_by_day(batch, self.cutoff_day)
-        self.features.merge(rows, _greatest_per_vehicle, buckets, cutoff_day=self.cutoff_day)
+        arrived = rows.withColumn("arrived", F.lit(True))
+        self.features.merge(arrived, _greatest_per_vehicle, buckets, cutoff_day=self.cutoff_day)
         return buckets
 
 
@@ -69,8 +75,7 @@ class LotScores(CurveFeatures):
     def apply(self, batch: DataFrame) -> None:
         buckets = self._merge_features(batch)
         auctions = sorted(set(map(self.layout.auction_of, buckets)))
-        ready = self.features.read(buckets).where("reached")
-        changed = ready.join(batch.select(*VEHICLE).distinct(), VEHICLE, "left_semi")
+        changed = self.features.read(buckets).where("reached AND changed")
         rows = attach_by_vehicle(self.lots.where(F.col("remid").isin(auctions)), changed, "inner")
         scored = self.model.score(rows).select("loteid", "remid", "acum_ofertas", "acum_visitas_totales", "predicted")
         self.scores.upsert(scored, ["loteid", "remid"])
@@ -111,8 +116,9 @@ class PredictionFeed(StreamingJob):
 
 
 def _greatest_per_vehicle(features: DataFrame) -> DataFrame:
-    values = [name for name in features.columns if name not in VEHICLE]
-    return features.groupBy(*VEHICLE).agg(*[F.expr(f"max({name}) AS {name}") for name in values])
+    values = [name for name in features.columns if name not in (*VEHICLE, "arrived", "changed")]
+    maxima = [F.expr(f"max({name}) AS {name}") for name in values]
+    return features.groupBy(*VEHICLE).agg(*maxima, (F.count("arrived") > 0).alias("changed"))
 
 
 def _static_features(sources: Sources) -> DataFrame:

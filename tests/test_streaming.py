@@ -2,11 +2,13 @@
 
 from collections import Counter
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 
 from gavelcast.ml.forest import ForestSettings
 from gavelcast.ml.model import BidModel
+from gavelcast.operators.curves import spread_by_day
 from gavelcast.plans.curves_sql import KPI_CURVE_FROM_ACTIVITY, each_total
 from gavelcast.plans.features import build_scoring_rows
 from gavelcast.plans.lots_sql import CURRENT_ROWS
@@ -122,3 +124,33 @@ def test_streamed_scores_equal_scoring_the_final_features_at_once(spark, awkward
     streamed = feed(LotScores(Sources(spark, awkward_dir), str(tmp_path / "output"), str(tmp_path / "model")), 2)
     assert streamed.count() == due.count() > 50
     assert_same_rows(streamed, model.score(features.join(due, due.columns)).select(*streamed.columns).distinct())
+
+
+def test_the_rows_of_a_vehicle_make_one_wide_row_of_exact_maxima(spark, tmp_path):
+    large = 2**62 + 1
+    days = [("A", -15, -7), ("B", -3, 4), ("A", -2, large), ("C", -2, None), ("A", -15, None), ("A", -2, large - 1)]
+    curve = Sources(spark, write_tables(tmp_path, kpi_curve=[curve_row(*day) for day in days])).curve
+    wide = spread_by_day(curve, -2).select("patente", "vt15", "vt3", "acum_ofertas", "reached")
+    assert sorted(wide.collect()) == [
+        ("A", -7, None, large, True),
+        ("B", None, 4, None, False),
+        ("C", None, None, None, True),
+    ]
+
+
+def test_only_the_vehicles_of_a_batch_are_scored_again_and_no_batch_is_cached(spark, tmp_path):
+    lots = [lot(n, ofertas=n) for n in range(4)]
+    sources = Sources(spark, write_tables(tmp_path / "data", auctions=[auction(1300)], lots=lots))
+    BidModel.fit(sources.lots, -2, ForestSettings(n_trees=2, max_depth=1)).save(str(tmp_path / "model"))
+    job = LotScores(sources, str(tmp_path / "output"), str(tmp_path / "model"), Layout(buckets=1))
+    deliveries = [[("P0", -2, 1), ("P1", -2, 1), ("P2", -5, 1)], [("P1", -9, 1), ("P3", -5, 1)], [("P2", -2, 1)]]
+    with (
+        patch.object(BidModel, "score", autospec=True, side_effect=BidModel.score) as score,
+        patch.object(type(sources.lots), "persist", side_effect=AssertionError("cached")),
+    ):
+        for number, days in enumerate(deliveries):
+            write_table(tmp_path / "kpi_curve" / f"{number}.parquet", "kpi_curve", [curve_row(*day) for day in days])
+            job.catch_up(str(tmp_path))
+    scored = [sorted(row.loteid for row in call.args[1].select("loteid").collect()) for call in score.call_args_list]
+    assert scored == [[0, 1], [1], [2]]
+    assert sorted(row.loteid for row in job.result().collect()) == [0, 1, 2]
