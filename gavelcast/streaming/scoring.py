@@ -63,14 +63,17 @@ class CurveFeatures(StreamingJob):
 class LotScores(CurveFeatures):
     """Scores a current lot when its cut-off day's curve row arrives, and again when late rows change it.
 
-    The features that do not depend on the curve are built once, when the job is created.
+    The features that do not depend on the curve are built once, when the job is created. They need no model, so
+    a caller may build :func:`static_features` of the same sources while it trains one, and pass them as ``lots``.
     """
 
-    def __init__(self, sources: Sources, output: str, model_path: str, layout: Layout = Layout()):
+    def __init__(
+        self, sources: Sources, output: str, model_path: str, layout: Layout = Layout(), lots: DataFrame | None = None
+    ):
         self.model = BidModel.load(sources.spark, model_path)
         super().__init__(sources, output, self.model.cutoff_day, layout)
         self.scores = self._table("scores", layout.by_bucket("loteid"))
-        self.lots = _static_features(sources)
+        self.lots = static_features(sources) if lots is None else lots
 
     def apply(self, batch: DataFrame) -> None:
         buckets = self._merge_features(batch)
@@ -121,7 +124,7 @@ def _greatest_per_vehicle(features: DataFrame) -> DataFrame:
     return features.groupBy(*VEHICLE).agg(*maxima, (F.count("arrived") > 0).alias("changed"))
 
 
-def _static_features(sources: Sources) -> DataFrame:
+def static_features(sources: Sources) -> DataFrame:
     """Current lots with all features but the curve's, stored by auction so that a batch can skip the rest."""
     sources.check(["lots", "auctions", "bi_projections", *LOOKUP_TABLES])
     current = describe_lots(with_auction_date(current_lots(sources.lots), sources.auctions), sources.lookups)

@@ -18,7 +18,7 @@ from gavelcast.sources.workspace import materialize
 from gavelcast.streaming import final_tables_sql
 from gavelcast.streaming.activity import ActivityIngest, DailyActivity, LiveCurve
 from gavelcast.streaming.auctions import AuctionConcentration, ForecastError
-from gavelcast.streaming.scoring import CurveFeatures, LotScores, PredictionFeed
+from gavelcast.streaming.scoring import CurveFeatures, LotScores, PredictionFeed, static_features
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.tables import auction, curve_row, event, lot, read_tables, write_table, write_tables
 
@@ -154,3 +154,15 @@ def test_only_the_vehicles_of_a_batch_are_scored_again_and_no_batch_is_cached(sp
     scored = [sorted(row.loteid for row in call.args[1].select("loteid").collect()) for call in score.call_args_list]
     assert scored == [[0, 1], [1], [2]]
     assert sorted(row.loteid for row in job.result().collect()) == [0, 1, 2]
+
+
+def test_lot_features_built_before_the_model_are_not_built_again(spark, tmp_path):
+    lots = [lot(n, ofertas=n) for n in range(4)]
+    sources = Sources(spark, write_tables(tmp_path / "data", auctions=[auction(1300)], lots=lots))
+    built = static_features(sources)
+    BidModel.fit(sources.lots, -2, ForestSettings(n_trees=2, max_depth=1)).save(str(tmp_path / "model"))
+    with patch("gavelcast.streaming.scoring.static_features", side_effect=AssertionError("built again")):
+        job = LotScores(sources, str(tmp_path / "output"), str(tmp_path / "model"), lots=built)
+    write_table(tmp_path / "kpi_curve" / "0.parquet", "kpi_curve", [curve_row("P1", -2, 7), curve_row("P2", -5, 1)])
+    job.catch_up(str(tmp_path))
+    assert job.result().select("loteid", "acum_ofertas").collect() == [(1, 7)]

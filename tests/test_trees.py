@@ -10,7 +10,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from gavelcast.ml import forest, tree_models, trees
+from gavelcast.ml import binning, forest, tree_models, trees
 from gavelcast.ml.encoding import FeatureEncoder, with_label
 from gavelcast.ml.forest import ForestSettings, cached_examples, fit_forest, grow_forest, training_examples
 from gavelcast.ml.scorer import Nodes
@@ -192,3 +192,25 @@ def test_scoring_stops_at_each_trees_own_depth_and_ties_go_left():
 )
 def test_a_block_is_unpacked_only_as_often_as_its_trees_and_the_cores_need(examples, n_trees, n_blocks, tasks):
     assert replace(examples.growth(SETTINGS, 42), tasks=12)._tasks_per_block(n_trees, n_blocks) == tasks
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 11])
+def test_rows_pass_the_upper_levels_as_bit_sets_and_reach_their_own_leaves(depth, monkeypatch):
+    monkeypatch.setattr(binning, "KEPT_ANSWERS", 20)
+    random, n_rows, columns = np.random.default_rng(depth), 1001, np.array([1, 0, 2, 0, 3])
+    values = random.integers(0, np.where(columns, 32, 2), (n_rows, 5))
+    bins = np.vstack([np.full(n_rows, binning.SEE_FLAGS), values.T[columns > 0]]).astype(np.uint8, order="C")
+    flags, ones = np.flatnonzero(values * (columns == 0)), np.ones(n_rows)
+    chunk = binning.Chunk(np.arange(n_rows, dtype=np.uint64), ones, ones, bins, flags, 5)
+    tree, rows = trees.Tree(0), np.flatnonzero(random.random(n_rows) < 0.6)
+    expected = np.zeros(len(rows), int)
+    for _ in range(depth):
+        nodes = np.delete(np.arange(*tree.levels[-2:]), np.s_[3::5])
+        features = random.integers(0, 5, len(nodes))
+        tree = tree.split(nodes, features, random.integers(0, np.where(columns[features], 31, 1)))
+        expected = tree.left[expected] + (values[rows, tree.feature[expected]] > tree.cut[expected])
+
+    looked_up = []
+    monkeypatch.setattr(trees, "pick", lambda table, places: looked_up.append(table is bins) or table.take(places))
+    assert np.array_equal(tree.router(columns)(chunk, rows), expected)
+    assert sum(looked_up) == max(depth - 8, 0) and len(chunk._answers) <= 20
