@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gavelcast.ml.binning import vector_entries
 from gavelcast.ml.encoding import FEATURES, FeatureEncoder, plain_features
 from gavelcast.ml.search import SHORT_SEARCH
 from gavelcast.plans import training
@@ -56,3 +57,15 @@ def test_a_search_stores_the_same_vectors_without_spark_mls_assembler(rows, monk
     monkeypatch.delattr("gavelcast.ml.encoding.VectorAssembler")
     stored = training._split_vectors(labelled, encoder, SHORT_SEARCH, 0.2)
     assert dict(stored.select("loteid", F.xxhash64(FEATURES)).collect()) == expected
+
+
+@pytest.mark.parametrize("numeric, categories", [(NUMERIC, []), (NUMERIC, ["marca", "modelo"]), ([], ["modelo"])])
+def test_vectors_that_list_their_zeros_have_the_same_entries_without_a_search(rows, plan_of, numeric, categories):
+    encoder = FeatureEncoder.fit(rows.where("loteid < 30"), numeric, categories)
+    listed = encoder.plain_vectors(rows, compact=False)
+    own, compact = (
+        vector_entries(vectors.orderBy("loteid").toArrow()[FEATURES].combine_chunks())
+        for vectors in (listed, encoder.plain_vectors(rows))
+    )
+    assert [part.tolist() for part in own] == [part.tolist() for part in compact]
+    assert "lambda" not in plan_of(listed.select(FEATURES))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from gavelcast.columns import check_cutoff_day, numeric_features
 from gavelcast.functions.metrics import error_metrics
 from gavelcast.functions.numbers import as_number, round_to_cents, whole_number
-from gavelcast.functions.text import category_level, null_if_blank
+from gavelcast.functions.text import VISIBLE, category_level, null_if_blank
 from gavelcast.functions.vehicles import color_bucket, vehicle_age, vehicle_identity
 from gavelcast.operators.cleaning import drop_repeated_columns, keep_last, normalize_levels, numeric_values
 from gavelcast.session import small_table
@@ -113,3 +113,15 @@ def test_the_last_row_wins_even_if_its_values_are_null(spark):
     rows = [(None, 1, 5.0), (None, 2, None), ("", 1, 7.0), ("", 1, 7.0), ("a", 1, 1.0)]
     kept = keep_last(small_table(spark, rows, "plate string, load int, price double"), ["plate"], ["load"], "removed")
     assert set(kept.collect()) == {(None, 2, None, 1), ("", 1, 7.0, 1), ("a", 1, 1.0, 0)}
+
+
+def test_levels_lose_exactly_their_outer_white_space_without_a_pattern(spark, plan_of):
+    # Made up for the test: padding by every character up to the last space, and by bytes that are not UTF-8.
+    paddings = [chr(code).encode() for code in range(0x3002)] + [b"\x85", b"\xa0", b"\xe2\x80"]
+    padded = [(text,) for padding in paddings for text in (padding, padding + b"a b" + padding * 2)]
+    texts = small_table(spark, padded, "raw binary").repartition(2).selectExpr("string(raw) AS text")
+    visible = F.regexp_extract("text", f"(?s){VISIBLE}(.*{VISIBLE})?", 0)
+    level = category_level(F.col("text"))
+    assert texts.where(level == F.when(visible != "", visible).otherwise("OTRO")).count() == len(padded)
+    plan = plan_of(texts.select(level.alias("level"))).lower()
+    assert "regexp" not in plan and "rlike" not in plan
