@@ -69,3 +69,15 @@ def test_vectors_that_list_their_zeros_have_the_same_entries_without_a_search(ro
     )
     assert [part.tolist() for part in own] == [part.tolist() for part in compact]
     assert "lambda" not in plan_of(listed.select(FEATURES))
+
+
+@pytest.mark.parametrize("numeric", [NUMERIC, ["absent", "vpca"]])
+def test_compact_vectors_are_built_without_an_interpreted_function(rows, plan_of, numeric):
+    encoder = FeatureEncoder.fit(rows, numeric, ["marca", "modelo"])
+    plain = encoder.plain_vectors(rows)
+    expected = encoder.vectors(rows)
+    assert plain.columns == [*rows.columns, FEATURES]
+    assert dict(plain.select("loteid", FEATURES).collect()) == dict(
+        expected.select("loteid", plain_features(expected)).collect()
+    )
+    assert "lambda" not in plan_of(plain.select(FEATURES))

@@ -125,3 +125,8 @@ def test_levels_lose_exactly_their_outer_white_space_without_a_pattern(spark, pl
     assert texts.where(level == F.when(visible != "", visible).otherwise("OTRO")).count() == len(padded)
     plan = plan_of(texts.select(level.alias("level"))).lower()
     assert "regexp" not in plan and "rlike" not in plan
+
+
+def test_a_level_is_stripped_only_once(spark, plan_of):
+    texts = spark.range(3).selectExpr("string(id) AS text")
+    assert plan_of(texts.select(category_level(F.col("text")).alias("level"))).count("trim(") == 1
