kpi_curve_upsert: stop scanning the whole curve for every yearly load

Symptom: Merging six years of loads scanned the whole curve 23 times.
Evidence: Each merge ran a scan of its own to find its partitions, and the year filter on a timestamp without zone skips no Parquet row groups, so every scan read all 5,753,048 rows.
Fix: Find each year's buckets and range of auctions in one pass and hand them to its merges; the range drops no row but lets the scans skip row groups.
Effect: at 1 GB of input CPU 1245 -> 913 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 2.15 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4046 -> 4186 s, shuffle 40.86 -> 40.86 GB, spill 0.00 -> 0.00 GB, read 44.88 -> 13.39 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 872 -> 1157 s, shuffle 6.64 -> 6.64 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 2.14 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,5 +1,6 @@
 """Jobs and reports on the interest curves, the app events behind them and the external forecasts."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from gavelcast.operators.projections import highest_projections
 from gavelcast.session import concurrently, small_table
 from gavelcast.settings import DEFAULT_CUTOFF_DAY
 from gavelcast.sources.tables import Sources
-from gavelcast.sources.versioned import Layout, VersionedTable
+from gavelcast.sources.versioned import MAX_PARTITIONS, Layout, VersionedTable
 from gavelcast.sources.workspace import deliver, materialize, scratch_path
 
 
@@ -55,15 +56,22 @@ def projection_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return highest_projections(Sources(spark, data_dir).projections)
 
 
-def merge_curve_load(load: DataFrame, table: VersionedTable, quarantine: VersionedTable) -> None:
+def merge_curve_load(
+    load: DataFrame,
+    table: VersionedTable,
+    quarantine: VersionedTable,
+    partitions: Sequence[int] | None = None,
+    quarantine_partitions: Sequence[int] | None = None,
+) -> None:
     """Merge one load into a table with a single row per vehicle and day, rewriting only its partitions.
 
     Rows without a plate are set aside, once each. Loads may come in any order and more than once.
+    Passing the partitions that the load touches in either table saves the scan that would find them.
     """
     concurrently(
         load.sparkSession,
-        lambda: quarantine.merge(load.where("patente IS NULL"), lambda rows: rows.distinct()),
-        lambda: table.merge(with_plate(load), curves.latest_statements),
+        lambda: quarantine.merge(load.where("patente IS NULL"), lambda rows: rows.distinct(), quarantine_partitions),
+        lambda: table.merge(with_plate(load), curves.latest_statements, partitions),
     )
 
 
@@ -75,9 +83,14 @@ def kpi_curve_upsert(
     table = VersionedTable(spark, f"{output}/curve", layout.by_bucket("patente"), layout.keep_versions)
     quarantine = VersionedTable(spark, f"{output}/quarantine", partition_by="year(fecha_carga)")
     curve = Sources(spark, data_dir).curve
+    footprints = _yearly_footprints(curve, table, quarantine)
     for year in quarantine.partitions_of(curve):
         first, last = wall_clock(datetime.min.replace(year=year)), wall_clock(datetime.max.replace(year=year))
-        merge_curve_load(curve.where(F.col("fecha_carga").between(first, last)), table, quarantine)
+        load = curve.where(F.col("fecha_carga").between(first, last))
+        lowest, highest, has_rejects, buckets = footprints[year]
+        # This drops no row of the load. Spark skips Parquet row groups by auction, but not by a zoneless timestamp.
+        in_reach = F.col("remid").between(lowest, highest) | F.col("remid").isNull()
+        merge_curve_load(load.where(in_reach), table, quarantine, buckets, [year] if has_rejects else [])
     return table.read() if table.exists() else curves.latest_statements(curve)
 
 
@@ -93,3 +106,14 @@ def curve_shape_clusters(
     centres = learn_centres(shapes, clusters)
     deliver(small_table(spark, enumerate(centres, start=1), "cluster_id int, centre array<double>"), "centres", output)
     return with_nearest_centre(shapes, centres).drop("shape")
+
+
+def _yearly_footprints(curve: DataFrame, table: VersionedTable, quarantine: VersionedTable) -> dict[int, tuple]:
+    """Per year of loads: its lowest and highest auction, whether a row lacks a plate, and the others' buckets."""
+    has_rejects = F.bool_or(F.col("patente").isNull())
+    # Unlike collect_set, DISTINCT reduces the rows in a plain hash aggregate before anything is collected.
+    touched = F.expr(f"array_agg(DISTINCT if(patente IS NULL, NULL, {table.partition_by}))")
+    footprints = quarantine.measure_partitions(curve, F.min("remid"), F.max("remid"), has_rejects, touched)
+    if any(len(buckets) > MAX_PARTITIONS for *_, buckets in footprints.values()):
+        raise ValueError(f"{table.partition_by} must take at most {MAX_PARTITIONS} values")
+    return footprints
