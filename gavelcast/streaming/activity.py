@@ -1,5 +1,9 @@
 """Streams over raw app events, which may be delivered twice, weeks apart."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +70,18 @@ class LiveCurve(StreamingJob):
 
     def apply(self, batch: DataFrame) -> None:
         buckets = self.events.partitions_of(batch)
-        self.events.append(first_deliveries(batch, buckets, self.events))
-        # A late visit can move a visitor's first day, so changed vehicles are recounted, not incremented.
+        unseen = first_deliveries(batch, buckets, self.events)
         changed = batch.select(*VEHICLE).distinct()
-        curves = activity.cumulative_curve(attach(self.events.read(buckets), changed, VEHICLE, "left_semi"))
-        if self.curve.exists():
-            curves = curves.unionByName(self.curve.read(buckets).join(changed, VEHICLE, "left_anti"))
-        self.curve.replace(curves, buckets)
+        # The log is opened before the append, so the new events are not read back from it.
+        logged = self.events.read(buckets) if self.events.exists() else batch.limit(0)
+        earlier = attach(logged, changed, VEHICLE, "left_semi")
+        with _computed_once(unseen), _computed_once(earlier):
+            self.events.append(unseen)
+            # A late visit can move a visitor's first day, so changed vehicles are recounted, not incremented.
+            curves = activity.cumulative_curve(earlier.unionByName(unseen))
+            if self.curve.exists():
+                curves = curves.unionByName(self.curve.read(buckets).join(changed, VEHICLE, "left_anti"))
+            self.curve.replace(curves, buckets)
 
     def result(self) -> DataFrame:
         return self.curve.read()
@@ -105,5 +114,15 @@ class DailyActivity(StreamingJob):
         return self.counts.read()
 
 
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep rows that several steps use on the executors' disks until the ``with`` block ends."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("remid", "event_date").agg(*[F.sum(name).alias(name) for name in activity.DAILY_COUNTS])

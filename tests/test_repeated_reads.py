@@ -6,11 +6,14 @@ from unittest.mock import patch
 
 import pytest
 
+from gavelcast.operators import activity
 from gavelcast.plans import curves
 from gavelcast.plans.curves_sql import KPI_CURVE_UPSERT
-from gavelcast.sources.versioned import VersionedTable
+from gavelcast.sources.tables import Sources
+from gavelcast.sources.versioned import Layout, VersionedTable
+from gavelcast.streaming.activity import LiveCurve
 from tests.compare import assert_matches_sql
-from tests.tables import curve_row, write_table, write_tables
+from tests.tables import auction, curve_row, event, write_table, write_tables
 
 
 def loaded_in(year: int, remid: int | None, patente: str | None, total: int | None = 1) -> dict:
@@ -56,3 +59,65 @@ def test_a_plate_without_an_auction_stops_the_merge(spark, tmp_path):
     data_dir = write_tables(tmp_path, kpi_curve=[loaded_in(2021, 5, "A"), loaded_in(2022, None, "A")])
     with pytest.raises(ValueError):
         curves.kpi_curve_upsert(spark, data_dir)
+
+
+@pytest.fixture
+def live_curve(spark, tmp_path) -> LiveCurve:
+    sources = Sources(spark, write_tables(tmp_path / "data", auctions=[auction(1300)]))
+    return LiveCurve(sources, str(tmp_path / "output"), Layout(buckets=1, keep_versions=1))
+
+
+def test_totals_and_first_visits_share_one_read_of_the_events(spark, live_curve, tmp_path):
+    plans, recount = [], activity.cumulative_curve
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def explained(events):
+        plans.append(recount(events)._jdf.queryExecution().optimizedPlan().collectLeaves())
+        return recount(events)
+
+    with patch.object(activity, "cumulative_curve", explained):
+        for n in range(2):
+            rows = [event(n, "A", "visita", evento_id=n)]
+            write_table(tmp_path / "lot_activity" / f"{n}.parquet", "lot_activity", rows)
+            live_curve.catch_up(str(tmp_path))
+    assert {leaves.apply(n).nodeName() for leaves in plans for n in range(leaves.size())} == {"InMemoryRelation"}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+def test_late_repeated_and_keyless_events_count_as_ever_while_the_log_is_compacted(live_curve, tmp_path, monkeypatch):
+    monkeypatch.setattr("gavelcast.sources.versioned.MAX_PIECES", 1)
+    visit, late_visit = event(7, "A", "visita", -1, evento_id=1), event(7, "A", "visita", -3, evento_id=4)
+    deliveries = [
+        [event(7, None, "visita", evento_id=0), event(7, "A", "visita", evento_id=9, remid=None)],
+        [visit, visit, event(None, "A", "visita", -2, evento_id=2), event(7, "B", "visita", -2, evento_id=3)],
+        [visit, late_visit, event(8, "C", "visita", evento_id=3)],
+        [],
+    ]
+    for n, rows in enumerate(deliveries):
+        write_table(tmp_path / "lot_activity" / f"{n}.parquet", "lot_activity", rows)
+        live_curve.catch_up(str(tmp_path))
+    curve = live_curve.result().select("patente", "dias_remate", "acum_visitas_totales", "acum_visitas_unicas")
+    assert sorted(curve.where("dias_remate BETWEEN -3 AND -1").collect()) == [
+        ("A", -3, 1, 1),
+        ("A", -2, 2, 1),
+        ("A", -1, 3, 1),
+        ("B", -3, 0, 0),
+        ("B", -2, 1, 1),
+        ("B", -1, 1, 1),
+    ]
+
+
+def test_the_logged_events_of_a_hot_vehicle_are_split_over_tasks(spark, live_curve, as_if_large):
+    plate = "if(id % 3 = 0, 'HOT', string(id % 500)) AS patente"
+    columns = "id AS evento_id", "1300L AS remid", plate, "id AS visitante_id", "'visita' AS tipo_evento"
+    visits = spark.range(0, 30_000, 1, 8).selectExpr(*columns, "-1 AS dias_remate")
+    live_curve.events.append(visits)
+    rows_per_task, recount = Counter(), activity.cumulative_curve
+
+    def counted(events):
+        rows_per_task.update(events.selectExpr("spark_partition_id()").collect())
+        return recount(events)
+
+    with patch.object(activity, "cumulative_curve", counted):
+        live_curve.apply(visits.where("evento_id < 1500"))
+    assert rows_per_task.total() == 30_000 and max(rows_per_task.values()) < 5000
