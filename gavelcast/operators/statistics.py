@@ -4,10 +4,12 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.ml.feature import MinMaxScaler
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gavelcast.operators.cleaning import numeric_values
@@ -58,11 +60,11 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     matrix = None
     # Stored as one array per row, the values are quick to read again in each of the passes below.
     values = materialize(rows.select(F.array(*numeric_values(rows, names).values()).alias("values")), "variables")
-    if values.count() > 1:
-        raw = values.select(array_to_vector(F.col("values")).alias("raw"))
-        # Spark takes a variance below 1e-12 for a constant. After rescaling, only true constants have one.
-        scaled = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(raw).transform(raw)
-        matrix = Correlation.corr(scaled, "scaled").first()[0].toArray().clip(-1, 1)
+    summary = Summarizer.metrics("count", "min", "max", "mean").summary(array_to_vector(F.col("values")))
+    # Spark refuses to summarise no rows; under a constant key they make no group instead.
+    found = values.groupBy(F.lit(True)).agg(summary.alias("summary")).first()
+    if found and found.summary["count"] > 1:
+        matrix = _correlation_matrix(values, found.summary)
     pairs = [
         (names[a], names[b], None if matrix is None or math.isnan(matrix[a, b]) else float(matrix[a, b]))
         for a, b in combinations(range(len(names)), 2)
@@ -96,6 +98,23 @@ def population_stability(baseline: DataFrame, recent: DataFrame, group: str, nam
     return both.select(group, _feature_name(names), "n_rows", F.expr(psi).alias("psi"))
 
 
+def _correlation_matrix(values: DataFrame, summary: Row) -> np.ndarray:
+    """Pearson's coefficients of all positions of the arrays ``values``, in one pass; NaN for a constant one."""
+    lows, highs, means = (summary[metric].toArray().tolist() for metric in ("min", "max", "mean"))
+    # Centring keeps the sums from cancelling, and rescaling keeps them finite. A mean may itself have overflowed.
+    centres = F.lit(np.nan_to_num(means).clip(lows, highs).tolist())
+    scales = F.lit([1 / (high - low) if low < high else 0.0 for low, high in zip(lows, highs)])
+    scaled = F.transform("values", lambda value, position: (value - centres[position]) * scales[position])
+    # Products with a last column of ones are the plain sums, which make up for inexact centres.
+    vectors = MLUtils.convertVectorColumnsFromML(values.select(array_to_vector(F.array_append(scaled, 1.0)).alias("v")))
+    products = RowMatrix(vectors, numCols=len(means) + 1).computeGramianMatrix().toArray()
+    sums, n_rows = products[-1, :-1], products[-1, -1]
+    moments = products[:-1, :-1] - np.outer(sums, sums) / n_rows
+    with np.errstate(invalid="ignore"):
+        spreads = np.sqrt(moments.diagonal())
+        return (moments / np.outer(spreads, spreads)).clip(-1, 1)
+
+
 def _one_value_per_row(
     rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), missing: float | None = 0.0
 ) -> DataFrame:
